@@ -18,7 +18,8 @@ def cluster_curves(curves: DataFrame, clusters: int = 5, seed: int = 1) -> DataF
     if points.isEmpty():
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        model = KMeans(k=clusters, seed=seed, maxIter=40, tol=2e-3).fit(points)
+        # The block solver fails when there are fewer distinct curves than clusters.
+        model = KMeans(k=clusters, seed=seed, maxIter=40, tol=2e-3, solver="row").fit(points)
         assigned = model.transform(points)
 
     mean_curve = F.array(*[F.avg(F.col("curve")[stage]) for stage in range(STAGES)])

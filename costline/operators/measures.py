@@ -17,6 +17,7 @@ from costline.functions.numeric import as_amount, excess_ratio, mean_of, or_zero
 from costline.operators.fact import spend_sums
 from costline.operators.subtotals import with_subtotals
 from costline.operators.summary import project_positions
+from costline.schemas import REPORT_ORDER
 from costline.skew.panel import Panel
 from costline.workspace import materialize
 
@@ -106,14 +107,14 @@ def health_overview(
     )
 
 
-def kpi_cards(fact: DataFrame) -> DataFrame:
+def kpi_cards(fact: DataFrame, order: Sequence[str] = REPORT_ORDER) -> DataFrame:
     """The four headline figures of the portfolio, each with the state of its card."""
 
     def state(figure: str, colour: str) -> Column:
         return F.when(F.col(figure) > 0, colour).otherwise("green")
 
     healthy = F.coalesce(F.col("avg_health_score") > _HEALTHY_ABOVE, F.lit(False))
-    figures = project_positions(fact, "health_score").agg(*named(_project_measures()))
+    figures = project_positions(fact, "health_score", order=order).agg(*named(_project_measures()))
     return figures.select(
         "critical_alert_count",
         "warning_alert_count",

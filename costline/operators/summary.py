@@ -62,7 +62,9 @@ def worst_first(summary: DataFrame) -> DataFrame:
     return summary.orderBy(F.desc_nulls_last("overrun_pct"), "project_id")
 
 
-def project_positions(fact: DataFrame, *latest_columns: str) -> DataFrame:
+def project_positions(
+    fact: DataFrame, *latest_columns: str, order: Sequence[str] = REPORT_ORDER
+) -> DataFrame:
     """Each project's spend sums, first breach dates and chosen latest values, in one pass.
 
     Measures that span the fact, the alert log and the summary start here instead of
@@ -71,6 +73,7 @@ def project_positions(fact: DataFrame, *latest_columns: str) -> DataFrame:
     return latest_snapshot(
         fact,
         latest_columns,
+        order=order,
         critical_since=F.min(F.when(F.col("is_critical_overrun"), F.col("date"))),
         warning_since=F.min(F.when(F.col("is_warning_overrun"), F.col("date"))),
         **spend_sums(),

@@ -51,7 +51,7 @@ def stream_silent_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports with which a project passed 100%, 105% and 110% of its whole budget."""
     tables = Tables(spark, data_dir)
-    job = BudgetExhaustion(spark, run_folder(spark, "exhaustion"), tables.catalogue())
+    job = BudgetExhaustion(spark, run_folder(spark, "exhaustion"), tables.catalogue)
     return job.catch_up(tables.report_stream())
 
 

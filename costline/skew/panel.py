@@ -144,6 +144,8 @@ class Panel:
         An aggregate whose state grows with the group needs ``for_oversized``: another
         way to reduce rows to one row per group with the same columns.
         """
+        if not aggregates:
+            return self
         whole_group = self._frame(self.keys, Window.unboundedFollowing)
 
         def windowed(rows: DataFrame) -> DataFrame:

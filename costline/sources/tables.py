@@ -40,6 +40,7 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    max_files_per_batch: int | None = None
 
     def reports(self) -> DataFrame:
         """The daily cost reports as they were received."""
@@ -71,14 +72,17 @@ class Tables:
 
     def report_stream(self) -> DataFrame:
         """The files of :meth:`reports` as a stream."""
-        return stream_parquet(self.spark, schemas.RAW_REPORTS, self._path("raw_telemetry"))
+        return self._stream("raw_telemetry", schemas.RAW_REPORTS)
 
     def correction_stream(self) -> DataFrame:
         """The files of :meth:`corrections` as a stream."""
-        return stream_parquet(self.spark, schemas.CORRECTIONS, self._path("telemetry_corrections"))
+        return self._stream("telemetry_corrections", schemas.CORRECTIONS)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, schema, require_path(self.spark, self._path(name)))
+
+    def _stream(self, name: str, schema: StructType) -> DataFrame:
+        return stream_parquet(self.spark, schema, self._path(name), self.max_files_per_batch)

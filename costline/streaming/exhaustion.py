@@ -1,5 +1,7 @@
 """Signalling the report with which a project has spent its whole budget."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,11 +39,12 @@ class BudgetExhaustion(StreamJob):
     Spend adds up in order of arrival time, which need not be the order in which files
     are read. So amounts go into a ledger, and a batch replays each project it touches
     from the batch's earliest arrival on. When files come in order, that is just the batch.
+    The catalogue is read anew for every batch, so new projects and budgets are picked up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, read_catalogue: Callable[[], DataFrame]):
         super().__init__(spark, folder)
-        self.catalogue = catalogue
+        self.read_catalogue = read_catalogue
         self.ledger = BatchLog(spark, f"{folder}/ledger", _ENTRY)
         self.accounts = KeyedTable(spark, f"{folder}/accounts", _ACCOUNT, ("project_id",))
 
@@ -90,7 +93,7 @@ class BudgetExhaustion(StreamJob):
         """The batch's projects with their new balance and the time to replay them from."""
         total = (whole_cents("planned_daily_budget") * F.col("planned_days")).cast(_MONEY)
         budgets = (
-            scheduled_projects(self.catalogue)
+            scheduled_projects(self.read_catalogue())
             .where(F.col("planned_daily_budget") > 0)
             .select("project_id", total.alias("_budget"))
         )
