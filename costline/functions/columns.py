@@ -1,6 +1,6 @@
 """Small conveniences for assembling column expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +26,8 @@ def record(**fields: ColumnLike) -> Column:
 def one_row_each(*records: Column) -> Column:
     """Turn each input row into one output row per struct, with the struct's fields as columns."""
     return F.inline(F.array(*records))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]

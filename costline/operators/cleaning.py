@@ -4,7 +4,7 @@ The order of the steps matters. Reports without a day are dropped before any
 statistic is taken, and dropouts are filled before outliers are looked for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,19 +16,19 @@ from costline.functions import dates
 from costline.functions.burn import dollar_gap
 from costline.functions.numeric import EXACT_DECIMALS, finite, round_to
 from costline.functions.text import non_empty, tidy_label, tidy_region
-from costline.schemas import ACTUAL, INTAKE_IDENTITY, PLANNED
+from costline.schemas import ACTUAL, INTAKE_IDENTITY, PLANNED, TELEMETRY_FIELDS
 from costline.skew.panel import Panel
 from costline.skew.quantiles import with_medians
 
 
-def unify_missing(reports: DataFrame) -> DataFrame:
+def unify_missing(reports: DataFrame, fields: Collection[str] = TELEMETRY_FIELDS) -> DataFrame:
     """Turn NaN, infinities and empty text into null, so that there is one kind of missing."""
     repairs = {schemas.NUMBER: finite, schemas.TEXT: non_empty}
     return reports.withColumns(
         {
             field.name: repairs[field.dataType](field.name)
             for field in reports.schema
-            if field.name in schemas.TELEMETRY_FIELDS and field.dataType in repairs
+            if field.name in fields and field.dataType in repairs
         }
     )
 
@@ -65,10 +65,19 @@ def unusable_reason() -> Column:
     return F.when(undated, "bad_date").when(~names_project(), "no_project")
 
 
-def report_panel(raw: DataFrame, identity: Sequence[str] = INTAKE_IDENTITY) -> Panel:
-    """The usable reports as one series per project, ordered by date and then by ``identity``."""
-    attributed = raw.where(names_project())
-    return Panel.of(attributed, order=("date", *identity)).transform(dated_reports)
+def report_panel(
+    raw: DataFrame, identity: Sequence[str] = INTAKE_IDENTITY, keep_raw_as: str | None = None
+) -> Panel:
+    """The usable reports as one series per project, ordered by date and then by ``identity``.
+
+    ``keep_raw_as`` names a further column that holds each whole report as it was sent.
+    """
+    attributed = Panel.of(parse_dates(raw.where(names_project())), order=("date", *identity))
+    dated = attributed.where(F.col("date").isNotNull())
+    if keep_raw_as:
+        as_sent = F.struct("*").withField("date", dates.iso_text("date"))
+        dated = dated.arranged().with_columns({keep_raw_as: as_sent})
+    return dated.transform(lambda rows: unify_missing(rows, set(TELEMETRY_FIELDS) - {"project_id"}))
 
 
 def fill_with_medians(

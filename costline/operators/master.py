@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.config import DEFAULT_CLEANING, CleaningRules
@@ -12,6 +12,7 @@ from costline.functions.numeric import as_amount, exact, finite, ratio, round_to
 from costline.operators import cleaning
 from costline.schemas import ACTUAL, INTAKE_IDENTITY, PLANNED, master_layout
 from costline.skew.panel import Fold, Panel
+from costline.workspace import materialize
 
 _RUNNING_TOTALS = {"cumulative_planned_usd": PLANNED, "cumulative_actual_usd": ACTUAL}
 
@@ -80,31 +81,33 @@ def enrich(panel: Panel, metadata: DataFrame | None = None) -> Panel:
     return attach_metadata(panel, metadata).transform(add_timeline_progress)
 
 
-def _with_valid_spend(reports: Panel, rules: CleaningRules) -> Panel:
-    return cleaning.repair_amounts(reports, rules).where(F.col(ACTUAL) >= 0)
+def _has_valid_spend() -> Column:
+    return F.col(ACTUAL) >= 0
 
 
 def accepted_panel(reports: Panel, rules: CleaningRules = DEFAULT_CLEANING) -> Panel:
-    """Clean a report panel and keep the reports whose spend is known and not negative."""
-    return _with_valid_spend(reports, rules).transform(cleaning.describe_reports)
+    """The rows of the master dataset, for measures that need no running total or timeline.
 
-
-def accepted_reports(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
-    """The rows of the master dataset, for measures that need no running total or timeline."""
-    return accepted_panel(cleaning.report_panel(raw), rules).rows.drop(*_RUNNING_TOTALS)
+    These are the cleaned reports whose spend is known and not negative.
+    """
+    return cleaning.clean_panel(reports, rules).where(_has_valid_spend()).drop(*_RUNNING_TOTALS)
 
 
-def master_panel(reports: Panel, rules: CleaningRules = DEFAULT_CLEANING) -> Panel:
-    """An :func:`accepted_panel` with running totals and the observed timeline."""
+def _complete(repaired: Panel) -> Panel:
     # The row-by-row columns come last, so that no window or shuffle has to carry them.
     return (
-        add_running_totals(_with_valid_spend(reports, rules), overall=_observed_extent())
+        add_running_totals(repaired, overall=_observed_extent())
         .transform(_settle_total_plan)
         .transform(cleaning.describe_reports)
         .transform(add_timeline_progress)
     )
 
 
+def master_panel(reports: Panel, rules: CleaningRules = DEFAULT_CLEANING) -> Panel:
+    """An :func:`accepted_panel` with running totals and the observed timeline."""
+    return _complete(cleaning.repair_amounts(reports, rules).where(_has_valid_spend()))
+
+
 def build_master(
     raw: DataFrame,
     identity: Sequence[str] = INTAKE_IDENTITY,
@@ -115,6 +118,19 @@ def build_master(
     return master.rows.select(*master_layout(identity).names)
 
 
+def _judge(raw: DataFrame, identity: Sequence[str], rules: CleaningRules) -> Panel:
+    """The repaired reports. One whose spend is still invalid keeps its raw row in ``_rejected``."""
+    reports = cleaning.report_panel(raw, identity, keep_raw_as="_rejected")
+    reason = F.when(F.col(ACTUAL).isNull(), "missing_actual").otherwise("negative_actual")
+    rejected = F.when(_has_valid_spend(), None).otherwise(F.col("_rejected").withField("reason", reason))
+    return cleaning.repair_amounts(reports, rules).with_columns({"_rejected": rejected})
+
+
+def _left_out(raw: DataFrame, judged: DataFrame) -> DataFrame:
+    unusable = raw.withColumn("reason", cleaning.unusable_reason()).dropna(subset="reason")
+    return unusable.unionByName(judged.where(F.col("_rejected").isNotNull()).select("_rejected.*"))
+
+
 def quarantine(
     raw: DataFrame,
     identity: Sequence[str] = INTAKE_IDENTITY,
@@ -125,22 +141,20 @@ def quarantine(
     Spend is judged after repair: it is missing only if the project has no value to
     fill from, and negative only if capping did not replace it.
     """
-    judged = raw.withColumn("reason", cleaning.unusable_reason())
-    spend_rules = replace(
-        rules,
-        filled_columns=("_spend",) if ACTUAL in rules.filled_columns else (),
-        capped_columns=("_spend",) if ACTUAL in rules.capped_columns else (),
-    )
-    usable = (
-        Panel.of(judged.where(cleaning.names_project()), order=("date", *identity))
-        .where(F.col("reason").isNull())
-        .with_columns({"_spend": finite(ACTUAL)})
-    )
-    spend = F.col("_spend")
-    verdict = F.when(spend.isNull(), "missing_actual").when(spend < 0, "negative_actual")
-    repaired = cleaning.repair_amounts(usable, spend_rules).rows
-    rejudged = repaired.withColumn("reason", verdict).drop("_spend")
-    return judged.unionByName(rejudged).where(F.col("reason").isNotNull())
+    return _left_out(raw, _judge(raw, identity, rules).rows)
+
+
+def master_and_quarantine(
+    raw: DataFrame,
+    identity: Sequence[str] = INTAKE_IDENTITY,
+    rules: CleaningRules = DEFAULT_CLEANING,
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`build_master` and :func:`quarantine` from a single cleaning pass, which runs now."""
+    # Without a date or amounts, a rejected report rides along and adds to no total.
+    neutral = {name: F.when(_has_valid_spend(), F.col(name)) for name in ("date", PLANNED, ACTUAL)}
+    judged = materialize(_complete(_judge(raw, identity, rules).with_columns(neutral)).rows)
+    master = judged.where(F.col("_rejected").isNull()).select(*master_layout(identity).names)
+    return master, _left_out(raw, judged)
 
 
 def in_report_order(reports: DataFrame, identity: Sequence[str] = INTAKE_IDENTITY) -> DataFrame:

@@ -75,12 +75,16 @@ def refresh_summary(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     The first run stores the summary of the uncorrected reports. After that only the
     projects that the changes touch are worked out; one left without reports is removed.
     """
+
+    def summarize(reports: DataFrame, recomputed: bool) -> DataFrame:
+        summary = fact_panel(report_panel(reports)).apply(executive_summary)
+        return summary.withColumn("recomputed", F.lit(recomputed))
+
     table = summary_table(raw.sparkSession, path)
     if not table.exists():
-        table.overwrite(executive_summary(build_fact(raw)).withColumn("recomputed", F.lit(False)))
+        table.overwrite(summarize(raw, recomputed=False))
     touched = TouchedProjects.of(raw, changes)
-    revised = executive_summary(build_fact(touched.after)).withColumn("recomputed", F.lit(True))
-    table.upsert(revised, clearing=touched.ids)
+    table.upsert(summarize(touched.after, recomputed=True), clearing=touched.ids)
     return table.read()
 
 

@@ -11,7 +11,7 @@ from costline.workspace import materialize, run_folder
 
 def filter_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row that is over a threshold, with its severity."""
-    return alerts.breaches(fact_in(spark, data_dir))
+    return alerts.breaches(fact_in(spark, data_dir).rows)
 
 
 def first_breach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,25 +46,25 @@ def escalation_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell that a project spent over a threshold, with its peak and its recovery."""
-    return alert_history.breach_episodes(fact_in(spark, data_dir))
+    return fact_in(spark, data_dir).apply(alert_history.breach_episodes)
 
 
 def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged alert still holds, or has escalated, eased or been resolved."""
-    return alert_history.alert_standing(fact_in(spark, data_dir))
+    return fact_in(spark, data_dir).apply(alert_history.alert_standing)
 
 
 def alert_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how often a warning came before the critical breach and how long before."""
-    return alert_history.alert_escalation(fact_in(spark, data_dir))
+    return alert_history.alert_escalation(fact_in(spark, data_dir).rows)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How projects move between on track, warning and critical from month to month."""
-    return alert_history.status_transitions(fact_in(spark, data_dir))
+    return alert_history.status_transitions(fact_in(spark, data_dir).rows)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each candidate pair of thresholds would have fired, and how early."""
     policies = Tables(spark, data_dir).alert_policies()
-    return alert_history.threshold_sweep(fact_in(spark, data_dir), policies)
+    return alert_history.threshold_sweep(fact_in(spark, data_dir).rows, policies)

@@ -13,7 +13,7 @@ from costline.workspace import materialize, run_folder
 
 
 def _fact_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return fact_in(spark, data_dir).select("report_id", "project_id", "date", *columns)
+    return fact_in(spark, data_dir).rows.select("report_id", "project_id", "date", *columns)
 
 
 def _exported(spark: SparkSession, data_dir: str) -> publish.StarSchema:
@@ -64,13 +64,12 @@ def burn_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known value of every fact column, per project."""
-    fact = fact_in(spark, data_dir)
-    return summary.latest_snapshot(fact, fact.columns)
+    return fact_in(spark, data_dir).apply(lambda fact: summary.latest_snapshot(fact, fact.columns))
 
 
 def kpi_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures of each project's latest snapshot."""
-    return summary.key_figures(fact_in(spark, data_dir))
+    return fact_in(spark, data_dir).apply(summary.key_figures)
 
 
 def display_percentages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costline.operators import corrections
 from costline.operators.alerts import alert_changes, alert_log
-from costline.operators.fact import build_fact
+from costline.operators.cleaning import report_panel
+from costline.operators.fact import fact_panel
 from costline.plans import restate
 from costline.sources.tables import Tables
 from costline.workspace import run_folder
@@ -35,7 +36,8 @@ def alert_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the corrections raise, withdraw, move or restate."""
     tables = Tables(spark, data_dir)
     touched = corrections.TouchedProjects.of(tables.reports(), tables.corrections())
-    return alert_changes(alert_log(build_fact(touched.before)), alert_log(build_fact(touched.after)))
+    old, new = (fact_panel(report_panel(raw)) for raw in (touched.before, touched.after))
+    return alert_changes(old.apply(alert_log), new.apply(alert_log))
 
 
 def restate_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from costline.sources.tables import Tables
 
 
 def _spend_measure(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    by_month = measures.spend_by(accepted_in(spark, data_dir), "region", "month")
+    by_month = measures.spend_by(accepted_in(spark, data_dir).rows, "region", "month")
     return by_month.select("region", "month", measure)
 
 
@@ -48,7 +48,7 @@ def planned_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spend measures for every combination of region, client and month."""
-    return measures.spend_cube(accepted_in(spark, data_dir))
+    return measures.spend_cube(accepted_in(spark, data_dir).rows)
 
 
 def critical_alert_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,33 +73,33 @@ def avg_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline cards with their colour states."""
-    return measures.kpi_cards(fact_in(spark, data_dir))
+    return measures.kpi_cards(fact_in(spark, data_dir).rows)
 
 
 def selection_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure under each saved selection of projects."""
     selections = Tables(spark, data_dir).selections()
-    return measures.selection_measures(fact_in(spark, data_dir), selections)
+    return measures.selection_measures(fact_in(spark, data_dir).rows, selections)
 
 
 def daily_burn_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burn chart: planned and actual spend per project and day, with its baseline."""
-    return charts.daily_burn_series(accepted_in(spark, data_dir))
+    return accepted_in(spark, data_dir).apply(charts.daily_burn_series)
 
 
 def monthly_spend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual spend as a matrix of projects and months."""
-    return charts.monthly_spend_matrix(accepted_in(spark, data_dir))
+    return accepted_in(spark, data_dir).apply(charts.monthly_spend_matrix)
 
 
 def gantt_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline chart: each project's span and phases, with its overrun and health."""
-    return charts.gantt_timeline(fact_in(spark, data_dir))
+    return charts.gantt_timeline(fact_in(spark, data_dir).rows)
 
 
 def portfolio_s_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative planned and actual spend over time, per region and for the portfolio."""
-    return charts.s_curves(accepted_in(spark, data_dir))
+    return charts.s_curves(accepted_in(spark, data_dir).rows)
 
 
 def project_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,14 +127,14 @@ def health_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_with_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's figures beside its project's current summary."""
-    fact = fact_panel(panel_in(spark, data_dir))
-    return relationships.with_summary(_daily_figures(fact), executive_summary(fact.rows)).rows
+    fact = fact_in(spark, data_dir)
+    return relationships.with_summary(_daily_figures(fact), fact.apply(executive_summary)).rows
 
 
 def fact_with_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's figures beside its project's two alerts, with no spend counted twice."""
-    fact = fact_panel(panel_in(spark, data_dir))
-    return relationships.with_alerts(_daily_figures(fact), alert_log(fact.rows)).rows
+    fact = fact_in(spark, data_dir)
+    return relationships.with_alerts(_daily_figures(fact), fact.apply(alert_log)).rows
 
 
 def slice_projects(spark: SparkSession, data_dir: str) -> DataFrame:

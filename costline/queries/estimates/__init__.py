@@ -32,12 +32,12 @@ def approx_active_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each project, the five others whose overrun developed most alike."""
-    return similarity.similar_projects(overrun_curves(fact_in(spark, data_dir)))
+    return similarity.similar_projects(fact_in(spark, data_dir).apply(overrun_curves))
 
 
 def burn_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects grouped into five typical patterns of how their overrun develops."""
-    return cluster_curves(overrun_curves(fact_in(spark, data_dir)))
+    return cluster_curves(fact_in(spark, data_dir).apply(overrun_curves))
 
 
 def spike_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +47,12 @@ def spike_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_overrun_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's final overrun as predicted from its first 30 days."""
-    return forecast_final_overrun(fact_in(spark, data_dir))
+    return forecast_final_overrun(fact_in(spark, data_dir).rows)
 
 
 def critical_breach_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, on each day, that a project turns critical within two weeks."""
-    return score_breach_risk(fact_in(spark, data_dir))
+    return score_breach_risk(fact_in(spark, data_dir).rows)
 
 
 def daily_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costline.operators.alerts import alert_log
 from costline.operators.cleaning import report_panel
-from costline.operators.fact import build_fact
-from costline.operators.master import accepted_reports
+from costline.operators.fact import fact_panel
+from costline.operators.master import accepted_panel
 from costline.operators.summary import executive_summary
+from costline.schemas import fact_layout
 from costline.skew.panel import Panel
 from costline.sources.tables import Tables
 
@@ -21,21 +22,21 @@ def panel_in(spark: SparkSession, data_dir: str) -> Panel:
     return report_panel(reports_in(spark, data_dir))
 
 
-def accepted_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_in(spark: SparkSession, data_dir: str) -> Panel:
     """The rows of the master dataset, without running totals or timeline."""
-    return accepted_reports(reports_in(spark, data_dir))
+    return accepted_panel(panel_in(spark, data_dir))
 
 
-def fact_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_in(spark: SparkSession, data_dir: str) -> Panel:
     """The daily fact table."""
-    return build_fact(reports_in(spark, data_dir))
+    return fact_panel(panel_in(spark, data_dir)).select(*fact_layout().names)
 
 
 def alerts_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log."""
-    return alert_log(fact_in(spark, data_dir))
+    return fact_in(spark, data_dir).apply(alert_log)
 
 
 def summary_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive summary."""
-    return executive_summary(fact_in(spark, data_dir))
+    return fact_in(spark, data_dir).apply(executive_summary)

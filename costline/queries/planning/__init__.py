@@ -31,18 +31,18 @@ def concurrent_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_at_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's spend extrapolated to the end of its planned run."""
     catalogue = Tables(spark, data_dir).catalogue()
-    return plan_tracking.forecast_at_completion(accepted_in(spark, data_dir), catalogue)
+    return plan_tracking.forecast_at_completion(accepted_in(spark, data_dir).rows, catalogue)
 
 
 def phase_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each phase was planned, when it was reported and what it cost."""
     catalogue = Tables(spark, data_dir).catalogue()
-    return plan_tracking.phase_slippage(accepted_in(spark, data_dir), catalogue)
+    return plan_tracking.phase_slippage(accepted_in(spark, data_dir).rows, catalogue)
 
 
 def rebaselined_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's burn against the approved budget in force on each day."""
     tables = Tables(spark, data_dir)
     return plan_tracking.rebaselined_burn(
-        accepted_in(spark, data_dir), tables.catalogue(), tables.budget_revisions()
+        accepted_in(spark, data_dir).rows, tables.catalogue(), tables.budget_revisions()
     )

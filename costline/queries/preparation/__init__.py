@@ -8,8 +8,7 @@ from costline.operators import cleaning, master
 from costline.plans import publish
 from costline.plans.intake import store_parsed_lines
 from costline.queries.inputs import accepted_in, panel_in, reports_in
-from costline.schemas import ACTUAL, PLANNED, master_layout
-from costline.skew.panel import Panel
+from costline.schemas import ACTUAL, PLANNED
 from costline.sources import csv_drops
 from costline.sources.tables import Tables
 from costline.workspace import run_folder
@@ -17,10 +16,6 @@ from costline.workspace import run_folder
 _REPORT = ("report_id", "project_id", "date")
 
 
-def _accepted_panel(spark: SparkSession, data_dir: str) -> Panel:
-    return master.accepted_panel(panel_in(spark, data_dir))
-
-
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed reports from the dropped CSV files; rejected lines are stored with their reason."""
     lines = Tables(spark, data_dir).csv_lines()
@@ -86,31 +81,30 @@ def sort_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted report with its project's exact planned and actual spend so far."""
-    running = master.add_running_totals(_accepted_panel(spark, data_dir))
+    running = master.add_running_totals(accepted_in(spark, data_dir))
     return running.rows.select(*_REPORT, "cumulative_planned_usd", "cumulative_actual_usd")
 
 
 def project_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's first and last reported day and its total plan."""
-    return master.project_metadata(accepted_in(spark, data_dir))
+    return accepted_in(spark, data_dir).apply(master.project_metadata)
 
 
 def attach_project_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted report with its project's first day, last day and total plan."""
-    attached = master.attach_metadata(_accepted_panel(spark, data_dir)).rows
+    attached = master.attach_metadata(accepted_in(spark, data_dir)).rows
     return attached.select(*_REPORT, "project_start_date", "project_end_date", "total_planned_usd")
 
 
 def timeline_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far through its project's reported timeline each accepted report lies."""
-    placed = master.enrich(_accepted_panel(spark, data_dir)).rows
+    placed = master.enrich(accepted_in(spark, data_dir)).rows
     return placed.select(*_REPORT, "days_elapsed", "project_duration_days", "pct_timeline_elapsed")
 
 
 def enrich_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted reports with project metadata and timeline, but no running totals."""
-    enriched = master.enrich(_accepted_panel(spark, data_dir)).rows.select(*master_layout().names)
-    return enriched.drop("cumulative_planned_usd", "cumulative_actual_usd")
+    return master.enrich(accepted_in(spark, data_dir)).rows.drop("received_at")
 
 
 def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,29 +8,29 @@ from costline.queries.inputs import accepted_in, fact_in
 
 def rolling_burn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's burn over the trailing week and month."""
-    return trends.rolling_burn_rate(accepted_in(spark, data_dir))
+    return accepted_in(spark, data_dir).apply(trends.rolling_burn_rate)
 
 
 def project_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight line through each project's daily spend over plan."""
-    return trends.spend_trend(accepted_in(spark, data_dir))
+    return accepted_in(spark, data_dir).apply(trends.spend_trend)
 
 
 def spend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each project's level of spend against plan shifted most."""
-    return trends.change_points(accepted_in(spark, data_dir))
+    return accepted_in(spark, data_dir).apply(trends.change_points)
 
 
 def project_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each project's client, region, fleet size and phase."""
-    return trends.attribute_history(accepted_in(spark, data_dir))
+    return accepted_in(spark, data_dir).apply(trends.attribute_history)
 
 
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the linear projection foretold the final spend, at each tenth of a project."""
-    return stages.projection_backtest(fact_in(spark, data_dir))
+    return stages.projection_backtest(fact_in(spark, data_dir).rows)
 
 
 def peer_overrun_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's overrun against its region's projects at the same tenth of their run."""
-    return stages.peer_overrun_bands(fact_in(spark, data_dir))
+    return stages.peer_overrun_bands(fact_in(spark, data_dir).rows)

@@ -7,7 +7,7 @@ results are the same whichever way it goes.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.workspace import materialize
@@ -15,16 +15,19 @@ from costline.workspace import materialize
 GROUP_LIMIT_SETTING = "spark.costline.maxGroupRows"
 BLOCK = "_block"
 
-_DEFAULT_GROUP_LIMIT = 100_000
+# Unless that setting fixes the limit, a group is split once it outgrows a shuffle partition's
+# share of the rows. Below the first of these sizes that is never worth it. Above the second
+# it is always done, which bounds what a window or an in-memory median has to hold.
+_GROUP_LIMIT_RANGE = (100_000, 1_000_000)
 
-# A group at the limit is expected this often in the sample. One of twice that size is
+# A group at the lowest limit is expected this often in the sample. One of twice the limit is
 # overlooked with a probability below 1e-20.
 _SIGHTINGS_AT_LIMIT = 200
 
 # These two bound everything that is broadcast. If more groups than this pass the limit, the
 # largest are split, and each of the others holds under a 100,000th of the rows.
 _MAX_OVERSIZED_GROUPS = 100_000
-_MAX_BLOCKS = 2**16
+_MAX_BLOCK_BITS = 16
 
 _BLOCKS_PER_LIMIT = 8
 _SAMPLED_ROWS_PER_BLOCK = 8
@@ -33,32 +36,41 @@ _SEED = 1
 
 @dataclass(frozen=True)
 class OversizedGroups:
-    """The keys of the groups to split, and roughly how many rows they hold together."""
+    """The groups to split: a condition on the key columns, and estimates of their joint size."""
 
-    keys: DataFrame
-    estimated_rows: int
-
-
-def group_limit(spark: SparkSession) -> int:
-    """The number of rows above which a group is split over several tasks."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
+    condition: Column
+    rows: int
+    share: float
+    block_bits: int
 
 
 def find_oversized(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | None:
-    """Look for groups above the limit, with one scan of the key columns and a tiny shuffle."""
-    limit = group_limit(rows.sparkSession)
-    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sizes = materialize(
-        rows.select(*keys)
+    """Look for groups above the limit, with one scan of the key columns and a tiny shuffle.
+
+    Groups are told apart by a hash of their key. A collision only splits a group needlessly.
+    """
+    settings = rows.sparkSession.conf
+    fixed = settings.get(GROUP_LIMIT_SETTING, None)
+    lowest, highest = (int(fixed), int(fixed)) if fixed else _GROUP_LIMIT_RANGE
+    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / lowest)
+    fingerprint = F.xxhash64(*keys)
+    sizes = dict(
+        rows.select(fingerprint.alias("group"))
         .sample(fraction, _SEED)
-        .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias("_rows"))
-        .where(F.col("_rows") > limit)
-        .orderBy(F.desc("_rows"))
-        .limit(_MAX_OVERSIZED_GROUPS)
+        .rollup("group")
+        .agg((F.count("*") / fraction).alias("size"))
+        .where(F.col("size") > lowest)
+        .orderBy(F.desc("size"), F.asc_nulls_first("group"))
+        .take(1 + _MAX_OVERSIZED_GROUPS)
     )
-    total = sizes.coalesce(1).agg(F.sum("_rows")).first()[0]
-    return OversizedGroups(sizes.drop("_rows"), int(total)) if total else None
+    total = sizes.pop(None, 0)
+    limit = min(max(total / int(settings.get("spark.sql.shuffle.partitions")), lowest), highest)
+    oversized = {group: size for group, size in sizes.items() if size > limit}
+    if not oversized:
+        return None
+    joint_size = round(sum(oversized.values()))
+    block_bits = min((_BLOCKS_PER_LIMIT * joint_size // lowest).bit_length(), _MAX_BLOCK_BITS)
+    return OversizedGroups(fingerprint.isin(*oversized), joint_size, joint_size / total, block_bits)
 
 
 def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -69,28 +81,26 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
-def with_blocks(rows: DataFrame, sort_columns: Sequence[str], estimated_rows: int) -> DataFrame:
+def with_blocks(rows: DataFrame, sort_columns: Sequence[str], groups: OversizedGroups) -> DataFrame:
     """Number the rows by blocks of similar size, such that later rows never get a lower number.
 
     ``repartitionByRange`` draws new bounds whenever it is evaluated, so its
     partition ids could only be trusted after storing all the rows. Here just the
     bounds are stored, and a row's block is a pure function of its values.
     """
-    wanted = _BLOCKS_PER_LIMIT * estimated_rows // group_limit(rows.sparkSession)
-    blocks = min(2 ** wanted.bit_length(), _MAX_BLOCKS)
-    sample_size = blocks * _SAMPLED_ROWS_PER_BLOCK
+    blocks = 2**groups.block_bits
     position = F.struct(*sort_columns)
-
-    in_order = F.sort_array(F.collect_list(position))
+    stride = F.ceil(F.size("sample") / blocks)
     bounds = materialize(
         rows.select(*sort_columns)
-        .sample(min(1.0, sample_size / estimated_rows), _SEED)
-        .agg(F.filter(in_order, lambda _, i: i % _SAMPLED_ROWS_PER_BLOCK == 0).alias("bounds"))
+        .sample(min(1.0, blocks * _SAMPLED_ROWS_PER_BLOCK / groups.rows), _SEED)
+        .agg(F.sort_array(F.collect_list(position)).alias("sample"))
+        .select(F.filter("sample", lambda _, index: (index + 1) % stride == 0).alias("bounds"))
     ).scalar()
 
     # A binary search for the number of bounds at or below the row, one bit at a time.
     placed = rows.withColumns({"_position": position, BLOCK: F.lit(0)})
-    for bit in reversed(range(blocks.bit_length())):
+    for bit in reversed(range(groups.block_bits)):
         further = F.col(BLOCK) + 2**bit
         reached = F.get(bounds, further - 1) <= F.col("_position")
         placed = placed.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))

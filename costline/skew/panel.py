@@ -16,10 +16,14 @@ from costline.skew.oversized import (
     join_bounded,
     with_blocks,
 )
-from costline.workspace import materialize
+from costline.workspace import materialize, spool
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Oversized rows are read once for every statistic. While they are this small a part of the
+# input, copying them out is cheaper than scanning past all the other rows each time.
+_SET_APART_BELOW_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -79,13 +83,10 @@ class Panel:
         found = find_oversized(rows, keys)
         if found is None:
             return cls(tuple(keys), tuple(order), rows)
-        return cls(
-            tuple(keys),
-            tuple(order),
-            ordinary=join_bounded(rows, found.keys, keys, "left_anti"),
-            oversized=join_bounded(rows, found.keys, keys, "left_semi"),
-            oversized_groups=found,
-        )
+        oversized = rows.where(found.condition)
+        if found.share < _SET_APART_BELOW_SHARE:
+            oversized = spool(oversized)
+        return cls(tuple(keys), tuple(order), rows.where(~found.condition), oversized, found)
 
     @property
     def rows(self) -> DataFrame:
@@ -106,6 +107,19 @@ class Panel:
         """Apply a row-by-row step that keeps the keys and adds no rows."""
         return self.by_size(step, step)
 
+    def apply(self, operator: Step) -> DataFrame:
+        """Run an operator in which no group affects another, and return its result.
+
+        The same as ``operator(panel.rows)``, but cheaper: the ordinary rows keep their
+        partitioning and their order, which Spark forgets once the parts are united.
+        """
+        return self.by_size(operator, operator).rows
+
+    def arranged(self) -> Panel:
+        """Do the windows' shuffle and sort here, so that columns added later stay out of both."""
+        in_place = self.ordinary.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
+        return replace(self, ordinary=in_place)
+
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         """Add or replace columns."""
         return self.transform(lambda rows: rows.withColumns(dict(columns)))
@@ -129,7 +143,7 @@ class Panel:
             per_group = materialize(per_group)
 
         def look_up(rows: DataFrame) -> DataFrame:
-            needed = join_bounded(per_group, self.oversized_groups.keys, keys, "left_semi")
+            needed = per_group.where(self.oversized_groups.condition)
             return rows.join(F.broadcast(needed), keys, how)
 
         joined = self.by_size(lambda rows: rows.join(per_group, keys, how), look_up)
@@ -176,8 +190,7 @@ class Panel:
 
         def block_by_block(rows: DataFrame) -> DataFrame:
             block = (*self.keys, BLOCK)
-            size = self.oversized_groups.estimated_rows
-            rows = with_blocks(rows, (*self.keys, *self.order), size)
+            rows = with_blocks(rows, (*self.keys, *self.order), self.oversized_groups)
             outside = materialize(self._across_blocks(rows, so_far, overall))
             within = rows.withColumns(over(block, so_far, Window.currentRow))
             continued = {n: f.combine(F.col(f"_before_{n}"), F.col(n)) for n, f in so_far.items()}

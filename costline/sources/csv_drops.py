@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costline import schemas
-from costline.functions.columns import named
-from costline.functions.numeric import or_zero
+from costline.functions.columns import let, one_row_each, record
 from costline.schemas import FILE_IDENTITY, TELEMETRY_FIELDS
 from costline.skew.panel import Panel
 from costline.sources.files import require_path
@@ -70,11 +69,6 @@ def _flag(text: Column) -> Column:
 _READERS = {schemas.NUMBER: _number, schemas.WHOLE: _whole_number, schemas.FLAG: _flag}
 
 
-def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Behind a generator, the optimizer cannot copy it into each use."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _column_positions(lines: DataFrame) -> DataFrame:
     """For each file whose header names exactly the telemetry fields, where each one stands."""
     names = F.split(F.regexp_replace("line_text", _BYTE_ORDER_MARK, ""), ",")
@@ -89,46 +83,71 @@ def _column_positions(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _split_fields(line: Column) -> Column:
+    """The line's fields without their quotes; null if the quoting is broken."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge every line. Data lines get either their telemetry fields or a rejection ``reason``.
+    quoted = let(
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)),
+        lambda fields: F.when(F.array_join(fields, ",") == line, F.transform(fields, unquoted)),
+    )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
-    ``is_data`` is false for the header and for empty lines, and ``header_ok`` tells
-    whether the line's file has a usable header.
-    """
-    text = F.col("line_text")
-    headed = Panel.of(lines, ("file_name",)).join(_column_positions(lines)).rows
-    split = _once(headed, "_fields", F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD)))
 
-    in_order = F.transform("_positions", lambda at: _unquoted(F.try_element_at("_fields", at)))
-    values = F.transform(in_order, lambda value: F.when(~value.isin(*NULL_TOKENS), value))
-    texts = {name: F.col("_values")[index] for index, name in enumerate(TELEMETRY_FIELDS)}
+def _typed_record(values: Column) -> Column:
+    """The telemetry fields from their texts, with a ``reason`` if one of them cannot be read."""
+    texts = {name: values[index] for index, name in enumerate(TELEMETRY_FIELDS)}
     typed = {
         field.name: _READERS[field.dataType](texts[field.name])
         for field in schemas.TELEMETRY
         if field.dataType in _READERS
     }
-    read = _once(_once(split, "_values", values), "_record", F.struct(*named(texts | typed)))
-
-    unreadable = [texts[name].isNotNull() & F.col("_record")[name].isNull() for name in typed]
-    reason = (
-        F.when(F.col("_positions").isNull(), "bad_header")
-        .when(F.array_join("_fields", ",") != text, "bad_quoting")
-        .when(F.size("_fields") != len(TELEMETRY_FIELDS), "wrong_field_count")
-        .when(F.greatest(*unreadable), "unreadable_value")
-    )
-    is_data = (F.col("line_no") != 1) & (or_zero(F.octet_length(text)) > 0)
-    return read.select(
+
+    def judged(fields: Column) -> Column:
+        lost = [texts[name].isNotNull() & fields[name].isNull() for name in typed]
+        return record(reason=F.when(F.greatest(*lost), "unreadable_value"), fields=fields)
+
+    return let(record(**(texts | typed)), judged)
+
+
+def _read_line(line: Column, positions: Column) -> Column:
+    """A struct of the ``reason`` to reject the line, if any, and its ``fields``."""
+
+    def rejected(reason: str) -> Column:
+        return record(reason=F.lit(reason), fields=F.lit(None))
+
+    def read(fields: Column) -> Column:
+        in_order = F.transform(positions, lambda position: F.try_element_at(fields, position))
+        values = F.transform(in_order, lambda value: F.when(~value.isin(*NULL_TOKENS), value))
+        return (
+            F.when(fields.isNull(), rejected("bad_quoting"))
+            .when(F.size(fields) != len(TELEMETRY_FIELDS), rejected("wrong_field_count"))
+            .otherwise(let(values, _typed_record))
+        )
+
+    return F.when(positions.isNull(), rejected("bad_header")).otherwise(let(_split_fields(line), read))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Judge every line. Data lines get either their telemetry fields or a rejection ``reason``.
+
+    ``is_data`` is false for the header and for empty lines, and ``header_ok`` tells
+    whether the line's file has a usable header.
+    """
+    line, positions = F.col("line_text"), F.col("_positions")
+    is_data = (F.col("line_no") != 1) & line.isNotNull() & (line != "")
+    headed = Panel.of(lines, ("file_name",)).join(_column_positions(lines)).rows
+    # Behind a generator a line is parsed once; the optimizer cannot copy that into each filter.
+    parsed = headed.select(
         *lines.columns,
-        F.col("_positions").isNotNull().alias("header_ok"),
+        positions.isNotNull().alias("header_ok"),
         is_data.alias("is_data"),
-        F.when(is_data, reason).alias("reason"),
-        "_record.*",
+        one_row_each(F.when(is_data, _read_line(line, positions))),
     )
+    return parsed.select("*", "fields.*").drop("fields")
 
 
 def _is_accepted() -> Column:

@@ -69,8 +69,8 @@ class LiveAlertLog(StreamJob):
         touched = spool(usable_reports(bucketed).select("project_id", "bucket").distinct())
         buckets = touched.agg(F.collect_set("bucket")).first()[0]
         nearby = report_panel(self.history.read().where(F.col("bucket").isin(buckets)))
-        fact = fact_panel(only_projects(nearby, touched)).rows
-        self._replace_alerts(touched, alert_log(fact), batch_id)
+        alerts = fact_panel(only_projects(nearby, touched)).apply(alert_log)
+        self._replace_alerts(touched, alerts, batch_id)
 
     def _replace_alerts(self, projects: DataFrame, alerts: DataFrame, batch_id: int) -> None:
         self.log.upsert(alerts, clearing=projects, batch_id=batch_id)

@@ -63,7 +63,7 @@ def test_published_files_are_ordered_and_complete(spark, awkward_dir, tmp_path):
 def test_an_invalid_master_dataset_writes_nothing(spark, tmp_path):
     raw = reports(spark, series("A", actual=[1.0]))
     corrupted = build_master(raw).withColumn(ACTUAL, F.lit(-1.0))
-    with patch.object(publish, "build_master", return_value=corrupted):
+    with patch.object(publish, "master_and_quarantine", return_value=(corrupted, raw)):
         with pytest.raises(ValidationError, match="actual_not_negative"):
             publish.publish_master(raw, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

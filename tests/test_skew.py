@@ -85,13 +85,14 @@ def test_a_panel_joins_like_a_dataframe(spark, how):
 def test_only_the_giant_group_is_found(spark, lopsided):
     with group_limit(spark, 20_000):
         found = find_oversized(lopsided, ("key",))
-    assert [row.key for row in found.keys.collect()] == ["giant"]
-    assert found.estimated_rows == pytest.approx(100_000, rel=0.2)
+    assert [row.key for row in lopsided.where(found.condition).dropDuplicates(["key"]).collect()] == ["giant"]
+    assert found.rows == pytest.approx(100_000, rel=0.2)
 
 
 def test_blocks_are_small_and_keep_the_order(spark, lopsided):
     with group_limit(spark, 20_000):
-        placed = with_blocks(lopsided.where("key = 'giant'"), ("key", "position"), 100_000)
+        giant = find_oversized(lopsided, ("key",))
+    placed = with_blocks(lopsided.where(giant.condition), ("key", "position"), giant)
     extents = placed.groupBy(BLOCK).agg(F.min("position"), F.max("position"), F.count("*"))
     _, lowest, highest, sizes = zip(*sorted(extents.collect()))
     assert max(sizes) < 20_000
