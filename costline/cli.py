@@ -13,6 +13,7 @@ from costline.operators import alerts, charts, measures, summary
 from costline.plans import publish, refresh
 from costline.queries.catalog import all_queries
 from costline.session import build_session
+from costline.sources.formats import FORMATS
 from costline.sources.tables import Tables
 from costline.streaming.alerts import AlertNotices
 from costline.streaming.corrections import CorrectionFeed
@@ -38,6 +39,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         phases=(options.phase,) if options.phase else refresh.PHASES,
         cleaning_rules=CleaningRules(symmetric=options.symmetric_caps),
         burn_rules=BurnRules(options.warning_above, options.critical_above),
+        file_format=options.format,
     )
     for table, path in published.items():
         print(f"{table}\t{path}")
@@ -82,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--input", help="file, folder or pattern of telemetry CSV files")
     command.add_argument("--output", required=True, help="folder to publish in")
     command.add_argument("--phase", choices=refresh.PHASES, help="run only this phase")
+    command.add_argument("--format", choices=list(FORMATS), default="csv")
     command.add_argument("--warning-above", type=float, default=DEFAULT_BURN.warning_above)
     command.add_argument("--critical-above", type=float, default=DEFAULT_BURN.critical_above)
     command.add_argument("--symmetric-caps", action="store_true", help="keep low outliers low")

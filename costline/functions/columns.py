@@ -28,6 +28,12 @@ def one_row_each(*records: Column) -> Column:
     return F.inline(F.array(*records))
 
 
+def looked_up(key: ColumnLike, table: Mapping[str, object]) -> Column:
+    """The entry of a small constant table for a key, null if it has none."""
+    entries = F.create_map(*[F.lit(item) for entry in table.items() for item in entry])
+    return F.try_element_at(entries, as_column(key))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly value worked out once however often it is used."""
     return F.transform(F.array(value), use)[0]

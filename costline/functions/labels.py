@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costline.functions.columns import ColumnLike, as_column
+from costline.functions.columns import ColumnLike, as_column, looked_up
 from costline.functions.text import one_decimal_text
 
 CRITICAL = "CRITICAL"
@@ -63,8 +63,7 @@ def budget_status(
 
 def status_flag(status: ColumnLike) -> Column:
     """A budget status with its traffic light."""
-    flags = F.create_map(*[F.lit(text) for pair in STATUS_FLAGS.items() for text in pair])
-    return F.element_at(flags, as_column(status))
+    return looked_up(status, STATUS_FLAGS)
 
 
 def overrun_band(displayed_percent: ColumnLike) -> Column:

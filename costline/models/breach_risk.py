@@ -9,11 +9,11 @@ from costline.functions.numeric import clamp, or_zero, ratio
 from costline.models.fitting import fit_probability, held_out
 from costline.operators.fact import daily_state
 
+_TOTALS = ("cumulative_actual_usd", "cumulative_planned_usd")
 _STATE = (
     "overrun_pct",
     "is_critical_overrun",
-    "cumulative_actual_usd",
-    "cumulative_planned_usd",
+    *_TOTALS,
     "days_elapsed",
     "project_start_date",
     "project_end_date",
@@ -35,12 +35,9 @@ def score_breach_risk(
     overrun, age = F.col("overrun_pct"), F.col("days_elapsed")
 
     def recent_overrun(days: int) -> Column:
-        totals = F.when(overrun.isNotNull(), F.struct("cumulative_actual_usd", "cumulative_planned_usd"))
+        totals = F.when(overrun.isNotNull(), F.struct(*_TOTALS))
         then = F.last(totals, True).over(forwards.rangeBetween(Window.unboundedPreceding, -days))
-        spent, planned = (
-            F.col(name) - or_zero(then[name])
-            for name in ("cumulative_actual_usd", "cumulative_planned_usd")
-        )
+        spent, planned = (F.col(name) - or_zero(then[name]) for name in _TOTALS)
         return clamp(ratio(spent, planned) - 1, -0.5, 0.5)
 
     next_critical = F.min(F.when(F.col("is_critical_overrun"), F.col("date"))).over(backwards)
@@ -50,8 +47,9 @@ def score_breach_risk(
     paces = {f"_pace_{days}": recent_overrun(days) for days in _LOOKBACK_DAYS}
     states = (
         daily_state(fact, *_STATE)
-        .withColumns({**paces, "turns_critical": outcome, "is_test": held_out("project_start_date")})
+        .withColumns({**paces, "turns_critical": outcome})
         .where(~F.col("is_critical_overrun") & overrun.isNotNull())
+        .withColumn("is_test", held_out("project_start_date"))
     )
 
     # The longer a project has run, the more days of overspend it takes to use up its margin.

@@ -14,7 +14,7 @@ from costline.workspace import materialize
 # Just enough shrinkage to keep a small or perfectly separable training set well behaved.
 _SHRINKAGE = 1e-3
 _MAX_ITERATIONS = 25
-_CONVERGED_WITHIN = 1e-4
+_TOLERANCE = 1e-4
 
 _MIN_EXAMPLES_PER_FEATURE = 3
 
@@ -29,8 +29,8 @@ def _examples(
 ) -> DataFrame:
     """Store the rows as vectors. A feature that is unknown or not finite is zero."""
     values = F.array(*[or_zero(finite(feature.cast("double"))) for feature in features])
-    stored = materialize(rows.select(*keep, values.alias("values"), label.cast("double").alias("label")))
-    return stored.withColumn("features", array_to_vector("values"))
+    examples = rows.select(*keep, values.alias("values"), label.cast("double").alias("label"))
+    return materialize(examples).withColumn("features", array_to_vector("values"))
 
 
 def fit_probability(
@@ -45,7 +45,7 @@ def fit_probability(
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if positives in (0, size):
         return examples.select(*keep, F.lit((positives + 1) / (size + 2)).alias(name))
-    learner = LogisticRegression(regParam=_SHRINKAGE, maxIter=_MAX_ITERATIONS, tol=_CONVERGED_WITHIN)
+    learner = LogisticRegression(regParam=_SHRINKAGE, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
     scored = learner.fit(training).transform(examples)
     return scored.select(*keep, vector_to_array("probability")[1].alias(name))
 

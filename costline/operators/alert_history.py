@@ -1,5 +1,8 @@
 """What became of the alerts, and what other thresholds would have done."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +15,7 @@ from costline.operators.fact import daily_state, project_days
 from costline.operators.summary import project_positions
 from costline.schemas import REPORT_ORDER
 from costline.skew.quantiles import quantile, rank_values
-
-_MAX_POLICIES = 1_000
+from costline.workspace import materialize, spool
 
 
 def breach_episodes(fact: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def breach_episodes(fact: DataFrame) -> DataFrame:
 
 
 def alert_standing(fact: DataFrame) -> DataFrame:
-    """For each logged alert, whether it is still active or has escalated, eased or been resolved."""
+    """Whether each logged alert is still active, or has escalated, eased or been resolved."""
     days = fact.groupBy("project_id", budget_status().alias("alert_type"), "date").agg(
         last_sighting(budget_status()).alias("_status"),
         last_sighting("overrun_pct").alias("_overrun"),
@@ -124,21 +126,27 @@ def status_transitions(fact: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.col("project_count") / leaving)
 
 
-def _thresholds(policies: DataFrame) -> list[float]:
-    pairs = policies.select("warning_above", "critical_above").take(_MAX_POLICIES + 1)
-    if len(pairs) > _MAX_POLICIES:
-        raise ValueError(f"one sweep takes {_MAX_POLICIES} policies; run the rest in another")
-    return sorted({threshold for pair in pairs for threshold in pair})
-
-
-def threshold_sweep(fact: DataFrame, policies: DataFrame) -> DataFrame:
+def threshold_sweep(
+    fact: DataFrame, policies: DataFrame, policies_per_pass: int = 200
+) -> DataFrame:
     """How many alerts each candidate pair of thresholds would have fired, and how early.
 
     The thresholds cut the overrun axis into bands whose rows every policy treats
     alike. So the history is read once and reduced to projects and bands, and only
-    then matched with the policies, each of which covers a run of bands.
+    then matched with the policies, each of which covers a run of bands. A pass
+    broadcasts its policies, so a long list of them is worked off in several passes.
     """
-    thresholds = F.lit(_thresholds(policies)).cast("array<double>")
+    passes = math.ceil(policies.count() / policies_per_pass)
+    if passes <= 1:
+        return _sweep(fact, policies)
+    history = spool(fact.select("project_id", "overrun_pct", "days_elapsed", *REPORT_ORDER))
+    portions = materialize(policies).randomSplit([1.0] * passes, seed=1)
+    return reduce(DataFrame.union, (_sweep(history, portion) for portion in portions))
+
+
+def _sweep(fact: DataFrame, policies: DataFrame) -> DataFrame:
+    pairs = policies.select("warning_above", "critical_above").collect()
+    thresholds = F.lit(sorted({value for pair in pairs for value in pair})).cast("array<double>")
     band = F.size(F.filter(thresholds, lambda threshold: threshold < F.col("overrun_pct")))
     visits = fact.groupBy("project_id", band.alias("_band")).agg(
         F.count("*").alias("flagged_rows"),

@@ -18,7 +18,9 @@ ALERT_KEY = ("project_id", "alert_type")
 
 # The wording of the one-line notices.
 _NOTICES = {
-    CRITICAL: "CRITICAL: Project {project_id} exceeds burn rate by {percent}%. Mitigation required.",
+    CRITICAL: (
+        "CRITICAL: Project {project_id} exceeds burn rate by {percent}%. Mitigation required."
+    ),
     WARNING: (
         "WARNING: Project {project_id} ({client}) | +{percent}% over budget as of {alert_date}"
         " | ${dollars} variance. Monitoring escalated."

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from costline.functions.columns import named, record
 from costline.functions.numeric import as_amount, exact, excess_ratio, or_zero
-from costline.skew.panel import Fold, Panel
+from costline.skew.panel import Panel
+from costline.skew.running import Fold
 from costline.workspace import materialize, spool
 
 
@@ -87,7 +88,8 @@ def _double_reach(state: DataFrame, measures: Sequence[str], reach: int) -> Data
     from_below = _combine(state, "target", measures).select(
         F.col("target").alias("node"), F.struct(*measures, "depth").alias("below")
     )
-    onward = state.select(F.col("node").alias("target"), F.struct("target", "anchor").alias("above"))
+    pointers = F.struct("target", "anchor")
+    onward = state.select(F.col("node").alias("target"), pointers.alias("above"))
     climbing = Panel.of(state.where(F.col("target").isNotNull()), ("target",)).join(onward).rows
     arrived = state.where(F.col("target").isNull())
 

@@ -1,17 +1,17 @@
 """The master dataset: cleaned reports with running totals and a place on their timeline."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.config import DEFAULT_CLEANING, CleaningRules
 from costline.functions.dates import days_spanned
-from costline.functions.numeric import as_amount, exact, finite, ratio, round_to, to_cents
+from costline.functions.numeric import as_amount, exact, ratio, round_to, to_cents
 from costline.operators import cleaning
 from costline.schemas import ACTUAL, INTAKE_IDENTITY, PLANNED, master_layout
-from costline.skew.panel import Fold, Panel
+from costline.skew.panel import Panel
+from costline.skew.running import Fold
 from costline.workspace import materialize
 
 _RUNNING_TOTALS = {"cumulative_planned_usd": PLANNED, "cumulative_actual_usd": ACTUAL}
@@ -122,7 +122,8 @@ def _judge(raw: DataFrame, identity: Sequence[str], rules: CleaningRules) -> Pan
     """The repaired reports. One whose spend is still invalid keeps its raw row in ``_rejected``."""
     reports = cleaning.report_panel(raw, identity, keep_raw_as="_rejected")
     reason = F.when(F.col(ACTUAL).isNull(), "missing_actual").otherwise("negative_actual")
-    rejected = F.when(_has_valid_spend(), None).otherwise(F.col("_rejected").withField("reason", reason))
+    explained = F.col("_rejected").withField("reason", reason)
+    rejected = F.when(_has_valid_spend(), None).otherwise(explained)
     return cleaning.repair_amounts(reports, rules).with_columns({"_rejected": rejected})
 
 

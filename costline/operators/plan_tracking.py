@@ -1,10 +1,12 @@
 """Reported spend measured against the catalogue's schedule and its approved revisions."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costline.functions.burn import dollar_gap, projected_spend
-from costline.functions.columns import record
+from costline.functions.columns import looked_up, named, record
 from costline.functions.dates import days_between, days_spanned
 from costline.functions.labels import PHASES
 from costline.functions.numeric import (
@@ -13,39 +15,103 @@ from costline.functions.numeric import (
     exact_sum,
     excess_ratio,
     finite,
+    mean_of,
     or_zero,
+    ratio,
     round_to,
     to_cents,
 )
+from costline.functions.ordered import last_known
 from costline.operators.fact import daily_spend, project_days
 from costline.operators.schedule import planned_phases, scheduled_projects
 from costline.schemas import ACTUAL
 
 
+def _against_plan(master: DataFrame, catalogue: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each scheduled project's spend to date beside its whole budget and elapsed schedule."""
+    spent = master.groupBy("project_id").agg(
+        F.max("date").alias("as_of_date"),
+        to_cents(exact_sum(ACTUAL)).alias("spent_usd"),
+        *named(aggregates),
+    )
+    budget = F.col("planned_daily_budget") * F.col("planned_days")
+    elapsed = days_spanned("start_date", "as_of_date") / F.col("planned_days")
+    return spent.join(scheduled_projects(catalogue), "project_id").withColumns(
+        {
+            "total_budget_usd": round_to(budget, 2),
+            "pct_timeline_elapsed": round_to(clamp(elapsed, 0.0, 1.0), 4),
+        }
+    )
+
+
 def forecast_at_completion(master: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Extrapolate each project's spend to the end of its planned run.
 
     The fact table projects to the last reported day, which says nothing about a
     project that is still running.
     """
-    spent = master.groupBy("project_id").agg(
-        F.max("date").alias("as_of_date"), to_cents(exact_sum(ACTUAL)).alias("spent_usd")
-    )
-    elapsed = days_spanned("start_date", "as_of_date") / F.col("planned_days")
-    measured = spent.join(scheduled_projects(catalogue), "project_id").select(
+    projection = projected_spend("spent_usd", "pct_timeline_elapsed")
+    return _against_plan(master, catalogue).select(
         "project_id",
         "as_of_date",
         "spent_usd",
         "planned_days",
-        round_to(F.col("planned_daily_budget") * F.col("planned_days"), 2).alias("total_budget_usd"),
-        round_to(clamp(elapsed, 0.0, 1.0), 4).alias("pct_timeline_elapsed"),
+        "total_budget_usd",
+        "pct_timeline_elapsed",
+        projection.alias("projected_final_spend_usd"),
+        dollar_gap(projection, "total_budget_usd").alias("projected_overrun_usd"),
     )
-    projection = projected_spend("spent_usd", "pct_timeline_elapsed")
-    return measured.withColumns(
-        {
-            "projected_final_spend_usd": projection,
-            "projected_overrun_usd": dollar_gap(projection, "total_budget_usd"),
-        }
+
+
+def earned_value(master: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each project's cost and schedule performance, judged by the work it has finished.
+
+    Spend against plan cannot see a project that pays its daily budget and gets nowhere.
+    Here a project has earned the share of its budget that is planned up to the middle of
+    its last reported phase. An index below 1 means over cost, or behind schedule.
+    """
+    midpoints = {phase: (begins + ends) / 2 for (begins, phase), (ends, _) in pairwise(PHASES)}
+    complete, closed = PHASES[-1]
+    finished = last_known(looked_up("deployment_status", {**midpoints, closed: complete}))
+    budget = F.col("total_budget_usd")
+    planned = round_to(budget * F.col("pct_timeline_elapsed"), 2)
+    earned = round_to(budget * F.col("_finished"), 2)
+    return _against_plan(master, catalogue, _finished=finished).select(
+        "project_id",
+        "as_of_date",
+        "total_budget_usd",
+        "spent_usd",
+        planned.alias("planned_value_usd"),
+        earned.alias("earned_value_usd"),
+        ratio(earned, "spent_usd").alias("cost_performance"),
+        ratio(earned, planned).alias("schedule_performance"),
+    )
+
+
+def budget_runway(master: DataFrame, catalogue: DataFrame, pace_days: int = 30) -> DataFrame:
+    """How many days each project's remaining budget lasts, and whether that reaches its end.
+
+    The pace is the mean spend of the days reported within its last ``pace_days``. A
+    project that has budget left and spends nothing has no runway figure and does not run out.
+    """
+    age = days_between("date", F.max("date").over(Window.partitionBy("project_id")))
+    days = daily_spend(master).withColumns({ACTUAL: as_amount("actual"), "_age": age})
+    recent_pace = mean_of(F.when(F.col("_age") < pace_days, F.col(ACTUAL)))
+    remaining = dollar_gap("total_budget_usd", "spent_usd")
+    runway = F.when(remaining <= 0, 0.0).otherwise(ratio(remaining, "daily_pace_usd"))
+    days_left = F.greatest(days_between("as_of_date", "end_date") - 1, F.lit(0))
+    return (
+        _against_plan(days, catalogue, daily_pace_usd=recent_pace)
+        .where(F.col("total_budget_usd") > 0)
+        .select(
+            "project_id",
+            "as_of_date",
+            remaining.alias("remaining_usd"),
+            "daily_pace_usd",
+            runway.alias("runway_days"),
+            days_left.alias("planned_days_left"),
+            (dollar_gap(days_left * F.col("daily_pace_usd"), remaining) > 0).alias("runs_out"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costline.functions.columns import one_row_each, record
 from costline.functions.dates import days_between, days_spanned
-from costline.functions.numeric import whole_cents
+from costline.functions.numeric import or_zero, total_of, whole_cents
 from costline.functions.text import tidy_label, tidy_region
 from costline.operators.cleaning import usable_reports
 from costline.operators.fact import project_days
@@ -93,29 +93,55 @@ def counter_findings(raw: DataFrame) -> DataFrame:
 
 def catalogue_findings(summary: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Projects known to only one side, and attributes on which the two sides disagree."""
-    listed = record(client=tidy_label("client"), region=tidy_region("region"), fleet_size="fleet_size")
-    both = catalogue.select("project_id", listed.alias("listed")).join(
-        summary.select("project_id", F.struct("client", "region", "fleet_size").alias("reported")),
-        "project_id",
-        "full",
-    )
+    attributes = ("client", "region", "fleet_size")
+    tidy = catalogue.withColumns({"client": tidy_label("client"), "region": tidy_region("region")})
+    listed, reported = F.col("listed"), F.col("reported")
 
-    def finding(name: str, applies: Column, attribute: str | None = None) -> Column:
-        listed_value, reported_value = (
-            (F.col(side)[attribute] if attribute else F.lit(None)).cast("string")
-            for side in ("listed", "reported")
-        )
-        return F.when(
-            applies,
-            record(finding=F.lit(name), catalogue_value=listed_value, reported_value=reported_value),
+    def side(projects: DataFrame, name: str) -> DataFrame:
+        return projects.select("project_id", F.struct(*attributes).alias(name))
+
+    def finding(name: str, ours: Column | None = None, theirs: Column | None = None) -> Column:
+        return record(
+            finding=F.lit(name),
+            catalogue_value=F.lit(ours).cast("string"),
+            reported_value=F.lit(theirs).cast("string"),
         )
 
     findings = F.array(
-        finding("not_in_catalogue", F.col("listed").isNull()),
-        finding("no_reports", F.col("reported").isNull()),
+        F.when(listed.isNull(), finding("not_in_catalogue")),
+        F.when(reported.isNull(), finding("no_reports")),
         *[
-            finding(name, F.col("listed")[name] != F.col("reported")[name], name)
-            for name in ("client", "region", "fleet_size")
+            F.when(listed[name] != reported[name], finding(name, listed[name], reported[name]))
+            for name in attributes
         ],
     )
+    both = side(tidy, "listed").join(side(summary, "reported"), "project_id", "full")
     return both.select("project_id", F.inline(F.array_compact(findings)))
+
+
+def project_id_repairs(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The project ids in the reports that the catalogue lacks, and which project each may mean.
+
+    Ids are compared exactly everywhere else, so a padded or lower-cased id starts a
+    project of its own and its spend goes missing from the real one. ``candidates`` counts
+    the catalogue ids that differ only in those ways; a single one is the suggestion.
+    """
+    spelling = F.upper(tidy_label("project_id")).alias("_spelling")
+    known = catalogue.groupBy(spelling).agg(
+        F.count("*").alias("candidates"), F.min("project_id").alias("_candidate")
+    )
+    return (
+        usable_reports(raw)
+        .groupBy("project_id")
+        .agg(F.count("*").alias("reports"), total_of(ACTUAL).alias("reported_usd"))
+        .join(catalogue, "project_id", "left_anti")
+        .select("*", spelling)
+        .join(known, "_spelling", "left")
+        .select(
+            "project_id",
+            "reports",
+            "reported_usd",
+            or_zero("candidates").alias("candidates"),
+            F.when(F.col("candidates") == 1, F.col("_candidate")).alias("suggested_project_id"),
+        )
+    )

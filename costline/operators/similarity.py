@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from costline.functions.columns import record
 from costline.operators.stages import STAGES
-from costline.skew.panel import Fold, Panel
+from costline.skew.panel import Panel
+from costline.skew.running import Fold
 from costline.workspace import materialize, spool
 
-_ROOT = 1
+# A cell is named by its path from the root: one digit for each quartile that leads to it.
+_ROOT = ""
 _QUARTILES = [0.25, 0.5, 0.75]
-_CHILDREN = len(_QUARTILES) + 1
 
 
 def similar_projects(
@@ -66,7 +67,8 @@ def similar_projects(
     return (
         Panel.of(curves, ("curve",))
         .join(answers)
-        .rows.select("project_id", F.posexplode(F.slice(others, 1, neighbours)).alias("at", "match"))
+        .rows.select("project_id", F.posexplode(others).alias("at", "match"))
+        .where(F.col("at") < neighbours)
         .select(
             "project_id",
             (F.col("at") + 1).cast("long").alias("similarity_rank"),
@@ -106,8 +108,9 @@ def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[
     """The points with their final ``cell``, and the cells of each level below the root."""
     value = F.col("point")[F.col("split.axis")]
     # The lowest value always stays in the first child, so even heavy ties get divided.
-    child = F.size(F.filter("split.cuts", lambda cut: (cut <= value) & (value > F.col("split.lowest"))))
-    unplaced = points.withColumn("cell", F.lit(_ROOT).cast("long"))
+    above_lowest = value > F.col("split.lowest")
+    child = F.size(F.filter("split.cuts", lambda cut: above_lowest & (cut <= value)))
+    unplaced = points.withColumn("cell", F.lit(_ROOT))
     placed, levels = [], []
     while True:
         unplaced = spool(unplaced)
@@ -119,7 +122,7 @@ def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[
         placed.append(judged.where(F.col("split").isNull()).drop("split"))
         unplaced = (
             judged.where(F.col("split").isNotNull())
-            .withColumn("cell", F.col("cell") * _CHILDREN + child)
+            .withColumn("cell", F.concat("cell", child.cast("string")))
             .drop("split")
         )
 
@@ -133,15 +136,13 @@ def _distance_to_box(box: Column) -> Column:
 
 def _cells_within_radius(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Walk down the tree. Returns one row per seeker and foreign cell that it must visit."""
-    descending = seekers.withColumns({"home": F.col("cell"), "cell": F.lit(_ROOT).cast("long")})
+    descending = spool(seekers.withColumns({"home": F.col("cell"), "cell": F.lit(_ROOT)}))
     near = F.filter("children", lambda child: _distance_to_box(child["box"]) < F.col("radius"))
     child = record(child="cell", box="box", is_leaf=F.col("split").isNull())
+    parent = F.left("cell", F.length("cell") - 1)
     visits = []
-    descending = spool(descending)
     for cells in levels:
-        families = cells.groupBy(F.expr(f"cell div {_CHILDREN}").alias("cell")).agg(
-            F.collect_list(child).alias("children")
-        )
+        families = cells.groupBy(parent.alias("cell")).agg(F.collect_list(child).alias("children"))
         reached = spool(
             Panel.of(descending, ("cell",))
             .join(families)

@@ -69,7 +69,8 @@ def spend_quantiles(raw: DataFrame, percentiles: Sequence[int] = (5, 50, 95, 99)
         )
         for index, percentile in enumerate(percentiles)
     ]
-    return periods.select(F.coalesce("month", F.lit(ALL_TIME)).alias("period"), one_row_each(*lines))
+    period = F.coalesce("month", F.lit(ALL_TIME))
+    return periods.select(period.alias("period"), one_row_each(*lines))
 
 
 def monthly_activity(raw: DataFrame) -> DataFrame:
@@ -78,13 +79,14 @@ def monthly_activity(raw: DataFrame) -> DataFrame:
     The rows can be stored and later combined with those of other months, or of later
     deliveries for the same month, without the reports.
     """
+    project_day = F.xxhash64("project_id", "date")
     return (
         _in_few_tasks(usable_reports(raw))
         .groupBy(month_label("date").alias("month"))
         .agg(
             F.count("*").alias("reports"),
             F.hll_sketch_agg("project_id", _REGISTER_BITS).alias("projects"),
-            F.hll_sketch_agg(F.xxhash64("project_id", "date"), _REGISTER_BITS).alias("project_days"),
+            F.hll_sketch_agg(project_day, _REGISTER_BITS).alias("project_days"),
         )
     )
 

@@ -15,6 +15,8 @@ from costline.operators.fact import fact_panel, spend_sums
 from costline.schemas import KEY_FIGURES, REPORT_ORDER
 from costline.skew.panel import Panel
 
+_QUARTER = ("project_id", "quarter")
+
 
 def latest_snapshot(
     fact: DataFrame,
@@ -87,27 +89,31 @@ def summary_as_known(raw: DataFrame) -> DataFrame:
     a quarter cannot be derived from the one before. Each report is repeated for
     its own and its project's later quarters, and each quarter is a series of its own.
     """
-    arrivals = raw.where(cleaning.names_project()).withColumn(
-        "_arrived", quarter_label(F.col("received_at").cast("date"))
-    )
-    known_in = F.filter("_quarters", lambda quarter: quarter >= F.col("_arrived"))
-    histories = (
-        Panel.of(arrivals)
+    attributed = cleaning.unify_missing(cleaning.parse_dates(raw.where(cleaning.names_project())))
+    # A report without a valid date adds no spend, but its arrival still opens a quarter.
+    reports = (
+        Panel.of(attributed)
+        .with_columns({"_arrived": quarter_label(F.col("received_at").cast("date"))})
         .with_aggregates({"_quarters": F.collect_set("_arrived")})
-        .transform(cleaning.dated_reports)
-        .rows.withColumn("quarter", F.explode(known_in))
-        .drop("_quarters", "_arrived")
+        .where(F.col("date").isNotNull())
     )
-    keys = ("project_id", "quarter")
-    fact = fact_panel(Panel.of(histories, keys, REPORT_ORDER)).rows
+    # The quarters of a project that fits a task fit too, and need no further shuffle.
+    return reports.by_size(
+        ordinary=lambda rows: _known_summaries(Panel(_QUARTER, REPORT_ORDER, _histories(rows))),
+        oversized=lambda rows: _known_summaries(Panel.of(_histories(rows), _QUARTER, REPORT_ORDER)),
+    ).rows
+
+
+def _histories(reports: DataFrame) -> DataFrame:
+    known_in = F.filter("_quarters", lambda quarter: quarter >= F.col("_arrived"))
+    return reports.withColumn("quarter", F.explode(known_in)).drop("_quarters", "_arrived")
+
+
+def _known_summaries(histories: Panel) -> DataFrame:
     figures = ("cumulative_planned_usd", "cumulative_actual_usd", "overrun_pct", "health_score")
-    snapshot = latest_snapshot(
-        fact,
-        (*figures, "is_critical_overrun", "is_warning_overrun"),
-        keys,
-        reports_known=F.count("*"),
-        last_report_date=F.max("date"),
-    )
-    return add_status_flag(snapshot).select(
-        *keys, "reports_known", "last_report_date", *figures, "status_flag"
+    latest = (*figures, "is_critical_overrun", "is_warning_overrun")
+    extent = {"reports_known": F.count("*"), "last_report_date": F.max("date")}
+    snapshots = fact_panel(histories).apply(
+        lambda fact: latest_snapshot(fact, latest, _QUARTER, **extent)
     )
+    return add_status_flag(snapshots).select(*_QUARTER, *extent, *figures, "status_flag")

@@ -95,9 +95,8 @@ def change_points(master: DataFrame, shortest_run: int = 7) -> DataFrame:
             (total.over(all_days) - total.over(earlier)).alias("_sum_after"),
         )
         .where(F.least(before, after) >= shortest_run)
-        .withColumns(
-            {"ratio_before": ratio("_sum_before", before), "ratio_after": ratio("_sum_after", after)}
-        )
+        .withColumn("ratio_before", ratio("_sum_before", before))
+        .withColumn("ratio_after", ratio("_sum_after", after))
     )
     shift = F.col("ratio_after") - F.col("ratio_before")
     explained = shift * shift * before * after / (before + after)

@@ -9,7 +9,7 @@ from costline.errors import MissingInputError
 from costline.plans.publish import export_star_schema, publish_master
 from costline.schemas import FILE_IDENTITY
 from costline.sources import csv_drops
-from costline.workspace import spool
+from costline.workspace import discarding_spools, spool
 
 MASTER_PHASE = "master"
 ALERT_PHASE = "alerts"
@@ -18,6 +18,7 @@ PHASES = (MASTER_PHASE, ALERT_PHASE)
 REJECTED_LINES = "rejected_lines"
 
 
+@discarding_spools()
 def full_refresh(
     spark: SparkSession,
     drops: str | DataFrame | None,
@@ -25,6 +26,7 @@ def full_refresh(
     phases: Collection[str] = PHASES,
     cleaning_rules: CleaningRules = DEFAULT_CLEANING,
     burn_rules: BurnRules = DEFAULT_BURN,
+    file_format: str = "csv",
 ) -> dict[str, str]:
     """Run both phases, or either alone, and return the path of each table that was published.
 
@@ -45,8 +47,9 @@ def full_refresh(
             output,
             FILE_IDENTITY,
             cleaning_rules,
+            file_format,
             set_aside={REJECTED_LINES: csv_drops.rejected_lines(parsed)},
         ).parts
     if ALERT_PHASE in phases:
-        published |= export_star_schema(spark, output, burn_rules).parts
+        published |= export_star_schema(spark, output, burn_rules, file_format).parts
     return published

@@ -7,14 +7,15 @@ from costline import schemas
 from costline.functions.columns import named, one_row_each, record
 from costline.functions.labels import budget_status
 from costline.functions.numeric import as_amount, exact, exact_sum, or_zero
+from costline.operators.cleaning import report_panel
 from costline.operators.corrections import DELETE, TouchedProjects, is_actionable, winning_changes
-from costline.operators.fact import build_fact
+from costline.operators.fact import build_fact, fact_panel
 from costline.operators.relationships import only_projects
 from costline.operators.summary import executive_summary
 from costline.schemas import ACTUAL, FLAG, MOMENT, WHOLE, layout
 from costline.skew.panel import Panel
 from costline.sources.stored import KeyedTable, MonthlyTable
-from costline.workspace import materialize, spool
+from costline.workspace import discarding_spools, materialize, spool
 
 _STORED_REPORT = layout(
     layout(report_id=WHOLE),
@@ -47,7 +48,7 @@ class TelemetryStore:
             self.reports.overwrite(raw.withColumns(untouched))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply the upserts and deletes that are newer than what is stored; set other kinds aside."""
+        """Apply the upserts and deletes newer than what is stored, and set other kinds aside."""
         self.set_aside.upsert(changes.where(~is_actionable()).dropDuplicates(["change_id"]))
         stamp = F.struct("changed_at", "last_change_id")
         applied = self.reports.read().where(F.col("last_change_id").isNotNull())
@@ -69,6 +70,7 @@ def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, layout(schemas.SUMMARY, recomputed=FLAG), ("project_id",))
 
 
+@discarding_spools()
 def refresh_summary(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     """Bring the stored summary up to date with all changes so far, and return it.
 
@@ -93,6 +95,7 @@ def fact_table(spark: SparkSession, path: str) -> MonthlyTable:
     return MonthlyTable(spark, path, schemas.fact_layout())
 
 
+@discarding_spools()
 def restate_fact(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     """Backfill the stored fact table with all changes so far, and say how each month moved.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from costline.operators import alert_history, alerts
-from costline.plans import publish
+from costline.operators.star_schema import ALERTS
+from costline.plans.publish import publish_table
 from costline.queries.inputs import alerts_in, fact_in
 from costline.sources.tables import Tables
 from costline.workspace import materialize, run_folder
@@ -31,7 +32,7 @@ def union_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each project's first warning and first critical breach, and read the log back."""
-    return publish.publish_csv(union_alerts(spark, data_dir), run_folder(spark, publish.ALERTS))
+    return publish_table(union_alerts(spark, data_dir), run_folder(spark, "alerts"), ALERTS)
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costline.operators import summary
 from costline.operators.fact import add_burn_metrics
+from costline.operators.star_schema import FACT, SUMMARY, StarSchema
 from costline.plans import publish
 from costline.plans.refresh import full_refresh
 from costline.queries.inputs import fact_in, reports_in, summary_in
@@ -11,12 +12,14 @@ from costline.schemas import DELAY
 from costline.sources.tables import Tables
 from costline.workspace import materialize, run_folder
 
+_FLAGS = ("is_critical_overrun", "is_warning_overrun")
+
 
 def _fact_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return fact_in(spark, data_dir).rows.select("report_id", "project_id", "date", *columns)
 
 
-def _exported(spark: SparkSession, data_dir: str) -> publish.StarSchema:
+def _exported(spark: SparkSession, data_dir: str) -> StarSchema:
     output = run_folder(spark, "portfolio")
     publish.publish_master(reports_in(spark, data_dir), output)
     publish.export_star_schema(spark, output)
@@ -36,7 +39,7 @@ def overrun_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overrun_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the project is critical or in warning, at each report."""
-    return _fact_columns(spark, data_dir, "overrun_pct", "is_critical_overrun", "is_warning_overrun")
+    return _fact_columns(spark, data_dir, "overrun_pct", *_FLAGS)
 
 
 def projected_final_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +58,11 @@ def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def burn_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the daily fact table from the published master dataset, publish it and read it back."""
+    """Derive the fact table from the published master dataset, publish it and read it back."""
     output = run_folder(spark, "fact")
     publish.publish_master(reports_in(spark, data_dir), output)
     fact = add_burn_metrics(publish.read_master(spark, output))
-    return publish.publish_csv(fact, f"{output}/{publish.FACT}")
+    return publish.publish_table(fact, output, FACT)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +77,13 @@ def kpi_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's overrun and elapsed timeline, as fractions and as displayed."""
-    figures = kpi_columns(spark, data_dir).select("project_id", "overrun_pct", "pct_timeline_elapsed")
-    return summary.add_display_percentages(figures)
+    fractions = ("project_id", "overrun_pct", "pct_timeline_elapsed")
+    return summary.add_display_percentages(kpi_columns(spark, data_dir).select(*fractions))
 
 
 def status_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's traffic light."""
-    flags = ("is_critical_overrun", "is_warning_overrun")
-    return summary.add_status_flag(kpi_columns(spark, data_dir).select("project_id", *flags))
+    return summary.add_status_flag(kpi_columns(spark, data_dir).select("project_id", *_FLAGS))
 
 
 def sort_by_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,8 @@ def sort_by_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each project's latest position, health and status, and read it back."""
-    return publish.publish_csv(sort_by_overrun(spark, data_dir), run_folder(spark, publish.SUMMARY))
+    ordered = sort_by_overrun(spark, data_dir)
+    return publish.publish_table(ordered, run_folder(spark, "summary"), SUMMARY)
 
 
 def summary_as_known(spark: SparkSession, data_dir: str) -> DataFrame:

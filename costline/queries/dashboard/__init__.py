@@ -18,7 +18,8 @@ def _spend_measure(spark: SparkSession, data_dir: str, measure: str) -> DataFram
 
 
 def _daily_figures(fact: Panel) -> Panel:
-    return fact.select("report_id", "project_id", "date", PLANNED, ACTUAL, "overrun_pct", "health_score")
+    figures = (PLANNED, ACTUAL, "overrun_pct", "health_score")
+    return fact.select("report_id", "project_id", "date", *figures)
 
 
 def total_actual_spend(spark: SparkSession, data_dir: str) -> DataFrame:

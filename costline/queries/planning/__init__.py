@@ -34,6 +34,18 @@ def forecast_at_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_tracking.forecast_at_completion(accepted_in(spark, data_dir).rows, catalogue)
 
 
+def earned_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's cost and schedule performance, from the phase that it has reached."""
+    catalogue = Tables(spark, data_dir).catalogue()
+    return plan_tracking.earned_value(accepted_in(spark, data_dir).rows, catalogue)
+
+
+def budget_runway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each project's remaining budget lasts at its recent pace."""
+    catalogue = Tables(spark, data_dir).catalogue()
+    return plan_tracking.budget_runway(accepted_in(spark, data_dir).rows, catalogue)
+
+
 def phase_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each phase was planned, when it was reported and what it cost."""
     catalogue = Tables(spark, data_dir).catalogue()

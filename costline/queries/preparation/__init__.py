@@ -116,11 +116,11 @@ def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned reports as headed CSV, unvalidated and unordered, and read them back."""
-    return publish.publish_csv(clean_telemetry(spark, data_dir), run_folder(spark, "clean"))
+    cleaned = clean_telemetry(spark, data_dir)
+    return publish.publish_table(cleaned, run_folder(spark, "clean"), publish.MASTER)
 
 
 def read_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master dataset after a trip through CSV, typed again by its declared schema."""
-    return publish.publish_csv(
-        master.build_master(reports_in(spark, data_dir)), run_folder(spark, "master")
-    )
+    rows = master.build_master(reports_in(spark, data_dir))
+    return publish.publish_table(rows, run_folder(spark, "master"), publish.MASTER)

@@ -86,3 +86,9 @@ def catalogue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown projects, silent projects, and attributes that differ from the catalogue's."""
     catalogue = Tables(spark, data_dir).catalogue()
     return reconciliation.catalogue_findings(summary_in(spark, data_dir), catalogue)
+
+
+def project_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported project ids that the catalogue lacks, with the project they probably mean."""
+    tables = Tables(spark, data_dir)
+    return reconciliation.project_id_repairs(tables.reports(), tables.catalogue())

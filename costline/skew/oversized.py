@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and cutting them into ordered blocks.
+"""Finding the groups that are too large for one task.
 
 Samples decide only *where* a row is processed. Every row is processed, and the
 results are the same whichever way it goes.
@@ -10,10 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costline.workspace import materialize
-
 GROUP_LIMIT_SETTING = "spark.costline.maxGroupRows"
-BLOCK = "_block"
 
 # Unless that setting fixes the limit, a group is split once it outgrows a shuffle partition's
 # share of the rows. Below the first of these sizes that is never worth it. Above the second
@@ -29,14 +26,16 @@ _SIGHTINGS_AT_LIMIT = 200
 _MAX_OVERSIZED_GROUPS = 100_000
 _MAX_BLOCK_BITS = 16
 
+# Blocks are made this much smaller than the lowest limit, so that they spread evenly over tasks.
 _BLOCKS_PER_LIMIT = 8
-_SAMPLED_ROWS_PER_BLOCK = 8
-_SEED = 1
 
 
 @dataclass(frozen=True)
 class OversizedGroups:
-    """The groups to split: a condition on the key columns, and estimates of their joint size."""
+    """The groups to split, as a condition on the key columns.
+
+    ``rows`` and ``share`` estimate their joint size. They are cut into ``2**block_bits`` blocks.
+    """
 
     condition: Column
     rows: int
@@ -56,7 +55,7 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | No
     fingerprint = F.xxhash64(*keys)
     sizes = dict(
         rows.select(fingerprint.alias("group"))
-        .sample(fraction, _SEED)
+        .sample(fraction, seed=1)
         .rollup("group")
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") > lowest)
@@ -79,29 +78,3 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how:
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     joined = rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_key, how)
     return joined.drop(*aliases.values())
-
-
-def with_blocks(rows: DataFrame, sort_columns: Sequence[str], groups: OversizedGroups) -> DataFrame:
-    """Number the rows by blocks of similar size, such that later rows never get a lower number.
-
-    ``repartitionByRange`` draws new bounds whenever it is evaluated, so its
-    partition ids could only be trusted after storing all the rows. Here just the
-    bounds are stored, and a row's block is a pure function of its values.
-    """
-    blocks = 2**groups.block_bits
-    position = F.struct(*sort_columns)
-    stride = F.ceil(F.size("sample") / blocks)
-    bounds = materialize(
-        rows.select(*sort_columns)
-        .sample(min(1.0, blocks * _SAMPLED_ROWS_PER_BLOCK / groups.rows), _SEED)
-        .agg(F.sort_array(F.collect_list(position)).alias("sample"))
-        .select(F.filter("sample", lambda _, index: (index + 1) % stride == 0).alias("bounds"))
-    ).scalar()
-
-    # A binary search for the number of bounds at or below the row, one bit at a time.
-    placed = rows.withColumns({"_position": position, BLOCK: F.lit(0)})
-    for bit in reversed(range(groups.block_bits)):
-        further = F.col(BLOCK) + 2**bit
-        reached = F.get(bounds, further - 1) <= F.col("_position")
-        placed = placed.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
-    return placed.drop("_position")

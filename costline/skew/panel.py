@@ -5,17 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costline.functions.columns import ColumnLike, named
-from costline.skew.oversized import (
-    BLOCK,
-    OversizedGroups,
-    find_oversized,
-    join_bounded,
-    with_blocks,
-)
+from costline.skew.oversized import OversizedGroups, find_oversized, join_bounded
+from costline.skew.running import Accumulation, Fold, group_frame
 from costline.workspace import materialize, spool
 
 Step = Callable[[DataFrame], DataFrame]
@@ -25,35 +20,6 @@ Step = Callable[[DataFrame], DataFrame]
 _SET_APART_BELOW_SHARE = 0.2
 
 
-@dataclass(frozen=True)
-class Fold:
-    """An aggregate whose results for two runs of rows combine into the result for both."""
-
-    value: ColumnLike
-    aggregate: Callable[[ColumnLike], Column]
-    combine: Callable[[Column, Column], Column]
-
-    @classmethod
-    def sum(cls, value: ColumnLike) -> Fold:
-        """The sum of the values that are not null."""
-        return cls(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
-
-    @classmethod
-    def min(cls, value: ColumnLike) -> Fold:
-        """The smallest value."""
-        return cls(value, F.min, F.least)
-
-    @classmethod
-    def max(cls, value: ColumnLike) -> Fold:
-        """The largest value."""
-        return cls(value, F.max, F.greatest)
-
-    @property
-    def result(self) -> Column:
-        """The plain aggregate expression."""
-        return self.aggregate(self.value)
-
-
 @dataclass(frozen=True)
 class Panel:
     """Rows that are grouped by ``keys`` and ordered within a group by ``order``.
@@ -117,8 +83,8 @@ class Panel:
 
     def arranged(self) -> Panel:
         """Do the windows' shuffle and sort here, so that columns added later stay out of both."""
-        in_place = self.ordinary.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
-        return replace(self, ordinary=in_place)
+        together = self.ordinary.repartition(*self.keys)
+        return replace(self, ordinary=together.sortWithinPartitions(*self.keys, *self.order))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         """Add or replace columns."""
@@ -160,7 +126,7 @@ class Panel:
         """
         if not aggregates:
             return self
-        whole_group = self._frame(self.keys, Window.unboundedFollowing)
+        whole_group = group_frame(self.keys, self.order, Window.unboundedFollowing)
 
         def windowed(rows: DataFrame) -> DataFrame:
             return rows.withColumns({n: value.over(whole_group) for n, value in aggregates.items()})
@@ -177,49 +143,8 @@ class Panel:
     def accumulate(
         self, so_far: Mapping[str, Fold], overall: Mapping[str, Fold] | None = None
     ) -> Panel:
-        """Give each row folds of its group: ``so_far`` up to and including it, ``overall`` in full."""
-        overall = overall or {}
-
-        def over(partition: Sequence[str], folds: Mapping[str, Fold], end: int) -> dict[str, Column]:
-            frame = self._frame(partition, end)
-            return {name: fold.result.over(frame) for name, fold in folds.items()}
-
-        def windowed(rows: DataFrame) -> DataFrame:
-            running = over(self.keys, so_far, Window.currentRow)
-            return rows.withColumns(running | over(self.keys, overall, Window.unboundedFollowing))
-
-        def block_by_block(rows: DataFrame) -> DataFrame:
-            block = (*self.keys, BLOCK)
-            rows = with_blocks(rows, (*self.keys, *self.order), self.oversized_groups)
-            outside = materialize(self._across_blocks(rows, so_far, overall))
-            within = rows.withColumns(over(block, so_far, Window.currentRow))
-            continued = {n: f.combine(F.col(f"_before_{n}"), F.col(n)) for n, f in so_far.items()}
-            joined = join_bounded(within.drop(*overall), outside, block, "left")
-            return joined.withColumns(continued).drop(BLOCK, *[f"_before_{n}" for n in so_far])
-
-        return self.by_size(windowed, block_by_block)
-
-    def _across_blocks(
-        self, rows: DataFrame, so_far: Mapping[str, Fold], overall: Mapping[str, Fold]
-    ) -> DataFrame:
-        """One row per block, with the folds of its group's earlier blocks and of all of them."""
-        every_block = Window.partitionBy(*self.keys)
-        earlier_blocks = every_block.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        per_block = [fold.result.alias(name) for name, fold in {**so_far, **overall}.items()]
-        return (
-            rows.groupBy(*self.keys, BLOCK)
-            .agg(*per_block)
-            .select(
-                *self.keys,
-                BLOCK,
-                *[f.aggregate(n).over(earlier_blocks).alias(f"_before_{n}") for n, f in so_far.items()],
-                *[f.aggregate(n).over(every_block).alias(n) for n, f in overall.items()],
-            )
+        """Give each row folds: ``so_far`` up to and including it, ``overall`` for its group."""
+        folds = Accumulation(self.keys, self.order, so_far, overall or {})
+        return self.by_size(
+            folds.by_window, lambda rows: folds.by_blocks(rows, self.oversized_groups)
         )
-
-    def _frame(self, partition: Sequence[str], last_row: int) -> WindowSpec:
-        """Every frame takes the full order, so one sort serves all and results repeat exactly."""
-        window = Window.partitionBy(*partition)
-        if self.order:
-            window = window.orderBy(*self.order)
-        return window.rowsBetween(Window.unboundedPreceding, last_row)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from costline.functions.columns import named, one_row_each, record
 from costline.functions.numeric import clamp
 from costline.skew.oversized import join_bounded
-from costline.skew.panel import Fold, Panel
+from costline.skew.panel import Panel
+from costline.skew.running import Fold
 from costline.workspace import materialize
 
 # The sketch is off by at most a 10,000th in rank, so these two always enclose the median.
@@ -73,7 +74,8 @@ def _oversized_medians(
         ends = F.col("_range")[name]
         return record(_measure=F.lit(name), _value=clamp(name, ends[0], ends[1]))
 
-    cells = join_bounded(measured, ranges, keys, "left").select(*keys, one_row_each(*map(cell, values)))
+    with_range = join_bounded(measured, ranges, keys, "left")
+    cells = with_range.select(*keys, one_row_each(*map(cell, values)))
     series = (*keys, "_measure")
     ranked = rank_values(cells, series, "_value").rows
     medians = ranked.groupBy(*series).agg(quantile("_value", 0.5).alias("_median"))

@@ -128,7 +128,8 @@ def _read_line(line: Column, positions: Column) -> Column:
             .otherwise(let(values, _typed_record))
         )
 
-    return F.when(positions.isNull(), rejected("bad_header")).otherwise(let(_split_fields(line), read))
+    verdict = let(_split_fields(line), read)
+    return F.when(positions.isNull(), rejected("bad_header")).otherwise(verdict)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -13,15 +13,11 @@ from costline.sources.files import require_path
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The rows at the given paths; with no path, an empty table with that schema."""
     if not paths:
-        return no_rows(spark, schema)
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(1).select(*columns).limit(0)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-
-
 def stream_parquet(
     spark: SparkSession, schema: StructType, path: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

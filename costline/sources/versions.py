@@ -8,6 +8,7 @@ either the earlier version or the new one, and nothing is ever deleted.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -38,13 +39,12 @@ class VersionedFolder:
 
     def latest(self) -> Version:
         """The newest version; before the first, an empty one numbered 0."""
-        names = files.list_names(self.spark, f"{self.root}/{_MANIFESTS}")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        number = self._count_versions()
+        if not number:
             return Version()
-        manifest = json.loads(files.read_text(self.spark, self._manifest_path(max(numbers))))
+        manifest = json.loads(files.read_text(self.spark, self._manifest_path(number)))
         parts = {name: f"{self.root}/{path}" for name, path in manifest["parts"].items()}
-        return Version(max(numbers), parts, manifest["notes"])
+        return Version(number, parts, manifest["notes"])
 
     def published(self) -> Version:
         """The newest version, or :class:`MissingInputError` if none was ever completed."""
@@ -74,5 +74,16 @@ class VersionedFolder:
         unused = set(files.list_names(self.spark, self.root)) - in_use - {_MANIFESTS}
         return [f"{self.root}/{name}" for name in sorted(unused)]
 
+    def _count_versions(self) -> int:
+        """Numbers have no gaps, so a few probes find the last without listing a long history."""
+
+        def is_last_or_beyond(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number + 1))
+
+        beyond = 1
+        while not is_last_or_beyond(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_last_or_beyond)
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/{_MANIFESTS}/{number:010d}.json"

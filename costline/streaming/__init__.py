@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current while reports and corrections arrive.
 
 A cost report counts however late it comes, so no job sets a watermark. Their state
-is instead kept small by design; on a cluster, hold it in the RocksDB state store.
+is instead kept small per key, and on disk in the RocksDB state store.
 """

@@ -13,10 +13,11 @@ from costline.operators.relationships import only_projects
 from costline.schemas import NUMBER, TEXT, WHOLE, layout
 from costline.sources.stored import BatchLog, KeyedTable
 from costline.streaming.job import StreamJob
-from costline.workspace import materialize, spool
+from costline.workspace import discarding_spools, materialize, spool
 
 _BUCKETS = 256
 
+_STORED_REPORT = layout(schemas.RAW_REPORTS, bucket=WHOLE)
 _NOTICE = layout(
     notice_id=TEXT,
     batch_id=WHOLE,
@@ -49,7 +50,7 @@ class LiveAlertLog(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = BatchLog(spark, f"{folder}/reports", layout(schemas.RAW_REPORTS, bucket=WHOLE))
+        self.history = BatchLog(spark, f"{folder}/reports", _STORED_REPORT)
         self.log = KeyedTable(spark, f"{folder}/alerts", schemas.ALERT_LOG, ("project_id",))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -59,6 +60,7 @@ class LiveAlertLog(StreamJob):
         """The alerts that hold now."""
         return self.log.read()
 
+    @discarding_spools()
     def _apply(self, reports: DataFrame, batch_id: int) -> None:
         if self.log.has_batch(batch_id):
             return

@@ -12,10 +12,11 @@ from costline.functions.numeric import as_amount, or_zero, whole_cents
 from costline.operators.cleaning import usable_reports
 from costline.operators.schedule import scheduled_projects
 from costline.schemas import ACTUAL, MOMENT, TEXT, WHOLE, layout
-from costline.skew.panel import Fold, Panel
+from costline.skew.panel import Panel
+from costline.skew.running import Fold
 from costline.sources.stored import BatchLog, KeyedTable
 from costline.streaming.job import StreamJob
-from costline.workspace import spool
+from costline.workspace import discarding_spools, spool
 
 # The percentages of the total budget whose crossing is signalled.
 BUDGET_MARKS = (100, 105, 110)
@@ -73,6 +74,7 @@ class BudgetExhaustion(StreamJob):
             )
         )
 
+    @discarding_spools()
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
         if self.accounts.has_batch(batch_id):
             return

@@ -52,7 +52,8 @@ class SilenceWatch(StreamJob):
         changed_slots = materialize(changed_slots)
         self.slots.upsert(changed_slots, batch_id=batch_id)
         touched = changed_slots.select("project_id").distinct()
-        next_arrival = F.lead("first_arrival").over(Window.partitionBy("project_id").orderBy("slot"))
+        in_order = Window.partitionBy("project_id").orderBy("slot")
+        next_arrival = F.lead("first_arrival").over(in_order)
         length = clock_micros("resumed_at") - clock_micros("silent_from")
         pauses = (
             self.slots.read()

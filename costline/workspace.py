@@ -3,11 +3,23 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costline.sources.files import locate
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_spooled: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("spooled")
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -17,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not is_single_machine(spark):
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder the cluster shares")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="costline-"))
     return configured or context.getCheckpointDir()
@@ -43,4 +55,23 @@ def spool(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = run_folder(spark, "spool")
     rows.write.parquet(path)
+    _spooled.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_spools() -> Iterator[None]:
+    """On leaving, remove the tables that :func:`spool` made meanwhile, and nothing else.
+
+    For a job or streaming batch that stores its results and returns no DataFrame that
+    still reads a spooled table. It can also be used as a decorator.
+    """
+    token = _spooled.set([])
+    try:
+        yield
+    finally:
+        made_here = _spooled.get()
+        _spooled.reset(token)
+        for spark, path in made_here:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)

@@ -26,7 +26,7 @@ _PROJECTS = ["BIG", "P-1", "P-2", "P-3", "P-4", "P-5", "p-1", " P-1", "#6", "NA"
 _CLIENTS = ["Acme", " Acme\t", "acme", 'Back\\slash, "Quoted"\\', "Two\nLines", "倉庫" * 900, "null"]
 _REGIONS = ["North", "north\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}Süd", "East"]
 _STATUSES = ["Planning", "UAT", " UAT ", "uat", "Go-Live", "Closed", "On Hold"]
-_BAD_DATES = [None, "", "2024-02-30", "2024-1-5", " 2024-01-05", "2024-01-05\n", "0000-01-01", "soon"]
+_BAD_DATES = [None, "", "2024-02-30", "2024-1-5", " 2024-01-05", "2024-01-05\n", "0000-01-01", "x"]
 
 
 def _telemetry(chance, project):
@@ -91,7 +91,8 @@ def _csv_lines(chance):
     for number in range(12):
         names = chance.sample(schemas.TELEMETRY_FIELDS, len(schemas.TELEMETRY_FIELDS))
         header = ",".join(names)
-        lines = [{0: "\N{BYTE ORDER MARK}" + header, 1: header + ",extra", 2: None}.get(number, header)]
+        odd_headers = {0: "\N{BYTE ORDER MARK}" + header, 1: header + ",extra", 2: None}
+        lines = [odd_headers.get(number, header)]
         for _ in range(chance.randint(0, 60)):
             report = _telemetry(chance, chance.choice(["BIG", "BIG", *_PROJECTS[-4:]]))
             line = ",".join(field(report[name]) for name in names)
@@ -121,13 +122,14 @@ def _corrections(chance, report_count):
 
 def _catalogue(chance):
     ids = [*_PROJECTS[:8], "FLAT", "FREE", "NO-ACTUAL", "SILENT-1", "SILENT-2"]
+    budgets = [20.0, 20.0, 99.99, 33.335, 0.0, -5.0, nan, None]
     return [
         {
             "project_id": project,
             "client": chance.choice([*_CLIENTS, None]),
             "start_date": chance.choice([day(1), day(45), day(45), day(60), day(80), None]),
             "end_date": chance.choice([day(60), day(65), day(100), day(100), day(700), None]),
-            "planned_daily_budget": chance.choice([20.0, 20.0, 99.99, 33.335, 0.0, -5.0, nan, None]),
+            "planned_daily_budget": chance.choice(budgets),
             "fleet_size": chance.choice([12, 7, None]),
             "region": chance.choice([*_REGIONS, "", None]),
             "parent_project_id": chance.choice([*ids, "UNKNOWN", None]),

@@ -15,9 +15,8 @@ def defined_result(name: str, data_dir: str | Path) -> pa.Table:
     """What a query should return for the tables of a data folder."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(
-                table.stem
-            )
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(table.stem)
         return database.sql(sql_definition(name)).to_arrow_table()
 
 
@@ -43,5 +42,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found, wanted, rtol=1e-12, atol=1e-9, err_msg=column.name)
         elif not found.equals(wanted):
             pairs = zip(found.to_pylist(), wanted.to_pylist(), strict=True)
-            differences = [(one, other) for one, other in pairs if one != other]
-            raise AssertionError(f"{column.name}: {len(differences)} differ, first {differences[0]}")
+            unequal = [(one, other) for one, other in pairs if one != other]
+            raise AssertionError(f"{column.name}: {len(unequal)} differ, first {unequal[0]}")

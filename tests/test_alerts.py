@@ -64,7 +64,8 @@ def test_wording_of_the_notices(fact):
 
 
 def test_a_brief_names_what_is_unknown(fact):
-    briefs = {row.project_id: row for row in alerts.escalation_briefs(alerts.alert_log(fact)).collect()}
+    rows = alerts.escalation_briefs(alerts.alert_log(fact)).collect()
+    briefs = {row.project_id: row for row in rows}
     assert set(briefs) == {"swings", "recovers"}
     assert briefs["swings"].body.splitlines()[:5] == [
         "Critical overrun on project swings (unknown)",
@@ -124,7 +125,17 @@ def test_root_causes_add_up_to_the_overrun(fact):
     assert {(row.project_id, row.overrun_usd) for row in rows} == {("swings", 52)}
 
 
-def test_a_sweep_refuses_more_policies_than_it_may_broadcast(spark, fact):
-    many = [{"policy_id": n, "warning_above": 0.0, "critical_above": 0.1} for n in range(1001)]
-    with pytest.raises(ValueError, match="policies"):
-        alert_history.threshold_sweep(fact, frame(spark, schemas.ALERT_POLICIES, many))
+@pytest.mark.parametrize("policies_per_pass", [200, 1])
+def test_a_sweep_counts_the_alerts_of_every_policy(spark, fact, policies_per_pass):
+    pairs = [(1, 0.05, 0.10), (2, 0.0, 0.15), (3, 0.5, 0.6)]
+    columns = schemas.ALERT_POLICIES
+    policies = frame(spark, columns, [dict(zip(columns.names, pair)) for pair in pairs])
+    swept = alert_history.threshold_sweep(fact, policies, policies_per_pass)
+    assert sorted(map(tuple, swept.collect())) == [
+        (1, "CRITICAL", 3, 2, 1, 2.0),
+        (1, "WARNING", 4, 3, 1, 1.0),
+        (2, "CRITICAL", 1, 1, 0, 3.0),
+        (2, "WARNING", 9, 4, 3, 1.0),
+        (3, "CRITICAL", 0, 0, 0, None),
+        (3, "WARNING", 0, 0, 0, None),
+    ]

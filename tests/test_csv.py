@@ -116,11 +116,11 @@ def test_tables_survive_the_round_trip(spark, tmp_path):
         for n, text in enumerate([*texts, None])
     ]
     write_csv(frame(spark, columns, rows), str(tmp_path / "table"))
-    read_back = read_csv(spark, str(tmp_path / "table"), columns).orderBy("count").collect()
+    read_back = read_csv(spark, columns, str(tmp_path / "table")).orderBy("count").collect()
     assert [row.asDict() for row in read_back] == rows
 
 
 def test_a_table_with_another_header_is_not_read(spark, tmp_path):
     (tmp_path / "table.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), layout(a=WHOLE, b=WHOLE)).collect()
+        read_csv(spark, layout(a=WHOLE, b=WHOLE), str(tmp_path)).collect()

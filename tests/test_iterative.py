@@ -23,7 +23,8 @@ def settled_by_hand(values):
             break
         kept, passes = survivors, passes + 1
     spread = statistics.stdev(kept) if len(kept) > 1 else nan
-    return passes, len(kept), len(values) - len(kept), statistics.mean(kept), spread, min(kept), max(kept)
+    removed = len(values) - len(kept)
+    return passes, len(kept), removed, statistics.mean(kept), spread, min(kept), max(kept)
 
 
 @pytest.mark.usefixtures("either_route")

@@ -32,7 +32,8 @@ def fact(raw):
 def area_under_roc(labels, scores):
     positive = labels.astype(bool)
     positives, negatives = positive.sum(), (~positive).sum()
-    return (scores.rank()[positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_in_order = scores.rank()[positive].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def replaced(rows, column, condition, value):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from costline.cli import main
 from costline.errors import MissingInputError, ValidationError
 from costline.operators.master import build_master
+from costline.operators.star_schema import ALERTS, FACT, SUMMARY
 from costline.plans import publish, refresh
 from costline.plans.gate import publish_if_valid
 from costline.schemas import ACTUAL, ALERT_LOG, TELEMETRY_FIELDS
@@ -48,11 +49,12 @@ def test_published_files_are_ordered_and_complete(spark, awkward_dir, tmp_path):
     quarantined = spark.read.parquet(parts[publish.QUARANTINE])
     assert quarantined.columns == [*raw.columns, "reason"]
     assert len(master) + quarantined.count() == raw.count()
-    assert len(published_rows(parts[publish.FACT])) == len(master)
+    assert len(published_rows(parts[FACT])) == len(master)
 
-    alerts = [(row["alert_type"], row["project_id"]) for row in published_rows(parts[publish.ALERTS])]
+    log, summary = (published_rows(parts[name]) for name in (ALERTS, SUMMARY))
+    alerts = [(row["alert_type"], row["project_id"]) for row in log]
     assert alerts == sorted(alerts)
-    overruns = [float(row["overrun_pct"] or "-inf") for row in published_rows(parts[publish.SUMMARY])]
+    overruns = [float(row["overrun_pct"] or "-inf") for row in summary]
     assert overruns == sorted(overruns, reverse=True)
 
     publish.read_star_schema(spark, str(tmp_path)).register_views()
@@ -78,7 +80,7 @@ def test_the_strict_gate_keeps_the_earlier_output(spark, tmp_path):
     refusal = publish_if_valid(broken, str(tmp_path)).refusal
     assert refusal.violations == {"project_present": 1, "actual_not_negative": 1}
     assert sorted(tmp_path.rglob("*")) == files
-    [part] = VersionedFolder(spark, str(tmp_path)).published().parts.values()
+    [part] = VersionedFolder(spark, str(tmp_path / publish.MASTER)).published().parts.values()
     assert len(published_rows(part)) == 2
 
 
@@ -94,7 +96,7 @@ def test_a_stopped_refresh_leaves_the_earlier_export_and_a_rerun_replaces_it(spa
     assert exported() == [("A", 2, None)]
     [rejected] = spark.read.parquet(published[refresh.REJECTED_LINES]).collect()
     assert rejected[1:] == (4, "cut,short", "wrong_field_count")
-    [empty_log] = Path(published[publish.ALERTS]).glob("*.csv")
+    [empty_log] = Path(published[ALERTS]).glob("*.csv")
     assert empty_log.read_text().strip() == ",".join(ALERT_LOG.names)
 
     # This file sorts first, so its report opens the day and the day begins 15% over budget.
@@ -121,8 +123,8 @@ def test_the_command_line_refreshes_and_reports(tmp_path, capsys):
     assert "input not found" in capsys.readouterr().err
 
     drop_file(drop, series("A", actual=[103.0]) + series("B", actual=[90.0]))
-    limits = ["--warning-above", "0.01", "--critical-above", "0.02"]
-    assert main(["refresh", "--input", str(drop), "--output", output, *limits]) == 0
+    options = ["--warning-above", "0.01", "--critical-above", "0.02", "--format", "parquet"]
+    assert main(["refresh", "--input", str(drop), "--output", output, *options]) == 0
     assert main(["status", "--output", output]) == 0
     printed = capsys.readouterr().out
     assert "CRITICAL: Project A exceeds burn rate by 3.0%. Mitigation required." in printed

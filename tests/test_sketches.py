@@ -34,7 +34,8 @@ def test_medians_are_within_one_percent_in_rank(spark, data_dir, usable):
         values = cells[~np.isnan(cells)]
         assert (row.value_count, row.missing_count) == (len(values), len(cells) - len(values))
         if len(values):
-            assert min(np.mean(values <= row.approx_median), np.mean(values >= row.approx_median)) >= 0.49
+            assert np.mean(values <= row.approx_median) >= 0.49
+            assert np.mean(values >= row.approx_median) >= 0.49
         else:
             assert row.approx_median is None
 
@@ -69,5 +70,5 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, usable):
 def test_summaries_of_separate_deliveries_combine(spark, data_dir, usable):
     raw = Tables(spark, data_dir).reports()
     early = raw.received_at < "2024-04-15"
-    both = sketches.monthly_activity(raw.where(early)).union(sketches.monthly_activity(raw.where(~early)))
-    check_distinct_counts(sketches.active_projects(both).collect(), usable)
+    first, second = (sketches.monthly_activity(raw.where(part)) for part in (early, ~early))
+    check_distinct_counts(sketches.active_projects(first.union(second)).collect(), usable)

@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from costline.schemas import NUMBER, TEXT, WHOLE, layout
-from costline.skew.oversized import BLOCK, find_oversized, with_blocks
-from costline.skew.panel import Fold, Panel
+from costline.skew.oversized import find_oversized
+from costline.skew.panel import Panel
 from costline.skew.quantiles import quantile, rank_values, with_medians
+from costline.skew.running import BLOCK, Fold, with_blocks
 from tests.builders import frame, group_limit
 
 ROWS = layout(key=TEXT, position=WHOLE, value=NUMBER)
@@ -53,7 +54,8 @@ def test_running_and_whole_group_statistics(spark, cells):
         rows = panel.rows.collect()
     assert sorted(row.position for row in rows) == list(range(len(cells)))
     for row in rows:
-        group, so_far = known_values(cells, row.key), known_values(cells[: row.position + 1], row.key)
+        group = known_values(cells, row.key)
+        so_far = known_values(cells[: row.position + 1], row.key)
         assert row["median"] == (np.median(group) if group else None)
         assert row["min"] == min(group, default=None)
         assert row["sum"] == (sum(so_far) if so_far else None)
@@ -85,7 +87,7 @@ def test_a_panel_joins_like_a_dataframe(spark, how):
 def test_only_the_giant_group_is_found(spark, lopsided):
     with group_limit(spark, 20_000):
         found = find_oversized(lopsided, ("key",))
-    assert [row.key for row in lopsided.where(found.condition).dropDuplicates(["key"]).collect()] == ["giant"]
+    assert lopsided.where(found.condition).select("key").distinct().collect() == [("giant",)]
     assert found.rows == pytest.approx(100_000, rel=0.2)
 
 

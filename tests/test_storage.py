@@ -8,7 +8,7 @@ from costline.schemas import TEXT, WHOLE, layout
 from costline.sources.stored import BatchLog, KeyedTable, MonthlyTable
 from costline.sources.tables import Tables
 from costline.sources.versions import VersionedFolder
-from costline.workspace import run_folder, shared_folder
+from costline.workspace import discarding_spools, run_folder, shared_folder, spool
 from tests.builders import frame
 
 ROWS = layout(month=TEXT, value=WHOLE)
@@ -94,6 +94,15 @@ def test_runs_use_the_configured_shared_folder(spark):
     assert run_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_job_removes_only_the_tables_that_it_spooled(spark):
+    kept = spool(spark.range(3))
+    before = set(Path(shared_folder(spark)).glob("spool-*"))
+    with discarding_spools():
+        assert spool(kept).count() == 3
+    assert set(Path(shared_folder(spark)).glob("spool-*")) == before
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

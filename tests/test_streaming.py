@@ -51,7 +51,7 @@ def shuffled_halves(awkward_dir):
     return rows[1::2], rows[::2]
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["stop before commit", "stop after commit"])
+@pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
 @pytest.mark.parametrize(
     ("definition", "job_class", "last_table"),
     [
