@@ -129,7 +129,9 @@ def _judge(raw: DataFrame, identity: Sequence[str], rules: CleaningRules) -> Pan
 
 def _left_out(raw: DataFrame, judged: DataFrame) -> DataFrame:
     unusable = raw.withColumn("reason", cleaning.unusable_reason()).dropna(subset="reason")
-    return unusable.unionByName(judged.where(F.col("_rejected").isNotNull()).select("_rejected.*"))
+    rejected = judged.where(F.col("_rejected").isNotNull()).select("_rejected.*")
+    # A few rows from every input partition would otherwise be written as that many tiny files.
+    return unusable.unionByName(rejected).hint("rebalance")
 
 
 def quarantine(

@@ -19,13 +19,9 @@ _QUANTILE_ACCURACY = 1_000
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 _REGISTER_BITS = 15
 
-# Every task sends a period's sketch to the same reducer, so the number of tasks is held
-# to this many per core, however many files there are.
-_SKETCHES_PER_CORE = 4
-
-
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism * _SKETCHES_PER_CORE)
+# Every task sends a period's sketch to the same reducer, so a huge input is read by at most
+# this many tasks, each taking several files.
+_MAX_SKETCHING_TASKS = 10_000
 
 
 def project_medians(
@@ -54,7 +50,7 @@ def spend_quantiles(raw: DataFrame, percentiles: Sequence[int] = (5, 50, 95, 99)
     )
     fractions = [percentile / 100 for percentile in percentiles]
     periods = (
-        _in_few_tasks(ratios)
+        ratios.coalesce(_MAX_SKETCHING_TASKS)
         .rollup("month")
         .agg(
             F.count("*").alias("ratio_count"),
@@ -81,7 +77,8 @@ def monthly_activity(raw: DataFrame) -> DataFrame:
     """
     project_day = F.xxhash64("project_id", "date")
     return (
-        _in_few_tasks(usable_reports(raw))
+        usable_reports(raw)
+        .coalesce(_MAX_SKETCHING_TASKS)
         .groupBy(month_label("date").alias("month"))
         .agg(
             F.count("*").alias("reports"),

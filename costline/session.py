@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,3 +22,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costline.session import shuffle_partitions
+
 GROUP_LIMIT_SETTING = "spark.costline.maxGroupRows"
 
 # Unless that setting fixes the limit, a group is split once it outgrows a shuffle partition's
@@ -48,8 +50,8 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | No
 
     Groups are told apart by a hash of their key. A collision only splits a group needlessly.
     """
-    settings = rows.sparkSession.conf
-    fixed = settings.get(GROUP_LIMIT_SETTING, None)
+    spark = rows.sparkSession
+    fixed = spark.conf.get(GROUP_LIMIT_SETTING, None)
     lowest, highest = (int(fixed), int(fixed)) if fixed else _GROUP_LIMIT_RANGE
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / lowest)
     fingerprint = F.xxhash64(*keys)
@@ -63,7 +65,7 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | No
         .take(1 + _MAX_OVERSIZED_GROUPS)
     )
     total = sizes.pop(None, 0)
-    limit = min(max(total / int(settings.get("spark.sql.shuffle.partitions")), lowest), highest)
+    limit = min(max(total / shuffle_partitions(spark), lowest), highest)
     oversized = {group: size for group, size in sizes.items() if size > limit}
     if not oversized:
         return None

@@ -5,7 +5,8 @@ task. Here equal values are counted first, and a running sum of those counts
 tells which value holds which rank.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from costline.skew.panel import Panel
 from costline.skew.running import Fold
 from costline.workspace import materialize
 
-# The sketch is off by at most a 10,000th in rank, so these two always enclose the median.
-_SKETCH_ACCURACY = 10_000
-_AROUND_THE_MEDIAN = [0.499, 0.501]
+# The sketch is off by at most 0.0005 in rank, so these two always enclose the median.
+_SKETCH_ACCURACY = 2_000
+_AROUND_THE_MEDIAN = [0.498, 0.502]
+
+# One task merges the sketches of about this many rows, not those of a whole group.
+_ROWS_PER_MERGED_SKETCH = 100_000_000
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str, **measures: Column) -> Panel:
@@ -54,27 +58,42 @@ def with_medians(panel: Panel, values: Mapping[str, Column]) -> Panel:
     """Give each row the exact median of each value over its group, ignoring nulls."""
     return panel.with_aggregates(
         {name: F.percentile(value, 0.5) for name, value in values.items()},
-        for_oversized=lambda rows: _oversized_medians(rows, panel.keys, values),
+        for_oversized=lambda rows: _oversized_medians(rows, panel, values),
+    )
+
+
+def _median_ranges(measured: DataFrame, panel: Panel, names: Collection[str]) -> DataFrame:
+    """For each group, a narrow ``_range`` per column that is sure to hold its median.
+
+    The input is dealt into portions. A group's median lies between the lowest and the
+    highest of its portions' medians, however they are dealt.
+    """
+    portions = math.ceil(panel.oversized_groups.rows / _ROWS_PER_MERGED_SKETCH)
+    sketches = {n: F.percentile_approx(n, _AROUND_THE_MEDIAN, _SKETCH_ACCURACY) for n in names}
+    widest = {n: record(low=F.min(F.col(n)[0]), high=F.max(F.col(n)[1])) for n in names}
+    return (
+        measured.withColumn("_portion", F.spark_partition_id() % portions)
+        .groupBy(*panel.keys, "_portion")
+        .agg(*named(sketches))
+        .groupBy(*panel.keys)
+        .agg(record(**widest).alias("_range"))
     )
 
 
-def _oversized_medians(
-    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]
-) -> DataFrame:
+def _oversized_medians(rows: DataFrame, panel: Panel, values: Mapping[str, Column]) -> DataFrame:
     """One row of exact medians for each of a few huge groups.
 
     Clamping values to a range around the median leaves the median where it is, and
-    leaves only a 500th of the distinct values to shuffle and rank.
+    leaves only a sliver of the distinct values to shuffle and rank.
     """
+    keys = panel.keys
     measured = rows.select(*keys, *named(values))
-    sketches = {n: F.percentile_approx(n, _AROUND_THE_MEDIAN, _SKETCH_ACCURACY) for n in values}
-    ranges = measured.groupBy(*keys).agg(record(**sketches).alias("_range"))
 
     def cell(name: str) -> Column:
         ends = F.col("_range")[name]
-        return record(_measure=F.lit(name), _value=clamp(name, ends[0], ends[1]))
+        return record(_measure=F.lit(name), _value=clamp(name, ends["low"], ends["high"]))
 
-    with_range = join_bounded(measured, ranges, keys, "left")
+    with_range = join_bounded(measured, _median_ranges(measured, panel, values), keys, "left")
     cells = with_range.select(*keys, one_row_each(*map(cell, values)))
     series = (*keys, "_measure")
     ranked = rank_values(cells, series, "_value").rows

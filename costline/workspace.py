@@ -1,6 +1,5 @@
 """The shared folder that holds checkpoints and the output of ad hoc runs."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costline.session import is_single_machine
 from costline.sources.files import locate
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,11 +16,6 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _spooled: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("spooled")
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether the session runs in local mode."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

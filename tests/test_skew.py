@@ -91,6 +91,15 @@ def test_only_the_giant_group_is_found(spark, lopsided):
     assert found.rows == pytest.approx(100_000, rel=0.2)
 
 
+def test_without_a_fixed_limit_a_group_must_outgrow_its_partition(spark):
+    def one_in(every):
+        key = F.when(F.col("id") % every == 0, -1).otherwise(F.col("id"))
+        return find_oversized(spark.range(3_000_000).select(key.alias("key")), ("key",))
+
+    assert one_in(15) is None
+    assert one_in(3).share == pytest.approx(1 / 3, rel=0.1)
+
+
 def test_blocks_are_small_and_keep_the_order(spark, lopsided):
     with group_limit(spark, 20_000):
         giant = find_oversized(lopsided, ("key",))
@@ -101,6 +110,16 @@ def test_blocks_are_small_and_keep_the_order(spark, lopsided):
     assert all(end < start for end, start in zip(highest, lowest[1:]))
 
 
+def test_the_median_is_exact_when_portions_of_the_input_differ(spark, monkeypatch):
+    monkeypatch.setattr("costline.skew.quantiles._ROWS_PER_MERGED_SKETCH", 20_000)
+    rising = spark.range(100_000, numPartitions=7).select(
+        F.lit("giant").alias("key"), F.pow("id", 2).alias("value")
+    )
+    with group_limit(spark, 20_000):
+        rows = with_medians(Panel.of(rising, ("key",)), {"mid": F.col("value")}).rows
+    assert rows.select("mid").distinct().collect() == [((49_999**2 + 50_000**2) / 2,)]
+
+
 def test_a_giant_group_gets_its_exact_median_and_running_count(spark, lopsided):
     with group_limit(spark, 20_000):
         panel = with_medians(Panel.of(lopsided, ("key",), ("position",)), {"mid": F.col("value")})

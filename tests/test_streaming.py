@@ -51,7 +51,6 @@ def shuffled_halves(awkward_dir):
     return rows[1::2], rows[::2]
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
 @pytest.mark.parametrize(
     ("definition", "job_class", "last_table"),
     [
@@ -63,13 +62,15 @@ def shuffled_halves(awkward_dir):
     ],
 )
 def test_batches_and_stops_do_not_change_the_result(
-    spark, awkward_dir, inbox, state, shuffled_halves, definition, job_class, last_table, committed
+    spark, awkward_dir, inbox, state, shuffled_halves, definition, job_class, last_table
 ):
     needs = [Tables(spark, str(awkward_dir)).catalogue] if job_class is BudgetExhaustion else []
     first, second = shuffled_halves
     job_class(spark, state, *needs).catch_up(inbox.deliver(first))
-    with stopped_at_commit(last_table, committed):
-        job_class(spark, state, *needs).catch_up(inbox.deliver(second))
+    inbox.deliver(second)
+    for committed in (False, True):
+        with stopped_at_commit(last_table, committed):
+            job_class(spark, state, *needs).catch_up(inbox.stream())
     result = job_class(spark, state, *needs).catch_up(inbox.stream())
     assert_same_rows(result, defined_result(definition, awkward_dir))
 
