@@ -117,8 +117,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in sorted(all_queries().items()):
-            print(f"{name:<28} {query.__doc__}")
+        print("\n".join(f"{name:<28} {query.__doc__}" for name, query in all_queries().items()))
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:

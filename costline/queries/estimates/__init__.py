@@ -1,4 +1,4 @@
-"""Sketches and learned models. Their results are estimates, so no SQL states them."""
+"""Sketches and learned models. SQL can state the rows that they work on, not their results."""
 
 from pyspark.sql import DataFrame, SparkSession
 

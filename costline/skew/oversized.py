@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.session import shuffle_partitions
+from costline.workspace import spool
 
 GROUP_LIMIT_SETTING = "spark.costline.maxGroupRows"
 
@@ -31,17 +32,21 @@ _MAX_BLOCK_BITS = 16
 # Blocks are made this much smaller than the lowest limit, so that they spread evenly over tasks.
 _BLOCKS_PER_LIMIT = 8
 
+# Oversized rows are read once for every statistic. While they are this small a part of the
+# input, copying them out is cheaper than scanning past all the other rows each time.
+_SET_APART_BELOW_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class OversizedGroups:
-    """The groups to split, as a condition on the key columns.
+    """The groups to split: a condition on the key columns, and the input rows that meet it.
 
-    ``rows`` and ``share`` estimate their joint size. They are cut into ``2**block_bits`` blocks.
+    ``size`` estimates the number of those rows. They are cut into ``2**block_bits`` blocks.
     """
 
     condition: Column
-    rows: int
-    share: float
+    rows: DataFrame
+    size: int
     block_bits: int
 
 
@@ -69,9 +74,12 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | No
     oversized = {group: size for group, size in sizes.items() if size > limit}
     if not oversized:
         return None
-    joint_size = round(sum(oversized.values()))
-    block_bits = min((_BLOCKS_PER_LIMIT * joint_size // lowest).bit_length(), _MAX_BLOCK_BITS)
-    return OversizedGroups(fingerprint.isin(*oversized), joint_size, joint_size / total, block_bits)
+    condition, size = fingerprint.isin(*oversized), round(sum(oversized.values()))
+    members = rows.where(condition)
+    if size < total * _SET_APART_BELOW_SHARE:
+        members = spool(members)
+    block_bits = min((_BLOCKS_PER_LIMIT * size // lowest).bit_length(), _MAX_BLOCK_BITS)
+    return OversizedGroups(condition, members, size, block_bits)
 
 
 def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

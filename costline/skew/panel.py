@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 from costline.functions.columns import ColumnLike, named
 from costline.skew.oversized import OversizedGroups, find_oversized, join_bounded
 from costline.skew.running import Accumulation, Fold, group_frame
-from costline.workspace import materialize, spool
+from costline.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Oversized rows are read once for every statistic. While they are this small a part of the
-# input, copying them out is cheaper than scanning past all the other rows each time.
-_SET_APART_BELOW_SHARE = 0.2
-
 
 @dataclass(frozen=True)
 class Panel:
@@ -49,10 +45,7 @@ class Panel:
         found = find_oversized(rows, keys)
         if found is None:
             return cls(tuple(keys), tuple(order), rows)
-        oversized = rows.where(found.condition)
-        if found.share < _SET_APART_BELOW_SHARE:
-            oversized = spool(oversized)
-        return cls(tuple(keys), tuple(order), rows.where(~found.condition), oversized, found)
+        return cls(tuple(keys), tuple(order), rows.where(~found.condition), found.rows, found)
 
     @property
     def rows(self) -> DataFrame:

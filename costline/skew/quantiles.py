@@ -68,7 +68,7 @@ def _median_ranges(measured: DataFrame, panel: Panel, names: Collection[str]) ->
     The input is dealt into portions. A group's median lies between the lowest and the
     highest of its portions' medians, however they are dealt.
     """
-    portions = math.ceil(panel.oversized_groups.rows / _ROWS_PER_MERGED_SKETCH)
+    portions = math.ceil(panel.oversized_groups.size / _ROWS_PER_MERGED_SKETCH)
     sketches = {n: F.percentile_approx(n, _AROUND_THE_MEDIAN, _SKETCH_ACCURACY) for n in names}
     widest = {n: record(low=F.min(F.col(n)[0]), high=F.max(F.col(n)[1])) for n in names}
     return (

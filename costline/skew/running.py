@@ -123,8 +123,8 @@ def with_blocks(rows: DataFrame, sort_columns: Sequence[str], groups: OversizedG
     position = F.struct(*sort_columns)
     stride = F.ceil(F.size("sample") / blocks)
     bounds = materialize(
-        rows.select(*sort_columns)
-        .sample(min(1.0, blocks * _SAMPLED_ROWS_PER_BLOCK / groups.rows), seed=1)
+        groups.rows.select(*sort_columns)
+        .sample(min(1.0, blocks * _SAMPLED_ROWS_PER_BLOCK / groups.size), seed=1)
         .agg(F.sort_array(F.collect_list(position)).alias("sample"))
         .select(F.filter("sample", lambda _, index: (index + 1) % stride == 0).alias("bounds"))
     ).scalar()

@@ -14,6 +14,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def child(folder: str, name: str) -> str:
+    """The path of an entry in a folder, which may be a URL."""
+    return f"{folder.rstrip('/')}/{name}"
+
+
 def require_path(spark: SparkSession, path: str) -> str:
     """Return the path, or raise :class:`MissingInputError` if nothing matches it."""
     file_system, location = locate(spark, path)

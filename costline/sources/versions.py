@@ -53,9 +53,9 @@ class VersionedFolder:
             raise MissingInputError(f"nothing has been published in {self.root}")
         return version
 
-    def new_path(self, label: str) -> str:
-        """A fresh path to write a part to. It stays invisible until a version names it."""
-        return f"{self.root}/{label}-{uuid.uuid4().hex[:12]}"
+    def new_path(self, after: Version, label: str) -> str:
+        """A fresh path for a part of the next version. It is unused until that is committed."""
+        return f"{self.root}/v{after.number + 1:06d}-{label}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, after: Version, parts: Mapping[str, str], **notes: Any) -> Version:
         """Publish the version that follows ``after``. Fails if another writer already has."""

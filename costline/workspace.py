@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from costline.session import is_single_machine
-from costline.sources.files import locate
+from costline.sources.files import child, locate
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

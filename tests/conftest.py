@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             # Tests are over before compiling their code well would pay.
             "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

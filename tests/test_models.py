@@ -17,6 +17,7 @@ from costline.schemas import ACTUAL
 from costline.sources.tables import Tables
 from costline.workspace import spool
 from tests.builders import curve_table, reports, series
+from tests.comparison import assert_same_rows, defined_result
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,11 @@ def fact(raw):
     return spool(build_fact(raw))
 
 
+@pytest.fixture(params=["ordinary", "awkward"])
+def data_dir(request, data_root, awkward_dir):
+    return str(data_root / "sf0.01" if request.param == "ordinary" else awkward_dir)
+
+
 def area_under_roc(labels, scores):
     positive = labels.astype(bool)
     positives, negatives = positive.sum(), (~positive).sum()
@@ -126,17 +132,25 @@ def test_fewer_distinct_curves_than_clusters(spark, projects):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "lowest", "highest"),
+    ("query", "examples", "lowest", "highest"),
     [
-        (estimates.spike_day_classifier, "spike_probability", 0, 1),
-        (estimates.critical_breach_risk, "breach_probability", 0, 1),
-        (estimates.final_overrun_forecast, "predicted_overrun", -1, 1),
+        (estimates.spike_day_classifier, "spike_day_examples", 0, 1),
+        (estimates.critical_breach_risk, "breach_risk_examples", 0, 1),
+        (estimates.final_overrun_forecast, "final_overrun_examples", -1, 1),
+        (estimates.daily_spend_forecast, "daily_spend_examples", 0, 1e9),
     ],
 )
-def test_awkward_rows_still_get_a_prediction(spark, awkward_dir, query, column, lowest, highest):
-    predictions = [row[column] for row in query(spark, str(awkward_dir)).collect()]
-    assert predictions
-    assert all(lowest <= prediction <= highest for prediction in predictions)
+def test_every_example_gets_a_prediction(spark, data_dir, query, examples, lowest, highest):
+    result = query(spark, data_dir).toArrow()
+    *known, predicted = result.column_names
+    assert_same_rows(result.select(known), defined_result(examples, data_dir))
+    assert all(lowest <= prediction <= highest for prediction in result[predicted].to_pylist())
+
+
+def test_curves_match_their_definition(spark, data_dir):
+    curves = overrun_curves(build_fact(Tables(spark, data_dir).reports()))
+    expected = defined_result("overrun_curves", data_dir).to_pylist()
+    assert dict(curves.collect()) == {row["project_id"]: row["curve"] for row in expected}
 
 
 def test_a_single_class_gives_a_constant_probability(spark):

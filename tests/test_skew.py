@@ -87,8 +87,8 @@ def test_a_panel_joins_like_a_dataframe(spark, how):
 def test_only_the_giant_group_is_found(spark, lopsided):
     with group_limit(spark, 20_000):
         found = find_oversized(lopsided, ("key",))
-    assert lopsided.where(found.condition).select("key").distinct().collect() == [("giant",)]
-    assert found.rows == pytest.approx(100_000, rel=0.2)
+    assert found.rows.select("key").distinct().collect() == [("giant",)]
+    assert found.size == pytest.approx(100_000, rel=0.2)
 
 
 def test_without_a_fixed_limit_a_group_must_outgrow_its_partition(spark):
@@ -97,13 +97,13 @@ def test_without_a_fixed_limit_a_group_must_outgrow_its_partition(spark):
         return find_oversized(spark.range(3_000_000).select(key.alias("key")), ("key",))
 
     assert one_in(15) is None
-    assert one_in(3).share == pytest.approx(1 / 3, rel=0.1)
+    assert one_in(3).size == pytest.approx(1_000_000, rel=0.1)
 
 
 def test_blocks_are_small_and_keep_the_order(spark, lopsided):
     with group_limit(spark, 20_000):
         giant = find_oversized(lopsided, ("key",))
-    placed = with_blocks(lopsided.where(giant.condition), ("key", "position"), giant)
+    placed = with_blocks(giant.rows, ("key", "position"), giant)
     extents = placed.groupBy(BLOCK).agg(F.min("position"), F.max("position"), F.count("*"))
     _, lowest, highest, sizes = zip(*sorted(extents.collect()))
     assert max(sizes) < 20_000

@@ -24,7 +24,7 @@ def content(table):
 
 def test_a_part_is_invisible_until_it_is_committed(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
-    abandoned, finished = folder.new_path("part"), folder.new_path("part")
+    abandoned, finished = (folder.new_path(folder.latest(), "part") for _ in range(2))
     for path in (abandoned, finished):
         Path(path).mkdir()
     with pytest.raises(MissingInputError):
