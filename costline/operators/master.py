@@ -118,7 +118,7 @@ def build_master(
     return master.rows.select(*master_layout(identity).names)
 
 
-def _judge(raw: DataFrame, identity: Sequence[str], rules: CleaningRules) -> Panel:
+def _screen(raw: DataFrame, identity: Sequence[str], rules: CleaningRules) -> Panel:
     """The repaired reports. One whose spend is still invalid keeps its raw row in ``_rejected``."""
     reports = cleaning.report_panel(raw, identity, keep_raw_as="_rejected")
     reason = F.when(F.col(ACTUAL).isNull(), "missing_actual").otherwise("negative_actual")
@@ -127,9 +127,9 @@ def _judge(raw: DataFrame, identity: Sequence[str], rules: CleaningRules) -> Pan
     return cleaning.repair_amounts(reports, rules).with_columns({"_rejected": rejected})
 
 
-def _left_out(raw: DataFrame, judged: DataFrame) -> DataFrame:
+def _left_out(raw: DataFrame, screened: DataFrame) -> DataFrame:
     unusable = raw.withColumn("reason", cleaning.unusable_reason()).dropna(subset="reason")
-    rejected = judged.where(F.col("_rejected").isNotNull()).select("_rejected.*")
+    rejected = screened.where(F.col("_rejected").isNotNull()).select("_rejected.*")
     # A few rows from every input partition would otherwise be written as that many tiny files.
     return unusable.unionByName(rejected).hint("rebalance")
 
@@ -141,10 +141,10 @@ def quarantine(
 ) -> DataFrame:
     """The raw reports that do not reach the master dataset, whole and with a ``reason``.
 
-    Spend is judged after repair: it is missing only if the project has no value to
+    Spend is checked after repair: it is missing only if the project has no value to
     fill from, and negative only if capping did not replace it.
     """
-    return _left_out(raw, _judge(raw, identity, rules).rows)
+    return _left_out(raw, _screen(raw, identity, rules).rows)
 
 
 def master_and_quarantine(
@@ -155,9 +155,9 @@ def master_and_quarantine(
     """:func:`build_master` and :func:`quarantine` from a single cleaning pass, which runs now."""
     # Without a date or amounts, a rejected report rides along and adds to no total.
     neutral = {name: F.when(_has_valid_spend(), F.col(name)) for name in ("date", PLANNED, ACTUAL)}
-    judged = materialize(_complete(_judge(raw, identity, rules).with_columns(neutral)).rows)
-    master = judged.where(F.col("_rejected").isNull()).select(*master_layout(identity).names)
-    return master, _left_out(raw, judged)
+    screened = materialize(_complete(_screen(raw, identity, rules).with_columns(neutral)).rows)
+    master = screened.where(F.col("_rejected").isNull()).select(*master_layout(identity).names)
+    return master, _left_out(raw, screened)
 
 
 def in_report_order(reports: DataFrame, identity: Sequence[str] = INTAKE_IDENTITY) -> DataFrame:

@@ -64,7 +64,7 @@ def forecast_at_completion(master: DataFrame, catalogue: DataFrame) -> DataFrame
 
 
 def earned_value(master: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each project's cost and schedule performance, judged by the work it has finished.
+    """Each project's cost and schedule performance, measured by the work it has finished.
 
     Spend against plan cannot see a project that pays its daily budget and gets nowhere.
     Here a project has earned the share of its budget that is planned up to the middle of

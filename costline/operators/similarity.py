@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from costline.functions.columns import record
 from costline.operators.stages import STAGES
+from costline.session import shuffle_partitions
 from costline.skew.panel import Panel
 from costline.skew.running import Fold
 from costline.workspace import materialize, spool
@@ -27,7 +28,7 @@ _QUARTILES = [0.25, 0.5, 0.75]
 
 
 def similar_projects(
-    curves: DataFrame, neighbours: int = 5, tolerance: float = 0.1, cell_size: int = 1024
+    curves: DataFrame, neighbours: int = 5, tolerance: float = 0.1, cell_size: int = 2048
 ) -> DataFrame:
     """Each project's nearest others by the Euclidean distance of their ``curve``.
 
@@ -118,26 +119,29 @@ def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[
         levels.append(cells)
         if cells.where(F.col("split").isNotNull()).isEmpty():
             return reduce(DataFrame.unionByName, placed, unplaced), levels[1:]
-        judged = Panel.of(unplaced, ("cell",)).join(cells.drop("box")).rows
-        placed.append(judged.where(F.col("split").isNull()).drop("split"))
+        in_cells = Panel.of(unplaced, ("cell",)).join(cells.drop("box")).rows
+        placed.append(in_cells.where(F.col("split").isNull()).drop("split"))
         unplaced = (
-            judged.where(F.col("split").isNotNull())
+            in_cells.where(F.col("split").isNotNull())
             .withColumn("cell", F.concat("cell", child.cast("string")))
             .drop("split")
         )
 
 
-def _distance_to_box(box: Column) -> Column:
-    gaps = F.zip_with(
-        "point", box, lambda x, side: F.greatest(side["low"] - x, x - side["high"], F.lit(0.0))
-    )
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+def _distance_to_box() -> Column:
+    def gap(axis: int) -> Column:
+        value, side = F.col("point")[axis], F.col("box")[axis]
+        return F.greatest(side["low"] - value, value - side["high"], F.lit(0.0))
+
+    return F.sqrt(sum(gap(axis) ** 2 for axis in range(STAGES)))
 
 
 def _cells_within_radius(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Walk down the tree. Returns one row per seeker and foreign cell that it must visit."""
-    descending = spool(seekers.withColumns({"home": F.col("cell"), "cell": F.lit(_ROOT)}))
-    near = F.filter("children", lambda child: _distance_to_box(child["box"]) < F.col("radius"))
+    at_the_root = seekers.withColumns({"home": F.col("cell"), "cell": F.lit(_ROOT)})
+    # The rows multiply on the way down, so they start out spread over all tasks.
+    descending = spool(at_the_root.repartition(shuffle_partitions(seekers.sparkSession), "curve"))
+    is_near = _distance_to_box() < F.col("radius")
     child = record(child="cell", box="box", is_leaf=F.col("split").isNull())
     parent = F.left("cell", F.length("cell") - 1)
     visits = []
@@ -146,7 +150,8 @@ def _cells_within_radius(seekers: DataFrame, levels: list[DataFrame]) -> DataFra
         reached = spool(
             Panel.of(descending, ("cell",))
             .join(families)
-            .rows.select("*", F.inline(near))
+            .rows.select("*", F.inline("children"))
+            .where(is_near)
             .withColumn("cell", F.col("child"))
             .select(*descending.columns, "is_leaf")
         )
@@ -183,14 +188,16 @@ def _match(seekers: DataFrame, homes: DataFrame, wanted: int) -> DataFrame:
         for meeting in (row for batch in batches for row in batch.itertuples()):
             seeking = meeting.seeker_curves.reshape(len(meeting.seeker_ids), -1)
             residing = meeting.resident_curves.reshape(len(meeting.resident_ids), -1)
-            squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(seeking.T, residing.T))
             places = min(wanted, len(residing))
-            closest = np.argpartition(squares, places - 1, axis=1)[:, :places]
+            # The squared distance less the seeker's own squared length, which orders alike.
+            remoteness = (residing**2).sum(axis=1) - 2 * seeking @ residing.T
+            closest = np.argpartition(remoteness, places - 1, axis=1)[:, :places]
+            distances = np.linalg.norm(residing[closest] - seeking[:, np.newaxis], axis=2)
             yield pd.DataFrame(
                 {
                     "project_id": np.repeat(meeting.seeker_ids, places),
                     "similar_project_id": meeting.resident_ids[closest].ravel(),
-                    "distance": np.sqrt(np.take_along_axis(squares, closest, axis=1)).ravel(),
+                    "distance": distances.ravel(),
                 }
             )
 

@@ -72,10 +72,11 @@ def summary_table(spark: SparkSession, path: str) -> KeyedTable:
 
 @discarding_spools()
 def refresh_summary(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
-    """Bring the stored summary up to date with all changes so far, and return it.
+    """Carry changes into the stored summary of ``raw``, and return it.
 
-    The first run stores the summary of the uncorrected reports. After that only the
-    projects that the changes touch are worked out; one left without reports is removed.
+    If there is no stored summary yet, that of ``raw`` is stored first. Only the projects
+    that the changes touch are worked out again, and one left without reports is removed.
+    The next refresh starts from the corrected reports.
     """
 
     def summarize(reports: DataFrame, recomputed: bool) -> DataFrame:
@@ -97,10 +98,11 @@ def fact_table(spark: SparkSession, path: str) -> MonthlyTable:
 
 @discarding_spools()
 def restate_fact(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
-    """Backfill the stored fact table with all changes so far, and say how each month moved.
+    """Carry changes into the stored fact table of ``raw``, and say how each month moved.
 
-    The first run stores the fact table of the uncorrected reports. Only the months in
-    which some row differs are rewritten, and they take effect together.
+    If there is no stored table yet, that of ``raw`` is stored first. Only the months in
+    which some row differs are rewritten, and they take effect together. The next
+    backfill starts from the corrected reports.
     """
     table = fact_table(raw.sparkSession, path)
     if not table.exists():

@@ -16,7 +16,7 @@ from costline.workspace import run_folder
 
 def validate_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations before and after cleaning; the reports are published only if none remain."""
-    return publish_if_valid(reports_in(spark, data_dir), run_folder(spark, "validated")).verdicts
+    return publish_if_valid(reports_in(spark, data_dir), run_folder(spark, "validated")).findings
 
 
 def quarantined_reports(spark: SparkSession, data_dir: str) -> DataFrame:

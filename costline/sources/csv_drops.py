@@ -106,11 +106,11 @@ def _typed_record(values: Column) -> Column:
         if field.dataType in _READERS
     }
 
-    def judged(fields: Column) -> Column:
+    def checked(fields: Column) -> Column:
         lost = [texts[name].isNotNull() & fields[name].isNull() for name in typed]
         return record(reason=F.when(F.greatest(*lost), "unreadable_value"), fields=fields)
 
-    return let(record(**(texts | typed)), judged)
+    return let(record(**(texts | typed)), checked)
 
 
 def _read_line(line: Column, positions: Column) -> Column:
@@ -128,12 +128,12 @@ def _read_line(line: Column, positions: Column) -> Column:
             .otherwise(let(values, _typed_record))
         )
 
-    verdict = let(_split_fields(line), read)
-    return F.when(positions.isNull(), rejected("bad_header")).otherwise(verdict)
+    reading = let(_split_fields(line), read)
+    return F.when(positions.isNull(), rejected("bad_header")).otherwise(reading)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge every line. Data lines get either their telemetry fields or a rejection ``reason``.
+    """Parse every line. Data lines get either their telemetry fields or a rejection ``reason``.
 
     ``is_data`` is false for the header and for empty lines, and ``header_ok`` tells
     whether the line's file has a usable header.

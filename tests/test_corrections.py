@@ -61,6 +61,10 @@ def test_the_refreshed_summary_equals_a_full_rebuild(spark, raw, changes, tmp_pa
         recomputed = dict(refreshed.select("project_id", "recomputed").collect())
         assert recomputed == {"edited": True, "new": True, "untouched": False}
 
+    moved_on = frame(spark, schemas.CORRECTIONS, [change(5, report_id=3, project_id="newer")])
+    again = restate.refresh_summary(corrected_reports(raw, changes), moved_on, path)
+    assert sorted(row.project_id for row in again.collect()) == ["edited", "newer", "untouched"]
+
 
 def test_the_backfill_rewrites_only_the_months_that_changed(spark, raw, changes, tmp_path):
     path = str(tmp_path / "fact")
