@@ -9,17 +9,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from costline.config import DEFAULT_BURN, BurnRules
-from costline.functions.columns import ColumnLike, as_column
+from costline.functions.columns import ColumnLike, as_column, reusable
 from costline.functions.numeric import ratio, round_to
 
 _FULL_HEALTH = 100.0
 
 
+@reusable
 def dollar_gap(amount: ColumnLike, baseline: ColumnLike) -> Column:
     """How many dollars the amount lies above the baseline, to the cent."""
     return round_to(as_column(amount) - as_column(baseline), 2)
 
 
+@reusable
 def burn_rate(spent: ColumnLike, planned: ColumnLike) -> Column:
     """Spend over plan, where 1 is on budget; null for a zero plan."""
     return round_to(ratio(spent, planned), 4)
@@ -30,11 +32,13 @@ def overrun(burn: ColumnLike) -> Column:
     return round_to(as_column(burn) - 1, 4)
 
 
+@reusable
 def is_critical(overrun_fraction: ColumnLike, rules: BurnRules = DEFAULT_BURN) -> Column:
     """Whether the overrun is above the critical threshold; false when it is unknown."""
     return F.coalesce(as_column(overrun_fraction) > rules.critical_above, F.lit(False))
 
 
+@reusable
 def is_warning(overrun_fraction: ColumnLike, rules: BurnRules = DEFAULT_BURN) -> Column:
     """Whether the overrun is above the warning threshold without being critical."""
     fraction = as_column(overrun_fraction)
@@ -42,11 +46,13 @@ def is_warning(overrun_fraction: ColumnLike, rules: BurnRules = DEFAULT_BURN) ->
     return F.coalesce(in_band, F.lit(False))
 
 
+@reusable
 def projected_spend(spent: ColumnLike, timeline_fraction: ColumnLike) -> Column:
     """Final spend if the pace so far holds; null while no time has passed."""
     return round_to(ratio(spent, timeline_fraction), 2)
 
 
+@reusable
 def health_score(
     overrun_fraction: ColumnLike, delay_days: ColumnLike, rules: BurnRules = DEFAULT_BURN
 ) -> Column:
@@ -65,6 +71,7 @@ def health_score(
     return F.when(known, round_to(F.greatest(score, F.lit(0.0)), 1))
 
 
+@reusable
 def as_percent(fraction: ColumnLike, decimals: int = 1) -> Column:
     """A fraction as a rounded percentage."""
     return round_to(as_column(fraction) * 100, decimals)

@@ -1,6 +1,7 @@
 """Small conveniences for assembling column expressions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,23 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build an expression only once for the same column names and constants.
+
+    Every node of an expression costs several calls into the JVM, and a streaming job asks
+    for the same few hundred in every batch. Expressions are immutable and hold no data.
+    """
+    remembered = lru_cache(maxsize=256)(build)
+
+    @wraps(build)
+    def built(*arguments: object, **options: object) -> Column:
+        constant = all(isinstance(value, Hashable) for value in (*arguments, *options.values()))
+        return (remembered if constant else build)(*arguments, **options)
+
+    return built
+
+
+@reusable
 def as_column(value: ColumnLike) -> Column:
     """Accept a column by name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value

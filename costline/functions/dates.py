@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costline.functions.columns import ColumnLike, as_column
+from costline.functions.columns import ColumnLike, as_column, reusable
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
+@reusable
 def parse_day(text: ColumnLike) -> Column:
     """The date for text that is exactly a real ``yyyy-MM-dd`` day, otherwise null."""
     text = as_column(text)
@@ -20,6 +21,7 @@ def iso_text(day: ColumnLike) -> Column:
     return as_column(day).cast("string")
 
 
+@reusable
 def month_label(day: ColumnLike) -> Column:
     """The date's month as ``yyyy-MM``."""
     return F.substring(iso_text(day), 1, 7)
@@ -30,11 +32,13 @@ def quarter_label(day: ColumnLike) -> Column:
     return F.concat(F.substring(iso_text(day), 1, 4), F.lit("-Q"), F.quarter(day).cast("string"))
 
 
+@reusable
 def day_name(day: ColumnLike) -> Column:
     """The full English name of the weekday."""
     return F.get(F.lit(list(_DAY_NAMES)), F.weekday(day))
 
 
+@reusable
 def is_weekend(day: ColumnLike) -> Column:
     """Whether the date is a Saturday or a Sunday."""
     return F.weekday(day) >= _DAY_NAMES.index("Saturday")
@@ -50,6 +54,7 @@ def days_between(earlier: ColumnLike, later: ColumnLike) -> Column:
     return F.datediff(later, earlier).cast("long")
 
 
+@reusable
 def days_spanned(first: ColumnLike, last: ColumnLike) -> Column:
     """Days from one date to another, counting both."""
     return days_between(first, last) + 1

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costline.functions.columns import ColumnLike, as_column, looked_up
+from costline.functions.columns import ColumnLike, as_column, looked_up, reusable
 from costline.functions.text import one_decimal_text
 
 CRITICAL = "CRITICAL"
@@ -53,6 +53,7 @@ def health_category(score: ColumnLike) -> Column:
     return _step_label(score, HEALTH_CATEGORIES)
 
 
+@reusable
 def budget_status(
     critical: ColumnLike = "is_critical_overrun", warning: ColumnLike = "is_warning_overrun"
 ) -> Column:

@@ -10,13 +10,14 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costline.functions.columns import ColumnLike, as_column
+from costline.functions.columns import ColumnLike, as_column, reusable
 
 EXACT_DECIMALS = 6
 
 _LARGEST_LONG = float(2**63)
 
 
+@reusable
 def finite(value: ColumnLike) -> Column:
     """The value, or null for NaN and the infinities."""
     value = as_column(value)
@@ -24,6 +25,7 @@ def finite(value: ColumnLike) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+@reusable
 def round_to(value: ColumnLike, decimals: int) -> Column:
     """Scale by a power of ten, round half to even and scale back, as NumPy does.
 
@@ -40,6 +42,7 @@ def clamp(value: ColumnLike, lowest: Column | float, highest: Column | float) ->
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)))
 
 
+@reusable
 def exact(amount: ColumnLike, decimals: int = EXACT_DECIMALS) -> Column:
     """The amount as a decimal, rounded like :func:`round_to`."""
     amount = as_column(amount)
@@ -65,11 +68,13 @@ def exact_sum(amount: ColumnLike) -> Column:
     return F.sum(exact(amount))
 
 
+@reusable
 def as_amount(total: ColumnLike) -> Column:
     """A decimal total as a double, with zero for the total of nothing."""
     return or_zero(as_column(total).cast("double"))
 
 
+@reusable
 def to_cents(total: ColumnLike) -> Column:
     """A decimal total as a double, rounded half to even to cents while it is still exact."""
     return F.bround(total, 2).cast("double")

@@ -10,15 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costline.functions.columns import ColumnLike, as_column
+from costline.functions.columns import ColumnLike, as_column, reusable
 from costline.schemas import REPORT_ORDER
 
 
+@reusable
 def first_known(value: ColumnLike, order: Sequence[str] = REPORT_ORDER) -> Column:
     """The earliest value that is not null."""
     return F.min_by(value, F.when(as_column(value).isNotNull(), F.struct(*order)))
 
 
+@reusable
 def last_known(value: ColumnLike, order: Sequence[str] = REPORT_ORDER) -> Column:
     """The latest value that is not null."""
     return F.max_by(value, F.when(as_column(value).isNotNull(), F.struct(*order)))
@@ -29,6 +31,7 @@ def on_last_row(value: ColumnLike, order: Sequence[str] = REPORT_ORDER) -> Colum
     return F.max_by(value, order[0] if len(order) == 1 else F.struct(*order))
 
 
+@reusable
 def last_sighting(value: ColumnLike, order: Sequence[str] = REPORT_ORDER) -> Column:
     """Like :func:`last_known`, as a struct of the row's position and its ``value``.
 

@@ -5,7 +5,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costline.functions.columns import ColumnLike, as_column
+from costline.functions.columns import ColumnLike, as_column, reusable
 from costline.functions.numeric import round_to
 
 # Every character with Unicode's White_Space property. Spark's trim removes only U+0020.
@@ -25,16 +25,19 @@ _WHITE_SPACE_CODES = (
 _WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
+@reusable
 def non_empty(text: ColumnLike) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(as_column(text), F.lit(""))
 
 
+@reusable
 def tidy_label(text: ColumnLike) -> Column:
     """The text without outer white space, or null if nothing else is left."""
     return non_empty(F.btrim(text, F.lit(_WHITE_SPACE)))
 
 
+@reusable
 def tidy_region(text: ColumnLike) -> Column:
     """A region in its standard spelling: trimmed and in upper case."""
     return F.upper(tidy_label(text))

@@ -44,9 +44,19 @@ def parse_dates(raw: DataFrame) -> DataFrame:
     return raw.withColumn("date", dates.parse_day("date"))
 
 
+def _mark_dated(raw: DataFrame) -> DataFrame:
+    """Cast the date and note whether it is valid, so the costly strict check runs only once."""
+    is_dated = dates.parse_day("date").isNotNull()
+    return raw.withColumns({"date": F.col("date").try_cast("date"), "_is_dated": is_dated})
+
+
+def _keep_dated(marked: DataFrame) -> DataFrame:
+    return marked.where("_is_dated").drop("_is_dated")
+
+
 def dated_reports(raw: DataFrame) -> DataFrame:
     """The reports that name a real day, with missing values as nulls."""
-    return parse_dates(raw).where(F.col("date").isNotNull()).transform(unify_missing)
+    return unify_missing(_keep_dated(_mark_dated(raw)))
 
 
 def names_project() -> Column:
@@ -72,8 +82,8 @@ def report_panel(
 
     ``keep_raw_as`` names a further column that holds each whole report as it was sent.
     """
-    attributed = Panel.of(parse_dates(raw.where(names_project())), order=("date", *identity))
-    dated = attributed.where(F.col("date").isNotNull())
+    attributed = Panel.of(_mark_dated(raw.where(names_project())), order=("date", *identity))
+    dated = attributed.transform(_keep_dated)
     if keep_raw_as:
         as_sent = F.struct("*").withField("date", dates.iso_text("date"))
         dated = dated.arranged().with_columns({keep_raw_as: as_sent})

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costline.functions.columns import ColumnLike, named
+from costline.functions.columns import ColumnLike, as_column, named
 from costline.skew.oversized import OversizedGroups, find_oversized, join_bounded
 from costline.skew.running import Accumulation, Fold, group_frame
 from costline.workspace import materialize
@@ -89,7 +89,7 @@ class Panel:
 
     def select(self, *columns: ColumnLike) -> Panel:
         """Keep only these columns, which must include the keys."""
-        return self.transform(lambda rows: rows.select(*columns))
+        return self.transform(lambda rows: rows.select(*map(as_column, columns)))
 
     def drop(self, *columns: str) -> Panel:
         """Remove columns."""

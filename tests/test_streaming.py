@@ -28,7 +28,9 @@ class Inbox:
 
     def deliver(self, rows):
         self.files += 1
-        pq.write_table(arrow_table(self.schema, rows), self.folder / f"{self.files}.parquet")
+        hidden = self.folder / ".incoming"
+        pq.write_table(arrow_table(self.schema, rows), hidden)
+        hidden.rename(self.folder / f"{self.files}.parquet")
         return self.stream()
 
     def stream(self):
@@ -75,6 +77,19 @@ def test_batches_and_stops_do_not_change_the_result(
     assert_same_rows(result, defined_result(definition, awkward_dir))
 
 
+def test_a_running_job_picks_up_new_files(spark, inbox, state):
+    job = LiveBurn(spark, state)
+    query = job.start(inbox.stream(), interval="100 milliseconds")
+    try:
+        # Exactly 10% over is not yet critical, although 110 / 100 - 1 exceeds 0.1 in doubles.
+        for spend, status in ((110.0, "WARNING"), (110.01, "CRITICAL")):
+            inbox.deliver(numbered(series("A", actual=[spend])))
+            query.processAllAvailable()
+            assert job.result().first().status == status
+    finally:
+        query.stop()
+
+
 def test_copies_are_dropped_across_restarts(spark, inbox, state):
     job = ReportLanding(spark, state)
     one_day = ["2024-01-01"] * 3
