@@ -9,8 +9,6 @@ from tests.builders import group_limit
 
 pytest.register_assert_rewrite("tests.comparison")
 
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,9 +19,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving time, since no result may depend on the zone.
             "spark.sql.session.timeZone": "America/New_York",
-            # Tests are over before compiling their code well would pay.
-            "spark.driver.extraJavaOptions": _QUICK_START,
-            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
