@@ -12,6 +12,7 @@ from costline.session import is_single_machine
 from costline.sources.files import child, locate
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _spooled: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("spooled")
 
@@ -45,11 +46,14 @@ def spool(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table.
 
     That costs more to write. In return a later pass reads only the columns it needs,
-    and Spark knows the table's true size when it chooses how to join it.
+    and Spark knows the table's true size when it chooses how to join it. The table is
+    removed when the application ends, or sooner by :func:`discarding_spools`.
     """
     spark = rows.sparkSession
     path = run_folder(spark, "spool")
     rows.write.parquet(path)
+    file_system, location = locate(spark, path)
+    file_system.deleteOnExit(location)
     _spooled.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -70,3 +74,17 @@ def discarding_spools() -> Iterator[None]:
         for spark, path in made_here:
             file_system, location = locate(spark, path)
             file_system.delete(location, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection.
+
+    A job of several spooled steps then needs the local disk of its largest step only.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
