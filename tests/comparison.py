@@ -13,11 +13,16 @@ from costline.queries.catalog import sql_definition
 
 def defined_result(name: str, data_dir: str | Path) -> pa.Table:
     """What a query should return for the tables of a data folder."""
+    return sql_result(sql_definition(name), data_dir)
+
+
+def sql_result(statement: str, data_dir: str | Path) -> pa.Table:
+    """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.read_parquet(str(files)).create_view(table.stem)
-        return database.sql(sql_definition(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
