@@ -68,6 +68,22 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs_from_previous(values))
 
 
+def bit_counts(rows: np.ndarray, masks: np.ndarray, row_count: int) -> np.ndarray:
+    """For each row, how many of its one-byte masks have each of the eight bits set."""
+    mask_counts = np.bincount(rows << 8 | masks, minlength=row_count << 8).reshape(-1, 256)
+    return mask_counts @ (np.arange(256)[:, None] >> np.arange(8) & 1)
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words between ASCII white space start and end, and how many each text has."""
+    visible = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+    joins_next = np.append(visible[:-1] & visible[1:], False)[: len(data)]
+    joins_next[offsets[offsets > 0] - 1] = False
+    starts = np.flatnonzero(visible & ~np.roll(joins_next, 1))
+    ends = np.flatnonzero(visible & ~joins_next) + 1
+    return starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit numbers: the SplitMix64 finaliser."""
     mixed = values.astype(np.uint64)

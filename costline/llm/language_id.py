@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costline.llm.arrays import (
+    bit_counts,
     bounded_batches,
     bytes_and_offsets,
     eight_bytes_at,
@@ -185,15 +186,13 @@ def _characteristic(counts: DataFrame, rules: FilterRules) -> DataFrame:
 
 def _hit_rates(strings: pa.Array, cells: np.ndarray, rules: FilterRules) -> np.ndarray:
     """For each text and language bit, the share of n-grams whose mask has that bit set."""
-    bits_of_mask = np.arange(256)[:, None] >> np.arange(8) & 1
     hits, totals = np.zeros((len(strings), len(cells), 8)), np.zeros(len(strings))
     for rows, grams in _ngrams(strings, rules.orders, 2 * _CHUNK_BYTES):
         addresses = rules.addresses(grams)
         totals += np.bincount(rows, minlength=len(strings))
         for group, group_cells in enumerate(cells):
             masks = np.bitwise_and.reduce([group_cells[address] for address in addresses])
-            mask_counts = np.bincount(rows << 8 | masks, minlength=len(strings) << 8)
-            hits[:, group] += mask_counts.reshape(-1, 256) @ bits_of_mask
+            hits[:, group] += bit_counts(rows, masks, len(strings))
     return hits.reshape(len(strings), -1) / np.maximum(totals, 1)[:, None]
 
 
