@@ -5,7 +5,7 @@ Where there is an entry for every word of a corpus, a block costs about a fifth
 and a tenth of the time of as many Spark rows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -19,6 +19,7 @@ from costline.llm.arrays import run_starts
 BLOCKS = "shard long, block binary"
 
 _MIN_PENDING_KEYS = 2**19
+_PLACES_PER_SHARD = 2**16
 
 
 def summed(tally: np.ndarray) -> np.ndarray:
@@ -79,12 +80,46 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-def sum_by_shard(blocks: DataFrame) -> DataFrame:
-    """One block per shard. A task streams the blocks and holds only one shard's sum."""
+def tallies_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tally of each ``block`` in turn."""
+    return (from_block(block.as_py()) for batch in batches for block in batch["block"])
+
+
+def _as_one_block(shard: int, total: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": [shard], "block": [to_block(total)]})
+
+
+def sum_by_shard(
+    blocks: DataFrame,
+    present: Callable[[int, np.ndarray], pa.RecordBatch] = _as_one_block,
+    schema: str = BLOCKS,
+) -> DataFrame:
+    """Add up each shard's blocks, by default into one. A task holds only one shard's sum."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(rows_of(batches), itemgetter(0)):
             (total,) = tallied(from_block(block) for _, block in rows)
-            yield pa.record_batch({"shard": [shard], "block": [to_block(total)]})
+            yield present(shard, total)
 
-    return blocks.repartition("shard").sortWithinPartitions("shard").mapInArrow(add_up, BLOCKS)
+    return blocks.repartition("shard").sortWithinPartitions("shard").mapInArrow(add_up, schema)
+
+
+def summed_vector(
+    rows: DataFrame,
+    size: int,
+    vectors: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+) -> np.ndarray:
+    """Add up the count vectors of a fixed ``size`` that the tasks make, and collect the sum."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotal = np.zeros(size, np.int64)
+        for vector in vectors(batches):
+            subtotal += vector
+        places = np.flatnonzero(subtotal)
+        yield dealt(np.stack([places, subtotal[places]]), places // _PLACES_PER_SHARD)
+
+    total = np.zeros(size, np.int64)
+    for row in sum_by_shard(rows.mapInArrow(add_up, BLOCKS)).collect():
+        places, counts = from_block(row.block)
+        total[places] = counts
+    return total
