@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from costline.llm import (
     decontamination,
     exact_dedup,
+    kneser_ney,
     language_id,
     packing,
+    quality,
     secret_scan,
     sharding,
+    simhash,
+    substring_dedup,
     token_matrices,
 )
 from costline.llm.corpus import read_table
@@ -71,6 +75,27 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_documents(spark, data_dir), training_vocabulary())
 
 
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 200-byte strings that occur twice, and a digest of the rest."""
+    removed_bytes = F.aggregate(
+        "removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
+    return substring_dedup.remove_repeated_strings(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed_bytes.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all well-labelled ones, and whether it stays."""
+    documents = _documents(spark, data_dir)
+    trusted = quality.trusted_documents(documents, read_table(spark, data_dir, "labels"))
+    return quality.classify_quality(documents, kneser_ney.train_language_model(trusted))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of the corpus."""
     documents = _documents(spark, data_dir)
@@ -106,5 +131,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(_documents(spark, data_dir), benchmark).drop("text_hash")
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id in its group of near duplicates."""
+    return simhash.near_duplicates(_documents(spark, data_dir)).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id", "kept"
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
