@@ -1,4 +1,4 @@
-"""Errors that stop a job before it publishes anything."""
+"""Errors that stop a job before it publishes anything, and a warning that does not."""
 
 from collections.abc import Mapping
 
@@ -14,3 +14,7 @@ class ValidationError(ValueError):
         self.violations = dict(violations)
         broken = ", ".join(f"{rule} ({rows} rows)" for rule, rows in self.violations.items())
         super().__init__(f"not published, because these rules are broken: {broken}")
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """A model was still changing when its fit was stopped."""

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costline.models import fitting
 from costline.operators.stages import STAGES
 from costline.workspace import materialize
 
@@ -19,7 +20,9 @@ def cluster_curves(curves: DataFrame, clusters: int = 5, seed: int = 1) -> DataF
         assigned = points.withColumn("prediction", F.lit(0))
     else:
         # The block solver fails when there are fewer distinct curves than clusters.
-        model = KMeans(k=clusters, seed=seed, maxIter=40, tol=2e-3, solver="row").fit(points)
+        limit = fitting.SAFETY_ITERATIONS
+        model = KMeans(k=clusters, seed=seed, maxIter=limit, tol=2e-3, solver="row").fit(points)
+        fitting.warn_if_cut_short(model.summary.numIter, limit)
         assigned = model.transform(points)
 
     mean_curve = F.array(*[F.avg(F.col("curve")[stage]) for stage in range(STAGES)])

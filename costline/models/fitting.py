@@ -1,5 +1,6 @@
 """What the supervised models share: the held-out split, feature vectors, fitting and scoring."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -8,15 +9,23 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costline.errors import ConvergenceWarning
 from costline.functions.numeric import finite, or_zero
 from costline.workspace import materialize
 
 # Just enough shrinkage to keep a small or perfectly separable training set well behaved.
 _SHRINKAGE = 1e-3
-_MAX_ITERATIONS = 25
 _TOLERANCE = 1e-4
 
-_MIN_EXAMPLES_PER_FEATURE = 3
+# A fit ends when it meets its tolerance. This only keeps one that never does from running for ever.
+SAFETY_ITERATIONS = 1000
+
+
+def warn_if_cut_short(iterations: int, limit: int) -> None:
+    """Say so if a fit was stopped by its iteration limit and not by its tolerance."""
+    if iterations >= limit:
+        message = f"the fit had not converged after {iterations} iterations"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
 
 
 def held_out(day: str) -> Column:
@@ -45,9 +54,10 @@ def fit_probability(
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if positives in (0, size):
         return examples.select(*keep, F.lit((positives + 1) / (size + 2)).alias(name))
-    learner = LogisticRegression(regParam=_SHRINKAGE, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    scored = learner.fit(training).transform(examples)
-    return scored.select(*keep, vector_to_array("probability")[1].alias(name))
+    learner = LogisticRegression(regParam=_SHRINKAGE, maxIter=SAFETY_ITERATIONS, tol=_TOLERANCE)
+    model = learner.fit(training)
+    warn_if_cut_short(model.summary.totalIterations, model.getMaxIter())
+    return model.transform(examples).select(*keep, vector_to_array("probability")[1].alias(name))
 
 
 def fit_value(
@@ -55,13 +65,17 @@ def fit_value(
 ) -> DataFrame:
     """Fit a ridge regression where ``label`` is known, and predict every row as ``name``.
 
-    With too few examples, or only one label value, every row gets the mean label.
+    The penalty weighs about as much as one example per feature, so it steadies a small
+    training set and fades on a large one. Without two different labels there is nothing to
+    regress on, and every row gets the one label, or zero.
     """
     examples = _examples(rows, keep, features, label)
     training = examples.where(F.col("label").isNotNull())
     size, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
-    if size < _MIN_EXAMPLES_PER_FEATURE * len(features) or not spread:
+    if not spread:
         return examples.select(*keep, F.lit(mean or 0.0).alias(name))
-    learner = LinearRegression(regParam=_SHRINKAGE * spread, solver="normal")
-    scored = learner.fit(training).transform(examples)
-    return scored.select(*keep, F.col("prediction").alias(name))
+    penalty = (_SHRINKAGE + len(features) / size) * spread
+    learner = LinearRegression(regParam=penalty, solver="normal", maxIter=SAFETY_ITERATIONS)
+    model = learner.fit(training)
+    warn_if_cut_short(model.summary.totalIterations, model.getMaxIter())
+    return model.transform(examples).select(*keep, F.col("prediction").alias(name))

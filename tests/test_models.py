@@ -1,9 +1,13 @@
 """Held-out accuracy of the models, and proof that what is held out does not reach them."""
 
+import warnings
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from costline.errors import ConvergenceWarning
+from costline.models import fitting
 from costline.models.breach_risk import score_breach_risk
 from costline.models.curve_clusters import cluster_curves
 from costline.models.daily_spend import forecast_daily_spend
@@ -11,7 +15,7 @@ from costline.models.final_overrun import forecast_final_overrun
 from costline.models.fitting import held_out
 from costline.models.spike_days import score_spike_days
 from costline.operators.fact import build_fact
-from costline.operators.stages import overrun_curves
+from costline.operators.stages import STAGES, overrun_curves
 from costline.queries import estimates
 from costline.schemas import ACTUAL
 from costline.sources.tables import Tables
@@ -156,3 +160,32 @@ def test_curves_match_their_definition(spark, data_dir):
 def test_a_single_class_gives_a_constant_probability(spark):
     scored = score_spike_days(reports(spark, series("A", actual=[100.0, None]))).collect()
     assert [row.spike_probability for row in scored] == [0.25, 0.25]
+
+
+def test_a_small_portfolio_gets_forecasts_that_follow_its_early_overruns(spark, data_root):
+    forecasts = estimates.final_overrun_forecast(spark, str(data_root / "sf0.001")).toPandas()
+    assert forecasts.predicted_overrun.is_unique
+    assert forecasts.predicted_overrun.corr(forecasts.early_overrun) > 0.5
+
+
+def test_seven_examples_are_enough_to_learn_a_slope(spark):
+    rows = spark.range(7)
+    features = [F.col("id"), F.col("id") % 2, F.lit(1)]
+    fitted = fitting.fit_value(rows, ["id"], features, F.col("id") * 2, "guess").orderBy("id")
+    assert (np.diff([row.guess for row in fitted.collect()]) > 1).all()
+
+
+def test_a_fit_that_reaches_its_safety_limit_says_so(spark, monkeypatch):
+    def classify():
+        fitting.fit_probability(spark.range(40), ["id"], [F.col("id")], F.col("id") % 30 > 9, "p")
+
+    def cluster():
+        cluster_curves(curve_table(spark, np.random.default_rng(1).random((60, STAGES))))
+
+    with warnings.catch_warnings(action="error", category=ConvergenceWarning):
+        classify()
+        cluster()
+    monkeypatch.setattr(fitting, "SAFETY_ITERATIONS", 1)
+    for fit in (classify, cluster):
+        with pytest.warns(ConvergenceWarning):
+            fit()
