@@ -95,10 +95,7 @@ def fill_with_medians(
 ) -> Panel:
     """Fill nulls with the median of the whole series. A series without values stays null."""
     medians = {f"_median_{name}": F.col(name) for name in columns}
-    filled = {
-        name: F.coalesce(name, round_to(median, EXACT_DECIMALS))
-        for name, median in zip(columns, medians, strict=True)
-    }
+    filled = {name: F.coalesce(name, f"_median_{name}") for name in columns}
     return with_medians(panel, medians).with_columns(filled).drop(*medians)
 
 

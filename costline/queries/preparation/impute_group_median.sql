@@ -1,10 +1,15 @@
+-- The middle two values are averaged by hand, since interpolating can differ in the last bit.
 -- uses: usable_reports
 WITH medians AS (
     SELECT project_id,
-           round_even(median(actual_daily_spend_usd) * 1e6, 0) / 1e6 AS spend,
-           round_even(median(hw_cost_actual_usd) * 1e6, 0) / 1e6 AS hardware,
-           round_even(median(labor_hours) * 1e6, 0) / 1e6 AS labour,
-           round_even(median(shipping_delay_days) * 1e6, 0) / 1e6 AS delay
+           (quantile_disc(actual_daily_spend_usd, 0.5)
+               - quantile_disc(-actual_daily_spend_usd, 0.5)) / 2 AS spend,
+           (quantile_disc(hw_cost_actual_usd, 0.5)
+               - quantile_disc(-hw_cost_actual_usd, 0.5)) / 2 AS hardware,
+           (quantile_disc(labor_hours, 0.5)
+               - quantile_disc(-labor_hours, 0.5)) / 2 AS labour,
+           (quantile_disc(shipping_delay_days, 0.5)
+               - quantile_disc(-shipping_delay_days, 0.5)) / 2 AS delay
     FROM usable_reports GROUP BY project_id
 )
 SELECT report_id, project_id, date,

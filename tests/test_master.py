@@ -37,6 +37,14 @@ def test_gaps_take_the_median_and_outliers_are_capped(spark):
     }
 
 
+@pytest.mark.usefixtures("either_route")
+def test_a_half_cent_median_is_not_rounded(spark):
+    # As doubles these two average to a hair above 100.085, which decides the variance's last cent.
+    raw = reports(spark, series("A", actual=[100.0, 100.17, None]))
+    filled = cleaning.clean_reports(raw).where("report_id = 3").first()
+    assert (filled[ACTUAL], filled.daily_spend_variance_usd) == (100.08500000000001, 0.09)
+
+
 def test_symmetric_capping_keeps_a_low_outlier_low(spark):
     raw = reports(spark, series("low", actual=[1100.0] * 10 + [0.0]))
     cleaned = cleaning.clean_reports(raw, rules=CleaningRules(symmetric=True)).collect()
