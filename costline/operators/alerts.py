@@ -31,9 +31,10 @@ _ESCALATION_BRIEF = """\
 Critical overrun on project {project_id} ({client})
 Region: {region}
 Breached on: {alert_date}, in phase {deployment_status}
-Over budget: {percent}% (${dollars} above the plan to date)
-Projected overrun at completion: ${projected}
-Health: {health}/100
+Overrun: {percent}%
+Spend to date: {to_date}
+Projection at completion: {projected}
+Health: {health}
 Next step: escalate to the programme director and finance lead; review within 24 hours."""
 
 _BREACH_COLUMNS = (
@@ -95,12 +96,19 @@ def alerts_by_project(alerts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return alerts.groupBy("project_id").agg(*named(side_by_side))
 
 
+def _against_budget(overrun: str) -> Column:
+    """An overrun in words, such as ``$1,200 under budget``; null if it is unknown."""
+    side = F.when(F.col(overrun) < 0, " under budget").otherwise(" over budget")
+    return F.concat(F.lit("$"), whole_dollar_text(F.abs(overrun)), side)
+
+
 def _worded_figures() -> dict[str, Column]:
     return {
         "percent": one_decimal_text("overrun_pct"),
         "dollars": whole_dollar_text("overrun_usd"),
-        "projected": whole_dollar_text("projected_overrun_usd"),
-        "health": one_decimal_text("health_score"),
+        "to_date": _against_budget("overrun_usd"),
+        "projected": _against_budget("projected_overrun_usd"),
+        "health": F.concat(one_decimal_text("health_score"), F.lit("/100")),
     }
 
 

@@ -67,12 +67,23 @@ def test_a_brief_names_what_is_unknown(fact):
     rows = alerts.escalation_briefs(alerts.alert_log(fact)).collect()
     briefs = {row.project_id: row for row in rows}
     assert set(briefs) == {"swings", "recovers"}
-    assert briefs["swings"].body.splitlines()[:5] == [
+    assert briefs["swings"].body.splitlines()[:6] == [
         "Critical overrun on project swings (unknown)",
         "Region: NORTH",
         "Breached on: 2024-01-01, in phase UAT",
-        "Over budget: 12.0% ($12 above the plan to date)",
-        "Projected overrun at completion: $48",
+        "Overrun: 12.0%",
+        "Spend to date: $12 over budget",
+        "Projection at completion: $48 over budget",
+    ]
+
+
+def test_a_brief_words_a_saving_and_gives_an_unknown_figure_no_unit(spark):
+    alert = {"alert_type": "CRITICAL", "project_id": "A"}
+    log = [alert | {"projected_overrun_usd": -5686020.7, "health_score": 40.0}, alert]
+    briefs = alerts.escalation_briefs(frame(spark, schemas.ALERT_LOG, log)).collect()
+    assert [brief.body.splitlines()[5:7] for brief in briefs] == [
+        ["Projection at completion: $5,686,021 under budget", "Health: 40.0/100"],
+        ["Projection at completion: unknown", "Health: unknown"],
     ]
 
 
