@@ -2,6 +2,8 @@
 
 The order of the steps matters. Reports without a day are dropped before any
 statistic is taken, and dropouts are filled before outliers are looked for.
+
+A caller may leave out the telemetry fields that it has no use for. Steps then pass them over.
 """
 
 from collections.abc import Collection, Sequence
@@ -75,6 +77,22 @@ def unusable_reason() -> Column:
     return F.when(undated, "bad_date").when(~names_project(), "no_project")
 
 
+def essential_fields(
+    raw: DataFrame, *others: str, identity: Sequence[str] = INTAKE_IDENTITY
+) -> DataFrame:
+    """Only the identity, day, project, plan and spend of the reports, and the named others.
+
+    Spark prunes unused columns by itself, but not from the copy of an oversized project.
+    """
+    wanted = {*identity, "date", "project_id", PLANNED, ACTUAL, *others}
+    return raw.select(*[name for name in raw.columns if name in wanted])
+
+
+def _carried(columns: Sequence[str], rows: DataFrame) -> list[str]:
+    left_out = set(TELEMETRY_FIELDS) - set(rows.columns)
+    return [name for name in columns if name not in left_out]
+
+
 def report_panel(
     raw: DataFrame, identity: Sequence[str] = INTAKE_IDENTITY, keep_raw_as: str | None = None
 ) -> Panel:
@@ -94,6 +112,7 @@ def fill_with_medians(
     panel: Panel, columns: Sequence[str] = DEFAULT_CLEANING.filled_columns
 ) -> Panel:
     """Fill nulls with the median of the whole series. A series without values stays null."""
+    columns = _carried(columns, panel.ordinary)
     medians = {f"_median_{name}": F.col(name) for name in columns}
     filled = {name: F.coalesce(name, f"_median_{name}") for name in columns}
     return with_medians(panel, medians).with_columns(filled).drop(*medians)
@@ -156,20 +175,15 @@ def with_spread(panel: Panel, tests: Sequence[OutlierTest]) -> Panel:
 
 def cap_outliers(panel: Panel, rules: CleaningRules = DEFAULT_CLEANING) -> Panel:
     """Replace outliers in a single pass, so that a mistyped amount cannot swamp a total."""
-    tests = outlier_tests(rules)
+    tests = [OutlierTest(name, rules) for name in _carried(rules.capped_columns, panel.ordinary)]
     capped = with_spread(panel, tests).with_columns({test.column: test.capped for test in tests})
     return capped.select(*panel.ordinary.columns)
 
 
 def standardize_text(reports: DataFrame) -> DataFrame:
     """Trim the labels that reports are grouped by, and upper-case the region."""
-    return reports.withColumns(
-        {
-            "client": tidy_label("client"),
-            "region": tidy_region("region"),
-            "deployment_status": tidy_label("deployment_status"),
-        }
-    )
+    tidy = {"client": tidy_label, "region": tidy_region, "deployment_status": tidy_label}
+    return reports.withColumns({name: tidy[name](name) for name in _carried(tidy, reports)})
 
 
 def add_calendar(reports: DataFrame) -> DataFrame:

@@ -1,23 +1,62 @@
-"""The joins of the star schema. None of them changes the number of fact rows it keeps."""
+"""The relationships of the star schema. None of them repeats a fact row.
+
+The summary and the alerts derive from the fact rows, so their values are picked out where
+those rows already lie. A join would have to work out and shuffle the fact table twice.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costline.operators.alerts import alerts_by_project
+from costline.functions.burn import as_percent, dollar_gap
+from costline.functions.columns import named
+from costline.functions.dates import iso_text
+from costline.functions.labels import CRITICAL, WARNING, budget_status, status_flag
+from costline.functions.ordered import first_known
+from costline.operators.summary import key_figures
+from costline.schemas import KEY_FIGURES
 from costline.skew.panel import Panel
 
 
-def with_summary(fact: Panel, summary: DataFrame) -> Panel:
+def with_summary(fact: Panel) -> Panel:
     """Give each fact row its project's summary columns, prefixed ``kpi_``."""
-    prefixed = {name: f"kpi_{name}" for name in summary.columns if name != "project_id"}
-    return fact.join(summary.withColumnsRenamed(prefixed))
-
+    prefixed = {name: f"kpi_{name}" for name in KEY_FIGURES.names if name != "project_id"}
+    latest = fact.with_aggregates(
+        {kpi: F.last(name, ignorenulls=True) for name, kpi in prefixed.items()},
+        for_oversized=lambda rows: key_figures(rows, fact.order).withColumnsRenamed(prefixed),
+    )
+    status = budget_status("kpi_is_critical_overrun", "kpi_is_warning_overrun")
+    return latest.with_columns(
+        {
+            "kpi_overrun_pct_display": as_percent("kpi_overrun_pct"),
+            "kpi_pct_timeline_display": as_percent("kpi_pct_timeline_elapsed"),
+            "kpi_status_flag": status_flag(status),
+        }
+    )
 
-def with_alerts(fact: Panel, alerts: DataFrame) -> Panel:
-    """Give each fact row its project's critical and warning alert, side by side.
 
-    A plain join would repeat the rows of a project that has both, and double its spend.
-    """
-    return fact.join(alerts_by_project(alerts, ("alert_date", "overrun_pct", "overrun_usd")))
+def with_alerts(fact: Panel) -> Panel:
+    """Give each fact row the date and overrun of its project's two alerts, side by side."""
+    # A flagged row has all of these, since its overrun follows from the two totals.
+    figures = F.struct("date", "overrun_pct", "cumulative_actual_usd", "cumulative_planned_usd")
+    flagged = {
+        severity.lower(): F.when(budget_status() == severity, figures)
+        for severity in (CRITICAL, WARNING)
+    }
+    earliest = named({kind: first_known(breach, fact.order) for kind, breach in flagged.items()})
+    related = fact.with_aggregates(
+        {kind: F.first(breach, ignorenulls=True) for kind, breach in flagged.items()},
+        for_oversized=lambda rows: rows.groupBy(*fact.keys).agg(*earliest),
+    )
+    for kind in flagged:
+        totals = (f"{kind}.cumulative_actual_usd", f"{kind}.cumulative_planned_usd")
+        related = related.with_columns(
+            {
+                f"{kind}_alert_date": iso_text(f"{kind}.date"),
+                f"{kind}_overrun_pct": as_percent(f"{kind}.overrun_pct", 2),
+                f"{kind}_overrun_usd": dollar_gap(*totals),
+            }
+        )
+    return related.drop(*flagged)
 
 
 def only_projects(panel: Panel, chosen: DataFrame) -> Panel:

@@ -53,7 +53,8 @@ def similar_projects(
         radius = F.when(F.count("*") == wanted, F.max("distance")).otherwise(float("inf"))
         radii = matches.groupBy("project_id").agg((radius / (1 + tolerance)).alias("radius"))
         visits = _cells_within_radius(seekers.join(radii, "project_id"), levels)
-        matches = matches.union(_match(_in_parties(visits, cell_size), homes, wanted))
+        parties = spool(_in_parties(visits, cell_size))
+        matches = matches.union(_match(parties, _once_per_party(homes, parties), wanted))
 
     by_distance = Window.partitionBy("project_id").orderBy("distance", "similar_project_id")
     answers = (
@@ -167,6 +168,13 @@ def _in_parties(visits: DataFrame, party_size: int) -> DataFrame:
     return _packed(parties, ["cell", "party"], "seeker")
 
 
+def _once_per_party(homes: DataFrame, parties: DataFrame) -> DataFrame:
+    """Repeat each visited cell's residents, so that its parties can meet them in separate tasks."""
+    expected = parties.groupBy("cell").agg(F.max("party").alias("party"))
+    numbers = F.explode(F.sequence(F.lit(1), "party"))
+    return homes.join(expected, "cell").withColumn("party", numbers)
+
+
 def _packed(points: DataFrame, keys: list[str], role: str) -> DataFrame:
     """One row per bounded group, with its ids and its curves laid end to end."""
     members = F.sort_array(F.collect_list(F.struct("project_id", "curve"))).alias("members")
@@ -174,7 +182,7 @@ def _packed(points: DataFrame, keys: list[str], role: str) -> DataFrame:
         points.groupBy(*keys)
         .agg(members)
         .select(
-            "cell",
+            *keys,
             F.col("members.project_id").alias(f"{role}_ids"),
             F.flatten("members.curve").alias(f"{role}_curves"),
         )
@@ -202,4 +210,5 @@ def _match(seekers: DataFrame, homes: DataFrame, wanted: int) -> DataFrame:
             )
 
     found = "project_id string, similar_project_id string, distance double"
-    return seekers.join(homes, "cell").mapInPandas(nearest, found)
+    meeting_place = [key for key in ("cell", "party") if key in homes.columns]
+    return seekers.join(homes, meeting_place).mapInPandas(nearest, found)

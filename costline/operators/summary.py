@@ -12,7 +12,7 @@ from costline.functions.dates import quarter_label
 from costline.functions.ordered import last_known
 from costline.operators import cleaning
 from costline.operators.fact import fact_panel, spend_sums
-from costline.schemas import KEY_FIGURES, REPORT_ORDER
+from costline.schemas import DELAY, KEY_FIGURES, REPORT_ORDER
 from costline.skew.panel import Panel
 
 _QUARTER = ("project_id", "quarter")
@@ -89,15 +89,19 @@ def summary_as_known(raw: DataFrame) -> DataFrame:
     a quarter cannot be derived from the one before. Each report is repeated for
     its own and its project's later quarters, and each quarter is a series of its own.
     """
-    attributed = cleaning.unify_missing(cleaning.parse_dates(raw.where(cleaning.names_project())))
+    attributed = (
+        cleaning.essential_fields(raw.where(cleaning.names_project()), DELAY, "received_at")
+        .transform(cleaning.parse_dates)
+        .transform(cleaning.unify_missing)
+        .withColumn("_arrived", quarter_label(F.col("received_at").cast("date")))
+    )
     # A report without a valid date adds no spend, but its arrival still opens a quarter.
     reports = (
-        Panel.of(attributed)
-        .with_columns({"_arrived": quarter_label(F.col("received_at").cast("date"))})
+        Panel.of(attributed, repeats=F.size(F.collect_set("_arrived")))
         .with_aggregates({"_quarters": F.collect_set("_arrived")})
         .where(F.col("date").isNotNull())
     )
-    # The quarters of a project that fits a task fit too, and need no further shuffle.
+    # An ordinary project fits a task with all its repeats, and needs no further shuffle.
     return reports.by_size(
         ordinary=lambda rows: _known_summaries(Panel(_QUARTER, REPORT_ORDER, _histories(rows))),
         oversized=lambda rows: _known_summaries(Panel.of(_histories(rows), _QUARTER, REPORT_ORDER)),

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from costline.functions.dates import days_spanned
 from costline.functions.numeric import as_amount, or_zero, ratio
 from costline.operators.fact import daily_spend, daily_state, project_days
-from costline.schemas import ACTUAL, PLANNED
-
-_ATTRIBUTES = ("client", "region", "fleet_size", "deployment_status")
+from costline.schemas import ACTUAL, ATTRIBUTES, PLANNED
 
 # Splits whose squared error differs by no more than this count as equally good.
 _SPLIT_TOLERANCE = 1e-9
@@ -118,16 +116,16 @@ def attribute_history(master: DataFrame) -> DataFrame:
     dropout does not look like a change. ``valid_to`` is exclusive.
     """
     in_order = project_days()
-    known = daily_state(master, *_ATTRIBUTES).withColumns(
-        {name: F.last(name, ignorenulls=True).over(in_order) for name in _ATTRIBUTES}
+    known = daily_state(master, *ATTRIBUTES).withColumns(
+        {name: F.last(name, ignorenulls=True).over(in_order) for name in ATTRIBUTES}
     )
-    attributes = F.struct(*_ATTRIBUTES)
+    attributes = F.struct(*ATTRIBUTES)
     marked = known.withColumn("_same", attributes.eqNullSafe(F.lag(attributes).over(in_order)))
     valid_to = F.lead("date").over(in_order)
     return marked.where(~F.col("_same")).select(
         "project_id",
         F.row_number().over(in_order).cast("long").alias("version"),
-        *_ATTRIBUTES,
+        *ATTRIBUTES,
         F.col("date").alias("valid_from"),
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),

@@ -6,13 +6,14 @@ from costline.operators import alert_history, alerts
 from costline.operators.star_schema import ALERTS
 from costline.plans.publish import publish_table
 from costline.queries.inputs import alerts_in, fact_in
+from costline.schemas import TELEMETRY_FIELDS
 from costline.sources.tables import Tables
 from costline.workspace import materialize, run_folder
 
 
 def filter_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row that is over a threshold, with its severity."""
-    return alerts.breaches(fact_in(spark, data_dir).rows)
+    return alerts.breaches(fact_in(spark, data_dir, *TELEMETRY_FIELDS).rows)
 
 
 def first_breach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how often a warning came before the critical breach and how long before."""
-    return alert_history.alert_escalation(fact_in(spark, data_dir).rows)
+    return alert_history.alert_escalation(fact_in(spark, data_dir, "region").rows)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from costline.operators.star_schema import FACT, SUMMARY, StarSchema
 from costline.plans import publish
 from costline.plans.refresh import full_refresh
 from costline.queries.inputs import fact_in, reports_in, summary_in
-from costline.schemas import DELAY
+from costline.schemas import ATTRIBUTES, DELAY, TELEMETRY_FIELDS
 from costline.sources.tables import Tables
 from costline.workspace import materialize, run_folder
 
@@ -67,12 +67,13 @@ def burn_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known value of every fact column, per project."""
-    return fact_in(spark, data_dir).apply(lambda fact: summary.latest_snapshot(fact, fact.columns))
+    fact = fact_in(spark, data_dir, *TELEMETRY_FIELDS)
+    return fact.apply(lambda rows: summary.latest_snapshot(rows, rows.columns))
 
 
 def kpi_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures of each project's latest snapshot."""
-    return fact_in(spark, data_dir).apply(summary.key_figures)
+    return fact_in(spark, data_dir, *ATTRIBUTES).apply(summary.key_figures)
 
 
 def display_percentages(spark: SparkSession, data_dir: str) -> DataFrame:

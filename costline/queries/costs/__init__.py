@@ -5,27 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from costline.operators import costs, root_causes
 from costline.operators.hierarchy import programme_rollup
 from costline.queries.inputs import accepted_in, fact_in, summary_in
+from costline.schemas import HARDWARE_ACTUAL, HARDWARE_PLANNED, LABOUR
 from costline.sources.tables import Tables
 
+_HARDWARE_BY_PHASE = (HARDWARE_ACTUAL, HARDWARE_PLANNED, "deployment_status")
+
 
 def phase_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hardware and other variance, and labour per fleet unit, by region and phase."""
-    return costs.phase_cost_breakdown(accepted_in(spark, data_dir).rows)
+    master = accepted_in(spark, data_dir, *_HARDWARE_BY_PHASE, LABOUR, "region", "fleet_size")
+    return costs.phase_cost_breakdown(master.rows)
 
 
 def spike_cost_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when supply shocks hit, and what they cost above a normal day."""
-    return costs.spike_cost_impact(accepted_in(spark, data_dir))
+    return costs.spike_cost_impact(accepted_in(spark, data_dir, "region", "is_spike_day"))
 
 
 def shipping_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overspend and health by length of shipping delay, in each phase."""
-    return costs.shipping_delay_impact(fact_in(spark, data_dir).rows)
+    fact = fact_in(spark, data_dir, "deployment_status", "is_spike_day")
+    return costs.shipping_delay_impact(fact.rows)
 
 
 def top_overruns_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten projects that overspent most in each region and month."""
-    return costs.top_overruns(accepted_in(spark, data_dir).rows)
+    return costs.top_overruns(accepted_in(spark, data_dir, "region").rows)
 
 
 def client_overrun_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +40,8 @@ def client_overrun_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overrun_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each critical project's overrun as ranked contributions by cause and by phase."""
-    return fact_in(spark, data_dir).apply(root_causes.overrun_root_causes)
+    fact = fact_in(spark, data_dir, *_HARDWARE_BY_PHASE, "is_spike_day")
+    return fact.apply(root_causes.overrun_root_causes)
 
 
 def program_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from costline.operators import charts, measures, relationships
-from costline.operators.alerts import alert_log
 from costline.operators.fact import fact_panel
-from costline.operators.summary import executive_summary
 from costline.queries.inputs import accepted_in, alerts_in, fact_in, panel_in, summary_in
-from costline.schemas import ACTUAL, PLANNED, fact_layout
+from costline.schemas import ACTUAL, ATTRIBUTES, PLANNED, TELEMETRY_FIELDS, fact_layout
 from costline.skew.panel import Panel
 from costline.sources.tables import Tables
 
 
 def _spend_measure(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    by_month = measures.spend_by(accepted_in(spark, data_dir).rows, "region", "month")
+    by_month = measures.spend_by(accepted_in(spark, data_dir, "region").rows, "region", "month")
     return by_month.select("region", "month", measure)
 
 
-def _daily_figures(fact: Panel) -> Panel:
+def _beside_daily_figures(related: Panel) -> DataFrame:
     figures = (PLANNED, ACTUAL, "overrun_pct", "health_score")
-    return fact.select("report_id", "project_id", "date", *figures)
+    added = [name for name in related.ordinary.columns if name not in fact_layout().names]
+    return related.rows.select("report_id", "project_id", "date", *figures, *added)
 
 
 def total_actual_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def planned_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spend measures for every combination of region, client and month."""
-    return measures.spend_cube(accepted_in(spark, data_dir).rows)
+    return measures.spend_cube(accepted_in(spark, data_dir, "region", "client").rows)
 
 
 def critical_alert_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +94,12 @@ def monthly_spend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gantt_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline chart: each project's span and phases, with its overrun and health."""
-    return charts.gantt_timeline(fact_in(spark, data_dir).rows)
+    return charts.gantt_timeline(fact_in(spark, data_dir, "client", "deployment_status").rows)
 
 
 def portfolio_s_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative planned and actual spend over time, per region and for the portfolio."""
-    return charts.s_curves(accepted_in(spark, data_dir).rows)
+    return charts.s_curves(accepted_in(spark, data_dir, "region").rows)
 
 
 def project_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,18 +127,16 @@ def health_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_with_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's figures beside its project's current summary."""
-    fact = fact_in(spark, data_dir)
-    return relationships.with_summary(_daily_figures(fact), fact.apply(executive_summary)).rows
+    return _beside_daily_figures(relationships.with_summary(fact_in(spark, data_dir, *ATTRIBUTES)))
 
 
 def fact_with_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's figures beside its project's two alerts, with no spend counted twice."""
-    fact = fact_in(spark, data_dir)
-    return relationships.with_alerts(_daily_figures(fact), fact.apply(alert_log)).rows
+    return _beside_daily_figures(relationships.with_alerts(fact_in(spark, data_dir)))
 
 
 def slice_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of the projects that are in any saved selection."""
     selections = Tables(spark, data_dir).selections()
-    chosen = relationships.only_projects(panel_in(spark, data_dir), selections)
+    chosen = relationships.only_projects(panel_in(spark, data_dir, *TELEMETRY_FIELDS), selections)
     return fact_panel(chosen).rows.select(*fact_layout().names)

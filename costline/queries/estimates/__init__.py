@@ -47,7 +47,7 @@ def spike_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_overrun_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's final overrun as predicted from its first 30 days."""
-    return forecast_final_overrun(fact_in(spark, data_dir).rows)
+    return forecast_final_overrun(fact_in(spark, data_dir, "is_spike_day").rows)
 
 
 def critical_breach_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,42 +1,47 @@
-"""The derived tables that most queries start from, worked out from a data folder's reports."""
+"""The derived tables that most queries start from, worked out from a data folder's reports.
+
+Each has the reports' id, day, project, plan and spend, and the further ``fields`` asked for.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from costline.operators.alerts import alert_log
-from costline.operators.cleaning import report_panel
+from costline.operators.cleaning import essential_fields, report_panel
 from costline.operators.fact import fact_panel
 from costline.operators.master import accepted_panel
 from costline.operators.summary import executive_summary
-from costline.schemas import fact_layout
+from costline.schemas import ATTRIBUTES, DELAY, fact_layout
 from costline.skew.panel import Panel
 from costline.sources.tables import Tables
 
 
 def reports_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reports."""
+    """The raw reports, whole."""
     return Tables(spark, data_dir).reports()
 
 
-def panel_in(spark: SparkSession, data_dir: str) -> Panel:
+def panel_in(spark: SparkSession, data_dir: str, *fields: str) -> Panel:
     """The usable reports as one series per project."""
-    return report_panel(reports_in(spark, data_dir))
+    return report_panel(essential_fields(reports_in(spark, data_dir), *fields))
 
 
-def accepted_in(spark: SparkSession, data_dir: str) -> Panel:
+def accepted_in(spark: SparkSession, data_dir: str, *fields: str) -> Panel:
     """The rows of the master dataset, without running totals or timeline."""
-    return accepted_panel(panel_in(spark, data_dir))
+    return accepted_panel(panel_in(spark, data_dir, *fields))
 
 
-def fact_in(spark: SparkSession, data_dir: str) -> Panel:
+def fact_in(spark: SparkSession, data_dir: str, *fields: str) -> Panel:
     """The daily fact table."""
-    return fact_panel(panel_in(spark, data_dir)).select(*fact_layout().names)
+    fact = fact_panel(panel_in(spark, data_dir, DELAY, *fields))
+    carried = fact.ordinary.columns
+    return fact.select(*[name for name in fact_layout().names if name in carried])
 
 
 def alerts_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log."""
-    return fact_in(spark, data_dir).apply(alert_log)
+    return fact_in(spark, data_dir, *ATTRIBUTES).apply(alert_log)
 
 
 def summary_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive summary."""
-    return fact_in(spark, data_dir).apply(executive_summary)
+    return fact_in(spark, data_dir, *ATTRIBUTES).apply(executive_summary)

@@ -8,7 +8,7 @@ from costline.operators import cleaning, master
 from costline.plans import publish
 from costline.plans.intake import store_parsed_lines
 from costline.queries.inputs import accepted_in, panel_in, reports_in
-from costline.schemas import ACTUAL, PLANNED
+from costline.schemas import ACTUAL, PLANNED, TELEMETRY_FIELDS
 from costline.sources import csv_drops
 from costline.sources.tables import Tables
 from costline.workspace import run_folder
@@ -41,13 +41,13 @@ def iso_date_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, hardware cost, labour and delay with their gaps filled by the project's median."""
-    filled = cleaning.fill_with_medians(panel_in(spark, data_dir))
+    filled = cleaning.fill_with_medians(panel_in(spark, data_dir, *DEFAULT_CLEANING.filled_columns))
     return filled.rows.select(*_REPORT, *DEFAULT_CLEANING.filled_columns)
 
 
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and hardware cost after filling, with their outliers replaced."""
-    repaired = cleaning.repair_amounts(panel_in(spark, data_dir))
+    repaired = cleaning.repair_amounts(panel_in(spark, data_dir, *DEFAULT_CLEANING.capped_columns))
     return repaired.rows.select(*_REPORT, *DEFAULT_CLEANING.capped_columns)
 
 
@@ -104,7 +104,7 @@ def timeline_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted reports with project metadata and timeline, but no running totals."""
-    return master.enrich(accepted_in(spark, data_dir)).rows.drop("received_at")
+    return master.enrich(accepted_in(spark, data_dir, *TELEMETRY_FIELDS)).rows
 
 
 def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

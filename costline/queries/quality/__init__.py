@@ -48,7 +48,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master dataset's size, date range, spend totals and regions."""
-    return profiling.dataset_summary(accepted_in(spark, data_dir).rows)
+    return profiling.dataset_summary(accepted_in(spark, data_dir, "region").rows)
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costline.operators import stages, trends
 from costline.queries.inputs import accepted_in, fact_in
+from costline.schemas import ATTRIBUTES
 
 
 def rolling_burn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def spend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each project's client, region, fleet size and phase."""
-    return accepted_in(spark, data_dir).apply(trends.attribute_history)
+    return accepted_in(spark, data_dir, *ATTRIBUTES).apply(trends.attribute_history)
 
 
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +34,4 @@ def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_overrun_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's overrun against its region's projects at the same tenth of their run."""
-    return stages.peer_overrun_bands(fact_in(spark, data_dir).rows)
+    return stages.peer_overrun_bands(fact_in(spark, data_dir, "region").rows)

@@ -22,6 +22,9 @@ HARDWARE_PLANNED = "hw_cost_planned_usd"
 LABOUR = "labor_hours"
 DELAY = "shipping_delay_days"
 
+# What a report says about its project, as opposed to its day.
+ATTRIBUTES = ("client", "region", "fleet_size", "deployment_status")
+
 # The columns that identify a report. They also order the reports of one day.
 INTAKE_IDENTITY = ("report_id",)
 FILE_IDENTITY = ("file_name", "line_no")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.session import shuffle_partitions
-from costline.workspace import spool
 
 GROUP_LIMIT_SETTING = "spark.costline.maxGroupRows"
 
@@ -41,19 +40,24 @@ _SET_APART_BELOW_SHARE = 0.2
 class OversizedGroups:
     """The groups to split: a condition on the key columns, and the input rows that meet it.
 
-    ``size`` estimates the number of those rows. They are cut into ``2**block_bits`` blocks.
+    ``size`` estimates the number of those rows. They are cut into ``2**block_bits`` blocks, and
+    are ``worth_copying`` if they are a small part of the input.
     """
 
     condition: Column
     rows: DataFrame
     size: int
     block_bits: int
+    worth_copying: bool
 
 
-def find_oversized(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | None:
+def find_oversized(
+    rows: DataFrame, keys: Sequence[str], repeats: Column | int = 1
+) -> OversizedGroups | None:
     """Look for groups above the limit, with one scan of the key columns and a tiny shuffle.
 
     Groups are told apart by a hash of their key. A collision only splits a group needlessly.
+    ``repeats``, which may be an aggregate, is how often a group's rows are going to be repeated.
     """
     spark = rows.sparkSession
     fixed = spark.conf.get(GROUP_LIMIT_SETTING, None)
@@ -61,10 +65,9 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | No
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / lowest)
     fingerprint = F.xxhash64(*keys)
     sizes = dict(
-        rows.select(fingerprint.alias("group"))
-        .sample(fraction, seed=1)
-        .rollup("group")
-        .agg((F.count("*") / fraction).alias("size"))
+        rows.sample(fraction, seed=1)
+        .rollup(fingerprint.alias("group"))
+        .agg((F.count("*") * repeats / fraction).alias("size"))
         .where(F.col("size") > lowest)
         .orderBy(F.desc("size"), F.asc_nulls_first("group"))
         .take(1 + _MAX_OVERSIZED_GROUPS)
@@ -75,11 +78,9 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | No
     if not oversized:
         return None
     condition, size = fingerprint.isin(*oversized), round(sum(oversized.values()))
-    members = rows.where(condition)
-    if size < total * _SET_APART_BELOW_SHARE:
-        members = spool(members)
     block_bits = min((_BLOCKS_PER_LIMIT * size // lowest).bit_length(), _MAX_BLOCK_BITS)
-    return OversizedGroups(condition, members, size, block_bits)
+    worth_copying = size < total * _SET_APART_BELOW_SHARE
+    return OversizedGroups(condition, rows.where(condition), size, block_bits, worth_copying)
 
 
 def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from costline.functions.columns import ColumnLike, as_column, named
 from costline.skew.oversized import OversizedGroups, find_oversized, join_bounded
 from costline.skew.running import Accumulation, Fold, group_frame
-from costline.workspace import materialize
+from costline.workspace import materialize, spool
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -39,10 +39,17 @@ class Panel:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str] = ("project_id",), order: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str] = ("project_id",),
+        order: Sequence[str] = (),
+        repeats: Column | int = 1,
     ) -> Panel:
-        """Group ``rows``, which should be cheap to read again. This runs one small job."""
-        found = find_oversized(rows, keys)
+        """Group ``rows``, which should be cheap to read again. This runs one small job.
+
+        A caller that is going to multiply a group's rows says by how much in ``repeats``.
+        """
+        found = find_oversized(rows, keys, repeats)
         if found is None:
             return cls(tuple(keys), tuple(order), rows)
         return cls(tuple(keys), tuple(order), rows.where(~found.condition), found.rows, found)
@@ -74,10 +81,22 @@ class Panel:
         """
         return self.by_size(operator, operator).rows
 
+    def set_apart(self) -> Panel:
+        """Prepare the oversized rows for being read many times, by copying them if that pays.
+
+        This waits until the first statistic, so that only the rows and columns left are copied.
+        """
+        if self.oversized is None or not self.oversized_groups.worth_copying:
+            return self
+        copy = spool(self.oversized)
+        groups = replace(self.oversized_groups, rows=copy, worth_copying=False)
+        return replace(self, oversized=copy, oversized_groups=groups)
+
     def arranged(self) -> Panel:
-        """Do the windows' shuffle and sort here, so that columns added later stay out of both."""
+        """Shuffle, sort and copy here, so that columns added later stay out of all three."""
         together = self.ordinary.repartition(*self.keys)
-        return replace(self, ordinary=together.sortWithinPartitions(*self.keys, *self.order))
+        in_order = together.sortWithinPartitions(*self.keys, *self.order)
+        return replace(self.set_apart(), ordinary=in_order)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         """Add or replace columns."""
@@ -98,14 +117,14 @@ class Panel:
     def join(self, per_group: DataFrame, how: str = "left") -> Panel:
         """Left, inner, semi or anti join to a table with at most one row per group."""
         keys = list(self.keys)
+        oversized = None
         if self.oversized is not None:
             per_group = materialize(per_group)
-
-        def look_up(rows: DataFrame) -> DataFrame:
             needed = per_group.where(self.oversized_groups.condition)
-            return rows.join(F.broadcast(needed), keys, how)
-
-        joined = self.by_size(lambda rows: rows.join(per_group, keys, how), look_up)
+            if how not in ("inner", "left_semi") or not needed.isEmpty():
+                oversized = self.oversized.join(F.broadcast(needed), keys, how)
+        ordinary = self.ordinary.join(per_group, keys, how)
+        joined = replace(self, ordinary=ordinary, oversized=oversized)
         # A join moves its keys to the front.
         return joined.select(*dict.fromkeys(self.ordinary.columns + joined.ordinary.columns))
 
@@ -131,13 +150,14 @@ class Panel:
             per_group = materialize((for_oversized or grouped)(rows))
             return join_bounded(rows.drop(*aggregates), per_group, self.keys, "left")
 
-        return self.by_size(windowed, broadcast_back)
+        return self.set_apart().by_size(windowed, broadcast_back)
 
     def accumulate(
         self, so_far: Mapping[str, Fold], overall: Mapping[str, Fold] | None = None
     ) -> Panel:
         """Give each row folds: ``so_far`` up to and including it, ``overall`` for its group."""
         folds = Accumulation(self.keys, self.order, so_far, overall or {})
-        return self.by_size(
-            folds.by_window, lambda rows: folds.by_blocks(rows, self.oversized_groups)
+        panel = self.set_apart()
+        return panel.by_size(
+            folds.by_window, lambda rows: folds.by_blocks(rows, panel.oversized_groups)
         )

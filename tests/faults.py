@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment: after its files are written and before they count."""
+"""Looking into a running job: stopping it at the worst moment, and seeing what it copies."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from costline.sources.versions import VersionedFolder
+from costline.workspace import spool
 
 
 @contextmanager
@@ -23,3 +24,16 @@ def stopped_at_commit(folder_name, committed=False):
     with patch.object(VersionedFolder, "commit", failing):
         with pytest.raises(Exception, match="simulated stop"):
             yield
+
+
+@contextmanager
+def watching_copies():
+    """Collect the oversized rows that panels set apart meanwhile."""
+    copies = []
+
+    def recording(rows):
+        copies.append(rows)
+        return spool(rows)
+
+    with patch("costline.skew.panel.spool", recording):
+        yield copies

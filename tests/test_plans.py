@@ -1,11 +1,18 @@
 """The shape of the physical plans, which small data would never show in a timing."""
 
 import re
+from datetime import datetime
 
+import numpy as np
 import pytest
 
+from costline.operators.similarity import similar_projects
+from costline.operators.stages import STAGES
+from costline.operators.summary import summary_as_known
 from costline.queries.catalog import all_queries
-from tests.builders import group_limit, setting
+from costline.schemas import ACTUAL, PLANNED
+from tests.builders import curve_table, group_limit, reports, series, setting
+from tests.faults import watching_copies
 
 
 @pytest.fixture
@@ -31,6 +38,8 @@ def plan_of(spark, awkward_dir, capsys):
         "rolling_burn_rate",
         "spend_change_points",
         "overrun_root_causes",
+        "fact_with_kpi",
+        "fact_with_alerts",
     ],
 )
 def test_per_project_work_needs_one_scan_and_one_shuffle(plan_of, name):
@@ -59,6 +68,27 @@ def test_an_oversized_project_is_shuffled_only_by_block(spark, plan_of):
     assert keys == ["project_id", "project_id, _block"]
 
 
+def test_only_the_needed_columns_of_an_oversized_project_are_copied(spark, data_root):
+    with group_limit(spark, 1200), watching_copies() as copies:
+        all_queries()["monthly_spend_matrix"](spark, str(data_root / "sf0.01"))
+    assert [copy.columns for copy in copies] == [["report_id", "date", "project_id", PLANNED, ACTUAL]]
+
+
+def test_a_project_is_sized_with_its_repeats_per_quarter(spark, capsys):
+    arrivals = [datetime(2024, 1 + 3 * (number % 4), 1) for number in range(40)]
+    raw = reports(spark, series("A", received_at=arrivals))
+    with group_limit(spark, 100):
+        summary_as_known(raw).explain()
+    assert re.search(r"hashpartitioning\(project_id#\d+, quarter#", capsys.readouterr().out)
+
+
+def test_the_visitors_of_a_popular_cell_are_spread_over_tasks(spark, capsys):
+    curves = curve_table(spark, np.random.default_rng(1).random((40, STAGES)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        similar_projects(curves, cell_size=16).explain()
+    assert re.search(r"Join \[cell#\d+, party#", capsys.readouterr().out)
+
+
 def test_the_top_ten_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_overruns_by_region"))
 
