@@ -32,7 +32,7 @@ _REPORT_JOBS = {
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    published = refresh.full_refresh(
+    refresh.full_refresh(
         spark,
         options.input,
         options.output,
@@ -40,9 +40,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         cleaning_rules=CleaningRules(symmetric=options.symmetric_caps),
         burn_rules=BurnRules(options.warning_above, options.critical_above),
         file_format=options.format,
+        date_formats=options.date_format,
+        strict=options.strict,
     )
-    for table, path in published.items():
-        print(f"{table}\t{path}")
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,6 +88,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--warning-above", type=float, default=DEFAULT_BURN.warning_above)
     command.add_argument("--critical-above", type=float, default=DEFAULT_BURN.critical_above)
     command.add_argument("--symmetric-caps", action="store_true", help="keep low outliers low")
+    command.add_argument(
+        "--date-format", action="append", default=[], help="further pattern, such as dd/MM/yyyy"
+    )
+    command.add_argument("--strict", action="store_true", help="refuse rather than quarantine")
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("status", help="print the headline cards and worst projects")
@@ -122,7 +126,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         options.run(build_session(), options)
-    except (MissingInputError, ValidationError) as error:
+    except (FileExistsError, MissingInputError, ValidationError) as error:
         print(f"costline: {error}", file=sys.stderr)
         return 1
     return 0

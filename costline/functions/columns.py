@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Hashable, Mapping
 from functools import lru_cache, wraps
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
+Expressions = TypeVar("Expressions")
 
 
-def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+def reusable(build: Callable[..., Expressions]) -> Callable[..., Expressions]:
     """Build an expression only once for the same column names and constants.
 
     Every node of an expression costs several calls into the JVM, and a streaming job asks
@@ -18,7 +20,7 @@ def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
     remembered = lru_cache(maxsize=256)(build)
 
     @wraps(build)
-    def built(*arguments: object, **options: object) -> Column:
+    def built(*arguments: object, **options: object) -> Expressions:
         constant = all(isinstance(value, Hashable) for value in (*arguments, *options.values()))
         return (remembered if constant else build)(*arguments, **options)
 

@@ -14,6 +14,9 @@ from costline.functions.columns import ColumnLike, as_column, reusable
 
 EXACT_DECIMALS = 6
 
+# No real amount comes near this, and exact sums of smaller ones cannot overflow.
+LARGEST_AMOUNT = 1e18
+
 _LARGEST_LONG = float(2**63)
 
 
@@ -44,13 +47,15 @@ def clamp(value: ColumnLike, lowest: Column | float, highest: Column | float) ->
 
 @reusable
 def exact(amount: ColumnLike, decimals: int = EXACT_DECIMALS) -> Column:
-    """The amount as a decimal, rounded like :func:`round_to`."""
+    """The amount as a decimal, rounded like :func:`round_to`; null beyond ``LARGEST_AMOUNT``."""
     amount = as_column(amount)
     kind = f"decimal(28, {decimals})"
     units = F.rint(amount * float(10**decimals))
     # A direct cast prints and reparses the double, so it is kept for amounts beyond a long.
     from_units = (units.cast("long") * F.lit(Decimal(1).scaleb(-decimals))).cast(kind)
-    return F.when(F.abs(units) < _LARGEST_LONG, from_units).otherwise(amount.cast(kind))
+    return F.when(F.abs(units) < _LARGEST_LONG, from_units).when(
+        F.abs(amount) <= LARGEST_AMOUNT, amount.cast(kind)
+    )
 
 
 def whole_cents(amount: ColumnLike) -> Column:

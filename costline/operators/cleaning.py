@@ -35,10 +35,27 @@ def unify_missing(reports: DataFrame, fields: Collection[str] = TELEMETRY_FIELDS
     )
 
 
+def unify_missing_values(reports: DataFrame) -> DataFrame:
+    """:func:`unify_missing` for all but the project id, so that rows stay partitioned by it."""
+    return unify_missing(reports, set(TELEMETRY_FIELDS) - {"project_id"})
+
+
+def date_reading(patterns: Sequence[str]) -> Column:
+    """For a date that is not ``yyyy-MM-dd``, the first ``pattern`` it fits exactly, and its ``day``."""
+    reading = F.when(dates.parse_day("date").isNotNull(), None)
+    for pattern in patterns:
+        parsed = F.try_to_date("date", pattern)
+        day = dates.iso_text(parsed)
+        fits = (F.date_format(parsed, pattern) == F.col("date")) & dates.parse_day(day).isNotNull()
+        reading = reading.when(fits, F.struct(F.lit(pattern), day))
+    return reading.cast("struct<pattern: string, day: string>")
+
+
 def accept_date_formats(raw: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Rewrite dates in other patterns, such as ``dd/MM/yyyy``, so that cleaning keeps them."""
-    readings = [dates.iso_text(F.try_to_date("date", pattern)) for pattern in patterns]
-    return raw.withColumn("date", F.coalesce(*readings, F.col("date")))
+    if not patterns:
+        return raw
+    return raw.withColumn("date", F.coalesce(date_reading(patterns).day, F.col("date")))
 
 
 def parse_dates(raw: DataFrame) -> DataFrame:
@@ -71,9 +88,13 @@ def usable_reports(raw: DataFrame) -> DataFrame:
     return dated_reports(raw.where(names_project()))
 
 
-def unusable_reason() -> Column:
-    """Why :func:`usable_reports` leaves a raw report out, null if it does not."""
-    undated = dates.parse_day("date").isNull()
+def unusable_reason(undated: Column | None = None) -> Column:
+    """Why :func:`usable_reports` leaves a raw report out, null if it does not.
+
+    For reports whose date is already parsed, pass the condition under which it is ``undated``.
+    """
+    if undated is None:
+        undated = dates.parse_day("date").isNull()
     return F.when(undated, "bad_date").when(~names_project(), "no_project")
 
 
@@ -93,19 +114,10 @@ def _carried(columns: Sequence[str], rows: DataFrame) -> list[str]:
     return [name for name in columns if name not in left_out]
 
 
-def report_panel(
-    raw: DataFrame, identity: Sequence[str] = INTAKE_IDENTITY, keep_raw_as: str | None = None
-) -> Panel:
-    """The usable reports as one series per project, ordered by date and then by ``identity``.
-
-    ``keep_raw_as`` names a further column that holds each whole report as it was sent.
-    """
+def report_panel(raw: DataFrame, identity: Sequence[str] = INTAKE_IDENTITY) -> Panel:
+    """The usable reports as one series per project, ordered by date and then by ``identity``."""
     attributed = Panel.of(_mark_dated(raw.where(names_project())), order=("date", *identity))
-    dated = attributed.transform(_keep_dated)
-    if keep_raw_as:
-        as_sent = F.struct("*").withField("date", dates.iso_text("date"))
-        dated = dated.arranged().with_columns({keep_raw_as: as_sent})
-    return dated.transform(lambda rows: unify_missing(rows, set(TELEMETRY_FIELDS) - {"project_id"}))
+    return attributed.transform(_keep_dated).transform(unify_missing_values)
 
 
 def fill_with_medians(
@@ -208,9 +220,14 @@ def repair_amounts(panel: Panel, rules: CleaningRules = DEFAULT_CLEANING) -> Pan
     return cap_outliers(fill_with_medians(panel, rules.filled_columns), rules)
 
 
+def add_derived_columns(repaired: DataFrame) -> DataFrame:
+    """Add the calendar columns and the daily variance."""
+    return add_daily_variance(add_calendar(repaired))
+
+
 def describe_reports(repaired: DataFrame) -> DataFrame:
     """The cleaning steps that look at one report at a time."""
-    return standardize_text(repaired).transform(add_calendar).transform(add_daily_variance)
+    return add_derived_columns(standardize_text(repaired))
 
 
 def clean_panel(reports: Panel, rules: CleaningRules = DEFAULT_CLEANING) -> Panel:

@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.config import DEFAULT_CLEANING, CleaningRules
+from costline.functions.columns import reusable
 from costline.functions.dates import days_spanned
-from costline.functions.numeric import as_amount, exact, ratio, round_to, to_cents
+from costline.functions.numeric import LARGEST_AMOUNT, as_amount, exact, ratio, round_to, to_cents
 from costline.operators import cleaning
 from costline.schemas import ACTUAL, INTAKE_IDENTITY, PLANNED, master_layout
 from costline.skew.panel import Panel
 from costline.skew.running import Fold
-from costline.workspace import materialize
+
+MISSING_ACTUAL = "missing_actual"
+NEGATIVE_ACTUAL = "negative_actual"
+OUT_OF_RANGE = "amount_out_of_range"
+SPEND_FLAWS = (MISSING_ACTUAL, NEGATIVE_ACTUAL, OUT_OF_RANGE)
 
 _RUNNING_TOTALS = {"cumulative_planned_usd": PLANNED, "cumulative_actual_usd": ACTUAL}
 
@@ -81,31 +86,35 @@ def enrich(panel: Panel, metadata: DataFrame | None = None) -> Panel:
     return attach_metadata(panel, metadata).transform(add_timeline_progress)
 
 
-def _has_valid_spend() -> Column:
-    return F.col(ACTUAL) >= 0
+@reusable
+def spend_flaw() -> Column:
+    """Which of ``SPEND_FLAWS`` keeps a repaired report out of the master dataset, null if none."""
+    return (
+        F.when(F.col(ACTUAL).isNull(), MISSING_ACTUAL)
+        .when(F.col(ACTUAL) < 0, NEGATIVE_ACTUAL)
+        .when(F.greatest(F.col(ACTUAL), F.abs(PLANNED)) > LARGEST_AMOUNT, OUT_OF_RANGE)
+    )
 
 
 def accepted_panel(reports: Panel, rules: CleaningRules = DEFAULT_CLEANING) -> Panel:
     """The rows of the master dataset, for measures that need no running total or timeline.
 
-    These are the cleaned reports whose spend is known and not negative.
+    These are the cleaned reports whose spend is known, not negative and not absurd.
     """
-    return cleaning.clean_panel(reports, rules).where(_has_valid_spend()).drop(*_RUNNING_TOTALS)
+    return cleaning.clean_panel(reports, rules).where(spend_flaw().isNull()).drop(*_RUNNING_TOTALS)
 
 
-def _complete(repaired: Panel) -> Panel:
-    # The row-by-row columns come last, so that no window or shuffle has to carry them.
-    return (
-        add_running_totals(repaired, overall=_observed_extent())
-        .transform(_settle_total_plan)
-        .transform(cleaning.describe_reports)
-        .transform(add_timeline_progress)
-    )
+def add_totals_and_timeline(accepted: Panel) -> Panel:
+    """Add the running totals and the observed timeline, in one pass."""
+    totalled = add_running_totals(accepted, overall=_observed_extent())
+    return totalled.transform(_settle_total_plan).transform(add_timeline_progress)
 
 
 def master_panel(reports: Panel, rules: CleaningRules = DEFAULT_CLEANING) -> Panel:
     """An :func:`accepted_panel` with running totals and the observed timeline."""
-    return _complete(cleaning.repair_amounts(reports, rules).where(_has_valid_spend()))
+    accepted = cleaning.repair_amounts(reports, rules).where(spend_flaw().isNull())
+    # The row-by-row columns come last, so that no window or shuffle has to carry them.
+    return add_totals_and_timeline(accepted).transform(cleaning.describe_reports)
 
 
 def build_master(
@@ -113,53 +122,11 @@ def build_master(
     identity: Sequence[str] = INTAKE_IDENTITY,
     rules: CleaningRules = DEFAULT_CLEANING,
 ) -> DataFrame:
-    """The master dataset of raw reports. :func:`quarantine` lists the reports it leaves out."""
+    """The master dataset of raw reports. ``screening.quarantine`` lists those it leaves out."""
     master = master_panel(cleaning.report_panel(raw, identity), rules)
     return master.rows.select(*master_layout(identity).names)
 
 
-def _screen(raw: DataFrame, identity: Sequence[str], rules: CleaningRules) -> Panel:
-    """The repaired reports. One whose spend is still invalid keeps its raw row in ``_rejected``."""
-    reports = cleaning.report_panel(raw, identity, keep_raw_as="_rejected")
-    reason = F.when(F.col(ACTUAL).isNull(), "missing_actual").otherwise("negative_actual")
-    explained = F.col("_rejected").withField("reason", reason)
-    rejected = F.when(_has_valid_spend(), None).otherwise(explained)
-    return cleaning.repair_amounts(reports, rules).with_columns({"_rejected": rejected})
-
-
-def _left_out(raw: DataFrame, screened: DataFrame) -> DataFrame:
-    unusable = raw.withColumn("reason", cleaning.unusable_reason()).dropna(subset="reason")
-    rejected = screened.where(F.col("_rejected").isNotNull()).select("_rejected.*")
-    # A few rows from every input partition would otherwise be written as that many tiny files.
-    return unusable.unionByName(rejected).hint("rebalance")
-
-
-def quarantine(
-    raw: DataFrame,
-    identity: Sequence[str] = INTAKE_IDENTITY,
-    rules: CleaningRules = DEFAULT_CLEANING,
-) -> DataFrame:
-    """The raw reports that do not reach the master dataset, whole and with a ``reason``.
-
-    Spend is checked after repair: it is missing only if the project has no value to
-    fill from, and negative only if capping did not replace it.
-    """
-    return _left_out(raw, _screen(raw, identity, rules).rows)
-
-
-def master_and_quarantine(
-    raw: DataFrame,
-    identity: Sequence[str] = INTAKE_IDENTITY,
-    rules: CleaningRules = DEFAULT_CLEANING,
-) -> tuple[DataFrame, DataFrame]:
-    """:func:`build_master` and :func:`quarantine` from a single cleaning pass, which runs now."""
-    # Without a date or amounts, a rejected report rides along and adds to no total.
-    neutral = {name: F.when(_has_valid_spend(), F.col(name)) for name in ("date", PLANNED, ACTUAL)}
-    screened = materialize(_complete(_screen(raw, identity, rules).with_columns(neutral)).rows)
-    master = screened.where(F.col("_rejected").isNull()).select(*master_layout(identity).names)
-    return master, _left_out(raw, screened)
-
-
 def in_report_order(reports: DataFrame, identity: Sequence[str] = INTAKE_IDENTITY) -> DataFrame:
     """Sort by project and date. Only files need this; no calculation relies on row order."""
     return reports.orderBy(*map(F.asc_nulls_last, ("project_id", "date", *identity)))

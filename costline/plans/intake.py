@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from costline.operators.master import quarantine
+from costline.operators.screening import quarantine
 from costline.operators.sketches import monthly_activity
 from costline.sources import csv_drops
 from costline.sources.stored import StoredTable

@@ -1,12 +1,16 @@
 """The whole run, from dropped CSV files to the dashboard's tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costline.config import DEFAULT_BURN, DEFAULT_CLEANING, BurnRules, CleaningRules
 from costline.errors import MissingInputError
+from costline.operators import cleaning
 from costline.plans.publish import export_star_schema, publish_master
+from costline.plans.report import RunReport
 from costline.schemas import FILE_IDENTITY
 from costline.sources import csv_drops
 from costline.workspace import discarding_spools, spool
@@ -27,29 +31,50 @@ def full_refresh(
     cleaning_rules: CleaningRules = DEFAULT_CLEANING,
     burn_rules: BurnRules = DEFAULT_BURN,
     file_format: str = "csv",
-) -> dict[str, str]:
-    """Run both phases, or either alone, and return the path of each table that was published.
+    date_formats: Sequence[str] = (),
+    strict: bool = False,
+    console: TextIO | None = None,
+) -> RunReport:
+    """Run both phases, or either alone, and report what was rejected, repaired and published.
 
     ``drops`` is the path of the CSV files or a DataFrame of their numbered lines. The
     alert phase does not need it: it reads the master dataset last published in
     ``output``. A phase that fails raises, and leaves the earlier output in force.
+    ``date_formats`` are patterns, such as ``dd/MM/yyyy``, to accept besides ``yyyy-MM-dd``.
+    The report is returned, and printed to ``console``, by default the standard output.
     """
     if unknown := set(phases) - set(PHASES):
         raise ValueError(f"unknown phases {sorted(unknown)}; choose from {PHASES}")
-    published = {}
+    report = RunReport()
     if MASTER_PHASE in phases:
         if drops is None:
             raise MissingInputError("the master phase needs the dropped CSV files")
         lines = csv_drops.read_lines(spark, drops) if isinstance(drops, str) else drops
         parsed = spool(csv_drops.parse_lines(lines))
-        published |= publish_master(
-            csv_drops.accepted_records(parsed),
+        report = _intake_report(parsed, date_formats) | publish_master(
+            cleaning.accept_date_formats(csv_drops.accepted_records(parsed), date_formats),
             output,
             FILE_IDENTITY,
             cleaning_rules,
             file_format,
             set_aside={REJECTED_LINES: csv_drops.rejected_lines(parsed)},
-        ).parts
+            strict=strict,
+        )
     if ALERT_PHASE in phases:
-        published |= export_star_schema(spark, output, burn_rules, file_format).parts
-    return published
+        report |= export_star_schema(spark, output, burn_rules, file_format)
+    print(report, file=console)
+    return report
+
+
+def _intake_report(parsed: DataFrame, date_formats: Sequence[str]) -> RunReport:
+    accepted, read_as = csv_drops.is_accepted(), cleaning.date_reading(date_formats).pattern
+    per_file = {
+        ("files", "accepted"): F.bool_or("header_ok"),
+        ("files", "rejected"): ~F.bool_or("header_ok"),
+        ("lines", "accepted"): F.count_if(accepted),
+        ("lines", "rejected"): F.count("reason"),
+        **{("dates", form): F.count_if(accepted & (read_as == form)) for form in date_formats},
+    }
+    counts = [value.cast("long").alias(f"_{n}") for n, value in enumerate(per_file.values())]
+    totals = parsed.groupBy("file_name").agg(*counts).groupBy().sum().first()
+    return RunReport({key: total or 0 for key, total in zip(per_file, totals, strict=True)})

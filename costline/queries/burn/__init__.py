@@ -1,5 +1,7 @@
 """The daily fact table, the executive summary and the jobs that export them."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costline.operators import summary
@@ -116,5 +118,17 @@ def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both phases on the dropped CSV files, and relate the exported tables by project."""
     output = run_folder(spark, "refresh")
-    full_refresh(spark, Tables(spark, data_dir).csv_lines(), output)
+    full_refresh(spark, Tables(spark, data_dir).csv_lines(), output, console=sys.stderr)
     return publish.read_star_schema(spark, output).by_project()
+
+
+def refresh_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the refresh with two more date formats, and list what it rejected, mended and wrote."""
+    report = full_refresh(
+        spark,
+        Tables(spark, data_dir).csv_lines(),
+        run_folder(spark, "refresh"),
+        date_formats=("dd/MM/yyyy", "yyyyMMdd"),
+        console=sys.stderr,
+    )
+    return report.as_table(spark)

@@ -151,13 +151,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("*", "fields.*").drop("fields")
 
 
-def _is_accepted() -> Column:
+def is_accepted() -> Column:
+    """Whether a parsed line is a report."""
     return F.col("is_data") & F.col("reason").isNull()
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The raw reports among the parsed lines, identified by file and line."""
-    return parsed.where(_is_accepted()).select(*FILE_IDENTITY, *TELEMETRY_FIELDS)
+    return parsed.where(is_accepted()).select(*FILE_IDENTITY, *TELEMETRY_FIELDS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def file_audit(parsed: DataFrame) -> DataFrame:
     """Per file: whether its header was usable, and its loaded, rejected and repeated lines."""
-    accepted, rejected = _is_accepted(), F.col("reason").isNotNull()
+    accepted, rejected = is_accepted(), F.col("reason").isNotNull()
     distinct_records = F.count_distinct(F.when(accepted, F.col("line_text")))
     return parsed.groupBy("file_name").agg(
         F.bool_or("header_ok").alias("header_ok"),

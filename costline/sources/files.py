@@ -51,14 +51,35 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all. It must not exist yet."""
-    file_system, location = locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file, such that no reader sees it half written."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"another writer created {path} first")
+    move(spark, draft, path)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file to a path that does not exist yet."""
+    file_system, origin = locate(spark, source)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        file_system, origin, *locate(spark, target), False, False, file_system.getConf()
+    )
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on its file system, in place of any file that has it."""
+    file_system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
+    if file_system.exists(destination):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(origin, destination, options)
+    elif not (file_system.mkdirs(destination.getParent()) and file_system.rename(origin, destination)):
+        raise OSError(f"could not move {source} to {target}")

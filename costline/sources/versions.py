@@ -1,24 +1,25 @@
-"""Replacing stored output in one step.
+"""Changing a stored table in one step.
 
 Overwriting a folder deletes the old files before the new ones exist, so a job that
 stops halfway leaves nothing to read. Here Spark writes into new subfolders, and a
-small manifest, written last, says which of them make up the output. Readers see
-either the earlier version or the new one, and nothing is ever deleted.
+small manifest, written last, says which of them make up the table. Readers see
+either the earlier version or the new one.
 """
 
 import json
+import re
 import uuid
-from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from costline.errors import MissingInputError
 from costline.sources import files
 
-_MANIFESTS = "_versions"
+# Manifests take turns in two files, so the newest is intact while the other is being replaced.
+_MANIFEST_SLOTS = 2
+_PART_NAME = re.compile(r"v\d{6,}-.+-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -29,61 +30,64 @@ class Version:
     parts: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def uses(self, folder: str) -> bool:
+        """Whether one of the parts is this folder or lies in it."""
+        return any(f"{path}/".startswith(f"{folder}/") for path in self.parts.values())
+
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """A folder of versions, for one writer at a time and any number of readers."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._made_here: set[str] = set()
 
     def latest(self) -> Version:
         """The newest version; before the first, an empty one numbered 0."""
-        number = self._count_versions()
-        if not number:
+        paths = map(self._manifest_path, range(_MANIFEST_SLOTS))
+        texts = [files.read_text(self.spark, p) for p in paths if files.exists(self.spark, p)]
+        if not texts:
             return Version()
-        manifest = json.loads(files.read_text(self.spark, self._manifest_path(number)))
+        manifest = max(map(json.loads, texts), key=lambda found: found["number"])
         parts = {name: f"{self.root}/{path}" for name, path in manifest["parts"].items()}
-        return Version(number, parts, manifest["notes"])
-
-    def published(self) -> Version:
-        """The newest version, or :class:`MissingInputError` if none was ever completed."""
-        version = self.latest()
-        if not version.number:
-            raise MissingInputError(f"nothing has been published in {self.root}")
-        return version
+        return Version(manifest["number"], parts, manifest["notes"])
 
     def new_path(self, after: Version, label: str) -> str:
         """A fresh path for a part of the next version. It is unused until that is committed."""
-        return f"{self.root}/v{after.number + 1:06d}-{label}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/v{after.number + 1:06d}-{label}-{uuid.uuid4().hex[:8]}"
+        self._made_here.add(path)
+        return path
 
     def commit(self, after: Version, parts: Mapping[str, str], **notes: Any) -> Version:
         """Publish the version that follows ``after``. Fails if another writer already has."""
+        number = after.number + 1
+        if self.latest().number != after.number:
+            raise FileExistsError(f"another writer committed version {number} of {self.root}")
         relative = {name: path.removeprefix(f"{self.root}/") for name, path in parts.items()}
-        manifest = json.dumps({"parts": relative, "notes": notes}, indent=2)
-        files.create_text(self.spark, self._manifest_path(after.number + 1), manifest)
-        return Version(after.number + 1, dict(parts), notes)
+        manifest = json.dumps({"number": number, "parts": relative, "notes": notes}, indent=2)
+        files.write_text(self.spark, self._manifest_path(number), manifest)
+        return Version(number, dict(parts), notes)
 
-    def superseded_paths(self) -> list[str]:
-        """The subfolders that the newest version does not use, for a retention policy to expire.
+    def discard_own_parts(self, *keeping: Version) -> None:
+        """Remove the paths that this very object handed out, unless one of the versions uses them.
 
-        A write that is still under way is among them, so ask while no job is running.
+        What an earlier run wrote is never removed; see :meth:`superseded_paths`.
         """
-        parts = self.latest().parts.values()
-        in_use = {path.removeprefix(f"{self.root}/").partition("/")[0] for path in parts}
-        unused = set(files.list_names(self.spark, self.root)) - in_use - {_MANIFESTS}
-        return [f"{self.root}/{name}" for name in sorted(unused)]
+        for path in list(self._made_here):
+            if not any(version.uses(path) for version in keeping):
+                file_system, location = files.locate(self.spark, path)
+                file_system.delete(location, True)
+                self._made_here.remove(path)
 
-    def _count_versions(self) -> int:
-        """Numbers have no gaps, so a few probes find the last without listing a long history."""
-
-        def is_last_or_beyond(number: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(number + 1))
+    def superseded_paths(self) -> list[str]:
+        """The parts that the newest version does not use, for a retention policy to expire.
 
-        beyond = 1
-        while not is_last_or_beyond(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, key=is_last_or_beyond)
+        A write that is still under way is among them, so ask while no job is running.
+        """
+        latest, names = self.latest(), files.list_names(self.spark, self.root)
+        paths = [f"{self.root}/{name}" for name in names if _PART_NAME.fullmatch(name)]
+        return [path for path in paths if not latest.uses(path)]
 
     def _manifest_path(self, number: int) -> str:
-        return f"{self.root}/{_MANIFESTS}/{number:010d}.json"
+        return f"{self.root}/_versions/{number % _MANIFEST_SLOTS}.json"

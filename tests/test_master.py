@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costline.config import CleaningRules
-from costline.operators import cleaning, master
+from costline.operators import cleaning, master, screening
 from costline.schemas import ACTUAL, DAY, NUMBER, TEXT, layout
 from tests.builders import by_project, day, frame, reports, series
 
@@ -59,7 +59,7 @@ def test_repairs_can_be_switched_off(spark):
         1200,
         None,
     ]
-    assert [row.reason for row in master.quarantine(raw, rules=rules).collect()] == [
+    assert [row.reason for row in screening.quarantine(raw, rules=rules).collect()] == [
         "missing_actual"
     ]
 
@@ -118,7 +118,7 @@ def test_every_report_is_either_in_the_master_dataset_or_in_quarantine(spark):
         series("refunds", actual=[-1.0, None, -3.0, 4.0]),
         series("rescued", actual=[1100.0] * 10 + [-1.0]),
     )
-    reasons = {row.report_id: row.reason for row in master.quarantine(raw).collect()}
+    reasons = {row.report_id: row.reason for row in screening.quarantine(raw).collect()}
     assert reasons == {
         1: "bad_date",
         2: "no_project",

@@ -56,7 +56,8 @@ def test_all_windows_of_the_summary_share_one_sort(plan_of):
 def test_a_measure_reads_only_its_columns(plan_of):
     plan = plan_of("monthly_spend_matrix")
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan).group(1))
-    assert columns == ["report_id", "date", "project_id", "actual_daily_spend_usd"]
+    # The plan is needed too, since an absurd one puts its report in quarantine.
+    assert columns == ["report_id", "date", "project_id", PLANNED, ACTUAL]
     assert "PushedFilters: [IsNotNull(project_id)" in plan
 
 

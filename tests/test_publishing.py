@@ -1,6 +1,7 @@
 """The publishing jobs and their command line, on real files."""
 
 import csv
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 
 from costline.cli import main
 from costline.errors import MissingInputError, ValidationError
-from costline.operators.master import build_master
+from costline.operators import screening
 from costline.operators.star_schema import ALERTS, FACT, SUMMARY
 from costline.plans import publish, refresh
-from costline.plans.gate import publish_if_valid
+from costline.plans.gate import gated_refresh, publish_if_valid
 from costline.schemas import ACTUAL, ALERT_LOG, TELEMETRY_FIELDS
+from costline.sources import files
+from costline.sources.publication import Publication
 from costline.sources.tables import Tables
 from costline.sources.versions import VersionedFolder
-from tests.builders import reports, series
+from costline.workspace import spool
+from tests.builders import reports, series, setting
 from tests.faults import stopped_at_commit
 
 
@@ -40,8 +44,8 @@ def drop_file(path, rows, *extra_lines):
 
 def test_published_files_are_ordered_and_complete(spark, awkward_dir, tmp_path):
     raw = Tables(spark, str(awkward_dir)).reports()
-    parts = publish.publish_master(raw, str(tmp_path)).parts
-    parts |= publish.export_star_schema(spark, str(tmp_path)).parts
+    parts = publish.publish_master(raw, str(tmp_path)).paths
+    parts |= publish.export_star_schema(spark, str(tmp_path)).paths
 
     master = published_rows(parts[publish.MASTER])
     order = [(row["project_id"], row["date"], int(row["report_id"])) for row in master]
@@ -64,8 +68,8 @@ def test_published_files_are_ordered_and_complete(spark, awkward_dir, tmp_path):
 
 def test_an_invalid_master_dataset_writes_nothing(spark, tmp_path):
     raw = reports(spark, series("A", actual=[1.0]))
-    corrupted = build_master(raw).withColumn(ACTUAL, F.lit(-1.0))
-    with patch.object(publish, "master_and_quarantine", return_value=(corrupted, raw)):
+    corrupted = screening.screen_reports(raw).withColumn(ACTUAL, F.lit(-1.0))
+    with patch.object(screening, "screen_reports", return_value=corrupted):
         with pytest.raises(ValidationError, match="actual_not_negative"):
             publish.publish_master(raw, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
@@ -74,14 +78,134 @@ def test_an_invalid_master_dataset_writes_nothing(spark, tmp_path):
 def test_the_strict_gate_keeps_the_earlier_output(spark, tmp_path):
     repairable = series("A", actual=[1.0, None, 3.0], date=["2024-01-01", "2024-01-02", "soon"])
     assert publish_if_valid(reports(spark, repairable), str(tmp_path)).refusal is None
-    files = sorted(tmp_path.rglob("*"))
+    before = sorted(tmp_path.rglob("*"))
 
     broken = reports(spark, repairable, series(None, actual=[5.0]), series("B", actual=[-1.0]))
     refusal = publish_if_valid(broken, str(tmp_path)).refusal
     assert refusal.violations == {"project_present": 1, "actual_not_negative": 1}
-    assert sorted(tmp_path.rglob("*")) == files
-    [part] = VersionedFolder(spark, str(tmp_path / publish.MASTER)).published().parts.values()
-    assert len(published_rows(part)) == 2
+    assert sorted(tmp_path.rglob("*")) == before
+    with pytest.raises(ValidationError) as in_one_pass:
+        publish.publish_master(broken, str(tmp_path), strict=True)
+    assert in_one_pass.value.violations == refusal.violations
+    assert sorted(tmp_path.rglob("*")) == before
+
+    exported = publish.export_star_schema(spark, str(tmp_path)).paths
+    assert len(published_rows(exported[FACT])) == 2
+
+
+def test_a_gate_that_never_passed_shows_an_empty_dashboard(spark, tmp_path):
+    rows = gated_refresh(reports(spark, series("A", actual=[None])), str(tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == [
+        (name, 2, False, 0, 0, 0, 0, 0.0) for name in (ALERTS, FACT, SUMMARY)
+    ]
+
+
+def test_a_second_run_replaces_the_first_at_the_same_paths(spark, tmp_path):
+    def run(*rows):
+        gated_refresh(reports(spark, *rows), str(tmp_path))
+        return sorted(tmp_path.rglob("*"))
+
+    run(series("old", actual=[150.0, 150.0]), series("both", actual=[1.0]))
+    notes = [tmp_path / "notes.txt", tmp_path / "dashboard" / FACT / "notes.txt"]
+    for note in notes:
+        note.write_text("not the job's")
+    second = run(series("both", actual=[120.0]))
+
+    for table in ("master/clean_telemetry", *(f"dashboard/{t}" for t in (FACT, ALERTS, SUMMARY))):
+        assert [row["project_id"] for row in published_rows(tmp_path / table)] == ["both"]
+    assert published_rows(tmp_path / "dashboard" / FACT)[0][ACTUAL] == "120.0"
+    assert run(series("third", actual=[1.0])) == second
+    assert all(note.read_text() == "not the job's" for note in notes)
+
+
+def test_a_stopped_promotion_is_completed_and_surplus_parts_are_emptied(spark, tmp_path):
+    def publish_range(*bounds, parts):
+        publish.publish_table(spark.range(*bounds, numPartitions=parts), str(tmp_path), "table")
+
+    def fails_on_second_part(spark, source, target):
+        if target.endswith("part-000001.csv"):
+            raise OSError("simulated stop")
+        move(spark, source, target)
+
+    publish_range(0, 10, parts=5)
+    move, publication = files.move, Publication(spark, str(tmp_path), "table")
+    with patch.object(files, "move", fails_on_second_part), pytest.raises(OSError):
+        publish_range(20, 26, parts=3)
+    with pytest.raises(MissingInputError, match="has not finished"):
+        publication.notes()
+
+    publication.resume()
+    assert [int(row["id"]) for row in published_rows(tmp_path / "table")] == list(range(20, 26))
+
+
+def test_files_of_another_origin_or_format_are_never_replaced(spark, tmp_path):
+    foreign = tmp_path / "theirs" / "part-000000.csv"
+    foreign.parent.mkdir()
+    foreign.write_text("not the job's")
+    publish.publish_table(spark.range(1), str(tmp_path), "ours")
+    for name, file_format in (("theirs", "csv"), ("ours", "parquet")):
+        with pytest.raises(FileExistsError):
+            publish.publish_table(spark.range(1), str(tmp_path), name, file_format)
+    assert foreign.read_text() == "not the job's"
+
+
+def test_publishing_reads_the_reports_once_and_then_only_what_it_needs(spark, tmp_path, capsys):
+    def scans(rows):
+        with setting(spark, "spark.sql.maxMetadataStringLength", 5000):
+            rows.explain()
+        schemas = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+        return [re.findall(r"(\w+):", re.sub(r"<.*>", "", schema)) for schema in schemas]
+
+    raw = spool(reports(spark, series("A", actual=[1.0])))
+    assert len(scans(screening.screen_reports(raw))) == 1
+    staged = spool(screening.screen_reports(raw))
+    assert scans(screening.quarantined_rows(staged)) == [["_reason", "_sent"]]
+
+    with patch.object(type(raw), "checkpoint", side_effect=AssertionError):
+        publish.publish_master(raw, str(tmp_path))
+        publish.export_star_schema(spark, str(tmp_path))
+    derived = publish.derive_star_schema(spark, str(tmp_path))
+    assert [len(*scans(rows)) for rows in derived.by_name().values()] == [27, 11, 12]
+
+
+@pytest.mark.usefixtures("either_route")
+def test_a_run_accounts_for_every_line(spark, tmp_path, capsys):
+    drops = tmp_path / "drops"
+    rows = series("A", actual=[100.0] * 10 + [1200.0, None], client=["X"] * 11 + [" "])
+    rows += series("B", date=["31/01/2024", "20240201", "1/2/2024"], region=["south"] * 3)
+    rows += series("", actual=[1.0]) + series("C", actual=[None]) + series("D", actual=[-1.0])
+    rows += series("E", planned=[1e30])
+    drop_file(drops / "good.csv", rows, "cut,short")
+    (drops / "bad.csv").write_text("no,header\n1,2\n")
+
+    report = refresh.full_refresh(spark, str(drops), str(tmp_path), date_formats=["dd/MM/yyyy"])
+    assert {key: amount for key, amount in report.figures.items() if amount} == {
+        ("files", "accepted"): 1,
+        ("files", "rejected"): 1,
+        ("lines", "accepted"): 19,
+        ("lines", "rejected"): 2,
+        ("dates", "dd/MM/yyyy"): 1,
+        ("rows_in", "all"): 19,
+        ("dropped", "date"): 2,
+        ("dropped", "project_id"): 1,
+        ("filled", ACTUAL): 1,
+        ("capped", ACTUAL): 1,
+        ("rows_out", "all"): 16,
+        ("nulls", "raw"): 19 * 2 + 3,
+        ("nulls", "remaining"): 16 * 2 + 2,
+        ("quarantined", "missing_actual"): 1,
+        ("quarantined", "negative_actual"): 1,
+        ("quarantined", "amount_out_of_range"): 1,
+        ("written", "master_dataset"): 13,
+        ("written", FACT): 13,
+        ("written", ALERTS): 1,
+        ("written", SUMMARY): 2,
+        ("spend_usd", "planned"): 1300,
+        ("spend_usd", "actual"): pytest.approx(1200 + 2300 / 12 + 2.5 * 1100 / 12**0.5),
+    }
+    printed = capsys.readouterr().out
+    for text in ("2024-01-01 to 2024-01-31", "NORTH, SOUTH", f"{tmp_path}/dashboard/{FACT}"):
+        assert text in printed
 
 
 def test_a_stopped_refresh_leaves_the_earlier_export_and_a_rerun_replaces_it(spark, tmp_path):
@@ -92,7 +216,7 @@ def test_a_stopped_refresh_leaves_the_earlier_export_and_a_rerun_replaces_it(spa
         return [(row.project_id, row.fact_rows, row.critical_alert_date) for row in rows]
 
     drop_file(drops / "b.csv", series("A", actual=[100.0, 100.0]), "cut,short")
-    published = refresh.full_refresh(spark, str(drops), output)
+    published = refresh.full_refresh(spark, str(drops), output).paths
     assert exported() == [("A", 2, None)]
     [rejected] = spark.read.parquet(published[refresh.REJECTED_LINES]).collect()
     assert rejected[1:] == (4, "cut,short", "wrong_field_count")
@@ -122,8 +246,9 @@ def test_the_command_line_refreshes_and_reports(tmp_path, capsys):
     assert main(["refresh", "--input", str(drop), "--output", output]) == 1
     assert "input not found" in capsys.readouterr().err
 
-    drop_file(drop, series("A", actual=[103.0]) + series("B", actual=[90.0]))
+    drop_file(drop, series("A", actual=[103.0], date=["31.01.2024"]) + series("B", actual=[90.0]))
     options = ["--warning-above", "0.01", "--critical-above", "0.02", "--format", "parquet"]
+    options += ["--strict", "--date-format", "dd.MM.yyyy"]
     assert main(["refresh", "--input", str(drop), "--output", output, *options]) == 0
     assert main(["status", "--output", output]) == 0
     printed = capsys.readouterr().out

@@ -27,11 +27,10 @@ def test_a_part_is_invisible_until_it_is_committed(spark, tmp_path):
     abandoned, finished = (folder.new_path(folder.latest(), "part") for _ in range(2))
     for path in (abandoned, finished):
         Path(path).mkdir()
-    with pytest.raises(MissingInputError):
-        folder.published()
+    assert not folder.latest().parts
     folder.commit(folder.latest(), {"table": finished}, source="test")
-    assert folder.published().parts == {"table": finished}
-    assert folder.published().notes == {"source": "test"}
+    assert folder.latest().parts == {"table": finished}
+    assert folder.latest().notes == {"source": "test"}
     assert folder.superseded_paths() == [abandoned]
 
 
