@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costline.operators import corrections
+from costline.operators import corrections, journal
 from costline.operators.alerts import alert_changes, alert_log
 from costline.operators.cleaning import report_panel
 from costline.operators.fact import fact_panel
 from costline.plans import restate
+from costline.plans.publish import publish_table
 from costline.sources.tables import Tables
-from costline.workspace import run_folder
+from costline.workspace import discarding_spools, run_folder
 
 
 def drop_resent_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,12 @@ def restate_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table by month, backfill it with the corrections, and report each month."""
     tables = Tables(spark, data_dir)
     return restate.restate_fact(tables.reports(), tables.corrections(), run_folder(spark, "fact"))
+
+
+def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the spend journal, and close each project's books month by month from it."""
+    tables = Tables(spark, data_dir)
+    with discarding_spools():
+        entries = journal.spend_journal(tables.reports(), tables.corrections())
+        stored = publish_table(entries, run_folder(spark, "close"), "spend_journal", "parquet")
+    return journal.monthly_close(stored)

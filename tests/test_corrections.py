@@ -1,10 +1,14 @@
 """Corrections carried into stored tables: repeatedly, out of order and across stops."""
 
+from datetime import datetime
+from math import nan
+
 import pytest
 
 from costline import schemas
 from costline.operators.corrections import corrected_reports
 from costline.operators.fact import build_fact
+from costline.operators.journal import monthly_close, spend_journal
 from costline.operators.summary import executive_summary
 from costline.plans import restate
 from tests.builders import change, frame, reports, series
@@ -92,3 +96,30 @@ def test_the_backfill_rewrites_only_the_months_that_changed(spark, raw, changes,
 
     restate.restate_fact(raw, changes, path)
     assert table.folder.latest() == after
+
+
+@pytest.mark.usefixtures("either_route")
+def test_the_books_of_a_closed_month_never_change(spark):
+    january, february, july = (datetime(2024, month, 9) for month in (1, 2, 7))
+    raw = reports(
+        spark,
+        series("A", actual=[10.004, 20.0, nan, 40.0], received_at=[january, february, february, july]),
+    )
+    feed = [
+        change(2, report_id=1, actual=12.0, project_id="B"),
+        change(1, report_id=1, actual=11.0),
+        change(3, report_id=2, change_type="delete"),
+        change(4, report_id=2, change_type="delete", on_day=2),
+        change(5, report_id=3, actual=-3.0),
+        change(6, report_id=3, change_type="draft", on_day=2),
+        change(7, report_id=4, date="soon"),
+        change(8, report_id=99, actual=0.0, project_id="B"),
+    ]
+    journal = spend_journal(raw, frame(spark, schemas.CORRECTIONS, feed * 2))
+    assert sorted(map(tuple, monthly_close(journal).collect())) == [
+        ("A", "2024-01", 1, 10, 0, 0, 10),
+        ("A", "2024-02", 1, 0, 20, 0, 30),
+        ("A", "2024-06", 5, 0, 0, -33, -3),
+        ("A", "2024-07", 2, 0, 40, -40, -3),
+        ("B", "2024-06", 2, 0, 0, 12, 12),
+    ]
