@@ -1,5 +1,8 @@
 """Carrying corrections into the stored telemetry, summary and fact table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +11,13 @@ from costline.functions.columns import named, one_row_each, record
 from costline.functions.labels import budget_status
 from costline.functions.numeric import as_amount, exact, exact_sum, or_zero
 from costline.operators.cleaning import report_panel
-from costline.operators.corrections import DELETE, TouchedProjects, is_actionable, winning_changes
+from costline.operators.corrections import (
+    DELETE,
+    TouchedProjects,
+    corrected_reports,
+    is_actionable,
+    winning_changes,
+)
 from costline.operators.fact import build_fact, fact_panel
 from costline.operators.relationships import only_projects
 from costline.operators.summary import executive_summary
@@ -65,6 +74,22 @@ class TelemetryStore:
         return self.reports.read().where(~F.col("is_withdrawn")).drop("changed_at", "is_withdrawn")
 
 
+@contextmanager
+def _carrying(raw: DataFrame, changes: DataFrame, path: str) -> Iterator[TouchedProjects]:
+    """What the changes touch in a derived table, given those that it has already taken in.
+
+    The table remembers them beside its rows, so ``raw`` may be the same for every change set.
+    They are noted last, so a run that is stopped does all its work again.
+    """
+    columns = winning_changes(changes).schema
+    applied = KeyedTable(raw.sparkSession, f"{path}/applied_changes", columns, ("report_id",))
+    if applied.exists():
+        raw = corrected_reports(raw, applied.read())
+        changes = changes.select(*columns.names).union(applied.read(only=changes))
+    yield TouchedProjects.of(raw, changes)
+    applied.upsert(winning_changes(changes))
+
+
 def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored executive summary. ``recomputed`` marks the rows that corrections reached."""
     return KeyedTable(spark, path, layout(schemas.SUMMARY, recomputed=FLAG), ("project_id",))
@@ -76,7 +101,7 @@ def refresh_summary(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
 
     If there is no stored summary yet, that of ``raw`` is stored first. Only the projects
     that the changes touch are worked out again, and one left without reports is removed.
-    The next refresh starts from the corrected reports.
+    The changes of earlier refreshes stay in force.
     """
 
     def summarize(reports: DataFrame, recomputed: bool) -> DataFrame:
@@ -86,8 +111,8 @@ def refresh_summary(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     table = summary_table(raw.sparkSession, path)
     if not table.exists():
         table.overwrite(summarize(raw, recomputed=False))
-    touched = TouchedProjects.of(raw, changes)
-    table.upsert(summarize(touched.after, recomputed=True), clearing=touched.ids)
+    with _carrying(raw, changes, path) as touched:
+        table.upsert(summarize(touched.after, recomputed=True), clearing=touched.ids)
     return table.read()
 
 
@@ -101,24 +126,29 @@ def restate_fact(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     """Carry changes into the stored fact table of ``raw``, and say how each month moved.
 
     If there is no stored table yet, that of ``raw`` is stored first. Only the months in
-    which some row differs are rewritten, and they take effect together. The next
-    backfill starts from the corrected reports.
+    which some row differs are rewritten, and they take effect together with the report, so
+    repeating the backfill repeats its report. The changes of earlier backfills stay in force.
     """
-    table = fact_table(raw.sparkSession, path)
+    spark = raw.sparkSession
+    table = fact_table(spark, path)
     if not table.exists():
         table.overwrite(build_fact(raw))
-    stored = table.read()
-
-    touched = TouchedProjects.of(raw, changes)
-    old = only_projects(Panel.of(stored), touched.ids).rows
-    revisions = spool(_revised_rows(old.select(*stored.columns), build_fact(touched.after)))
-    movements = materialize(_monthly_movements(revisions))
-
-    if months := [row.month for row in movements.select("month").collect()]:
-        unrevised = table.read_months(months).join(revisions, "report_id", "left_anti")
-        replacements = revisions.where(F.col("new").isNotNull()).select("new.*")
-        table.replace_months(months, unrevised.unionByName(replacements))
-    return _restatement(stored, movements)
+    stored, last = table.read(), table.folder.latest().notes
+    change_set = winning_changes(changes).agg(F.bit_xor(F.xxhash64("change_id"))).first()[0]
+
+    with _carrying(raw, changes, path) as touched:
+        old = only_projects(Panel.of(stored), touched.ids).rows
+        revisions = spool(_revised_rows(old.select(*stored.columns), build_fact(touched.after)))
+        movements = materialize(_monthly_movements(revisions))
+        report = materialize(_restatement(stored, movements))
+        if months := [row.month for row in movements.select("month").collect()]:
+            unrevised = table.read_months(months).join(revisions, "report_id", "left_anti")
+            replacements = revisions.where(F.col("new").isNotNull()).select("new.*")
+            restated = unrevised.unionByName(replacements)
+            table.replace_months(months, restated, change_set=change_set, report=report.collect())
+        elif "report" in last and last["change_set"] == change_set:
+            report = spark.createDataFrame(last["report"], report.schema)
+    return report
 
 
 def _revised_rows(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -94,10 +94,22 @@ def test_the_backfill_rewrites_only_the_months_that_changed(spark, raw, changes,
     ]
     assert_same_rows(table.read(), build_fact(corrected_reports(raw, changes)))
 
-    restate.restate_fact(raw, changes, path)
+    assert_same_rows(restate.restate_fact(raw, changes, path), report)
     assert table.folder.latest() == after
 
 
+def test_a_second_change_set_does_not_undo_the_first(spark, tmp_path):
+    raw, path = reports(spark, series("A", actual=[100.0, 100.0])), str(tmp_path / "summary")
+
+    def spend_after(*changes):
+        feed = frame(spark, schemas.CORRECTIONS, changes)
+        return restate.refresh_summary(raw, feed, path).first().cumulative_actual_usd
+
+    assert spend_after(change(1, report_id=1, actual=150.0, on_day=5)) == 250
+    outdated = change(3, report_id=1, actual=1.0, on_day=4)
+    assert spend_after(change(2, report_id=2, actual=120.0), outdated) == 270
+
+
 @pytest.mark.usefixtures("either_route")
 def test_the_books_of_a_closed_month_never_change(spark):
     january, february, july = (datetime(2024, month, 9) for month in (1, 2, 7))

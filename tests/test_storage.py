@@ -5,7 +5,7 @@ import pytest
 
 from costline.errors import MissingInputError
 from costline.schemas import TEXT, WHOLE, layout
-from costline.sources.stored import BatchLog, KeyedTable, MonthlyTable
+from costline.sources.stored import BatchLog, KeyedTable, MonthlyTable, ProjectLog
 from costline.sources.tables import Tables
 from costline.sources.versions import VersionedFolder
 from costline.workspace import discarding_spools, run_folder, shared_folder, spool
@@ -75,6 +75,45 @@ def test_many_changes_are_folded_without_reviving_a_cleared_key(spark, tmp_path)
     assert len(table.folder.latest().parts) < 6
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("costline.sources.stored.MAX_PARTS", 3)
+    table = KeyedTable(spark, str(tmp_path), ROWS, ("month",))
+    table.overwrite(spark.range(50_000).selectExpr("string(id) AS month", "id AS value"))
+    base = table.folder.latest().parts["base"]
+    for value in range(3):
+        table.upsert(rows(spark, ("7", -value)), clearing=rows(spark, (str(value),)))
+    assert [path == base for path in table.folder.latest().parts.values()] == [True, False]
+    asked = rows(spark, ("0",), ("7",), ("8",))
+    assert sorted(map(tuple, table.read(only=asked).collect())) == [("7", -2), ("8", 8)]
+
+
+def test_a_project_log_merges_its_parts_and_opens_only_the_files_asked_for(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("costline.sources.stored.MAX_PARTS", 3)
+    entry = layout(project_id=TEXT, day=WHOLE)
+    log = ProjectLog(spark, str(tmp_path), entry, time="day")
+    for day, project in enumerate("AAAABA"):
+        log.append(frame(spark, entry, [{"project_id": project, "day": day}]), batch_id=day)
+
+    def days_read(project, since):
+        asked = frame(spark, entry, [{"project_id": project, "day": since}])
+        return sorted(row.day for row in log.read_files_of(asked, since="day").collect())
+
+    assert len(log.folder.latest().parts) == len(list(tmp_path.glob("v*"))) == 3
+    assert days_read("A", 0) == [0, 1, 2, 3, 5]
+    assert (days_read("A", 4), days_read("B", 0), days_read("C", 0)) == ([5], [4], [])
+
+
+def test_a_run_never_removes_what_an_earlier_one_wrote(spark, tmp_path):
+    BatchLog(spark, str(tmp_path), ROWS).overwrite(rows(spark))
+    table = BatchLog(spark, str(tmp_path), ROWS)
+    [inherited] = table.folder.latest().parts.values()
+    for _ in range(4):
+        table.compact()
+    assert inherited in table.folder.superseded_paths()
+
+
 def test_months_are_replaced_without_rewriting_the_others(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path), ROWS)
     table.overwrite(rows(spark, ("2024-01", 1), ("2024-02", 2), ("2024-03", 3)))
