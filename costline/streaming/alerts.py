@@ -1,23 +1,23 @@
 """The alert log kept current, and the notices that announce its changes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from costline import schemas
 from costline.functions.text import fill_template
 from costline.operators.alerts import ALERT_KEY, alert_changes, alert_log, notice_text
-from costline.operators.cleaning import report_panel, usable_reports
+from costline.operators.cleaning import report_panel, unusable_reason
 from costline.operators.fact import fact_panel
 from costline.operators.relationships import only_projects
-from costline.schemas import NUMBER, TEXT, WHOLE, layout
-from costline.sources.stored import BatchLog, KeyedTable
+from costline.schemas import ACTUAL, DELAY, NUMBER, PLANNED, TEXT, WHOLE, layout
+from costline.sources.stored import BatchLog, KeyedTable, ProjectLog
 from costline.streaming.job import StreamJob
 from costline.workspace import discarding_spools, materialize, spool
 
-_BUCKETS = 256
-
-_STORED_REPORT = layout(schemas.RAW_REPORTS, bucket=WHOLE)
+_LABELS = ("client", "region", "deployment_status")
+_ALERT_INPUTS = ("report_id", "date", "project_id", *_LABELS, PLANNED, ACTUAL, DELAY)
+_STORED_REPORT = layout(**{name: schemas.RAW_REPORTS[name].dataType for name in _ALERT_INPUTS})
 _NOTICE = layout(
     notice_id=TEXT,
     batch_id=WHOLE,
@@ -36,25 +36,23 @@ _WITHDRAWAL = (
 )
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("project_id"), F.lit(_BUCKETS))
-
-
 class LiveAlertLog(StreamJob):
     """Keeps the alert log equal to what the batch job would give for all reports so far.
 
     One new report can shift its project's medians and outlier limits, and with them
-    an alert of months ago, so no running state would do. The reports are stored, and
-    each batch works out the projects it touches again from their whole history.
+    an alert of months ago, so no running state would do. The fields that alerts need are
+    stored, and each batch works out the projects it touches again from their whole history.
+    It opens only the files that hold those projects.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = BatchLog(spark, f"{folder}/reports", _STORED_REPORT)
+        self.history = ProjectLog(spark, f"{folder}/reports", _STORED_REPORT, time="date")
         self.log = KeyedTable(spark, f"{folder}/alerts", schemas.ALERT_LOG, ("project_id",))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._apply)
+        usable = stream.where(unusable_reason().isNull()).select(*_ALERT_INPUTS)
+        return usable.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         """The alerts that hold now."""
@@ -64,13 +62,9 @@ class LiveAlertLog(StreamJob):
     def _apply(self, reports: DataFrame, batch_id: int) -> None:
         if self.log.has_batch(batch_id):
             return
-        # Sorted by bucket, the files let Parquet skip the projects that a later batch leaves alone.
-        bucketed = reports.withColumn("bucket", _bucket())
-        self.history.append(bucketed.sortWithinPartitions("bucket"), batch_id)
-
-        touched = spool(usable_reports(bucketed).select("project_id", "bucket").distinct())
-        buckets = touched.agg(F.collect_set("bucket")).first()[0]
-        nearby = report_panel(self.history.read().where(F.col("bucket").isin(buckets)))
+        self.history.append(reports, batch_id)
+        touched = spool(reports.select("project_id").distinct())
+        nearby = report_panel(self.history.read_files_of(touched))
         alerts = fact_panel(only_projects(nearby, touched)).apply(alert_log)
         self._replace_alerts(touched, alerts, batch_id)
 
@@ -96,7 +90,7 @@ class AlertNotices(LiveAlertLog):
 
     def _replace_alerts(self, projects: DataFrame, alerts: DataFrame, batch_id: int) -> None:
         alerts = materialize(alerts)
-        announced = self.log.read().join(projects, "project_id", "left_semi")
+        announced = self.log.read(only=projects)
         kind = F.col("change_kind")
         message = (
             F.when(kind == "raised", F.col("_text"))

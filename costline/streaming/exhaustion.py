@@ -14,7 +14,7 @@ from costline.operators.schedule import scheduled_projects
 from costline.schemas import ACTUAL, MOMENT, TEXT, WHOLE, layout
 from costline.skew.panel import Panel
 from costline.skew.running import Fold
-from costline.sources.stored import BatchLog, KeyedTable
+from costline.sources.stored import KeyedTable, ProjectLog
 from costline.streaming.job import StreamJob
 from costline.workspace import discarding_spools, spool
 
@@ -39,14 +39,14 @@ class BudgetExhaustion(StreamJob):
 
     Spend adds up in order of arrival time, which need not be the order in which files
     are read. So amounts go into a ledger, and a batch replays each project it touches
-    from the batch's earliest arrival on. When files come in order, that is just the batch.
+    from that project's earliest new arrival on. When files come in order, that is just the batch.
     The catalogue is read anew for every batch, so new projects and budgets are picked up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, read_catalogue: Callable[[], DataFrame]):
         super().__init__(spark, folder)
         self.read_catalogue = read_catalogue
-        self.ledger = BatchLog(spark, f"{folder}/ledger", _ENTRY)
+        self.ledger = ProjectLog(spark, f"{folder}/ledger", _ENTRY, time="received_at")
         self.accounts = KeyedTable(spark, f"{folder}/accounts", _ACCOUNT, ("project_id",))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -102,10 +102,13 @@ class BudgetExhaustion(StreamJob):
         opened_at = F.least("opened_at", "_earliest")
         # A new budget moves every mark, so that project is replayed from its first report.
         same_budget = F.col("budget").eqNullSafe(F.col("_budget"))
+        news = spool(
+            entries.groupBy("project_id").agg(
+                F.sum("amount").alias("_added"), F.min("received_at").alias("_earliest")
+            )
+        )
         return (
-            entries.groupBy("project_id")
-            .agg(F.sum("amount").alias("_added"), F.min("received_at").alias("_earliest"))
-            .join(self.accounts.read(), "project_id", "left")
+            news.join(self.accounts.read(only=news), "project_id", "left")
             .join(budgets, "project_id", "left")
             .withColumns(
                 {
@@ -119,8 +122,7 @@ class BudgetExhaustion(StreamJob):
 
     def _replay(self, touched: DataFrame) -> DataFrame:
         """Each project's first crossing of each mark among its entries from ``replay_from`` on."""
-        earliest = F.lit(touched.agg(F.min("replay_from").cast("string")).first()[0]).cast(MOMENT)
-        recent = self.ledger.read().where(F.col("received_at") >= earliest)
+        recent = self.ledger.read_files_of(touched.dropna(subset="budget"), since="replay_from")
         amounts = Fold.sum("amount")
         replayed = (
             Panel.of(recent, order=_ARRIVAL_ORDER)

@@ -2,72 +2,73 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from costline.functions.dates import clock_micros
 from costline.operators.cleaning import names_project
-from costline.schemas import MOMENT, TEXT, WHOLE, layout
+from costline.schemas import MOMENT, TEXT, layout
 from costline.sources.stored import KeyedTable
 from costline.streaming.job import StreamJob
-from costline.workspace import materialize
+from costline.workspace import discarding_spools, spool
 
-_SLOT = layout(project_id=TEXT, slot=WHOLE, first_arrival=MOMENT, last_arrival=MOMENT)
-_PAUSE = layout(project_id=TEXT, silent_from=MOMENT, resumed_at=MOMENT)
+_SPELL = layout(project_id=TEXT, first_arrival=MOMENT, last_arrival=MOMENT)
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
+def _spans(spells: DataFrame, part: Column | str) -> DataFrame:
+    """One spell for each part of each project, from its first arrival to its last."""
+    first, last = F.min("first_arrival"), F.max("last_arrival")
+    spans = spells.groupBy("project_id", part).agg(first.alias("first"), last.alias("last"))
+    return spans.select("project_id", "first", "last").toDF(*_SPELL.names)
+
+
 class SilenceWatch(StreamJob):
     """Finds the periods longer than ``patience`` in which nothing arrived from a project.
 
-    Time is cut into slots of that length. No silence fits inside a slot, so its first
-    and last arrival are all that must be remembered. That keeps the state small for the
-    busiest project, and lets a row read out of order split a silence found earlier.
+    All that is stored are the spells of activity between the silences, so a project that reports
+    steadily has one row however long its history. A batch merges its arrivals into the spells of
+    the projects it touches, which lets a row read out of order split or close a silence.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=72)):
         super().__init__(spark, folder)
         self.patience = patience // _MICROSECOND
-        self.slots = KeyedTable(spark, f"{folder}/slots", _SLOT, ("project_id", "slot"))
-        self.pauses = KeyedTable(spark, f"{folder}/pauses", _PAUSE, ("project_id",))
+        self.spells = KeyedTable(spark, f"{folder}/spells", _SPELL, ("project_id",))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        since_epoch = clock_micros("received_at")
-        return (
-            # Reports without a project are kept under an empty id, since they move the clock too.
-            stream.fillna({"project_id": ""})
-            .groupBy("project_id", F.floor(since_epoch / self.patience).alias("slot"))
-            .agg(
-                F.min("received_at").alias("first_arrival"),
-                F.max("received_at").alias("last_arrival"),
-            )
-            .writeStream.outputMode("update")
-            .foreachBatch(self._apply)
-        )
-
-    def _apply(self, changed_slots: DataFrame, batch_id: int) -> None:
-        """Store each touched project's finished silences, and its pause since the last arrival."""
-        changed_slots = materialize(changed_slots)
-        self.slots.upsert(changed_slots, batch_id=batch_id)
-        touched = changed_slots.select("project_id").distinct()
-        in_order = Window.partitionBy("project_id").orderBy("slot")
-        next_arrival = F.lead("first_arrival").over(in_order)
-        length = clock_micros("resumed_at") - clock_micros("silent_from")
-        pauses = (
-            self.slots.read()
-            .join(touched, "project_id", "left_semi")
-            .withColumns({"silent_from": F.col("last_arrival"), "resumed_at": next_arrival})
-            .where(length.isNull() | (length > self.patience))
-        )
-        self.pauses.upsert(pauses, batch_id=batch_id)
+        # Reports without a project are kept under an empty id, since they move the clock too.
+        arrivals = stream.select(F.coalesce("project_id", F.lit("")), "received_at", "received_at")
+        return arrivals.toDF(*_SPELL.names).writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         """One row per silence. An open one has no ``resumed_at`` and runs to the latest arrival."""
-        pauses = self.pauses.read()
-        now = pauses.agg(F.max(clock_micros("silent_from"))).scalar()
+        spells = self.spells.read()
+        in_order = Window.partitionBy("project_id").orderBy("first_arrival")
+        pauses = spells.select(
+            "project_id",
+            F.col("last_arrival").alias("silent_from"),
+            F.lead("first_arrival").over(in_order).alias("resumed_at"),
+        )
+        now = spells.agg(F.max(clock_micros("last_arrival"))).scalar()
         length = F.coalesce(clock_micros("resumed_at"), now) - clock_micros("silent_from")
         hours = length / (timedelta(hours=1) // _MICROSECOND)
         silences = pauses.where(names_project() & (length > self.patience))
         return silences.withColumn("silent_hours", hours)
+
+    @discarding_spools()
+    def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
+        # No silence fits inside a slot, so the busiest project shrinks to a few rows per task.
+        slots = spool(_spans(arrivals, F.floor(clock_micros("first_arrival") / self.patience)))
+        in_order = Window.partitionBy("project_id").orderBy("first_arrival", "last_arrival")
+        heard_until = F.max("last_arrival").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        resumes = clock_micros("first_arrival") - clock_micros(heard_until) > self.patience
+        numbered = (
+            self.spells.read(only=slots)
+            .union(slots)
+            .withColumn("_resumes", resumes)
+            .withColumn("_spell", F.count_if("_resumes").over(in_order))
+        )
+        self.spells.upsert(_spans(numbered, "_spell"), batch_id=batch_id)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from costline import schemas
+from costline.sources.stored import MAX_PARTS
 from costline.sources.tables import Tables, stream_parquet
 from costline.streaming.alerts import AlertNotices, LiveAlertLog
 from costline.streaming.corrections import CorrectionFeed
@@ -14,9 +15,9 @@ from costline.streaming.exhaustion import BudgetExhaustion
 from costline.streaming.landing import ReportLanding
 from costline.streaming.silences import SilenceWatch
 from costline.streaming.totals import LiveBurn, WeeklySpend
-from tests.builders import arrow_table, change, day, frame, numbered, reports, series
+from tests.builders import arrow_table, change, day, frame, group_limit, numbered, reports, series
 from tests.comparison import assert_same_rows, defined_result
-from tests.faults import stopped_at_commit
+from tests.faults import stopped_at_commit, watching_copies
 
 
 class Inbox:
@@ -58,7 +59,7 @@ def shuffled_halves(awkward_dir):
     [
         ("stream_live_burn", LiveBurn, "positions"),
         ("stream_weekly_spend", WeeklySpend, "weeks"),
-        ("stream_silent_projects", SilenceWatch, "pauses"),
+        ("stream_silent_projects", SilenceWatch, "spells"),
         ("stream_alert_log", LiveAlertLog, "alerts"),
         ("stream_budget_exhaustion", BudgetExhaustion, "accounts"),
     ],
@@ -162,3 +163,24 @@ def test_each_change_of_an_alert_is_announced_exactly_once(spark, inbox, state):
     ]
     assert len({notice.notice_id for notice in outbox}) == 3
     assert job.log.read().isEmpty()
+
+
+def test_an_untouched_giant_is_left_alone(spark, inbox, state):
+    others = [series(f"small {n}", actual=[100.0] * 4) for n in range(30)]
+    LiveAlertLog(spark, state).catch_up(
+        inbox.deliver(numbered(series("giant", actual=[120.0] * 20), *others))
+    )
+    with group_limit(spark, 10), watching_copies() as copies:
+        late = series("small 1", report_id=[1000], actual=[500.0])
+        alerts = LiveAlertLog(spark, state).catch_up(inbox.deliver(late)).collect()
+    assert sorted(alert.project_id for alert in alerts) == ["giant", "small 1"]
+    assert copies == []
+
+
+def test_a_long_running_job_keeps_few_folders_and_manifests(spark, inbox, tmp_path):
+    batches = MAX_PARTS + 5
+    for report in numbered(series("A", actual=[100.0] * batches)):
+        inbox.deliver([report])
+    assert LiveBurn(spark, str(tmp_path)).catch_up(inbox.stream()).first().reports == batches
+    assert len(list(tmp_path.glob("positions/v*"))) == 5
+    assert len(list(tmp_path.glob("positions/_versions/*.json"))) == 2
