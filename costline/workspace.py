@@ -74,6 +74,7 @@ def discarding_spools() -> Iterator[None]:
         for spark, path in made_here:
             file_system, location = locate(spark, path)
             file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 @contextmanager
