@@ -126,10 +126,12 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The windows of each item, as it is written and as it reads without capitals."""
     text = F.col("text").cast("string")
     spellings = benchmark.select(
-        "item_id", F.explode(F.array(text, F.lower(text))).alias("text")
-    ).distinct()
+        "item_id",
+        F.xxhash64(text).alias("item_hash"),
+        F.explode(F.array(text, F.lower(text))).alias("text"),
+    )
     items = (
-        _templates(spellings.withColumn("spelling", F.xxhash64("text")))
+        _templates(spellings)
         .withColumn("item_tokens", F.size("template"))
         .filter(F.col("item_tokens") >= rules.min_item_tokens)
     )
@@ -141,12 +143,13 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
             "window",
             "width",
             "item_id",
-            "spelling",
+            "item_hash",
             "item_tokens",
             F.col("position").alias("item_position"),
             F.col("values").alias("item_values"),
             F.slice("template", F.col("position") + 1, F.col("width")).alias("kinds"),
         )
+        .distinct()
     )
     payload = 2 * (F.octet_length(F.array_join("item_values", "")) + 16 * F.col("width"))
     return lookup_table(windows, payload)
@@ -180,7 +183,7 @@ def _consistent_alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
     return (
         hits.withColumn("slots", slots)
         .withColumn("counts", unchanged | (2 * F.size("slots") <= F.col("width")))
-        .groupBy("row_key", "item_id", "item_tokens", "spelling", shift)
+        .groupBy("row_key", "item_id", "item_tokens", "item_hash", shift)
         .agg(
             gathered(F.when(F.col("counts"), positions)).alias("matched"),
             gathered(F.when(unchanged, positions)).alias("verbatim"),
