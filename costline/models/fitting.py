@@ -4,7 +4,7 @@ import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,18 @@ def _examples(
     return materialize(examples).withColumn("features", array_to_vector("values"))
 
 
+def _linear_score(learner: LinearRegression | LogisticRegression, training: DataFrame) -> Column:
+    """Fit a model and return its weighted sum as a column expression.
+
+    ``transform`` would ship the model with its summary and session, and a session cannot be
+    serialized once it has observed a query, as the publishing jobs do.
+    """
+    model = learner.fit(training)
+    warn_if_cut_short(model.summary.totalIterations, learner.getMaxIter())
+    terms = [F.col("values")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
+    return sum(terms, F.lit(model.intercept))
+
+
 def fit_probability(
     rows: DataFrame, keep: Sequence[str], features: Sequence[Column], label: Column, name: str
 ) -> DataFrame:
@@ -55,9 +67,7 @@ def fit_probability(
     if positives in (0, size):
         return examples.select(*keep, F.lit((positives + 1) / (size + 2)).alias(name))
     learner = LogisticRegression(regParam=_SHRINKAGE, maxIter=SAFETY_ITERATIONS, tol=_TOLERANCE)
-    model = learner.fit(training)
-    warn_if_cut_short(model.summary.totalIterations, model.getMaxIter())
-    return model.transform(examples).select(*keep, vector_to_array("probability")[1].alias(name))
+    return examples.select(*keep, (1 / (1 + F.exp(-_linear_score(learner, training)))).alias(name))
 
 
 def fit_value(
@@ -76,6 +86,4 @@ def fit_value(
         return examples.select(*keep, F.lit(mean or 0.0).alias(name))
     penalty = (_SHRINKAGE + len(features) / size) * spread
     learner = LinearRegression(regParam=penalty, solver="normal", maxIter=SAFETY_ITERATIONS)
-    model = learner.fit(training)
-    warn_if_cut_short(model.summary.totalIterations, model.getMaxIter())
-    return model.transform(examples).select(*keep, F.col("prediction").alias(name))
+    return examples.select(*keep, _linear_score(learner, training).alias(name))

@@ -177,7 +177,7 @@ def test_seven_examples_are_enough_to_learn_a_slope(spark):
 
 def test_a_fit_that_reaches_its_safety_limit_says_so(spark, monkeypatch):
     def classify():
-        fitting.fit_probability(spark.range(40), ["id"], [F.col("id")], F.col("id") % 30 > 9, "p")
+        fitting.fit_probability(spark.range(40), ["id"], [F.col("id")], F.col("id") % 30 > 15, "p")
 
     def cluster():
         cluster_curves(curve_table(spark, np.random.default_rng(1).random((60, STAGES))))
