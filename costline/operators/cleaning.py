@@ -41,7 +41,7 @@ def unify_missing_values(reports: DataFrame) -> DataFrame:
 
 
 def date_reading(patterns: Sequence[str]) -> Column:
-    """For a date that is not ``yyyy-MM-dd``, the first ``pattern`` it fits exactly, and its ``day``."""
+    """The first ``pattern`` that a date not in ``yyyy-MM-dd`` fits exactly, and its ``day``."""
     reading = F.when(dates.parse_day("date").isNotNull(), None)
     for pattern in patterns:
         parsed = F.try_to_date("date", pattern)

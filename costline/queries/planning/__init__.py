@@ -37,7 +37,8 @@ def forecast_at_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 def earned_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's cost and schedule performance, from the phase that it has reached."""
     catalogue = Tables(spark, data_dir).catalogue()
-    return plan_tracking.earned_value(accepted_in(spark, data_dir, "deployment_status").rows, catalogue)
+    master = accepted_in(spark, data_dir, "deployment_status")
+    return plan_tracking.earned_value(master.rows, catalogue)
 
 
 def budget_runway(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def budget_runway(spark: SparkSession, data_dir: str) -> DataFrame:
 def phase_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each phase was planned, when it was reported and what it cost."""
     catalogue = Tables(spark, data_dir).catalogue()
-    return plan_tracking.phase_slippage(accepted_in(spark, data_dir, "deployment_status").rows, catalogue)
+    master = accepted_in(spark, data_dir, "deployment_status")
+    return plan_tracking.phase_slippage(master.rows, catalogue)
 
 
 def rebaselined_burn(spark: SparkSession, data_dir: str) -> DataFrame:

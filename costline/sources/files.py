@@ -81,11 +81,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file another path on its file system, in place of any file that has it."""
     file_system, origin = locate(spark, source)
     _, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
     if file_system.exists(destination):
         hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
         context.rename(origin, destination, options)
-    elif not (file_system.mkdirs(destination.getParent()) and file_system.rename(origin, destination)):
+    elif not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")

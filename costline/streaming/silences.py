@@ -63,8 +63,9 @@ class SilenceWatch(StreamJob):
         # No silence fits inside a slot, so the busiest project shrinks to a few rows per task.
         slots = spool(_spans(arrivals, F.floor(clock_micros("first_arrival") / self.patience)))
         in_order = Window.partitionBy("project_id").orderBy("first_arrival", "last_arrival")
-        heard_until = F.max("last_arrival").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        resumes = clock_micros("first_arrival") - clock_micros(heard_until) > self.patience
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        heard_until = F.max(clock_micros("last_arrival")).over(earlier)
+        resumes = clock_micros("first_arrival") - heard_until > self.patience
         numbered = (
             self.spells.read(only=slots)
             .union(slots)

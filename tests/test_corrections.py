@@ -112,11 +112,8 @@ def test_a_second_change_set_does_not_undo_the_first(spark, tmp_path):
 
 @pytest.mark.usefixtures("either_route")
 def test_the_books_of_a_closed_month_never_change(spark):
-    january, february, july = (datetime(2024, month, 9) for month in (1, 2, 7))
-    raw = reports(
-        spark,
-        series("A", actual=[10.004, 20.0, nan, 40.0], received_at=[january, february, february, july]),
-    )
+    arrivals = [datetime(2024, month, 9) for month in (1, 2, 2, 7)]
+    raw = reports(spark, series("A", actual=[10.004, 20.0, nan, 40.0], received_at=arrivals))
     feed = [
         change(2, report_id=1, actual=12.0, project_id="B"),
         change(1, report_id=1, actual=11.0),

@@ -72,7 +72,8 @@ def test_an_oversized_project_is_shuffled_only_by_block(spark, plan_of):
 def test_only_the_needed_columns_of_an_oversized_project_are_copied(spark, data_root):
     with group_limit(spark, 1200), watching_copies() as copies:
         all_queries()["monthly_spend_matrix"](spark, str(data_root / "sf0.01"))
-    assert [copy.columns for copy in copies] == [["report_id", "date", "project_id", PLANNED, ACTUAL]]
+    [copy] = copies
+    assert copy.columns == ["report_id", "date", "project_id", PLANNED, ACTUAL]
 
 
 def test_a_project_is_sized_with_its_repeats_per_quarter(spark, capsys):
