@@ -1,18 +1,16 @@
 """Hierarchical residual packing: a corpus-wide plan that puts documents into few sequences."""
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costline.llm.arrays import bounded_batches, offsets_of
+from costline.llm.arrays import binary_array, bounded_batches, offsets_of
 from costline.llm.best_fit import best_fit_decreasing
 from costline.llm.tokens import (
     TEXT_BYTES_PER_BATCH,
@@ -47,16 +45,30 @@ class PackingRules:
 def pack_documents(
     documents: DataFrame, vocabulary: Vocabulary, rules: PackingRules = PackingRules()
 ) -> DataFrame:
-    """Tokenize, cut and place all documents: :func:`token_pieces`, then :func:`place_pieces`."""
-    return place_pieces(token_pieces(documents, vocabulary, rules.capacity), rules)
+    """One row per sequence: ``sequence_id``, ``ids`` as in :func:`token_pieces`, and ``pieces``.
 
+    Only the lengths go through the rounds of :func:`place_pieces`; the ids join them afterwards.
+    """
+    pieces = token_pieces(documents, vocabulary, rules.capacity)
+    pieces = spool(pieces.withColumn("key", F.monotonically_increasing_id()))
+    places = place_pieces(pieces.select("key", "length"), rules).drop("length")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
+    sequences = pieces.join(places, "key").groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select(
+        "sequence_id",
+        F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )
 
-def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
-    Only a document longer than ``capacity`` is cut, and only its first piece may be shorter
-    than that. An empty text is one piece holding the end id. Repeated rows each get pieces. The
-    checksum covers the ids as little-endian 32-bit numbers, so that a loader can verify them.
+def token_pieces(
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int = PackingRules.capacity
+) -> DataFrame:
+    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and its ``ids``.
+
+    The ids are little-endian unsigned 32-bit numbers. Only a document longer than ``capacity``
+    is cut, and only its first piece may be shorter than that. An empty text is one piece holding
+    the end id. Repeated rows each get pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,19 +76,18 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) ->
         for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH):
             ids, lengths = encoder.encode(batch["text"])
             pieces = cut_into_pieces(lengths, capacity, short_first=True)
-            bounds = pairwise(offsets_of(pieces.length).tolist())
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(pieces.document),
                     "piece": pieces.number.astype(np.int32),
                     "start": pieces.start,
                     "length": pieces.length,
-                    "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in bounds],
+                    "ids": binary_array(ids, offsets_of(pieces.length) * ids.itemsize),
                 }
             )
 
     return decodable_texts(documents).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        cut, "doc_id long, piece int, start long, length long, ids binary"
     )
 
 
@@ -85,7 +96,8 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
 
     The pieces are dealt into pools at random, so that every pool sees the same mix of lengths,
     and each pool is packed by best fit decreasing. Its underfull bins then become the items of
-    a round that merges ``fan_in`` pools, and so on up to the root.
+    a round that merges ``fan_in`` pools, and so on up to the root. Other columns travel along,
+    so they should be narrow.
     """
     pending = spool(
         pieces.withColumns(
@@ -102,9 +114,7 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
             lambda pool: _merge_bins(pool, rules), pending.schema.toNullable()
         )
         if pools == 1:
-            return reduce(lambda left, right: left.union(right), closed, packed).drop(
-                "_pool", "_open"
-            )
+            return reduce(DataFrame.union, closed, packed).drop("_pool", "_open")
         packed = spool(packed)
         closed.append(packed.filter(~F.col("_open")))
         pools = math.ceil(pools / rules.fan_in)

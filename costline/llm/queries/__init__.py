@@ -37,6 +37,12 @@ def training_vocabulary() -> Vocabulary:
     return Vocabulary.load("byte_bpe_50k.json", end_id=2)
 
 
+def checksummed_packing_plan(documents: DataFrame) -> DataFrame:
+    """Where each piece goes, with a checksum in place of its ids for a loader to verify."""
+    pieces = packing.token_pieces(documents, training_vocabulary())
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and which of them stays."""
     return exact_dedup.exact_duplicates(_documents(spark, data_dir)).select(
@@ -72,7 +78,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
-    return packing.pack_documents(_documents(spark, data_dir), training_vocabulary())
+    return checksummed_packing_plan(_documents(spark, data_dir))
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +139,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id in its group of near duplicates."""
-    return simhash.near_duplicates(_documents(spark, data_dir)).select(
-        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id", "kept"
-    )
+    groups = simhash.near_duplicates(_documents(spark, data_dir))
+    in_hex = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return groups.select("doc_id", in_hex, "component_id", "kept")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

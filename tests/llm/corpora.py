@@ -13,10 +13,10 @@ SYLLABLES = {
     "ru": "ста но про ени ов ка ли ры жи щё дь юг".split(),
 }
 
-CLASHING_COLUMNS = """text_hash row_key kept keep_id digest content salt salts count shard slot block
-order piece start end length offset sequence_id anchor owner perplexity threshold language score
-lang_pred spans passes window position values leaks contaminated fingerprint component_id leader
-item_id""".split()
+CLASHING_COLUMNS = """text_hash row_key kept keep_id digest content salt salts count shard slot
+block order piece start end length offset ids sequence_id anchor owner perplexity threshold
+language score lang_pred spans passes window position values leaks contaminated fingerprint
+component_id leader item_id""".split()
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:

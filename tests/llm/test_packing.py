@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,13 @@ from tokenizers import Tokenizer
 
 from costline.llm import queries
 from costline.llm.best_fit import best_fit_decreasing
+from costline.llm.corpus import read_table
 from costline.llm.packing import PackingRules, pack_documents, place_pieces
 from costline.llm.token_matrices import as_matrices, pack_token_matrices, write_token_matrices
 from costline.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import odd_rows, prose, table, unordered
 
-FRAGMENTS = [*"aZé ß\t\n\r.,!'1 \u0085 　\x1c語😀", "'s", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZé ßí×яЀҁɏ\t\n\r.,!'1 \u0085 　\x1c語😀", "'s", "  ", "the", "<|endoftext|>"]
 ROWS = odd_rows() + [(100 + i, prose(i, 1 + i * 7 % 90)) for i in range(150)]
 
 
@@ -26,6 +28,11 @@ def encoder(vocabulary):
     return Encoder(vocabulary)
 
 
+def pieces_of(ids, capacity):
+    ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
+    return [(start, ids[start:end]) for start, end in pairwise([0, *ends])]
+
+
 def sequence_fills(rows, capacity):
     """The tokens in each sequence, having checked that its pieces follow on without a gap."""
     fills = Counter()
@@ -85,17 +92,25 @@ def test_written_matrices_give_back_every_document(spark, vocabulary, ids_of, tm
     )
 
 
-def test_pieces_cover_each_document_with_the_short_one_first(spark, vocabulary, ids_of):
+def test_sequences_hold_every_piece_with_the_short_one_first(spark, vocabulary, ids_of):
     rules = PackingRules(capacity=128, pieces_per_pool=100, fan_in=3)
-    placed = pack_documents(table(spark, ROWS), vocabulary, rules).collect()
-    expected = []
-    for doc_id, text, *_ in ROWS:
-        ids = np.array(ids_of(text), "<u4")
-        for piece, end in enumerate(range(len(ids) % 128 or 128, len(ids) + 1, 128)):
-            start = max(end - 128, 0)
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
-    assert unordered(row[:5] for row in placed) == unordered(expected)
-    sequence_fills(placed, 128)
+    found = []
+    for sequence in pack_documents(table(spark, ROWS), vocabulary, rules).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sum(piece.length for piece in sequence.pieces) <= 128
+        found += [(p.doc_id, p.start, ids[p.offset : p.offset + p.length]) for p in sequence.pieces]
+    assert unordered(found) == unordered(
+        (row[0], start, ids) for row in ROWS for start, ids in pieces_of(ids_of(row[1]), 128)
+    )
+
+
+def test_the_plan_lists_every_piece_with_its_checksum(spark, data_dir, ids_of):
+    placed = queries.packing_plan(spark, data_dir).collect()
+    assert unordered(row[:5] for row in placed) == unordered(
+        (document.doc_id, piece, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        for document in read_table(spark, data_dir, "documents").collect()
+        for piece, (start, ids) in enumerate(pieces_of(ids_of(document.text), 1024))
+    )
 
 
 def test_the_residues_of_many_pools_are_merged(spark):
