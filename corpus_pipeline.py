@@ -11,8 +11,7 @@ from costline.llm.corpus import read_table
 from costline.llm.decontamination import drop_contaminated
 from costline.llm.exact_dedup import drop_exact_duplicates
 from costline.llm.language_id import drop_unidentified, train_language_filters
-from costline.llm.packing import pack_documents
-from costline.llm.queries import training_vocabulary
+from costline.llm.queries import checksummed_packing_plan
 from costline.llm.simhash import drop_near_duplicates
 from costline.workspace import releasing_shuffles, spool
 
@@ -42,7 +41,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence of at most 1,024 tokens."""
-    return pack_documents(docs, training_vocabulary())
+    return checksummed_packing_plan(docs)
 
 
 STAGES = [
