@@ -1,13 +1,13 @@
 """Language identification with bit-sliced Bloom filters over byte n-grams."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costline.llm.arrays import (
@@ -18,7 +18,7 @@ from costline.llm.arrays import (
     offsets_of,
     scrambled,
 )
-from costline.llm.corpus import keep_rows, texts
+from costline.llm.corpus import texts
 from costline.llm.tallies import tallied
 from costline.workspace import spool
 
@@ -135,25 +135,13 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     positives explain. A tie goes to the more common language. A text without a letter is
     ``und`` with a score of 0, as is every text if no language was learned.
     """
-    names = pa.array([*filters.languages, UNDETERMINED])
-    rules, chance = filters.rules, filters.false_positive_rates()
-    shared_cells = documents.sparkSession.sparkContext.broadcast(filters.cells)
+    predict = _predictor(documents.sparkSession, filters)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, _CHUNK_BYTES):
-            found = _hit_rates(batch["text"], shared_cells.value, rules)[:, : len(chance)]
-            scores = np.zeros((len(batch), len(names)))
-            scores[:, :-1] = np.clip((found - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
-            has_letter = pc.match_substring_regex(batch["text"], r"\pL").to_numpy(False)
-            best = np.where(has_letter, scores.argmax(axis=1), len(names) - 1)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "text_hash": batch["text_hash"],
-                    "lang_pred": names.take(best),
-                    "score": scores[np.arange(len(batch)), best],
-                }
-            )
+        for batch in batches:
+            languages, scores = predict(batch["text"])
+            known = batch.select(["doc_id", "text_hash"])
+            yield known.append_column("lang_pred", languages).append_column("score", scores)
 
     return (
         texts(documents)
@@ -165,9 +153,41 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 def drop_unidentified(
     documents: DataFrame, filters: LanguageFilters, min_score: float = 0.25
 ) -> DataFrame:
-    """The documents, with all their columns, that some language claims with ``min_score``."""
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return keep_rows(documents, identify_languages(documents, filters), accepted)
+    """The documents, with all their columns, that some language claims with ``min_score``.
+
+    It decides as :func:`identify_languages` does, in place, so nothing is joined or shuffled.
+    """
+    predict = _predictor(documents.sparkSession, filters)
+
+    @F.arrow_udf("boolean")
+    def is_identified(strings: pa.Array) -> pa.Array:
+        languages, scores = predict(strings)
+        return pc.and_(pc.not_equal(languages, UNDETERMINED), pc.greater_equal(scores, min_score))
+
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return documents.filter(is_identified(F.make_valid_utf8(text)))
+
+
+def _predictor(
+    spark: SparkSession, filters: LanguageFilters
+) -> Callable[[pa.Array], tuple[pa.Array, pa.Array]]:
+    """A function for tasks, from texts to their best languages and scores."""
+    names = pa.array([*filters.languages, UNDETERMINED])
+    rules, chance = filters.rules, filters.false_positive_rates()
+    cells = spark.sparkContext.broadcast(filters.cells)
+
+    def predict(strings: pa.Array) -> tuple[pa.Array, pa.Array]:
+        scores, done = np.zeros((len(strings), len(names))), 0
+        for batch in bounded_batches([pa.record_batch({"text": strings})], _CHUNK_BYTES):
+            found = _hit_rates(batch["text"], cells.value, rules)[:, : len(chance)]
+            corrected = (found - chance) / np.maximum(1 - chance, 1e-9)
+            scores[done : done + len(batch), :-1] = np.clip(corrected, 0, 1)
+            done += len(batch)
+        has_letter = pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False)
+        best = np.where(has_letter, scores.argmax(axis=1), len(names) - 1)
+        return names.take(best), pa.array(scores[np.arange(len(strings)), best])
+
+    return predict
 
 
 def _characteristic(counts: DataFrame, rules: FilterRules) -> DataFrame:

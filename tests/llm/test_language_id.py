@@ -36,7 +36,8 @@ def test_the_score_is_the_true_share_of_known_ngrams(spark, address_bits, tolera
     german = {gram for _, text, lang in TRAINING if lang == "de" for gram in ngrams(text)}
     (found,) = identify_languages(table(spark, [(1, mixed)]), filters).collect()
     assert found.lang_pred == "de"
-    assert found.score == pytest.approx(np.mean([g in german for g in ngrams(mixed)]), abs=tolerance)
+    share = np.mean([gram in german for gram in ngrams(mixed)])
+    assert found.score == pytest.approx(share, abs=tolerance)
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, filters):
