@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from costline.functions.columns import record
 from costline.llm.corpus import keep_rows, row_key, texts
-from costline.llm.joins import lookup_table
+from costline.llm.joins import lookup_table, sieved
 from costline.workspace import spool
 
 # English number words, and common units of length, mass, volume, time and money.
@@ -61,12 +61,11 @@ def find_leaks(
     their result, and repeated items count once.
     """
     item_windows = _item_windows(benchmark, rules)
-    widths = {rules.window, *(row.width for row in item_windows.select("width").distinct().collect())}
+    widths = {rules.window, *item_windows.agg(F.collect_set("width")).first()[0]}
     rows = texts(documents)
-    document_windows = _windows(_templates(rows.select(row_key(), "text")), sorted(widths))
-    hits = document_windows.select("row_key", "window", "position", "values").join(
-        item_windows, "window"
-    )
+    windows = _windows(_templates(rows.select(row_key(), "text")), sorted(widths))
+    windows = windows.select("row_key", "window", "position", "values")
+    hits = sieved(windows, item_windows, "window").join(item_windows, "window")
     leaks = spool(_leaks(_consistent_alignments(hits, rules), rules))
     return (
         rows.select("doc_id", "text_hash", row_key())
@@ -163,7 +162,9 @@ def _consistent_alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
     ``verbatim`` has the positions that matched unchanged.
     """
     filled = F.arrays_zip(
-        F.col("kinds").alias("kind"), F.col("item_values").alias("old"), F.col("values").alias("new")
+        F.col("kinds").alias("kind"),
+        F.col("item_values").alias("old"),
+        F.col("values").alias("new"),
     )
     slots = F.filter(filled, lambda token: token.kind.isin(_NUMBER, _NAME, _UNIT))
     unchanged = F.col("values") == F.col("item_values")

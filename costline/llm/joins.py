@@ -12,6 +12,7 @@ BROADCAST_LIMIT_SETTING = "spark.costline.maxBroadcastBytes"
 
 _BROADCAST_LIMIT = 64 * 2**20
 _NARROW_ROW_BYTES = 80
+_SIEVE_WORDS = 2**20
 
 
 def lookup_table(rows: DataFrame, payload_bytes: Column | None = None) -> DataFrame:
@@ -26,6 +27,20 @@ def lookup_table(rows: DataFrame, payload_bytes: Column | None = None) -> DataFr
     return F.broadcast(stored) if size <= limit else stored
 
 
+def sieved(rows: DataFrame, table: DataFrame, hashed_key: str) -> DataFrame:
+    """All rows whose key, a 64-bit hash, is in ``table``, and few others, without a shuffle.
+
+    The sieve is a blocked Bloom filter of a fixed greatest size. Ahead of a join with a table
+    that is too large to broadcast, it keeps most of the rows from being shuffled in vain.
+    """
+    word = F.col(hashed_key).bitwiseAND(_SIEVE_WORDS - 1)
+    probes = [f"shiftleft(1L, int(shiftright({hashed_key}, {n}) & 63))" for n in (32, 40, 48)]
+    bits = F.expr(" | ".join(probes))
+    sieve = table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (bits.bitwiseAND(F.bitwise_not("bits")) == 0)
+    return rows.join(F.broadcast(sieve), passes).drop("word", "bits")
+
+
 class HotKeys:
     """The keys that hold more of a stored table than one shuffle partition's share.
 
