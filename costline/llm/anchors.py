@@ -28,8 +28,14 @@ class Passages(NamedTuple):
 
 
 def passages_of(data: np.ndarray, offsets: np.ndarray, length: int) -> Passages:
-    """Divide all strings of ``length`` bytes in the texts between ``offsets`` into passages."""
-    return Passages(*np.hstack([np.empty((4, 0), np.int64), *_by_chunk(data, offsets, length)]))
+    """Divide all strings of ``length`` bytes in the texts between ``offsets`` into passages.
+
+    A text's passages do not depend on its neighbours, so a repeated task finds the same ones.
+    """
+    pieces = np.hstack([np.empty((5, 0), np.int64), *_by_chunk(data, offsets, length)])
+    text, start, end, anchor, place = pieces
+    opens = differs_from_previous(place)
+    return Passages(text[opens], start[opens], end[np.roll(opens, -1)], anchor[opens])
 
 
 def _by_chunk(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -46,10 +52,10 @@ def _by_chunk(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[np
         is_start[text_edges[low:high] - first] = True
         start = first + np.flatnonzero(is_start)
         end = np.append(start[1:], first + len(winners))
-        anchor = hashes[winners[start - first] % 2**place_bits]
+        place = winners[start - first] % 2**place_bits
         text = np.searchsorted(offsets, start, "right") - 1
-        passages = np.stack([text, start - offsets[text], end - offsets[text], anchor])
-        yield passages[:, start + length <= offsets[text + 1]]
+        pieces = [text, start - offsets[text], end - offsets[text], hashes[place], first + place]
+        yield np.stack(pieces)[:, start + length <= offsets[text + 1]]
 
 
 def _hashes(data: np.ndarray, width: int) -> np.ndarray:

@@ -28,6 +28,7 @@ from costline.llm.suffix_array import MAX_SHARD_BYTES, common_prefixes, merge_ru
 from costline.workspace import releasing_shuffles, spool
 
 _RANGES = "doc_id long, text_hash long, start long, end long"
+_PASSAGES = "doc_id long, text_hash long, start long, anchor long, passage binary"
 _RANGE_COLUMNS = ["doc_id", "text_hash", "start", "end"]
 _TEXT_BYTES_PER_BATCH = 4 * 2**20
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -138,7 +139,7 @@ def _suspect_passages(rows: DataFrame, length: int) -> DataFrame:
 
     place = [F.max(name).alias(name) for name in ("doc_id", "text_hash", "start")]
     return (
-        rows.mapInArrow(extract, "doc_id long, text_hash long, start long, anchor long, passage binary")
+        rows.mapInArrow(extract, _PASSAGES)
         .groupBy("anchor", "passage")
         .agg(F.count("*").alias("copies"), *place)
     )
@@ -206,7 +207,8 @@ def _merge_shards(edges: DataFrame, length: int, strings_per_merge: int) -> Data
 
     def merge(strings: pa.Table) -> pa.Table:
         strings = strings.sort_by([("run", "ascending"), ("rank", "ascending")])
-        records = np.empty(len(strings), [("string", f"S{length}"), ("copies", "i8"), ("row", "i8")])
+        fields = [("string", f"S{length}"), ("copies", "i8"), ("row", "i8")]
+        records = np.empty(len(strings), fields)
         data, _ = bytes_and_offsets(strings["string"].combine_chunks())
         records["string"] = data.view(f"S{length}")
         records["copies"], records["row"] = strings["copies"], np.arange(len(strings))

@@ -66,8 +66,16 @@ def test_equal_strings_share_an_anchor_but_never_a_passage(texts, length):
     assert starts == [(n, i) for n, text in enumerate(texts) for i in range(len(text) - length + 1)]
 
 
+def test_a_texts_passages_do_not_depend_on_what_precedes_it():
+    def passages_after(other):
+        found = passages_of(*bytes_and_offsets(pa.array([other, prose(1, 20_000)])), 200)
+        return np.stack(found)[:, found.text == 1].tolist()
+
+    assert passages_after("") == passages_after(prose(2, 777))
+
+
 def test_the_length_is_a_sharp_limit_and_strings_stay_in_their_document(spark):
-    just, short, halves = (prose(seed, 80)[:size] for seed, size in [(10, 200), (11, 199), (12, 300)])
+    just, short, halves = (prose(size, 80)[:size] for size in (200, 199, 300))
     rows = [(20, f"1{just}2"), (21, f"3{just}"), (22, f"4{short}5"), (23, f"6{short}7")]
     rows += [(24, halves[:150]), (25, halves[150:]), (26, halves), (27, "z" * 200), (28, "y" * 201)]
     assert_exact(spark, odd_rows() + rows, 200)
