@@ -53,7 +53,7 @@ def _probes(fingerprints: DataFrame, plan: Sequence[Partition]) -> DataFrame:
             )
         )
 
-    return reduce(lambda left, right: left.union(right), map(probes_of, plan))
+    return reduce(DataFrame.union, map(probes_of, plan))
 
 
 def _tiled(probes: DataFrame, tile_rows: int) -> DataFrame:

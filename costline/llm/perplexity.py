@@ -67,7 +67,7 @@ def perplexities(
             lots.append(spool(sum_by_shard(answers, _as_rows, "owner long, cost long, words long")))
 
     mean_cost = F.sum("cost") / F.sum("words") / _UNITS_PER_NAT
-    scores = reduce(lambda left, right: left.union(right), lots).groupBy("owner")
+    scores = reduce(DataFrame.union, lots).groupBy("owner")
     return (
         texts(documents, *carried)
         .select("*", owner)

@@ -52,7 +52,8 @@ def brute_force(text, rules):
 def test_trigrams_come_from_the_pattern():
     assert trigram_query(r"AKIA[A-Z0-9]+").trigrams() == {"aki", "kia"}
     assert trigram_query(r"ab_?c").trigrams() == {"abc", "ab_", "b_c"}
-    assert {trigram_query(p) for p in (r"[0-9a-f]+", r"abc|d", r"(abc)*", r"\p{L}abc")} == {ANY_TEXT}
+    for pattern in (r"[0-9a-f]+", r"abc|d", r"(abc)*", r"\p{L}abc"):
+        assert trigram_query(pattern) == ANY_TEXT
 
 
 @pytest.mark.parametrize("pattern", PATTERNS)

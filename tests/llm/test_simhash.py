@@ -125,6 +125,7 @@ def test_odd_rows_and_near_copies_agree_with_brute_force(spark):
 
 def test_the_query_agrees_with_brute_force(spark, data_dir):
     expected = brute_force(read_table(spark, data_dir, "documents").collect())
-    assert unordered(queries.simhash_components(spark, data_dir).drop("kept").collect()) == unordered(
+    found = queries.simhash_components(spark, data_dir).drop("kept").collect()
+    assert unordered(found) == unordered(
         (doc_id, f"{fingerprint:016x}", component) for doc_id, fingerprint, component in expected
     )
