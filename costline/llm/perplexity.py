@@ -42,7 +42,7 @@ def perplexities(
     documents: DataFrame,
     model: LanguageModel,
     *carried: Column,
-    passes: int = 2,
+    passes: int = 3,
     words_per_task: int = 2**22,
 ) -> DataFrame:
     """``doc_id``, the ``carried`` expressions and the ``perplexity`` of the whole text, per row.

@@ -1,5 +1,7 @@
 """Telling good text from junk by its perplexity under a model of trusted text."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from costline.llm.kneser_ney import LanguageModel
 from costline.llm.perplexity import perplexities
 from costline.workspace import spool
 
-_LOG_DECIMALS = 4
+# Log perplexities are rounded to whole levels, whose quantile is found a few bits at a time.
+_LEVELS_PER_NAT = 2**14
+_SHIFTS = (14, 7, 0)
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -28,28 +32,43 @@ def classify_quality(
     is a language of its own, repeated rows each count, and a text without a word has no
     perplexity and is not kept. Texts that the model was trained on score unusually well.
 
-    Perplexities are rounded to 0.01%. That makes the quantile exact over all documents at the
-    price of a histogram, however large a language is.
+    Perplexities are rounded to under 0.01%, and the quantile of those is exact.
     """
-    language = F.struct("lang").alias("language")
-    rounded = F.exp(F.round(F.log("perplexity"), _LOG_DECIMALS))
-    scored = perplexities(documents, model, F.col("lang").cast("string").alias("lang"))
-    scored = spool(scored.withColumn("perplexity", rounded))
-
-    same_language = Window.partitionBy("language")
-    reached = F.sum("count").over(same_language.orderBy("perplexity"))
-    thresholds = (
-        scored.dropna(subset="perplexity")
-        .groupBy(language, "perplexity")
-        .count()
-        .withColumn("share", reached / F.sum("count").over(same_language))
-        .filter(F.col("share") >= keep_quantile)
-        .groupBy("language")
-        .agg(F.min("perplexity").alias("threshold"))
+    scored = spool(
+        perplexities(documents, model, F.col("lang").cast("string").alias("lang")).select(
+            "doc_id",
+            F.struct("lang").alias("language"),
+            F.rint(F.log("perplexity") * _LEVELS_PER_NAT).cast("long").alias("level"),
+        )
     )
-    kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
-    return (
-        scored.select("*", language)
-        .join(lookup_table(thresholds, F.octet_length("language.lang")), "language", "left")
-        .select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))
+    cuts = _quantile_levels(scored.dropna(subset="level"), keep_quantile)
+    return scored.join(cuts, "language", "left").select(
+        "doc_id",
+        "language.lang",
+        F.exp(F.col("level") / _LEVELS_PER_NAT).alias("perplexity"),
+        F.exp(F.col("prefix") / _LEVELS_PER_NAT).alias("threshold"),
+        F.coalesce(F.col("level") <= F.col("prefix"), F.lit(False)).alias("kept"),
     )
+
+
+def _quantile_levels(scored: DataFrame, quantile: float) -> DataFrame:
+    """Each language's level at the quantile, as ``prefix``, by radix selection.
+
+    A step counts the documents that share the bits known so far by their next few bits, and
+    picks the bits at the wanted ``rank``. However large a language is, that is a few dozen rows.
+    """
+    share = Decimal(str(quantile))
+    same_language = Window.partitionBy("language")
+    below = F.sum("count").over(same_language.orderBy("prefix")) - F.col("count")
+    first_rank = F.greatest(F.ceil(F.sum("count").over(same_language) * share), F.lit(1))
+    contenders = scored.withColumn("rank", F.lit(None).cast("long"))
+    for shift in _SHIFTS:
+        prefix = F.shiftright("level", shift)
+        counted = contenders.groupBy("language", "rank", prefix.alias("prefix")).count()
+        ranked = counted.withColumn("rank", F.coalesce("rank", first_rank) - below)
+        chosen = lookup_table(
+            ranked.filter(F.col("rank").between(1, F.col("count"))).drop("count"),
+            F.octet_length("language.lang"),
+        )
+        contenders = scored.join(chosen, "language").filter(prefix == F.col("prefix"))
+    return chosen

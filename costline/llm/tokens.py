@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 from typing import NamedTuple
@@ -21,6 +23,9 @@ TEXT_BYTES_PER_BATCH = 4 * 2**20
 
 _CACHE_BYTES = 24 * 2**20
 
+# An optional space and Latin or Cyrillic letters: one pre-token in every version of Unicode.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -70,7 +75,7 @@ class Encoder:
         data, offsets = bytes_and_offsets(strings)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._vocabulary.splits_into_words:
-            is_cut[:-1] = _word_starts(data)
+            is_cut[_word_starts(data)] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(binary_array(data, cuts))
@@ -88,20 +93,32 @@ class Encoder:
         asked_for = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         entries[asked_for[asked_for >= 0]] = np.flatnonzero(asked_for >= 0)
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-        self._learn(words.take(unknown))
+        is_plain = pc.match_substring_regex(words.take(unknown).cast(pa.string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._vocabulary.splits_into_words
+        for new, encode in ((unknown[is_plain], self._merged), (unknown[~is_plain], self._encoded)):
+            entries[new] = len(self._words) + np.arange(len(new))
+            ids, lengths = encode(words.take(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._id_offsets = np.append(self._id_offsets, len(self._ids) + np.cumsum(lengths))
+            self._ids = np.append(self._ids, np.array(ids, "<u4"))
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
-        encoding = self._tokenizer.encode(
-            words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(),
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        self._words = pa.concat_arrays([self._words, words])
-        self._id_offsets = np.concatenate([self._id_offsets, len(self._ids) + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, np.array(encoding.ids, "<u4")])
+    def _encoded(self, words: pa.Array) -> tuple[list[int], np.ndarray]:
+        """The ids of the words end to end, and how many each has."""
+        strings = words.cast(pa.string()).to_pylist()
+        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        word_numbers = np.array(encoding.word_ids, np.int64)
+        return encoding.ids, np.bincount(word_numbers, minlength=len(words))
+
+    def _merged(self, words: pa.Array) -> tuple[list[int], np.ndarray]:
+        """The same for plain words, which need no splitting and can go straight to the model."""
+        data, offsets = bytes_and_offsets(words)
+        spelled = _BYTE_ALPHABET[data].tobytes().decode("utf-16-le")
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids += [token.id for token in tokenize(spelled[start:end])]
+            ends.append(len(ids))
+        return ids, np.diff(ends)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
@@ -129,7 +146,7 @@ def cut_into_pieces(lengths: np.ndarray, capacity: int, short_first: bool = Fals
     return Pieces(document, number, start, end - start)
 
 
-def _byte_set(members: bytes | range) -> np.ndarray:
+def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
@@ -137,6 +154,10 @@ _IS_BLANK = _byte_set(b" \t\n\r")
 _IS_LETTER = _byte_set(ascii_letters.encode())
 _IS_MARK = _byte_set(b".,:;!?")
 
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_BYTE_ALPHABET = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where the byte-level pre-tokenizer is certain to split, whatever stands further away.
@@ -144,14 +165,16 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     It never joins white space to a visible character before it, nor a mark to a letter. No
     two-byte character from U+00C0 on is white space. A split that is missed only costs time.
     """
-    starts = np.zeros(len(data), bool)
-    before, last, current = data[:-2], data[1:-1], data[2:]
+    places = np.flatnonzero(data[2:] < ord("@"))
+    before, last, current = data[places], data[1:][places], data[2:][places]
     after_visible = ((last > 0x20) & (last < 0x7F)) | ((before >= 0xC3) & (before <= 0xDF))
-    starts[2:] = (after_visible & _IS_BLANK[current]) | (_IS_LETTER[last] & _IS_MARK[current])
-    return starts
+    splits = (after_visible & _IS_BLANK[current]) | (_IS_LETTER[last] & _IS_MARK[current])
+    return places[splits] + 2
 
 
 def _stays_in_one_word(added_token: dict) -> bool:
-    content = np.frombuffer(b"_" + added_token["content"].encode(), np.uint8)
+    """Whether a special token is still recognised when texts are encoded word by word."""
+    content = np.frombuffer(b"__" + added_token["content"].encode(), np.uint8)
     reaches_out = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
-    return not reaches_out and not _word_starts(content).any()
+    looks_plain = re.match(_PLAIN_WORD, added_token["content"]) or added_token["content"].isspace()
+    return not (reaches_out or looks_plain or len(_word_starts(content)))
