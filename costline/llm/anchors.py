@@ -11,6 +11,8 @@ import numpy as np
 
 from costline.llm.arrays import differs_from_previous, eight_bytes_at, scrambled
 
+SUBSTRING_CELLS = 2**21
+
 _STRINGS_PER_CHUNK = 2**15
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
@@ -27,25 +29,45 @@ class Passages(NamedTuple):
     anchor: np.ndarray
 
 
-def passages_of(data: np.ndarray, offsets: np.ndarray, length: int) -> Passages:
+def passages_of(
+    data: np.ndarray, offsets: np.ndarray, length: int, common: np.ndarray | None = None
+) -> Passages:
     """Divide all strings of ``length`` bytes in the texts between ``offsets`` into passages.
 
     A text's passages do not depend on its neighbours, so a repeated task finds the same ones.
+    A substring whose cell is marked in ``common`` anchors only strings that have no other kind.
     """
-    pieces = np.hstack([np.empty((5, 0), np.int64), *_by_chunk(data, offsets, length)])
+    pieces = np.hstack([np.empty((5, 0), np.int64), *_by_chunk(data, offsets, length, common)])
     text, start, end, anchor, place = pieces
     opens = differs_from_previous(place)
     return Passages(text[opens], start[opens], end[np.roll(opens, -1)], anchor[opens])
 
 
-def _by_chunk(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[np.ndarray]:
-    width = 2 ** (max(length // 3, 1).bit_length() - 1)
+def substring_counts(data: np.ndarray, length: int) -> np.ndarray:
+    """How many of the substrings that could be anchors are hashed to each cell."""
+    return np.bincount(_cells(_hashes(data, _anchor_width(length))), minlength=SUBSTRING_CELLS)
+
+
+def _anchor_width(length: int) -> int:
+    return 2 ** (max(length // 3, 1).bit_length() - 1)
+
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return hashes & SUBSTRING_CELLS - 1
+
+
+def _by_chunk(
+    data: np.ndarray, offsets: np.ndarray, length: int, common: np.ndarray | None
+) -> Iterator[np.ndarray]:
+    width = _anchor_width(length)
     place_bits = (_STRINGS_PER_CHUNK + length).bit_length()
     text_edges = np.sort(np.concatenate([offsets[:-1], offsets[1:] - length + 1]))
     for first in range(0, len(data) - length + 1, _STRINGS_PER_CHUNK):
         hashes = _hashes(data[first : first + _STRINGS_PER_CHUNK + length - 1], width)
         # The place rides in the low bits, so that the leftmost of equal hashes wins.
-        ranked = hashes & -(2**place_bits) | np.arange(len(hashes))
+        ranked = hashes >> 2 & -(2**place_bits) | np.arange(len(hashes))
+        if common is not None:
+            ranked += common[_cells(hashes)] * 2**62
         winners = _minima(ranked, length - width + 1)
         is_start = differs_from_previous(winners)
         low, high = np.searchsorted(text_edges, [first, first + len(winners)])

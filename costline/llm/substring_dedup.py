@@ -21,16 +21,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costline.llm.anchors import passages_of
+from costline.llm.anchors import SUBSTRING_CELLS, passages_of, substring_counts
 from costline.llm.arrays import binary_array, bounded_batches, bytes_and_offsets, run_starts
 from costline.llm.corpus import row_key, texts
 from costline.llm.suffix_array import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array
+from costline.llm.tallies import summed_vector
 from costline.workspace import releasing_shuffles, spool
 
 _RANGES = "doc_id long, text_hash long, start long, end long"
-_PASSAGES = "doc_id long, text_hash long, start long, anchor long, passage binary"
+_PASSAGES = "doc_id long, text_hash long, start long, anchor long, passage binary, copies long"
 _RANGE_COLUMNS = ["doc_id", "text_hash", "start", "end"]
 _TEXT_BYTES_PER_BATCH = 4 * 2**20
+_COMMON_FROM_PASSAGES = 128
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -52,8 +54,8 @@ def remove_repeated_strings(
     rows = texts(documents).withColumn("text", F.col("text").cast("binary"))
     with releasing_shuffles(documents.sparkSession):
         cleared = spool(_by_document(_with_lone_anchor(rows, length)))
-        suspects = _suspect_passages(_with_single_ranges(rows, cleared), length)
-        searched = spool(_search_shards(suspects, length, shard_bytes))
+        suspects = spool(_suspect_passages(_with_single_ranges(rows, cleared), length))
+        searched = spool(_search_shards(_with_rare_anchors(suspects, length), length, shard_bytes))
     at_edges = F.col("run").isNotNull()
     single = (
         cleared.select("row_key.*", F.inline(F.arrays_zip("starts", "ends")))
@@ -110,11 +112,7 @@ def _with_lone_anchor(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _suspect_passages(rows: DataFrame, length: int) -> DataFrame:
-    """The bytes of all other passages, once each, with their ``copies``.
-
-    The place that comes with them is meaningful for a passage with one copy, and only those
-    can hold a single string.
-    """
+    """The bytes of all other passages, once each, with their ``copies``."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _TEXT_BYTES_PER_BATCH):
@@ -126,25 +124,63 @@ def _suspect_passages(rows: DataFrame, length: int) -> DataFrame:
             if not regions:
                 continue
             row, origin, content = zip(*regions, strict=True)
-            found = passages_of(*bytes_and_offsets(pa.array(content)), length)
-            bounds = zip(found.text.tolist(), found.start.tolist(), found.end.tolist(), strict=True)
-            yield pa.record_batch(
-                {
-                    **_owners(batch, np.array(row)[found.text]),
-                    "start": np.array(origin)[found.text] + found.start,
-                    "anchor": found.anchor,
-                    "passage": [content[i][start : end + length - 1] for i, start, end in bounds],
-                }
-            )
+            whole = {"start": origin, "passage": content, "copies": [1] * len(regions)}
+            yield _divided(pa.record_batch(_owners(batch, np.array(row)) | whole), length)
 
-    place = [F.max(name).alias(name) for name in ("doc_id", "text_hash", "start")]
-    return (
-        rows.mapInArrow(extract, _PASSAGES)
-        .groupBy("anchor", "passage")
-        .agg(F.count("*").alias("copies"), *place)
+    return _once_each(rows.mapInArrow(extract, _PASSAGES))
+
+
+def _with_rare_anchors(passages: DataFrame, length: int) -> DataFrame:
+    """Divide stored passages again, avoiding as anchors the substrings that many of them share.
+
+    Boilerplate and near copies put countless different strings under a few anchors, which would
+    span shards and leave all the work to the merge. What tells those strings apart is rare, and
+    anchoring them there scatters them. The counts cover all passages and have a fixed size.
+    """
+
+    def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in bounded_batches(batches, _TEXT_BYTES_PER_BATCH, "passage"):
+            yield substring_counts(bytes_and_offsets(batch["passage"])[0], length)
+
+    counts = summed_vector(passages.select("passage"), SUBSTRING_CELLS, counts_of)
+    context = passages.sparkSession.sparkContext
+    common = context.broadcast(counts >= _COMMON_FROM_PASSAGES + 2 * counts.mean())
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, _TEXT_BYTES_PER_BATCH, "passage"):
+            yield _divided(batch, length, common.value)
+
+    return _once_each(passages.mapInArrow(divide, _PASSAGES))
+
+
+def _divided(
+    stretches: pa.RecordBatch, length: int, common: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """Cut each ``passage`` where its anchor changes, keeping track of the place and ``copies``."""
+    found = passages_of(*bytes_and_offsets(stretches["passage"]), length, common)
+    content = stretches["passage"].to_pylist()
+    bounds = zip(found.text.tolist(), found.start.tolist(), found.end.tolist(), strict=True)
+    return pa.record_batch(
+        {
+            **_owners(stretches, found.text),
+            "start": stretches["start"].to_numpy()[found.text] + found.start,
+            "anchor": found.anchor,
+            "passage": [content[i][start : end + length - 1] for i, start, end in bounds],
+            "copies": stretches["copies"].take(found.text),
+        }
     )
 
 
+def _once_each(passages: DataFrame) -> DataFrame:
+    """Add up the ``copies`` of equal passages.
+
+    The place that comes with them is meaningful for a passage with one copy, and only those
+    can hold a single string.
+    """
+    place = [F.max(name).alias(name) for name in ("doc_id", "text_hash", "start")]
+    return passages.groupBy("anchor", "passage").agg(F.sum("copies").alias("copies"), *place)
+
+
 def _search_shards(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Ranges of single strings, and for each shard a sorted ``run`` of the strings at its edges.
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from costline.llm import queries
-from costline.llm.anchors import passages_of
+from costline.llm.anchors import passages_of, substring_counts
 from costline.llm.arrays import bytes_and_offsets
 from costline.llm.corpus import read_table
 from costline.llm.substring_dedup import remove_repeated_strings
@@ -92,6 +92,31 @@ def test_a_common_passage_is_merged_across_many_shards(spark, length, shard_byte
     assert_exact(spark, rows, length, shard_bytes=shard_bytes, strings_per_merge=500)
 
 
+def with_boilerplate(count):
+    return [f"{prose(i, 40)} {prose(0, 60)} {prose(count + i, 40)}" for i in range(1, count + 1)]
+
+
+def test_strings_around_boilerplate_are_anchored_on_what_tells_them_apart():
+    texts = with_boilerplate(300)
+    data, offsets = bytes_and_offsets(pa.array(texts))
+
+    def most_strings_under_one_anchor(common):
+        anchors = {}
+        for text, start, end, anchor in zip(*passages_of(data, offsets, 200, common), strict=True):
+            for i in range(offsets[text] + start, offsets[text] + end):
+                assert anchors.setdefault(data[i : i + 200].tobytes(), anchor) == anchor
+        return max(Counter(anchors.values()).values())
+
+    common = substring_counts(data, 200) >= 10
+    assert 10 * most_strings_under_one_anchor(common) < most_strings_under_one_anchor(None)
+
+
+def test_boilerplate_and_a_large_group_of_near_copies(spark):
+    words = prose(-1, 150).split()
+    edited = [" ".join([*words[: i % 150], f"é{i // 2}", *words[i % 150 :]]) for i in range(400)]
+    assert_exact(spark, list(enumerate(with_boilerplate(400) + edited + edited[:5])), 200)
+
+
 def test_the_query_agrees_with_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     documents = read_table(spark, data_dir, "documents").collect()
