@@ -64,8 +64,8 @@ def find_leaks(
     widths = {rules.window, *item_windows.agg(F.collect_set("width")).first()[0]}
     rows = texts(documents)
     windows = _windows(_templates(rows.select(row_key(), "text")), sorted(widths))
-    windows = windows.select("row_key", "window", "position", "values")
-    hits = sieved(windows, item_windows, "window").join(item_windows, "window")
+    suspects = sieved(windows.drop("words", "template"), item_windows, "window")
+    hits = suspects.select("row_key", _match_key(), "position", "values").join(item_windows, "key")
     leaks = spool(_leaks(_consistent_alignments(hits, rules), rules))
     return (
         rows.select("doc_id", "text_hash", row_key())
@@ -109,7 +109,7 @@ def _templates(rows: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """Add a row for each window: its ``width``, ``position``, hash and the words in it."""
+    """Add a row for each window: its ``width``, ``position``, hash, words and their kinds."""
     width, position, template = F.col("width"), F.col("position"), F.col("template")
     last = F.greatest(F.size(template) - width, F.lit(0))
     tokens = [F.when(width > step, F.get(template, position + step)) for step in range(max(widths))]
@@ -118,9 +118,23 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
         .withColumn("position", F.explode(F.sequence(F.lit(0), last)))
         .withColumn("window", F.xxhash64(width, *tokens))
         .withColumn("values", F.slice("words", position + 1, width))
+        .withColumn("kinds", F.slice(template, position + 1, width))
     )
 
 
+def _is_slot(kind: Column) -> Column:
+    return kind.isin(_NUMBER, _NAME, _UNIT)
+
+
+def _match_key() -> Column:
+    """The ``key`` that windows are joined on: the template, and the words if most are slots.
+
+    By its template alone, each run of numbers or names would pair with all in the benchmark.
+    """
+    mostly_slots = 2 * F.size(F.filter("kinds", _is_slot)) > F.col("width")
+    return F.xxhash64("window", F.when(mostly_slots, F.col("values"))).alias("key")
+
+
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The windows of each item, as it is written and as it reads without capitals."""
     text = F.col("text").cast("string")
@@ -140,13 +154,14 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         .filter(F.col("width") == F.least("item_tokens", F.lit(rules.window)))
         .select(
             "window",
+            _match_key(),
             "width",
             "item_id",
             "item_hash",
             "item_tokens",
             F.col("position").alias("item_position"),
             F.col("values").alias("item_values"),
-            F.slice("template", F.col("position") + 1, F.col("width")).alias("kinds"),
+            "kinds",
         )
         .distinct()
     )
@@ -166,7 +181,7 @@ def _consistent_alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
         F.col("item_values").alias("old"),
         F.col("values").alias("new"),
     )
-    slots = F.filter(filled, lambda token: token.kind.isin(_NUMBER, _NAME, _UNIT))
+    slots = F.filter(filled, lambda token: _is_slot(token.kind))
     unchanged = F.col("values") == F.col("item_values")
     positions = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
 
@@ -182,13 +197,11 @@ def _consistent_alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
     consistent = F.size(pairs) - conflicts >= rules.min_consistency * F.size(pairs)
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     return (
-        hits.withColumn("slots", slots)
-        .withColumn("counts", unchanged | (2 * F.size("slots") <= F.col("width")))
-        .groupBy("row_key", "item_id", "item_tokens", "item_hash", shift)
+        hits.groupBy("row_key", "item_id", "item_tokens", "item_hash", shift)
         .agg(
-            gathered(F.when(F.col("counts"), positions)).alias("matched"),
+            gathered(positions).alias("matched"),
             gathered(F.when(unchanged, positions)).alias("verbatim"),
-            gathered(F.col("slots")).alias("substitutions"),
+            gathered(slots).alias("substitutions"),
         )
         .withColumn("covered", F.when(consistent, F.col("matched")).otherwise(F.col("verbatim")))
     )
