@@ -57,9 +57,11 @@ class HotKeys:
         """Add ``salts``, the number of parts to split the row's key into: 1 unless it is hot."""
         return rows.join(self._salts, self._key, "left").fillna({"salts": 1})
 
-    def join(self, rows: DataFrame, table: DataFrame, *further_keys: str) -> DataFrame:
-        """Join documents to ``table``, dealing those of a hot key over a ``salt`` by their id."""
-        dealt = self.with_salt_count(rows).withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
+    def join(
+        self, rows: DataFrame, table: DataFrame, *further_keys: str, dealt_by: str = "doc_id"
+    ) -> DataFrame:
+        """Join rows to ``table``, dealing those of a hot key over a ``salt`` by another column."""
+        dealt = self.with_salt_count(rows).withColumn("salt", F.pmod(F.xxhash64(dealt_by), "salts"))
         repeated = self.with_salt_count(table).withColumn(
             "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
         )

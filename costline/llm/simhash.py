@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -66,11 +66,12 @@ def near_duplicates(documents: DataFrame, rules: SimHashRules = SimHashRules())
     Adds to :func:`fingerprints` the ``component_id``, which is the group's smallest id, and
     ``kept``, which holds for exactly one row with that id, even if rows repeat. A null id comes
     after all others. Empty texts are linked like any other. Only distinct fingerprints are
-    searched, so copies add no work.
+    searched, so copies add no work, and they are spread over tasks even if they share an id.
     """
-    seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    fingerprinted = fingerprints(documents, rules)
+    seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "row")
     with releasing_shuffles(documents.sparkSession):
-        members = spool(fingerprints(documents, rules))
+        members = spool(fingerprinted.withColumn("row", F.monotonically_increasing_id()))
         classes = spool(members.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
         distinct = classes.select("fingerprint")
         plan = plan_search(distinct, rules.max_distance, rules.probe_cost)
@@ -83,11 +84,11 @@ def near_duplicates(documents: DataFrame, rules: SimHashRules = SimHashRules())
     groups = classes.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("leader")
     )
-    repeats = Window.partitionBy("fingerprint", "salt", "doc_id").orderBy("text_hash")
-    return HotKeys(members, "fingerprint").join(members, groups).select(
-        *members.columns,
+    matched = HotKeys(members, "fingerprint").join(members, groups, dealt_by="row")
+    return matched.select(
+        *fingerprinted.columns,
         F.col("leader.doc_id").alias("component_id"),
-        ((seniority == F.col("leader")) & (F.row_number().over(repeats) == 1)).alias("kept"),
+        (seniority == F.col("leader")).alias("kept"),
     )
 
 

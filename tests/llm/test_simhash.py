@@ -129,3 +129,9 @@ def test_the_query_agrees_with_brute_force(spark, data_dir):
     assert unordered(found) == unordered(
         (doc_id, f"{fingerprint:016x}", component) for doc_id, fingerprint, component in expected
     )
+
+
+def test_one_of_many_identical_rows_is_kept(spark, no_broadcast):
+    copies = table(spark, [(None, prose(1, 20))] * 400).repartition(4)
+    rows = near_duplicates(copies).collect()
+    assert len(rows) == 400 and sum(row.kept for row in rows) == 1
