@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costline.llm.corpus import texts
 from costline.session import shuffle_partitions
+from costline.workspace import spool
 
 # The published generator is key * 2862933555777941757 + 1 modulo 2**64. ANSI arithmetic does not
 # wrap, so it runs on 32-bit halves; a negative low half keeps every product within 63 bits.
@@ -58,17 +59,20 @@ def assign_shards(documents: DataFrame, shards: int, *described_by: Column) -> D
 
     Returns these with ``doc_id`` and the ``described_by`` expressions, which may use ``text``;
     the texts themselves are not shuffled. Rows that repeat an id get slots of their own. A shard
-    is numbered in blocks by many tasks, and only the size of each block is broadcast.
+    is numbered in blocks by many tasks, and only the size of each block is broadcast. Id and text
+    together choose the block, so the texts under a null or much-used id are spread too.
     """
     partitions = shuffle_partitions(documents.sparkSession)
     blocks = math.ceil(_BLOCKS_PER_PARTITION * partitions / shards)
-    rank = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("slot")), 32)
-    placed = texts(documents).select(
-        "doc_id",
-        *described_by,
-        shard_of(F.col("doc_id"), shards).alias("shard"),
-        F.shiftright(rank * blocks, 32).alias("block"),
-        F.struct(rank, "doc_id", "text_hash").alias("order"),
+    rank = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit("slot")), 32)
+    placed = spool(
+        texts(documents).select(
+            "doc_id",
+            *described_by,
+            shard_of(F.col("doc_id"), shards).alias("shard"),
+            F.shiftright(rank * blocks, 32).alias("block"),
+            F.struct(rank.alias("rank"), "doc_id", "text_hash").alias("order"),
+        )
     )
     before = Window.partitionBy("shard").orderBy("block")
     block_starts = (

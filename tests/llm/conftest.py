@@ -30,3 +30,11 @@ def no_broadcast(spark):
     yield
     spark.conf.unset(BROADCAST_LIMIT_SETTING)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep small shuffle partitions apart, so that a test sees how rows are spread."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +65,14 @@ def test_odd_rows_each_get_a_slot_whatever_their_order(spark):
     assert unordered(assign_shards(table(spark, rows[::-1], 1), 3).collect()) == unordered(placed)
 
 
+def test_texts_without_an_id_are_numbered_by_several_tasks(spark, fixed_partitions):
+    unnamed = spark.range(4000).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text")
+    placed = assign_shards(unnamed, 2).withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == 4000
+    assert_gapless(placed)
+    assert max(Counter(row.task for row in placed).values()) < 2000
+
+
 def test_written_shards_hold_the_assigned_rows(spark, tmp_path):
     documents = table(spark, odd_rows())
     write_shards(documents, str(tmp_path / "shards"), 4)
