@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.llm.corpus import keep_rows, texts
@@ -33,7 +33,8 @@ def exact_duplicates(
     Returns ``doc_id``, ``text_hash``, ``digest``, ``keep_id``, ``group_size`` and ``kept`` for
     every row. Texts are compared in full, so a digest collision never merges two groups. Null
     and empty texts form one group. Repeated rows each count, a null id loses to any other, and
-    exactly one row of every group is ``kept``.
+    exactly one row of every group is ``kept``. A large group is spread over tasks even if all its
+    rows share an id.
     """
     contents = (
         texts(documents)
@@ -41,7 +42,7 @@ def exact_duplicates(
         .withColumn("digest", digest(F.col("content")))
     )
     with releasing_shuffles(documents.sparkSession):
-        members = spool(contents.drop("content"))
+        members = _numbered(contents.drop("content"))
         hot = HotKeys(members, "digest")
         winners = _salt_winners(hot.with_salt_count(contents))
         # The winner of a digest's only salt has met all its copies, so its text can stay behind.
@@ -49,13 +50,15 @@ def exact_duplicates(
         groups = spool(_combine(contested).drop("content"))
 
     collisions = groups.groupBy("digest").agg(F.sum("distinct_texts").alias("n")).filter("n > 1")
-    if collisions.isEmpty():
-        group, matched = ["digest"], hot.join(members, groups)
-    else:
-        group, matched = ["digest", "content"], hot.join(contents, _combine(winners), "content")
-
-    repeat = F.row_number().over(Window.partitionBy(*group, "salt", "doc_id").orderBy("text_hash"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (repeat == 1)
+    further_keys = [] if collisions.isEmpty() else ["content"]
+    if further_keys:
+        members, groups = _numbered(contents), _combine(winners)
+
+    group = ["digest", *further_keys]
+    last = F.max(F.struct("doc_id", "text_hash", "row"))
+    keepers = members.groupBy(*group).agg(last["row"].alias("keep_row"))
+    matched = hot.join(members, groups.join(keepers, group), *further_keys, dealt_by="row")
+    kept = F.col("row") == F.col("keep_row")
     return matched.select(
         "doc_id", "text_hash", "digest", "keep_id", "group_size", kept.alias("kept")
     )
@@ -66,6 +69,11 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     return keep_rows(documents, exact_duplicates(documents), F.col("kept"))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a unique ``row`` number, and store it so that no retried task can change it."""
+    return spool(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _salt_winners(contents: DataFrame) -> DataFrame:
     """Deduplicate within each task, then merge the tasks that share a salt.
 

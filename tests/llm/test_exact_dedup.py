@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +54,14 @@ def test_a_hot_key_is_joined_in_parts(spark):
     assert max(parts) < 500
 
 
+def test_identical_rows_are_spread_over_tasks(spark, no_broadcast, fixed_partitions):
+    copies = spark.range(4000).select(F.lit(7).alias("doc_id"), F.lit("one page").alias("text"))
+    found = exact_duplicates(copies).withColumn("task", F.spark_partition_id()).collect()
+    assert sum(row.kept for row in found) == 1
+    assert {(row.keep_id, row.group_size) for row in found} == {(7, 4000)}
+    assert max(Counter(row.task for row in found).values()) < 2500
+
+
 def test_the_query_agrees_with_its_sql(spark, data_dir):
     expected = sql_result(queries.sql_definition("exact_duplicates"), data_dir)
     assert_same_rows(queries.exact_duplicates(spark, data_dir), expected)
