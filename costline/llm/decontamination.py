@@ -31,6 +31,7 @@ UNITS = frozenset(
 
 _TOKEN = r"[0-9]+(?:[.,][0-9]+)*+|[\p{L}\p{M}]+"
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
+_MIN_ITEM_LITERALS = 2
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,11 @@ class LeakRules:
     A document leaks an item if matching windows cover ``min_tokens`` of it, or all of a shorter
     item. An item shorter than ``window`` is one window; below ``min_item_tokens`` it is a common
     phrase and is not looked for. At least ``min_consistency`` of the substitutions must be
-    one to one, and a window that is mostly slots must match with its very values.
+    one to one.
+
+    A window that is mostly slots matches with its very values, or with any values as part of a
+    longer stretch: one with half a window's worth of literal words, or all that the item has.
+    An item with at most one literal word is a bare list, which only its values identify.
     """
 
     window: int = 8
@@ -60,12 +65,20 @@ def find_leaks(
     a whole item in lower or upper case. Empty texts match nothing, repeated documents each get
     their result, and repeated items count once.
     """
-    item_windows = _item_windows(benchmark, rules)
+    items = _item_windows(benchmark, rules)
+    item_windows = _item_table(items, _match_key())
+    item_stretches = _item_table(_item_stretches(items, rules), _stretch_key(), "lead")
     widths = {rules.window, *item_windows.agg(F.collect_set("width")).first()[0]}
     rows = texts(documents)
     windows = _windows(_templates(rows.select(row_key(), "text")), sorted(widths))
     suspects = sieved(windows.drop("words", "template"), item_windows, "window")
-    hits = suspects.select("row_key", _match_key(), "position", "values").join(item_windows, "key")
+    suspects = suspects.select("row_key", "window", _match_key(), "position", "values")
+    if item_stretches.isEmpty():
+        hits = _hits(suspects, item_windows)
+    else:
+        suspects = spool(suspects)
+        stretches = _document_stretches(rows, suspects, item_stretches)
+        hits = _hits(suspects, item_windows).unionByName(_hits(stretches, item_stretches))
     leaks = spool(_leaks(_consistent_alignments(hits, rules), rules))
     return (
         rows.select("doc_id", "text_hash", row_key())
@@ -110,29 +123,46 @@ def _templates(rows: DataFrame) -> DataFrame:
 
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     """Add a row for each window: its ``width``, ``position``, hash, words and their kinds."""
-    width, position, template = F.col("width"), F.col("position"), F.col("template")
-    last = F.greatest(F.size(template) - width, F.lit(0))
-    tokens = [F.when(width > step, F.get(template, position + step)) for step in range(max(widths))]
+    last = F.greatest(F.size("template") - F.col("width"), F.lit(0))
     return (
         templates.withColumn("width", F.explode(F.lit(widths)))
         .withColumn("position", F.explode(F.sequence(F.lit(0), last)))
-        .withColumn("window", F.xxhash64(width, *tokens))
-        .withColumn("values", F.slice("words", position + 1, width))
-        .withColumn("kinds", F.slice(template, position + 1, width))
+        .withColumn("window", _window_hash(F.col("position"), max(widths)))
+        .withColumns(_contents())
     )
 
 
+def _window_hash(start: Column, max_width: int) -> Column:
+    width = F.col("width")
+    tokens = [F.when(width > step, F.get("template", start + step)) for step in range(max_width)]
+    return F.xxhash64(width, *tokens)
+
+
+def _contents() -> dict[str, Column]:
+    """The ``values`` and ``kinds`` of the ``width`` tokens from ``position`` on."""
+    first, width = F.col("position") + 1, F.col("width")
+    return {"values": F.slice("words", first, width), "kinds": F.slice("template", first, width)}
+
+
 def _is_slot(kind: Column) -> Column:
     return kind.isin(_NUMBER, _NAME, _UNIT)
 
 
+def _is_mostly_slots() -> Column:
+    return 2 * F.size(F.filter("kinds", _is_slot)) > F.col("width")
+
+
 def _match_key() -> Column:
     """The ``key`` that windows are joined on: the template, and the words if most are slots.
 
     By its template alone, each run of numbers or names would pair with all in the benchmark.
+    With other values, such a window is found through :func:`_item_stretches`.
     """
-    mostly_slots = 2 * F.size(F.filter("kinds", _is_slot)) > F.col("width")
-    return F.xxhash64("window", F.when(mostly_slots, F.col("values"))).alias("key")
+    return F.xxhash64("window", F.when(_is_mostly_slots(), F.col("values"))).alias("key")
+
+
+def _stretch_key() -> Column:
+    return F.xxhash64("kinds").alias("key")
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -149,24 +179,97 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         .filter(F.col("item_tokens") >= rules.min_item_tokens)
     )
     widths = list(range(min(rules.min_item_tokens, rules.window), rules.window + 1))
-    windows = (
-        _windows(items, widths)
-        .filter(F.col("width") == F.least("item_tokens", F.lit(rules.window)))
-        .select(
-            "window",
-            _match_key(),
-            "width",
-            "item_id",
-            "item_hash",
-            "item_tokens",
-            F.col("position").alias("item_position"),
-            F.col("values").alias("item_values"),
-            "kinds",
+    return _windows(items, widths).filter(
+        F.col("width") == F.least("item_tokens", F.lit(rules.window))
+    )
+
+
+def _item_stretches(windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """Widen the windows that are mostly slots, in each way that takes in enough literal words.
+
+    A stretch is looked for wherever its ``window`` occurs: one that holds a literal word and
+    starts ``lead`` tokens into it.
+    """
+    literals, start = F.col("literals"), F.col("position")
+    end = start + F.col("width")
+    places = F.transform("template", lambda kind, place: F.when(~_is_slot(kind), place))
+    wanted = F.least(F.size(literals), F.lit((rules.window + 1) // 2))
+
+    def literals_before(limit: Column) -> Column:
+        return F.size(F.filter(literals, lambda place: place < limit))
+
+    first_literals = F.sequence(
+        F.greatest(literals_before(end) - wanted, F.lit(0)),
+        F.least(literals_before(start), F.size(literals) - wanted),
+    )
+    low = F.least(start, F.get(literals, F.col("first_literal")))
+    high = F.greatest(end, F.get(literals, F.col("first_literal") + wanted - 1) + 1)
+    anchor = F.least(F.get(literals, F.col("first_literal")), high - F.col("width"))
+    # A long stretch from deep inside a run of slots holds a shorter one that is a leak already.
+    redundant = (
+        (literals_before(start) == literals_before(end))
+        & (high - low > rules.min_tokens)
+        & (start > 0)
+        & (end < F.col("item_tokens"))
+    )
+    return (
+        windows.filter(_is_mostly_slots())
+        .withColumn("literals", F.array_compact(places))
+        .filter(F.size(literals) >= _MIN_ITEM_LITERALS)
+        .withColumn("first_literal", F.explode(first_literals))
+        .filter(~redundant)
+        .withColumns(
+            {
+                "window": _window_hash(anchor, rules.window),
+                "lead": anchor - low,
+                "position": low,
+                "width": high - low,
+            }
         )
-        .distinct()
+        .withColumns(_contents())
     )
+
+
+def _item_table(parts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Windows or stretches of items, each once, stored for joining."""
+    distinct = parts.select(
+        "window",
+        *keys,
+        "width",
+        "item_id",
+        "item_hash",
+        "item_tokens",
+        F.col("position").alias("item_position"),
+        F.col("values").alias("item_values"),
+        "kinds",
+    ).distinct()
     payload = 2 * (F.octet_length(F.array_join("item_values", "")) + 16 * F.col("width"))
-    return lookup_table(windows, payload)
+    return lookup_table(distinct, payload)
+
+
+def _document_stretches(
+    rows: DataFrame, suspects: DataFrame, item_stretches: DataFrame
+) -> DataFrame:
+    """The stretches around suspect windows, each cut once however many items call for it."""
+    shapes = lookup_table(item_stretches.select("window", "lead", "width").distinct())
+    spans = (
+        suspects.join(shapes, "window")
+        .withColumn("position", F.col("position") - F.col("lead"))
+        .filter(F.col("position") >= 0)
+        .groupBy("row_key")
+        .agg(F.collect_set(F.struct("position", "width")).alias("spans"))
+    )
+    spans = lookup_table(spans, 32 * F.size("spans"))
+    return (
+        _templates(rows.select(row_key(), "text").join(spans, "row_key"))
+        .select("row_key", "words", "template", F.inline("spans"))
+        .withColumns(_contents())
+        .select("row_key", _stretch_key(), "position", "values")
+    )
+
+
+def _hits(parts: DataFrame, item_parts: DataFrame) -> DataFrame:
+    return parts.drop("window").join(item_parts.drop("window", "lead"), "key")
 
 
 def _consistent_alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
