@@ -2,8 +2,11 @@
 
 The counts stay in Spark, as blocks (see :mod:`costline.llm.tallies`). A trigram ``u v w`` is
 filed under its context, and the bigrams that start with ``v`` are sent wherever a context that
-ends with ``v`` is filed. One shard can therefore answer ``P(w | u v)`` alone, and scoring a
-corpus is one join of its trigrams with the shards.
+ends with ``v`` is filed. One shard can therefore answer ``P(w | u v)`` up to the unigram
+probability of ``w``, which is broadcast for frequent words and sharded for all others.
+
+Words and n-grams are told apart by 64-bit hashes. A matrix of n-grams has a row for each of
+their words, in the order ``v, u, w``.
 """
 
 import math
@@ -28,7 +31,14 @@ from costline.llm.arrays import (
     word_bounds,
 )
 from costline.llm.corpus import texts
-from costline.llm.tallies import BLOCKS, dealt, sum_by_shard, summed_vector, tallies_in
+from costline.llm.tallies import (
+    BLOCKS,
+    dealt,
+    sum_by_shard,
+    summed_vector,
+    tallied,
+    tallies_in,
+)
 from costline.workspace import releasing_shuffles, spool
 
 WORD_BITS = 21
@@ -36,15 +46,16 @@ VOCABULARY = 2**WORD_BITS
 TEXT_BYTES_PER_BATCH = 4 * 2**20
 
 _BOUNDARY = 0
+_SLOT_MASK = VOCABULARY - 1
+_SLOTS_PER_SHARD = 2**13
 _SHARD_RANGE = (8, 2**20)
 _SPARSE_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
-def word_slots(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's words and then a boundary, hashed into the vocabulary, and how many that makes.
+def word_hashes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's words and then a boundary, hashed to 64 bits, and how many that makes.
 
-    Words lie between ASCII white space and keep their case and punctuation. Hashing gives every
-    word a place, so that the vocabulary has a fixed size and nothing is unknown.
+    Words lie between ASCII white space and keep their case and punctuation.
     """
     data, offsets = bytes_and_offsets(strings)
     starts, ends, counts = word_bounds(data, offsets)
@@ -60,8 +71,7 @@ def word_slots(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word = np.repeat(long_words, parts)
     positions = starts[word] + 8 * expand_ranges(np.ones_like(parts), parts)
     np.add.at(hashes, word, part_hashes(positions, ends[word] - positions))
-    slots = np.maximum(hashes.view(np.int64) & VOCABULARY - 1, _BOUNDARY + 1)
-    return np.insert(slots, np.cumsum(counts), _BOUNDARY), counts + 1
+    return np.insert(hashes.view(np.int64), np.cumsum(counts), _BOUNDARY), counts + 1
 
 
 def with_words(documents: DataFrame) -> DataFrame:
@@ -70,40 +80,89 @@ def with_words(documents: DataFrame) -> DataFrame:
 
 
 def without_first_word(trigrams: np.ndarray) -> np.ndarray:
-    """The key of ``v w`` for each key of ``u v w``, which packs its words as ``v, u, w``."""
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & VOCABULARY - 1
+    """The bigram ``v w`` of each trigram ``u v w``."""
+    return trigrams[::2]
+
+
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each n-gram. Where all words have short numbers, it is those end to end."""
+    keys = np.zeros(grams.shape[1], np.int64)
+    for words in grams:
+        keys = keys << WORD_BITS | words & _SLOT_MASK
+    return keys ^ _mixed(grams >> WORD_BITS)
+
+
+def packed(grams: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    """A tally of n-grams: their keys, the high bits of each word (mostly 0), then the values."""
+    return np.vstack([keys_of(grams), grams >> WORD_BITS, *values])
+
+
+def unpacked(tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of :func:`packed` with one row of values."""
+    high_bits = tally[1:-1]
+    low_bits = tally[0] ^ _mixed(high_bits)
+    grams = high_bits << WORD_BITS
+    for place, words in enumerate(grams[::-1]):
+        words |= low_bits >> place * WORD_BITS & _SLOT_MASK
+    return grams, tally[-1]
+
+
+def is_rare(words: np.ndarray) -> np.ndarray:
+    """Which words have no short number, and so no place in the broadcast unigrams."""
+    return words >> WORD_BITS != 0
 
 
 @dataclass(frozen=True)
 class Layout:
     """How words are numbered and contexts are sharded.
 
-    Frequent words get small numbers, which compress well. The contexts that end with one of
-    them are dealt over as many shards as ``spread`` says; its last entry serves all later words.
+    The low bits of a hash name a slot, and a frequent word of each slot gets a short number, which
+    compresses well. ``word_masks`` has what turns that word's hash into its number by exclusive
+    or. The slot's other words keep 64 bits, so numbering never merges two words.
+
+    The contexts that end in one of the most used slots are dealt over as many shards as
+    ``spread`` says; its last entry serves all later slots.
     """
 
-    word_numbers: Broadcast
+    word_masks: Broadcast
     spread: np.ndarray
     shards: int
 
     def trigrams(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The trigram key of each word and closing boundary, and how many each text has."""
-        slots, counts = word_slots(strings)
-        numbers = self.word_numbers.value
-        words = numbers[np.concatenate([[_BOUNDARY] * 2, slots])].astype(np.int64)
-        first, middle, last = words[:-2].copy(), words[1:-1], words[2:]
-        first[offsets_of(counts)[:-1]] = numbers[_BOUNDARY]
-        return (middle << WORD_BITS | first) << WORD_BITS | last, counts
+        """The trigram of each word and closing boundary, and how many each text has."""
+        hashes, counts = word_hashes(strings)
+        words = np.concatenate([[_BOUNDARY] * 2, hashes])
+        words ^= self.word_masks.value[words & _SLOT_MASK]
+        trigrams = np.stack([words[1:-1], words[:-2], words[2:]])
+        trigrams[1, offsets_of(counts)[:-1]] = words[0]
+        return trigrams, counts
+
+    def home_of(self, words: np.ndarray) -> np.ndarray:
+        """The shard that holds each word's unigram, and the first of those with its contexts."""
+        return bucket_of(words, self.shards)
 
     def spread_of(self, words: np.ndarray) -> np.ndarray:
         """Over how many consecutive shards the contexts that end with each word are dealt."""
-        return self.spread.take(words, mode="clip")
+        return self.spread.take(words & _SLOT_MASK, mode="clip")
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard that holds each trigram's context."""
-        middle = trigrams >> 2 * WORD_BITS
-        step = bucket_of(trigrams >> WORD_BITS, self.spread_of(middle))
-        return (bucket_of(middle, self.shards) + step) % self.shards
+        step = bucket_of(keys_of(trigrams[:2]), self.spread_of(trigrams[0]))
+        return (self.home_of(trigrams[0]) + step) % self.shards
+
+
+@dataclass(frozen=True)
+class UnigramSmoothing:
+    """What the unigrams of all shards have in common. ``floor`` is an unseen word's probability."""
+
+    discounts: np.ndarray
+    total: int
+    floor: float
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of a word that follows so many different words."""
+        own_share = (counts - self.discounts.take(counts, mode="clip")) / max(self.total, 1)
+        return (own_share + self.floor).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -111,12 +170,14 @@ class LanguageModel:
     """Stored ``counts`` (``order``, ``shard``, ``block``), and the parts of a fixed size.
 
     ``discounts`` has, for each order, what is taken off counts of 0, 1, 2 and more.
+    ``unigram_probabilities`` serves the words with short numbers.
     """
 
     layout: Layout
     counts: DataFrame
     discounts: dict[int, np.ndarray]
     unigram_probabilities: Broadcast
+    unigram_smoothing: UnigramSmoothing
 
 
 def train_language_model(trusted: DataFrame, words_per_shard: int = 2**20) -> LanguageModel:
@@ -127,42 +188,50 @@ def train_language_model(trusted: DataFrame, words_per_shard: int = 2**20) -> La
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH):
-            tally = np.stack(np.unique(layout.trigrams(batch["text"])[0], return_counts=True))
-            yield dealt(tally, layout.shard_of(tally[0]))
+            trigrams, counts = _distinct(layout.trigrams(batch["text"])[0])
+            yield dealt(packed(trigrams, counts), layout.shard_of(trigrams))
 
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, _ in tallies_in(batches):
-            tally = np.stack(np.unique(without_first_word(keys), return_counts=True))
-            yield dealt(tally, bucket_of(tally[0] >> WORD_BITS, layout.shards))
+        for grams, _ in map(unpacked, tallies_in(batches)):
+            grams, counts = _distinct(without_first_word(grams) if len(grams) == 3 else grams[1:])
+            yield dealt(packed(grams, counts), layout.home_of(grams[0]))
 
     def send_to_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tally in tallies_in(batches):
-            words = tally[0] >> WORD_BITS
-            home, spread = bucket_of(words, layout.shards), layout.spread_of(words)
+            (words, _), _ = unpacked(tally)
+            home, spread = layout.home_of(words), layout.spread_of(words)
             for step in range(spread.max()):
                 going = spread > step
                 tally, home, spread = tally[:, going], home[going], spread[going]
                 yield dealt(tally, (home + step) % layout.shards)
 
-    def last_words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for keys, _ in tallies_in(batches):
-            yield np.bincount(keys & VOCABULARY - 1, minlength=VOCABULARY)
+    def frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        by_number = np.zeros(VOCABULARY, np.int64)
+        for (words,), counts in map(unpacked, tallies_in(batches)):
+            by_number[words[~is_rare(words)]] = counts[~is_rare(words)]
+        yield by_number
 
     with releasing_shuffles(spark):
-        trigrams = spool(sum_by_shard(rows.mapInArrow(count_trigrams, BLOCKS)))
-        bigrams = spool(sum_by_shard(trigrams.mapInArrow(count_continuations, BLOCKS)))
-        unigrams = summed_vector(bigrams, VOCABULARY, last_words)
-        discounts = {3: _stored_discounts(trigrams), 2: _stored_discounts(bigrams)}
-    discounts[1] = estimate_discounts(_counts_of_counts(unigrams))
-    seen = np.flatnonzero(unigrams)
-    probabilities = SmoothedCounts(np.stack([seen, unigrams[seen]]), discounts[1]).probabilities(
-        np.arange(VOCABULARY), 1 / VOCABULARY
+        stored = {3: spool(sum_by_shard(rows.mapInArrow(count_trigrams, BLOCKS), key_rows=4))}
+        for order in (2, 1):
+            continued = stored[order + 1].mapInArrow(count_continuations, BLOCKS)
+            stored[order] = spool(sum_by_shard(continued, key_rows=order + 1))
+        frequent = summed_vector(stored[1], VOCABULARY, frequent_words)
+        histograms = {order: _counts_of_counts(blocks) for order, blocks in stored.items()}
+    discounts = {order: estimate_discounts(found) for order, found in histograms.items()}
+    total = int(histograms[2].sum())
+    taken = histograms[1] @ discounts[1].take(np.arange(len(histograms[1])), mode="clip")
+    possible_words = max(VOCABULARY, histograms[1].sum() + 1)
+    floor = (taken / total if total else 1) / possible_words
+    smoothing = UnigramSmoothing(discounts[1], total, floor)
+    counts = (
+        stored[3]
+        .withColumn("order", F.lit(3))
+        .union(stored[2].mapInArrow(send_to_contexts, BLOCKS).withColumn("order", F.lit(2)))
+        .union(stored[1].withColumn("order", F.lit(1)))
     )
-    counts = trigrams.withColumn("order", F.lit(3)).union(
-        bigrams.mapInArrow(send_to_contexts, BLOCKS).withColumn("order", F.lit(2))
-    )
-    shared = spark.sparkContext.broadcast(probabilities.astype(np.float32))
-    return LanguageModel(layout, counts, discounts, shared)
+    shared = spark.sparkContext.broadcast(smoothing.probabilities(frequent))
+    return LanguageModel(layout, counts, discounts, shared, smoothing)
 
 
 def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -176,53 +245,86 @@ def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 
 class SmoothedCounts:
-    """One order's counts within a shard. A key is a context followed by the word it predicts."""
+    """One order's counts within a shard. An n-gram is a context and then the word it predicts."""
 
     def __init__(self, tally: np.ndarray, discounts: np.ndarray):
-        self._keys, counts = tally
+        grams, counts = unpacked(tally)
         taken = discounts.take(counts, mode="clip")
-        starts = run_starts(self._keys >> WORD_BITS)
-        totals = np.add.reduceat(counts, starts)
-        self._contexts = self._keys[starts] >> WORD_BITS
-        self._own_share = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(counts)))
-        self._share_left = np.add.reduceat(taken, starts) / totals
+        self._keys = tally[0].copy()
+        self._contexts, context = np.unique(keys_of(grams[:-1]), return_inverse=True)
+        totals = np.bincount(context, counts)
+        self._own_share = (counts - taken) / totals[context]
+        self._share_left = np.bincount(context, taken) / totals
 
-    def probabilities(self, keys: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
-        """Each discounted frequency, plus the lower order's share of what its context gave up."""
-        share_left = _look_up(self._contexts, self._share_left, keys >> WORD_BITS, 1.0)
-        return _look_up(self._keys, self._own_share, keys, 0.0) + share_left * lower_order
+    def shares(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each discounted frequency, and what its context gave up to the lower order."""
+        share_left = look_up(self._contexts, self._share_left, keys_of(grams[:-1]), 1.0)
+        return look_up(self._keys, self._own_share, keys_of(grams), 0.0), share_left
 
 
-def _look_up(known: np.ndarray, values: np.ndarray, keys: np.ndarray, default: float) -> np.ndarray:
+def look_up(known: np.ndarray, values: np.ndarray, keys: np.ndarray, default: float) -> np.ndarray:
+    """The value of each key among the sorted ``known`` ones."""
     if not len(known):
         return np.full(len(keys), default)
     places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
     return np.where(known[places] == keys, values[places], default)
 
 
-def _layout(rows: DataFrame, words_per_shard: int) -> Layout:
-    def slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH):
-            yield np.bincount(word_slots(batch["text"])[0], minlength=VOCABULARY)
+def _mixed(high_bits: np.ndarray) -> np.ndarray:
+    """A hash of each column, which is 0 for a column of zeros."""
+    mixed = np.zeros(high_bits.shape[1], np.int64)
+    rare = np.flatnonzero(high_bits.any(axis=0))
+    for bits in high_bits[:, rare]:
+        mixed[rare] = scrambled(mixed[rare] + bits).view(np.int64)
+    return mixed
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram once, in the order of their keys, and how often it occurs."""
+    keys = keys_of(grams)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return grams.take(order[starts], axis=1), np.diff(starts, append=len(keys))
 
-    frequencies = summed_vector(rows, VOCABULARY, slot_counts)
+
+def _slot_leaders(tally: np.ndarray) -> np.ndarray:
+    """From a tally of word hashes, the most frequent one of each slot, with the slot's count."""
+    hashes, counts = tally[:, np.lexsort((-tally[1], tally[0] & _SLOT_MASK))]
+    starts = run_starts(hashes & _SLOT_MASK)
+    return np.stack([hashes[starts], np.add.reduceat(counts, starts)])
+
+
+def _layout(rows: DataFrame, words_per_shard: int) -> Layout:
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = (
+            np.stack(np.unique(word_hashes(batch["text"])[0], return_counts=True))
+            for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH)
+        )
+        for tally in map(_slot_leaders, tallied(counted, max_keys=2**20)):
+            yield dealt(tally, (tally[0] & _SLOT_MASK) // _SLOTS_PER_SHARD)
+
+    def elect(_: int, tally: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(list(_slot_leaders(tally)), names=["word", "count"])
+
+    nominees = rows.mapInArrow(nominate, BLOCKS)
+    leaders = sum_by_shard(nominees, elect, "word long, count long").toArrow()
+    hashes = leaders["word"].to_numpy()
+    masks, frequencies = np.zeros((2, VOCABULARY), np.int64)
+    masks[:] = np.arange(VOCABULARY)
+    masks[hashes & _SLOT_MASK] = hashes
+    frequencies[hashes & _SLOT_MASK] = leaders["count"].to_numpy()
     by_frequency = np.argsort(-frequencies, kind="stable")
-    numbers = np.empty(VOCABULARY, np.int32)
-    numbers[by_frequency] = np.arange(VOCABULARY)
+    masks[by_frequency] ^= np.arange(VOCABULARY)
     total = max(1, frequencies.sum())
     shards = int(np.clip(math.ceil(total / words_per_shard), *_SHARD_RANGE))
     # No word's contexts should fill more than a quarter of a shard.
     spread = np.ceil(frequencies[by_frequency[: 4 * shards]] * (4 * shards / total))
     spread = np.clip(spread, 1, shards).astype(np.int64)
-    return Layout(rows.sparkSession.sparkContext.broadcast(numbers), spread, shards)
-
-
-def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=6)
+    return Layout(rows.sparkSession.sparkContext.broadcast(masks), spread, shards)
 
 
-def _stored_discounts(blocks: DataFrame) -> np.ndarray:
+def _counts_of_counts(blocks: DataFrame) -> np.ndarray:
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (_counts_of_counts(counts) for _, counts in tallies_in(batches))
+        return (np.bincount(np.minimum(tally[-1], 5), minlength=6) for tally in tallies_in(batches))
 
-    return estimate_discounts(summed_vector(blocks, 6, per_block))
+    return summed_vector(blocks, 6, per_block)

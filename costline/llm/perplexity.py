@@ -15,10 +15,14 @@ from costline.llm.corpus import texts
 from costline.llm.joins import lookup_table
 from costline.llm.kneser_ney import (
     TEXT_BYTES_PER_BATCH,
-    VOCABULARY,
     LanguageModel,
     Layout,
     SmoothedCounts,
+    is_rare,
+    keys_of,
+    look_up,
+    packed,
+    unpacked,
     with_words,
     without_first_word,
 )
@@ -27,7 +31,7 @@ from costline.llm.tallies import (
     dealt,
     from_block,
     rows_of,
-    sum_by_shard,
+    summed,
     summed_vector,
     tallied,
 )
@@ -35,7 +39,8 @@ from costline.workspace import releasing_shuffles, spool
 
 # Log probabilities are added up as whole numbers of this unit, so their order does not matter.
 _UNITS_PER_NAT = 2**16
-_QUESTIONS = 0
+_QUESTIONS, _COSTS = 0, -1
+_QUESTIONS_PER_REPLY = 2**18
 
 
 def perplexities(
@@ -62,9 +67,9 @@ def perplexities(
         lots = []
         for lot in range(passes):
             questions = _questions(rows, model.layout, copies, lot, passes)
-            blocks = counts.filter(F.col("shard") % passes == lot).unionByName(questions)
-            answers = _answers(blocks, model, buckets=int(copies[-1]))
-            lots.append(spool(sum_by_shard(answers, _as_rows, "owner long, cost long, words long")))
+            asked = counts.filter((F.col("order") > 1) & (F.col("shard") % passes == lot))
+            answers = _answers(asked.unionByName(questions), model, copies)
+            lots.append(spool(_costs(counts.filter("order = 1").unionByName(answers), model)))
 
     mean_cost = F.sum("cost") / F.sum("words") / _UNITS_PER_NAT
     scores = reduce(DataFrame.union, lots).groupBy("owner")
@@ -82,8 +87,10 @@ def _copy_numbers(rows: DataFrame, layout: Layout, words_per_task: int) -> np.nd
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH):
-            shards = layout.shard_of(layout.trigrams(batch["text"])[0])
-            yield np.bincount(shards, minlength=layout.shards)
+            trigrams, _ = layout.trigrams(batch["text"])
+            rare_words = trigrams[2, is_rare(trigrams[2])]
+            yield np.bincount(layout.shard_of(trigrams), minlength=layout.shards)
+            yield np.bincount(layout.home_of(rare_words), minlength=layout.shards)
 
     asked = summed_vector(rows.select("text"), layout.shards, loads)
     return offsets_of(np.maximum(-(-asked // words_per_task), 1))
@@ -97,6 +104,10 @@ def _copied(counts: DataFrame, copies: np.ndarray) -> DataFrame:
     return counts.join(ranges, "shard").select(copy.alias("shard"), "order", "block")
 
 
+def _copy_for(owners: np.ndarray, shards: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    return copies[shards] + bucket_of(owners, np.diff(copies)[shards])
+
+
 def _questions(
     rows: DataFrame, layout: Layout, copies: np.ndarray, lot: int, passes: int
 ) -> DataFrame:
@@ -106,41 +117,97 @@ def _questions(
         for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH):
             trigrams, counts = layout.trigrams(batch["text"])
             owners = np.repeat(batch["owner"].to_numpy(), counts)
-            shard = layout.shard_of(trigrams)
-            copy = copies[shard] + bucket_of(owners, np.diff(copies)[shard])
+            copy = _copy_for(owners, layout.shard_of(trigrams), copies)
             chosen = np.flatnonzero(copy % passes == lot)
-            chosen = chosen[np.argsort(trigrams[chosen])]
-            yield dealt(np.stack([trigrams[chosen], owners[chosen]]), copy[chosen])
+            tally = packed(trigrams.take(chosen, axis=1), owners[chosen])
+            order = np.argsort(tally[0])
+            yield dealt(tally.take(order, axis=1), copy[chosen[order]])
 
     return rows.mapInArrow(ask, BLOCKS).withColumn("order", F.lit(_QUESTIONS))
 
 
-def _answers(blocks: DataFrame, model: LanguageModel, buckets: int) -> DataFrame:
-    """Blocks of cost and words by document. A task loads a shard and streams its questions."""
-    discounts, unigrams = model.discounts, model.unigram_probabilities
+def _answers(blocks: DataFrame, model: LanguageModel, copies: np.ndarray) -> DataFrame:
+    """Blocks of cost and words by document. A task loads a shard and streams its questions.
 
-    def costs(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
-        tables = {n: SmoothedCounts(np.empty((2, 0), np.int64), discounts[n]) for n in (2, 3)}
-        for order, same_order in groupby(rows, itemgetter(1)):
-            tallies = (from_block(block) for _, _, block in same_order)
-            if order != _QUESTIONS:
-                tables[order] = SmoothedCounts(*tallied(tallies), discounts[order])
-                continue
-            for trigrams, owners in tallies:
-                chance = unigrams.value[trigrams & VOCABULARY - 1]
-                chance = tables[2].probabilities(without_first_word(trigrams), chance)
-                chance = tables[3].probabilities(trigrams, chance)
-                cost = np.rint(-np.log(chance) * _UNITS_PER_NAT).astype(np.int64)
-                yield np.stack([owners, cost, np.ones_like(cost)])
+    A question for a rare word goes on to the shard of its unigram, with the two shares that the
+    higher orders give it.
+    """
+    layout, discounts, unigrams = model.layout, model.discounts, model.unigram_probabilities
+
+    def marked(batch: pa.RecordBatch, order: int) -> pa.RecordBatch:
+        return batch.append_column("order", pa.array(np.full(len(batch), order, np.int32)))
+
+    def replies(tables: dict[int, SmoothedCounts], tally: np.ndarray) -> Iterator[pa.RecordBatch]:
+        trigrams, owners = unpacked(tally)
+        own, left = tables[3].shares(trigrams)
+        bigram_own, bigram_left = tables[2].shares(without_first_word(trigrams))
+        own, left = own + left * bigram_own, left * bigram_left
+        words, rare = trigrams[2], is_rare(trigrams[2])
+        chance = own[~rare] + left[~rare] * unigrams.value[words[~rare]]
+        costs = summed(_cost_tally(owners[~rare], chance))
+        yield marked(dealt(costs, bucket_of(costs[0], int(copies[-1]))), _COSTS)
+        passed = np.stack([words, owners, own.view(np.int64), left.view(np.int64)])[:, rare]
+        copy = _copy_for(owners[rare], layout.home_of(words[rare]), copies)
+        yield marked(dealt(passed, copy), _QUESTIONS)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        empty = {n: SmoothedCounts(np.empty((n + 2, 0), np.int64), discounts[n]) for n in (2, 3)}
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
+            tables = dict(empty)
+            for order, same_order in groupby(rows, itemgetter(1)):
+                tallies = (from_block(block) for _, _, block in same_order)
+                if order != _QUESTIONS:
+                    (counts,) = tallied(tallies, key_rows=order + 1)
+                    tables[order] = SmoothedCounts(counts, discounts[order])
+                    continue
+                for tally in _joined(tallies):
+                    yield from replies(tables, tally)
+
+    return _by_shard(blocks).mapInArrow(answer, f"{BLOCKS}, order int")
+
+
+def _costs(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    """Rows of ``owner``, ``cost`` and ``words``, from answers and the unigrams they still need."""
+    smoothing = model.unigram_smoothing
+
+    def costs(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
+        unigrams = np.empty((3, 0), np.int64)
+        for _, order, block in rows:
+            tally = from_block(block)
+            if order == _COSTS:
+                yield tally
+            elif order == _QUESTIONS:
+                own, left = tally[2:].view(np.float64)
+                counts = look_up(unigrams[0], unigrams[-1], keys_of(tally[:1]), 0)
+                yield _cost_tally(tally[1], own + left * smoothing.probabilities(counts))
+            else:
+                unigrams = tally
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), itemgetter(0)):
-            for tally in tallied(costs(rows), max_keys=2**20):
-                yield dealt(tally, bucket_of(tally[0], buckets))
+            for total in tallied(costs(rows), max_keys=2**20):
+                yield pa.record_batch(list(total), names=["owner", "cost", "words"])
+
+    return _by_shard(blocks).mapInArrow(add_up, "owner long, cost long, words long")
+
+
+def _by_shard(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("shard").sortWithinPartitions("shard", F.desc("order"))
+
 
-    in_order = blocks.repartition("shard").sortWithinPartitions("shard", F.desc("order"))
-    return in_order.mapInArrow(answer, BLOCKS)
+def _joined(tallies: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Small tallies laid end to end, so that their replies make few blocks."""
+    held, size = [], 0
+    for tally in tallies:
+        held.append(tally)
+        size += tally.shape[1]
+        if size >= _QUESTIONS_PER_REPLY:
+            yield np.hstack(held)
+            held, size = [], 0
+    if held:
+        yield np.hstack(held)
 
 
-def _as_rows(_: int, total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(total), names=["owner", "cost", "words"])
+def _cost_tally(owners: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    cost = np.rint(-np.log(chances) * _UNITS_PER_NAT).astype(np.int64)
+    return np.stack([owners, cost, np.ones_like(cost)])

@@ -22,14 +22,20 @@ _MIN_PENDING_KEYS = 2**19
 _PLACES_PER_SHARD = 2**16
 
 
-def summed(tally: np.ndarray) -> np.ndarray:
-    """The tally with each key once, in ascending order."""
-    ordered = tally.take(np.argsort(tally[0], kind="stable"), axis=1)
-    starts = run_starts(ordered[0])
-    return np.vstack([ordered[0, starts], np.add.reduceat(ordered[1:], starts, axis=1)])
+def summed(tally: np.ndarray, key_rows: int = 1) -> np.ndarray:
+    """The tally with each key once, in ascending order.
 
+    The first ``key_rows`` rows are the key and what follows from it, and are not added up.
+    """
+    order = np.argsort(tally[0], kind="stable")
+    starts = run_starts(tally[0, order])
+    sums = np.add.reduceat(tally[key_rows:].take(order, axis=1), starts, axis=1)
+    return np.vstack([tally[:key_rows].take(order[starts], axis=1), sums])
 
-def tallied(tallies: Iterable[np.ndarray], max_keys: float = np.inf) -> Iterator[np.ndarray]:
+
+def tallied(
+    tallies: Iterable[np.ndarray], max_keys: float = np.inf, key_rows: int = 1
+) -> Iterator[np.ndarray]:
     """Add up a stream of tallies, handing over a partial sum whenever it outgrows ``max_keys``."""
     held: list[np.ndarray] = []
     pending = 0
@@ -37,11 +43,11 @@ def tallied(tallies: Iterable[np.ndarray], max_keys: float = np.inf) -> Iterator
         held.append(tally)
         pending += tally.shape[1]
         if pending >= max(_MIN_PENDING_KEYS, held[0].shape[1]):
-            held, pending = [summed(np.hstack(held))], 0
+            held, pending = [summed(np.hstack(held), key_rows)], 0
             if held[0].shape[1] > max_keys:
                 yield held.pop()
     if held:
-        yield summed(np.hstack(held))
+        yield summed(np.hstack(held), key_rows)
 
 
 def to_block(tally: np.ndarray) -> bytes:
@@ -93,12 +99,13 @@ def sum_by_shard(
     blocks: DataFrame,
     present: Callable[[int, np.ndarray], pa.RecordBatch] = _as_one_block,
     schema: str = BLOCKS,
+    key_rows: int = 1,
 ) -> DataFrame:
     """Add up each shard's blocks, by default into one. A task holds only one shard's sum."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(rows_of(batches), itemgetter(0)):
-            (total,) = tallied(from_block(block) for _, block in rows)
+            (total,) = tallied((from_block(block) for _, block in rows), key_rows=key_rows)
             yield present(shard, total)
 
     return blocks.repartition("shard").sortWithinPartitions("shard").mapInArrow(add_up, schema)

@@ -8,7 +8,7 @@ import pytest
 
 from costline.llm import queries
 from costline.llm.corpus import read_table
-from costline.llm.kneser_ney import VOCABULARY, train_language_model, word_slots
+from costline.llm.kneser_ney import VOCABULARY, train_language_model, word_hashes
 from costline.llm.perplexity import perplexities
 from costline.llm.quality import classify_quality, trusted_documents
 from costline.llm.tallies import from_block, to_block
@@ -24,7 +24,7 @@ TRUSTED = [(seed, sentence(seed)) for seed in range(300)]
 
 
 def trigrams_of(text):
-    words = [0, 0, *word_slots(pa.array([text]))[0].tolist()]
+    words = [0, 0, *text.encode().split(), 0]
     return [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
 
 
@@ -66,9 +66,9 @@ def test_blocks_keep_extreme_numbers():
 
 def test_words_are_told_apart_by_all_their_bytes():
     words = ["a", "a\x00", "A", "abcdefgh", "abcdefghi", "x" * 40, "x" * 20 + "y" + "x" * 19]
-    slots, counts = word_slots(pa.array([" ".join(words), "", "\n\t".join(words) + " "]))
+    hashes, counts = word_hashes(pa.array([" ".join(words), "", "\n\t".join(words) + " "]))
     assert counts.tolist() == [8, 1, 8]
-    assert slots[:8].tolist() == slots[9:].tolist() and len(set(slots[:8])) == 8
+    assert hashes[:8].tolist() == hashes[9:].tolist() and len(set(hashes[:8])) == 8
 
 
 def test_sharded_perplexities_equal_the_textbook_ones(spark, model):
@@ -88,6 +88,24 @@ def test_sharded_perplexities_equal_the_textbook_ones(spark, model):
     assert model.unigram_probabilities.value.sum(dtype=float) == pytest.approx(1)
 
 
+def test_the_words_of_a_large_vocabulary_share_no_counts(spark):
+    def words(stem, first):
+        return " ".join(f"{stem}{n}" for n in range(first, first + 20))
+
+    # Among so many words, hundreds of pairs agree in the low bits of their hashes.
+    trusted = [text for _, text in TRUSTED] + [words("known", n) for n in range(0, 40_000, 20)]
+    asked = trusted + [words("unseen", n) for n in range(0, 10_000, 20)]
+    probability = textbook_model(trusted)
+    expected = {
+        doc_id: math.exp(-np.mean([math.log(probability(gram)) for gram in trigrams_of(text)]))
+        for doc_id, text in enumerate(asked)
+    }
+    model = train_language_model(table(spark, enumerate(trusted)))
+    scored = perplexities(table(spark, enumerate(asked)), model, passes=1, words_per_task=5000)
+    found = dict(scored.collect())
+    assert sum(found[n] != pytest.approx(score, 1e-4) for n, score in expected.items()) == 0
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark, model):
     rows = [(seed, sentence(seed), ["en", "de", None][seed % 3]) for seed in range(400, 460)]
     rows += [(1, None, "en"), (2, " ", "fr"), (3, "word1", "es"), (4, "word1", "es")]
