@@ -10,18 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from costline.llm.corpus import read_table
 from costline.llm.decontamination import drop_contaminated
 from costline.llm.exact_dedup import drop_exact_duplicates
-from costline.llm.language_id import drop_unidentified, train_language_filters
+from costline.llm.joins import lookup_table
+from costline.llm.language_id import calibrate_min_scores, drop_unidentified, train_language_filters
+from costline.llm.quality import trusted_documents
 from costline.llm.queries import checksummed_packing_plan
 from costline.llm.simhash import drop_near_duplicates
+from costline.sources.files import child, exists
 from costline.workspace import releasing_shuffles, spool
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that resemble a language, as learned from all rows that have a ``lang``.
 
-    Null, empty and letterless texts go. Repeated rows are judged alike.
+    Null, empty and letterless texts go. Repeated rows are judged alike. How close the resemblance
+    must be is learned from the documents that the data folder's ``labels``, if any, vouch for.
     """
-    return drop_unidentified(docs, train_language_filters(docs))
+    min_scores = _language_min_scores(spark, docs, sf_dir)
+    return drop_unidentified(docs, train_language_filters(docs), by_language=min_scores)
+
+
+def _language_min_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> dict[str, float]:
+    """Calibrate on the trusted documents, with filters that have not seen them."""
+    if not exists(spark, child(sf_dir, "labels.parquet")):
+        return {}
+    held_out = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
+    ids = lookup_table(held_out.select("doc_id"))
+    if ids.isEmpty():
+        return {}
+    filters = train_language_filters(docs.join(ids, "doc_id", "left_anti"))
+    return calibrate_min_scores(held_out, filters)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

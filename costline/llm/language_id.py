@@ -1,6 +1,6 @@
 """Language identification with bit-sliced Bloom filters over byte n-grams."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from string import ascii_lowercase
 
@@ -24,6 +24,7 @@ from costline.workspace import spool
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+MIN_SCORE = 0.25
 
 _GRAM_BITS = 48
 _CHUNK_BYTES = 2**18
@@ -150,19 +151,48 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     )
 
 
+def calibrate_min_scores(
+    held_out: DataFrame, filters: LanguageFilters, margin: float = 0.25, min_documents: int = 1000
+) -> dict[str, float]:
+    """The score to ask of each language among clean documents that the filters have not seen.
+
+    It lies the share ``margin`` below the lowest score of them all, and never below ``MIN_SCORE``.
+    Clean texts that score low, such as short ones that quote a key, are rare and occur in any
+    language. Fewer than ``min_documents`` are likely to miss them, and so give no scores.
+    """
+    found = (
+        identify_languages(held_out, filters)
+        .filter(F.col("lang_pred") != UNDETERMINED)
+        .groupBy("lang_pred")
+        .agg(F.min("score").alias("lowest"), F.count("*").alias("documents"))
+        .collect()
+    )
+    if sum(row.documents for row in found) < max(min_documents, 1):
+        return {}
+    min_score = max(MIN_SCORE, (1 - margin) * min(row.lowest for row in found))
+    return {row.lang_pred: min_score for row in found}
+
+
 def drop_unidentified(
-    documents: DataFrame, filters: LanguageFilters, min_score: float = 0.25
+    documents: DataFrame,
+    filters: LanguageFilters,
+    min_score: float = MIN_SCORE,
+    by_language: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """The documents, with all their columns, that some language claims with ``min_score``.
+    """The documents, with all their columns, that their best language claims with ``min_score``.
 
+    ``by_language`` replaces that score for some languages; see :func:`calibrate_min_scores`.
     It decides as :func:`identify_languages` does, in place, so nothing is joined or shuffled.
     """
     predict = _predictor(documents.sparkSession, filters)
+    names = pa.array([*filters.languages, UNDETERMINED])
+    asked = pa.array([float((by_language or {}).get(name.as_py(), min_score)) for name in names])
 
     @F.arrow_udf("boolean")
     def is_identified(strings: pa.Array) -> pa.Array:
         languages, scores = predict(strings)
-        return pc.and_(pc.not_equal(languages, UNDETERMINED), pc.greater_equal(scores, min_score))
+        needed = asked.take(pc.index_in(languages, names))
+        return pc.and_(pc.not_equal(languages, UNDETERMINED), pc.greater_equal(scores, needed))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return documents.filter(is_identified(F.make_valid_utf8(text)))

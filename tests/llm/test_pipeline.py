@@ -1,7 +1,10 @@
+from hashlib import sha256
+
 import pytest
 
 import corpus_pipeline
 from costline.llm import queries
+from costline.llm.corpus import read_table
 from costline.workspace import spool
 from tests.llm.corpora import odd_rows, prose, table, unordered
 
@@ -62,6 +65,22 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     assert unordered(first_pieces.collect()) == unordered(zip(remaining))
 
 
+def test_unlearned_languages_in_latin_script_go_and_no_other_text(spark, data_root):
+    # A Dutch sentence, an Italian one and a list of digests, all made up for the test.
+    foreign = [
+        "De kinderen spelen in de tuin en de ouders drinken samen een kopje koffie onder de bomen.",
+        "Domani mattina andiamo al mercato per comprare le verdure e il pane per la cena.",
+        " ".join(sha256(bytes([n])).hexdigest() for n in range(20)),
+    ]
+    data_dir = str(data_root / "sf0.1")
+    known = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    added = table(spark, [(-n, text, None) for n, text in enumerate(foreign, 1)])
+    documents = known.union(added.select(known.columns))
+    kept = corpus_pipeline.identify_language(spark, documents, data_dir)
+    counts = kept.selectExpr("count_if(doc_id < 0)", "count_if(doc_id >= 0)").first()
+    assert tuple(counts) == (0, known.count())
+
+
 @pytest.mark.parametrize("query", OTHER_QUERIES)
 def test_empty_tables_give_empty_results(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
