@@ -26,15 +26,12 @@ from costline.workspace import spool
 class PackingRules:
     """How sequences are filled, and how much one task handles.
 
-    A pool closes the bins that are ``nearly_full`` and passes on the emptiest ``open_bins`` of
-    the rest. Best fit leaves at most one bin of a pool half empty, and every merge needs such a
-    bin, so passing on more would gain next to nothing and let the root of the tree grow.
+    A pool closes the bins that are ``nearly_full`` and passes on all that later rounds can use.
     """
 
     capacity: int = 1024
     nearly_full: float = 0.99
     pieces_per_pool: int = 50_000
-    open_bins: int = 64
     fan_in: int = 8
 
     def __post_init__(self) -> None:
@@ -111,7 +108,7 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
     closed = []
     while True:
         packed = pending.groupBy("_pool").applyInArrow(
-            lambda pool: _merge_bins(pool, rules), pending.schema.toNullable()
+            lambda pool: _merge_bins(pool, pools, rules), pending.schema.toNullable()
         )
         if pools == 1:
             return reduce(DataFrame.union, closed, packed).drop("_pool", "_open")
@@ -121,17 +118,23 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
         pending = packed.filter("_open").withColumn("_pool", F.col("_pool") % pools)
 
 
-def _merge_bins(pool: pa.Table, rules: PackingRules) -> pa.Table:
-    """Pack a pool's bins as whole items. A new bin takes the id of the first one in it."""
+def _merge_bins(pool: pa.Table, pools: int, rules: PackingRules) -> pa.Table:
+    """Pack a pool's bins as whole items. A new bin takes the id of the first one in it.
+
+    Every later merge uses up a bin that is at least half empty, and best fit leaves at most one
+    in each of the round's ``pools``. Bins of equal fill are interchangeable, so passing on that
+    many of each fill packs exactly as passing on all would, and keeps the root of the tree small.
+    """
     item_ids, item = np.unique(pool["sequence_id"].to_numpy(), return_inverse=True)
     sizes = np.bincount(item, pool["length"].to_numpy()).astype(np.int64)
     bins, offsets = best_fit_decreasing(sizes, rules.capacity)
     fills = np.bincount(bins, sizes)
     bin_ids = np.empty(len(fills), np.int64)
     bin_ids[bins[offsets == 0]] = item_ids[offsets == 0]
-    emptiest = np.argsort(fills, kind="stable")[: rules.open_bins]
-    stays_open = np.zeros(len(fills), bool)
-    stays_open[emptiest] = fills[emptiest] < rules.nearly_full * rules.capacity
+    by_fill = np.argsort(fills, kind="stable")
+    equals_before = np.empty(len(fills), np.int64)
+    equals_before[by_fill] = np.arange(len(fills)) - np.searchsorted(fills[by_fill], fills[by_fill])
+    stays_open = (fills < rules.nearly_full * rules.capacity) & (equals_before < pools)
     changed = {
         "sequence_id": bin_ids[bins[item]],
         "offset": pool["offset"].to_numpy() + offsets[item],

@@ -119,9 +119,20 @@ def test_the_residues_of_many_pools_are_merged(spark):
     assert list(sequence_fills(place_pieces(pieces, rules).collect(), 400).values()) == [320]
 
 
+def test_one_pool_offers_a_bin_to_the_residue_of_every_other(spark):
+    ids = spark.range(15_000, numPartitions=1)
+    last_of_pool = dict(ids.selectExpr("pmod(xxhash64(id), 100)", "id").collect())
+    residues = ", ".join(str(last_of_pool[pool]) for pool in range(1, 100))
+    length = f"if(pmod(xxhash64(id), 100) = 0, 6L, if(id IN ({residues}), 4L, 10L)) AS length"
+    rules = PackingRules(capacity=10, pieces_per_pool=150, fan_in=100)
+    placed = place_pieces(ids.selectExpr("id", length), rules).collect()
+    assert sorted(row.id for row in placed) == list(range(15_000))
+    assert len(sequence_fills(placed, 10)) == 15_000 - 99
+
+
 def test_bins_that_cannot_merge_are_all_kept(spark):
     pieces = spark.range(300).selectExpr("id", "6L AS length")
-    rules = PackingRules(capacity=10, pieces_per_pool=50, open_bins=2)
+    rules = PackingRules(capacity=10, pieces_per_pool=50)
     placed = place_pieces(pieces, rules).collect()
     assert sorted(row.id for row in placed) == list(range(300))
     assert len(sequence_fills(placed, 10)) == 300
