@@ -41,8 +41,9 @@ PATTERNS = [rule.pattern for rule in BASE_RULES + FORMAT_RULES] + [
 
 def brute_force(text, rules):
     spans = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(spanned), number, rule.kind, match.end(spanned))
         for number, rule in enumerate(rules)
+        for spanned in [0 if rule.kind == "assign" else rule.group]
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     ]
@@ -89,3 +90,10 @@ def test_the_query_counts_and_digests_the_base_spans(spark, data_dir):
     found = queries.secret_findings(spark, data_dir).drop("spans").collect()
     assert unordered(found) == unordered(expected)
     assert any(row.n_assign for row in found)
+
+
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    # These credentials are made up for the test.
+    rows = [(1, "😀 Token = 'abcdef' password=short"), (2, "secret=" + "0a" * 12)]
+    found = {r.doc_id: [*map(tuple, r.spans)] for r in find_secrets(table(spark, rows)).collect()}
+    assert found == {1: [("assign", 2, 17)], 2: [("assign", 0, 31), ("hex", 7, 31)]}
