@@ -19,10 +19,9 @@ from costline.operators.corrections import (
     winning_changes,
 )
 from costline.operators.fact import build_fact, fact_panel
-from costline.operators.relationships import only_projects
 from costline.operators.summary import executive_summary
 from costline.schemas import ACTUAL, FLAG, MOMENT, WHOLE, layout
-from costline.skew.panel import Panel
+from costline.skew.keys import filter_by_keys
 from costline.sources.stored import KeyedTable, MonthlyTable
 from costline.workspace import discarding_spools, materialize, spool
 
@@ -137,14 +136,13 @@ def restate_fact(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     change_set = winning_changes(changes).agg(F.bit_xor(F.xxhash64("change_id"))).first()[0]
 
     with _carrying(raw, changes, path) as touched:
-        old = only_projects(Panel.of(stored), touched.ids).rows
-        revisions = spool(_revised_rows(old.select(*stored.columns), build_fact(touched.after)))
-        movements = materialize(_monthly_movements(revisions))
+        old = filter_by_keys(stored, touched.ids, "left_semi")
+        new = spool(build_fact(touched.after).select(*stored.columns))
+        movements = materialize(_monthly_movements(_revised_rows(old, new)))
         report = materialize(_restatement(stored, movements))
         if months := [row.month for row in movements.select("month").collect()]:
-            unrevised = table.read_months(months).join(revisions, "report_id", "left_anti")
-            replacements = revisions.where(F.col("new").isNotNull()).select("new.*")
-            restated = unrevised.unionByName(replacements)
+            untouched = filter_by_keys(table.read_months(months), touched.ids, "left_anti")
+            restated = untouched.unionByName(new.where(F.col("month").isin(months)))
             table.replace_months(months, restated, change_set=change_set, report=report.collect())
         elif "report" in last and last["change_set"] == change_set:
             report = spark.createDataFrame(last["report"], report.schema)
@@ -152,12 +150,18 @@ def restate_fact(raw: DataFrame, changes: DataFrame, path: str) -> DataFrame:
 
 
 def _revised_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``old`` and ``new`` fact row of each report for which they differ in any column."""
+    """The ``old`` and ``new`` figures of each report whose fact row differs in any column.
 
-    def whole_rows(fact: DataFrame, side: str) -> DataFrame:
-        return fact.select("report_id", F.struct("*").alias(side))
+    The figures are compared as they are, and the other columns by a 64-bit hash of the row.
+    """
+
+    def figures(fact: DataFrame, side: str) -> DataFrame:
+        # The hash skips nulls, so it is also told where they are.
+        digest = F.xxhash64(*fact.columns, *map(F.isnull, fact.columns)).alias("digest")
+        compared = F.struct("month", ACTUAL, "is_critical_overrun", "is_warning_overrun", digest)
+        return fact.select("report_id", compared.alias(side))
 
-    paired = whole_rows(old, "old").join(whole_rows(new, "new"), "report_id", "full")
+    paired = figures(old, "old").join(figures(new, "new"), "report_id", "full")
     return paired.where(~F.col("old").eqNullSafe(F.col("new")))
 
 
