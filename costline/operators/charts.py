@@ -84,12 +84,24 @@ def status_matrix(summary: DataFrame) -> DataFrame:
     )
 
 
-def s_curves(master: DataFrame) -> DataFrame:
-    """Cumulative planned and actual spend by day, for each region and for the portfolio."""
+def _regional_days(master: DataFrame) -> DataFrame:
+    """The sums per project, region and day. One row of each project and day is ``_counted``."""
+    same_day = Window.partitionBy("project_id", "date").orderBy("region")
     sums = master.groupBy("project_id", "region", "date").agg(*named(spend_sums()))
+    return sums.withColumn("_counted", F.row_number().over(same_day) == 1)
+
+
+def s_curves(master: DataFrame | Panel) -> DataFrame:
+    """Cumulative planned and actual spend by day, for each region and for the portfolio.
+
+    A panel's projects are counted where they lie, so only sums by region and day are shuffled.
+    """
+    sums = master.apply(_regional_days) if isinstance(master, Panel) else _regional_days(master)
+    is_total = F.grouping("region") == 1
+    in_any_region = F.count(F.when(F.col("_counted"), F.col("project_id")))
     days = sums.groupingSets([("region", "date"), ("date",)], "region", "date").agg(
-        (F.grouping("region") == 1).alias("is_total"),
-        F.count_distinct("project_id").alias("reporting_projects"),
+        is_total.alias("is_total"),
+        F.when(is_total, in_any_region).otherwise(F.count("project_id")).alias("projects"),
         F.sum("planned").alias("planned"),
         F.sum("actual").alias("actual"),
     )
@@ -98,7 +110,7 @@ def s_curves(master: DataFrame) -> DataFrame:
         "is_total",
         "region",
         "date",
-        "reporting_projects",
+        F.col("projects").alias("reporting_projects"),
         as_amount("planned").alias("planned_usd"),
         as_amount("actual").alias("actual_usd"),
         as_amount(F.sum("planned").over(so_far)).alias("cumulative_planned_usd"),

@@ -99,7 +99,7 @@ def gantt_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_s_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative planned and actual spend over time, per region and for the portfolio."""
-    return charts.s_curves(accepted_in(spark, data_dir, "region").rows)
+    return charts.s_curves(accepted_in(spark, data_dir, "region"))
 
 
 def project_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

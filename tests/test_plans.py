@@ -53,6 +53,11 @@ def test_all_windows_of_the_summary_share_one_sort(plan_of):
     assert plan_of("project_status_matrix").count("Sort [") == 1
 
 
+def test_the_s_curves_shuffle_projects_only_once(plan_of):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of("portfolio_s_curve"))
+    assert sum("project_id" in keys for keys in shuffles) == 1
+
+
 def test_a_measure_reads_only_its_columns(plan_of):
     plan = plan_of("monthly_spend_matrix")
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan).group(1))
