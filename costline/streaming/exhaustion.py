@@ -126,6 +126,7 @@ class BudgetExhaustion(StreamJob):
         amounts = Fold.sum("amount")
         replayed = (
             Panel.of(recent, order=_ARRIVAL_ORDER)
+            .dealt()
             .join(touched.select("project_id", "budget", "balance", "replay_from"), "inner")
             .where(F.col("budget").isNotNull() & (F.col("received_at") >= F.col("replay_from")))
             .accumulate(so_far={"_so_far": amounts}, overall={"_replayed": amounts})
