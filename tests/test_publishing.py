@@ -263,3 +263,15 @@ def test_the_command_line_runs_queries_and_streams(spark, awkward_dir, tmp_path,
     assert spark.read.parquet(result).count() == 1
     assert main(["stream", "live-burn", *data, "--state", str(tmp_path / "state")]) == 0
     assert VersionedFolder(spark, str(tmp_path / "state" / "positions")).latest().number == 1
+
+
+def test_columns_that_follow_from_their_row_are_not_staged(spark, tmp_path):
+    raw = reports(spark, series("A", actual=[1.0, 130.0]))
+    with patch.object(publish, "spool", wraps=spool) as staging:
+        paths = publish.publish_master(raw, str(tmp_path)).paths
+    derived = ("month", "day_of_week", "daily_spend_variance_usd", "pct_timeline_elapsed")
+    assert not set(derived) & set(staging.call_args.args[0].columns)
+    assert [[row[name] for name in derived] for row in published_rows(paths[publish.MASTER])] == [
+        ["2024-01", "Monday", "-99.0", "0.5"],
+        ["2024-01", "Tuesday", "30.0", "1.0"],
+    ]
