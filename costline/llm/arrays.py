@@ -98,3 +98,9 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 def bucket_of(values: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """Deal 64-bit numbers evenly into buckets numbered from 0."""
     return (scrambled(values) >> np.uint64(1)).view(np.int64) % buckets
+
+
+def quick_bucket_of(values: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
+    """Like :func:`bucket_of` for under 2**31 buckets, by Fibonacci hashing and with no division."""
+    fractions = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return fractions.view(np.int64) * buckets >> 32

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from costline.llm.arrays import (
     bounded_batches,
-    bucket_of,
     bytes_and_offsets,
     eight_bytes_at,
     expand_ranges,
     offsets_of,
+    quick_bucket_of,
     run_starts,
     scrambled,
     word_bounds,
@@ -34,6 +34,7 @@ from costline.llm.corpus import texts
 from costline.llm.tallies import (
     BLOCKS,
     dealt,
+    joined,
     sum_by_shard,
     summed_vector,
     tallied,
@@ -43,9 +44,13 @@ from costline.workspace import releasing_shuffles, spool
 
 WORD_BITS = 21
 VOCABULARY = 2**WORD_BITS
-TEXT_BYTES_PER_BATCH = 4 * 2**20
+
+# Texts are worked through in pieces that fit a processor's cache, and sent on in larger ones.
+TEXT_BYTES_PER_BATCH = 2**18
+WORDS_PER_DEAL = 2**19
 
 _BOUNDARY = 0
+_UNSEEN = 0
 _SLOT_MASK = VOCABULARY - 1
 _SLOTS_PER_SHARD = 2**13
 _SHARD_RANGE = (8, 2**20)
@@ -118,28 +123,34 @@ class Layout:
 
     The low bits of a hash name a slot, and a frequent word of each slot gets a short number, which
     compresses well. ``word_masks`` has what turns that word's hash into its number by exclusive
-    or. The slot's other words keep 64 bits, so numbering never merges two words.
+    or. The slot's other words keep 64 bits, so numbering never merges two words. Each of them
+    sets two bits of its slot in ``sieve``. A word whose bits are not both set is in no trusted
+    text. The model cannot tell such words apart, so they share a short number that no other has.
 
     The contexts that end in one of the most used slots are dealt over as many shards as
     ``spread`` says; its last entry serves all later slots.
     """
 
     word_masks: Broadcast
+    sieve: Broadcast
     spread: np.ndarray
     shards: int
 
     def trigrams(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The trigram of each word and closing boundary, and how many each text has."""
         hashes, counts = word_hashes(strings)
-        words = np.concatenate([[_BOUNDARY] * 2, hashes])
-        words ^= self.word_masks.value[words & _SLOT_MASK]
+        hashes = np.concatenate([[_BOUNDARY] * 2, hashes])
+        words = hashes ^ self.word_masks.value[hashes & _SLOT_MASK]
+        rare = np.flatnonzero(is_rare(words))
+        unset = _sieve_bits(hashes[rare]) & ~self.sieve.value[hashes[rare] & _SLOT_MASK]
+        words[rare[unset != 0]] = _UNSEEN
         trigrams = np.stack([words[1:-1], words[:-2], words[2:]])
         trigrams[1, offsets_of(counts)[:-1]] = words[0]
         return trigrams, counts
 
     def home_of(self, words: np.ndarray) -> np.ndarray:
         """The shard that holds each word's unigram, and the first of those with its contexts."""
-        return bucket_of(words, self.shards)
+        return quick_bucket_of(words, self.shards)
 
     def spread_of(self, words: np.ndarray) -> np.ndarray:
         """Over how many consecutive shards the contexts that end with each word are dealt."""
@@ -147,8 +158,9 @@ class Layout:
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard that holds each trigram's context."""
-        step = bucket_of(keys_of(trigrams[:2]), self.spread_of(trigrams[0]))
-        return (self.home_of(trigrams[0]) + step) % self.shards
+        step = quick_bucket_of(trigrams[1], self.spread_of(trigrams[0]))
+        shards = self.home_of(trigrams[0]) + step
+        return shards - self.shards * (shards >= self.shards)
 
 
 @dataclass(frozen=True)
@@ -187,8 +199,9 @@ def train_language_model(trusted: DataFrame, words_per_shard: int = 2**20) -> La
     layout = _layout(rows, words_per_shard)
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH):
-            trigrams, counts = _distinct(layout.trigrams(batch["text"])[0])
+        pieces = bounded_batches(batches, TEXT_BYTES_PER_BATCH)
+        found = joined((layout.trigrams(piece["text"])[0] for piece in pieces), WORDS_PER_DEAL)
+        for trigrams, counts in map(_distinct, found):
             yield dealt(packed(trigrams, counts), layout.shard_of(trigrams))
 
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,40 +300,52 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams.take(order[starts], axis=1), np.diff(starts, append=len(keys))
 
 
-def _slot_leaders(tally: np.ndarray) -> np.ndarray:
-    """From a tally of word hashes, the most frequent one of each slot, with the slot's count."""
+def _sieve_bits(hashes: np.ndarray) -> np.ndarray:
+    return (1 << (hashes >> 32 & 31) | 1 << (hashes >> 40 & 31)).astype(np.int32)
+
+
+def _slot_leaders(tally: np.ndarray) -> list[np.ndarray]:
+    """From a tally of word hashes, each slot's most frequent one, its count and its sieve."""
     hashes, counts = tally[:, np.lexsort((-tally[1], tally[0] & _SLOT_MASK))]
-    starts = run_starts(hashes & _SLOT_MASK)
-    return np.stack([hashes[starts], np.add.reduceat(counts, starts)])
+    starts, bits = run_starts(hashes & _SLOT_MASK), _sieve_bits(hashes)
+    bits[starts] = 0
+    return [hashes[starts], np.add.reduceat(counts, starts), np.bitwise_or.reduceat(bits, starts)]
 
 
 def _layout(rows: DataFrame, words_per_shard: int) -> Layout:
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = (
-            np.stack(np.unique(word_hashes(batch["text"])[0], return_counts=True))
-            for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH)
-        )
-        for tally in map(_slot_leaders, tallied(counted, max_keys=2**20)):
+        pieces = bounded_batches(batches, TEXT_BYTES_PER_BATCH)
+        found = joined((word_hashes(piece["text"])[0] for piece in pieces), WORDS_PER_DEAL)
+        counted = (np.stack(np.unique(hashes, return_counts=True)) for hashes in found)
+        for tally in tallied(counted, max_keys=2**20):
             yield dealt(tally, (tally[0] & _SLOT_MASK) // _SLOTS_PER_SHARD)
 
     def elect(_: int, tally: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(list(_slot_leaders(tally)), names=["word", "count"])
+        return pa.record_batch(_slot_leaders(tally), names=["word", "count", "sieve"])
 
     nominees = rows.mapInArrow(nominate, BLOCKS)
-    leaders = sum_by_shard(nominees, elect, "word long, count long").toArrow()
+    leaders = sum_by_shard(nominees, elect, "word long, count long, sieve int").toArrow()
     hashes = leaders["word"].to_numpy()
     masks, frequencies = np.zeros((2, VOCABULARY), np.int64)
     masks[:] = np.arange(VOCABULARY)
     masks[hashes & _SLOT_MASK] = hashes
     frequencies[hashes & _SLOT_MASK] = leaders["count"].to_numpy()
-    by_frequency = np.argsort(-frequencies, kind="stable")
+    sieve = np.zeros(VOCABULARY, np.int32)
+    sieve[hashes & _SLOT_MASK] = leaders["sieve"].to_numpy()
+    # The least used slot comes first, and gives up its short number to the unseen words.
+    by_frequency = np.roll(np.argsort(-frequencies, kind="stable"), 1)
+    vacated = by_frequency[:1]
+    sieve[vacated] |= _sieve_bits(masks[vacated])
+    masks[vacated] = vacated | ~_SLOT_MASK
     masks[by_frequency] ^= np.arange(VOCABULARY)
     total = max(1, frequencies.sum())
     shards = int(np.clip(math.ceil(total / words_per_shard), *_SHARD_RANGE))
     # No word's contexts should fill more than a quarter of a shard.
     spread = np.ceil(frequencies[by_frequency[: 4 * shards]] * (4 * shards / total))
     spread = np.clip(spread, 1, shards).astype(np.int64)
-    return Layout(rows.sparkSession.sparkContext.broadcast(masks), spread, shards)
+    spread[_UNSEEN] = shards
+    context = rows.sparkSession.sparkContext
+    return Layout(context.broadcast(masks), context.broadcast(sieve), spread, shards)
 
 
 def _counts_of_counts(blocks: DataFrame) -> np.ndarray:

@@ -10,19 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costline.llm.arrays import bounded_batches, bucket_of, offsets_of
+from costline.llm.arrays import bounded_batches, bucket_of, offsets_of, quick_bucket_of
 from costline.llm.corpus import texts
 from costline.llm.joins import lookup_table
 from costline.llm.kneser_ney import (
     TEXT_BYTES_PER_BATCH,
+    WORDS_PER_DEAL,
     LanguageModel,
     Layout,
     SmoothedCounts,
     is_rare,
     keys_of,
     look_up,
-    packed,
-    unpacked,
     with_words,
     without_first_word,
 )
@@ -30,6 +29,7 @@ from costline.llm.tallies import (
     BLOCKS,
     dealt,
     from_block,
+    joined,
     rows_of,
     summed,
     summed_vector,
@@ -85,12 +85,15 @@ def perplexities(
 def _copy_numbers(rows: DataFrame, layout: Layout, words_per_task: int) -> np.ndarray:
     """Number the shard copies that the corpus calls for: each shard's first, then the total."""
 
-    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def shards_asked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH):
             trigrams, _ = layout.trigrams(batch["text"])
-            rare_words = trigrams[2, is_rare(trigrams[2])]
-            yield np.bincount(layout.shard_of(trigrams), minlength=layout.shards)
-            yield np.bincount(layout.home_of(rare_words), minlength=layout.shards)
+            yield layout.shard_of(trigrams)
+            yield layout.home_of(trigrams[2][is_rare(trigrams[2])])
+
+    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for shards in joined(shards_asked(batches), layout.shards):
+            yield np.bincount(shards, minlength=layout.shards)
 
     asked = summed_vector(rows.select("text"), layout.shards, loads)
     return offsets_of(np.maximum(-(-asked // words_per_task), 1))
@@ -105,23 +108,30 @@ def _copied(counts: DataFrame, copies: np.ndarray) -> DataFrame:
 
 
 def _copy_for(owners: np.ndarray, shards: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    return copies[shards] + bucket_of(owners, np.diff(copies)[shards])
+    first = copies[shards]
+    return first + quick_bucket_of(owners, copies[1:][shards] - first)
 
 
 def _questions(
     rows: DataFrame, layout: Layout, copies: np.ndarray, lot: int, passes: int
 ) -> DataFrame:
-    """Blocks of trigrams and their documents, for the shard copies of one lot."""
+    """Blocks of documents and their trigrams, in text order, for the shard copies of one lot."""
+    in_lot = np.arange(copies[-1]) % passes == lot
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in bounded_batches(batches, TEXT_BYTES_PER_BATCH):
             trigrams, counts = layout.trigrams(batch["text"])
             owners = np.repeat(batch["owner"].to_numpy(), counts)
             copy = _copy_for(owners, layout.shard_of(trigrams), copies)
-            chosen = np.flatnonzero(copy % passes == lot)
-            tally = packed(trigrams.take(chosen, axis=1), owners[chosen])
-            order = np.argsort(tally[0])
-            yield dealt(tally.take(order, axis=1), copy[chosen[order]])
+            chosen = np.flatnonzero(in_lot[copy])
+            yield np.vstack([copy[chosen], owners[chosen], trigrams.take(chosen, axis=1)])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for questions in joined(addressed(batches), WORDS_PER_DEAL):
+            # One rare word would widen a whole block, so those questions get their own.
+            wide = is_rare(np.bitwise_or.reduce(questions[2:]))
+            blocks = dealt(questions[1:], 2 * questions[0] + wide)
+            yield blocks.set_column(0, "shard", pa.array(blocks["shard"].to_numpy() // 2))
 
     return rows.mapInArrow(ask, BLOCKS).withColumn("order", F.lit(_QUESTIONS))
 
@@ -138,15 +148,13 @@ def _answers(blocks: DataFrame, model: LanguageModel, copies: np.ndarray) -> Dat
         return batch.append_column("order", pa.array(np.full(len(batch), order, np.int32)))
 
     def replies(tables: dict[int, SmoothedCounts], tally: np.ndarray) -> Iterator[pa.RecordBatch]:
-        trigrams, owners = unpacked(tally)
-        own, left = tables[3].shares(trigrams)
-        bigram_own, bigram_left = tables[2].shares(without_first_word(trigrams))
-        own, left = own + left * bigram_own, left * bigram_left
+        owners, trigrams = tally[0], tally[1:]
+        own, left = _shares(tables, trigrams)
         words, rare = trigrams[2], is_rare(trigrams[2])
         chance = own[~rare] + left[~rare] * unigrams.value[words[~rare]]
         costs = summed(_cost_tally(owners[~rare], chance))
         yield marked(dealt(costs, bucket_of(costs[0], int(copies[-1]))), _COSTS)
-        passed = np.stack([words, owners, own.view(np.int64), left.view(np.int64)])[:, rare]
+        passed = np.stack([row[rare].view(np.int64) for row in (words, owners, own, left)])
         copy = _copy_for(owners[rare], layout.home_of(words[rare]), copies)
         yield marked(dealt(passed, copy), _QUESTIONS)
 
@@ -160,12 +168,24 @@ def _answers(blocks: DataFrame, model: LanguageModel, copies: np.ndarray) -> Dat
                     (counts,) = tallied(tallies, key_rows=order + 1)
                     tables[order] = SmoothedCounts(counts, discounts[order])
                     continue
-                for tally in _joined(tallies):
+                for tally in joined(tallies, _QUESTIONS_PER_REPLY):
                     yield from replies(tables, tally)
 
     return _by_shard(blocks).mapInArrow(answer, f"{BLOCKS}, order int")
 
 
+def _shares(tables: dict[int, SmoothedCounts], trigrams: np.ndarray) -> np.ndarray:
+    """What the two higher orders give each trigram, and what they leave to its unigram."""
+    # Keys that are looked up in order find their part of a table in the processor's cache.
+    order = np.argsort(keys_of(trigrams))
+    in_order = trigrams.take(order, axis=1)
+    own, left = tables[3].shares(in_order)
+    bigram_own, bigram_left = tables[2].shares(without_first_word(in_order))
+    shares = np.empty((2, len(order)))
+    shares[0][order], shares[1][order] = own + left * bigram_own, left * bigram_left
+    return shares
+
+
 def _costs(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     """Rows of ``owner``, ``cost`` and ``words``, from answers and the unigrams they still need."""
     smoothing = model.unigram_smoothing
@@ -195,19 +215,6 @@ def _by_shard(blocks: DataFrame) -> DataFrame:
     return blocks.repartition("shard").sortWithinPartitions("shard", F.desc("order"))
 
 
-def _joined(tallies: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """Small tallies laid end to end, so that their replies make few blocks."""
-    held, size = [], 0
-    for tally in tallies:
-        held.append(tally)
-        size += tally.shape[1]
-        if size >= _QUESTIONS_PER_REPLY:
-            yield np.hstack(held)
-            held, size = [], 0
-    if held:
-        yield np.hstack(held)
-
-
 def _cost_tally(owners: np.ndarray, chances: np.ndarray) -> np.ndarray:
     cost = np.rint(-np.log(chances) * _UNITS_PER_NAT).astype(np.int64)
     return np.stack([owners, cost, np.ones_like(cost)])

@@ -51,27 +51,57 @@ def tallied(
 
 
 def to_block(tally: np.ndarray) -> bytes:
-    """Compress a tally with sorted keys: the keys as differences, and like bytes side by side."""
-    differences = np.ascontiguousarray(tally, "<i8").copy()
+    """Compress a tally, best with sorted keys: the keys as differences, like bytes side by side.
+
+    The high bytes that are zero throughout a row are left out.
+    """
+    differences = np.array(tally, "<i8", order="C")
     differences[0, 1:] -= tally[0, :-1]
-    planes = differences.view(np.uint8).reshape(len(tally), -1, 8).transpose(0, 2, 1)
-    return bytes([len(tally)]) + zstandard.compress(planes.tobytes(), 1)
+    largest = differences.view("<u8").max(axis=1, initial=1).tolist()
+    widths = [(number.bit_length() + 7) // 8 for number in largest]
+    digits = differences.view(np.uint8).reshape(*tally.shape, 8)
+    stream = zstandard.ZstdCompressor(1).compressobj(sum(widths) * tally.shape[1])
+    # Flushing gives each plane a code that suits its own bytes.
+    parts = [
+        stream.compress(plane.copy().data) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for plane in _planes(digits, widths)
+    ]
+    return b"".join([bytes([len(tally), *widths]), *parts, stream.flush()])
 
 
 def from_block(block: bytes) -> np.ndarray:
     """The reverse of :func:`to_block`."""
-    planes = np.frombuffer(zstandard.decompress(block[1:]), np.uint8).reshape(block[0], 8, -1)
-    numbers = np.empty((block[0], planes.shape[2], 8), np.uint8)
-    for place in range(8):
-        numbers[:, :, place] = planes[:, place]
-    tally = numbers.view("<i8")[:, :, 0]
+    widths, body = block[1 : 1 + block[0]], block[1 + block[0] :]
+    planes = np.frombuffer(zstandard.decompress(body), np.uint8).reshape(sum(widths), -1)
+    digits = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
+    for target, plane in zip(_planes(digits, widths), planes, strict=True):
+        target[:] = plane
+    tally = digits.view("<i8")[:, :, 0]
     np.cumsum(tally[0], out=tally[0])
     return tally
 
 
+def _planes(digits: np.ndarray, widths: Iterable[int]) -> list[np.ndarray]:
+    return [digits[row, :, place] for row, width in enumerate(widths) for place in range(width)]
+
+
+def joined(tallies: Iterable[np.ndarray], entries: int) -> Iterator[np.ndarray]:
+    """Small tallies laid end to end until they have so many entries, to make few blocks."""
+    held, size = [], 0
+    for tally in tallies:
+        held.append(tally)
+        size += tally.shape[-1]
+        if size >= entries:
+            yield np.hstack(held)
+            held, size = [], 0
+    if size:
+        yield np.hstack(held)
+
+
 def dealt(tally: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Split a tally with sorted keys into one block for each shard that its entries name."""
-    shards_in_order, order = np.divmod(np.sort(shards << 32 | np.arange(len(shards))), 2**32)
+    """Split a tally into one block for each shard that its entries name, keeping their order."""
+    places = np.sort(shards << 32 | np.arange(len(shards)))
+    shards_in_order, order = places >> 32, places & 2**32 - 1
     tally, starts = tally.take(order, axis=1), run_starts(shards_in_order)
     blocks = [to_block(tally[:, start:end]) for start, end in pairwise([*starts, len(shards)])]
     return pa.record_batch(

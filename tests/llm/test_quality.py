@@ -8,7 +8,7 @@ import pytest
 
 from costline.llm import queries
 from costline.llm.corpus import read_table
-from costline.llm.kneser_ney import VOCABULARY, train_language_model, word_hashes
+from costline.llm.kneser_ney import VOCABULARY, is_rare, train_language_model, word_hashes
 from costline.llm.perplexity import perplexities
 from costline.llm.quality import classify_quality, trusted_documents
 from costline.llm.tallies import from_block, to_block
@@ -106,6 +106,14 @@ def test_the_words_of_a_large_vocabulary_share_no_counts(spark):
     assert sum(found[n] != pytest.approx(score, 1e-4) for n, score in expected.items()) == 0
 
 
+def test_unseen_words_share_a_short_number_that_no_trusted_word_has(spark):
+    known, unseen = (" ".join(f"{stem}{n}" for n in range(20_000)) for stem in ("known", "unseen"))
+    layout = train_language_model(table(spark, [(1, known)])).layout
+    known, unseen = (layout.trigrams(pa.array([text]))[0][2, :-1] for text in (known, unseen))
+    assert len(set(known)) == 20_000 and is_rare(known).any()
+    assert is_rare(unseen).mean() < 0.01 and not set(known) & set(unseen)
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark, model):
     rows = [(seed, sentence(seed), ["en", "de", None][seed % 3]) for seed in range(400, 460)]
     rows += [(1, None, "en"), (2, " ", "fr"), (3, "word1", "es"), (4, "word1", "es")]
