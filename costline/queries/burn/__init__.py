@@ -11,6 +11,7 @@ from costline.plans import publish
 from costline.plans.refresh import full_refresh
 from costline.queries.inputs import fact_in, reports_in, summary_in
 from costline.schemas import ATTRIBUTES, DELAY, TELEMETRY_FIELDS
+from costline.sources.formats import GZIP_CSV
 from costline.sources.tables import Tables
 from costline.workspace import materialize, run_folder
 
@@ -62,9 +63,9 @@ def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def burn_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the fact table from the published master dataset, publish it and read it back."""
     output = run_folder(spark, "fact")
-    publish.publish_master(reports_in(spark, data_dir), output)
+    publish.publish_master(reports_in(spark, data_dir), output, file_format=GZIP_CSV)
     fact = add_burn_metrics(publish.read_master(spark, output))
-    return publish.publish_table(fact, output, FACT)
+    return publish.publish_table(fact, output, FACT, GZIP_CSV)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
