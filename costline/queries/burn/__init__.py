@@ -24,8 +24,8 @@ def _fact_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def _exported(spark: SparkSession, data_dir: str) -> StarSchema:
     output = run_folder(spark, "portfolio")
-    publish.publish_master(reports_in(spark, data_dir), output)
-    publish.export_star_schema(spark, output)
+    publish.publish_master(reports_in(spark, data_dir), output, file_format=GZIP_CSV)
+    publish.export_star_schema(spark, output, file_format=GZIP_CSV)
     return publish.read_star_schema(spark, output)
 
 

@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from costline.operators.star_schema import FACT
+from costline.operators.star_schema import ALERTS, FACT, SUMMARY
 from costline.plans import publish
 from costline.queries import burn
 from costline.sources.tables import Tables
@@ -44,3 +44,12 @@ def test_the_fact_table_and_its_master_dataset_are_compressed(spark, plain, tmp_
     assert_packed(tmp_path / "master" / publish.MASTER, plain / "master" / publish.MASTER)
     assert_packed(tmp_path / FACT, plain / "dashboard" / FACT)
     assert_same_rows(fact, publish.read_star_schema(spark, str(plain)).fact)
+
+
+def test_the_star_schema_unpacks_to_its_plain_export(spark, plain, tmp_path):
+    related = run_into(tmp_path, burn.export_star_schema, spark, plain)
+    for table in (f"master/{publish.MASTER}", f"dashboard/{FACT}"):
+        assert_packed(tmp_path / table, plain / table)
+    for table in (f"dashboard/{ALERTS}", f"dashboard/{SUMMARY}"):
+        assert gzip.decompress(stored(tmp_path / table)) == stored(plain / table)
+    assert_same_rows(related, publish.read_star_schema(spark, str(plain)).by_project())
