@@ -8,6 +8,7 @@ import pytest
 from costline.operators.star_schema import ALERTS, FACT, SUMMARY
 from costline.plans import publish
 from costline.queries import burn
+from costline.schemas import ALERT_LOG
 from costline.sources.tables import Tables
 from tests.builders import reports, series
 from tests.comparison import assert_same_rows
@@ -53,3 +54,22 @@ def test_the_star_schema_unpacks_to_its_plain_export(spark, plain, tmp_path):
     for table in (f"dashboard/{ALERTS}", f"dashboard/{SUMMARY}"):
         assert gzip.decompress(stored(tmp_path / table)) == stored(plain / table)
     assert_same_rows(related, publish.read_star_schema(spark, str(plain)).by_project())
+
+
+def test_a_compressed_report_is_replaced_and_an_empty_log_keeps_its_columns(spark, plain, tmp_path):
+    totals = run_into(tmp_path, burn.portfolio_report, spark, plain)
+    assert_same_rows(totals, publish.read_star_schema(spark, str(plain)).control_totals())
+
+    on_budget = reports(spark, series("C", actual=[90.0]))
+    on_budget.write.parquet(str(tmp_path / "raw_telemetry.parquet"))
+    totals = run_into(tmp_path, burn.portfolio_report, spark, tmp_path).collect()
+    assert {row.table_name: row.row_count for row in totals} == {FACT: 1, ALERTS: 0, SUMMARY: 1}
+    empty_log = gzip.decompress(stored(tmp_path / "dashboard" / ALERTS)).decode()
+    assert empty_log == ",".join(ALERT_LOG.names) + "\n"
+
+
+def test_surplus_compressed_parts_are_left_without_rows(spark, tmp_path):
+    publish.publish_table(spark.range(9, numPartitions=3), str(tmp_path), "table", "csv.gz")
+    rows = publish.publish_table(spark.range(1, numPartitions=1), str(tmp_path), "table", "csv.gz")
+    assert [row.id for row in rows.collect()] == [0]
+    assert gzip.decompress(stored(tmp_path / "table")) == b"id\n0\nid\nid\n"
