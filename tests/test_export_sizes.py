@@ -1,6 +1,7 @@
 """Compressed exports hold the very text of plain ones, in a fraction of the bytes."""
 
 import gzip
+from itertools import chain
 from unittest.mock import patch
 
 import pytest
@@ -9,8 +10,10 @@ from costline.operators.star_schema import ALERTS, FACT, SUMMARY
 from costline.plans import publish
 from costline.queries import burn
 from costline.schemas import ALERT_LOG
+from costline.session import spreading_scans
+from costline.skew.oversized import TASK_ROWS_SETTING
 from costline.sources.tables import Tables
-from tests.builders import reports, series
+from tests.builders import reports, series, setting
 from tests.comparison import assert_same_rows
 
 
@@ -73,3 +76,36 @@ def test_surplus_compressed_parts_are_left_without_rows(spark, tmp_path):
     rows = publish.publish_table(spark.range(1, numPartitions=1), str(tmp_path), "table", "csv.gz")
     assert [row.id for row in rows.collect()] == [0]
     assert gzip.decompress(stored(tmp_path / "table")) == b"id\n0\nid\nid\n"
+
+
+@pytest.mark.usefixtures("either_route")
+def test_more_reports_are_sorted_and_exported_by_more_tasks(spark, tmp_path):
+    small = [series(f"P{number}", actual=[100.0 + number] * 20) for number in range(60)]
+    raw = reports(spark, *small, series("P3 large", actual=[107.0] * 1200))
+    raw.write.parquet(str(tmp_path / "raw_telemetry.parquet"))
+    whole, spread = tmp_path / "whole", tmp_path / "spread"
+    expected = run_into(whole, burn.portfolio_report, spark, tmp_path)
+    with setting(spark, TASK_ROWS_SETTING, 100):
+        totals = run_into(spread, burn.portfolio_report, spark, tmp_path)
+
+    def records_by_part(folder):
+        parts = sorted(folder.glob("part-*"))
+        return [gzip.decompress(part.read_bytes()).splitlines()[1:] for part in parts]
+
+    # Only the master dataset is ordered across its parts.
+    for table, arranged in ((f"master/{publish.MASTER}", list), (f"dashboard/{FACT}", sorted)):
+        parts = records_by_part(spread / table)
+        assert max(map(len, parts)) <= 200
+        assert arranged(chain(*parts)) == arranged(chain(*records_by_part(whole / table)))
+    assert_same_rows(totals, expected)
+
+
+@pytest.mark.parametrize("own, meanwhile", [(None, "5000"), ("3", "5000"), ("9000", "9000")])
+def test_spreading_scans_restores_the_session_even_after_a_failure(spark, own, meanwhile):
+    session, name = spark.newSession(), "spark.sql.files.minPartitionNum"
+    if own:
+        session.conf.set(name, own)
+    with pytest.raises(OSError), spreading_scans(session, 5000):
+        assert session.conf.get(name) == meanwhile
+        raise OSError
+    assert session.conf.get(name, None) == own
