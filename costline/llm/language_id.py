@@ -18,8 +18,9 @@ from costline.llm.arrays import (
     offsets_of,
     scrambled,
 )
-from costline.llm.corpus import texts
+from costline.llm.corpus import keep_rows, texts
 from costline.llm.tallies import tallied
+from costline.session import sending_small_batches
 from costline.workspace import spool
 
 UNDETERMINED = "und"
@@ -84,7 +85,8 @@ def train_language_filters(
     """Learn from every row with a ``lang``. Only the filters, of a fixed size, are collected."""
     examples = texts(labelled, F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
     ranked = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = tuple(row.lang for row in ranked.limit(MAX_LANGUAGES + 1).collect())
+    with sending_small_batches(labelled.sparkSession):
+        languages = tuple(row.lang for row in ranked.limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
 
@@ -117,6 +119,8 @@ def train_language_filters(
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
     )
+    with sending_small_batches(labelled.sparkSession):
+        counts = spool(counts)
     words = (
         _characteristic(counts, rules)
         .mapInArrow(set_bits, "word long, bits long")
@@ -160,13 +164,14 @@ def calibrate_min_scores(
     Clean texts that score low, such as short ones that quote a key, are rare and occur in any
     language. Fewer than ``min_documents`` are likely to miss them, and so give no scores.
     """
-    found = (
-        identify_languages(held_out, filters)
-        .filter(F.col("lang_pred") != UNDETERMINED)
-        .groupBy("lang_pred")
-        .agg(F.min("score").alias("lowest"), F.count("*").alias("documents"))
-        .collect()
-    )
+    with sending_small_batches(held_out.sparkSession):
+        found = (
+            identify_languages(held_out, filters)
+            .filter(F.col("lang_pred") != UNDETERMINED)
+            .groupBy("lang_pred")
+            .agg(F.min("score").alias("lowest"), F.count("*").alias("documents"))
+            .collect()
+        )
     if sum(row.documents for row in found) < max(min_documents, 1):
         return {}
     min_score = max(MIN_SCORE, (1 - margin) * min(row.lowest for row in found))
@@ -182,20 +187,15 @@ def drop_unidentified(
     """The documents, with all their columns, that their best language claims with ``min_score``.
 
     ``by_language`` replaces that score for some languages; see :func:`calibrate_min_scores`.
-    It decides as :func:`identify_languages` does, in place, so nothing is joined or shuffled.
+    The texts are judged at once, by :func:`identify_languages`, so no whole rows wait for Python.
+    The documents are shuffled only if the rejected ones are too many to broadcast their keys.
     """
-    predict = _predictor(documents.sparkSession, filters)
-    names = pa.array([*filters.languages, UNDETERMINED])
-    asked = pa.array([float((by_language or {}).get(name.as_py(), min_score)) for name in names])
-
-    @F.arrow_udf("boolean")
-    def is_identified(strings: pa.Array) -> pa.Array:
-        languages, scores = predict(strings)
-        needed = asked.take(pc.index_in(languages, names))
-        return pc.and_(pc.not_equal(languages, UNDETERMINED), pc.greater_equal(scores, needed))
-
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.filter(is_identified(F.make_valid_utf8(text)))
+    names = sorted({*filters.languages, UNDETERMINED})
+    asked = [float((by_language or {}).get(name, min_score)) for name in names]
+    needed = F.map_from_arrays(F.lit(names), F.lit(asked))[F.col("lang_pred")]
+    identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= needed)
+    with sending_small_batches(documents.sparkSession):
+        return keep_rows(documents, identify_languages(documents, filters), identified)
 
 
 def _predictor(
@@ -221,8 +221,7 @@ def _predictor(
 
 
 def _characteristic(counts: DataFrame, rules: FilterRules) -> DataFrame:
-    """The pairs of ``language`` and ``gram`` that go into the filters."""
-    counts = spool(counts)
+    """The pairs of ``language`` and ``gram`` that go into the filters, from stored counts."""
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     rate = F.col("count") / F.col("total")
     return (

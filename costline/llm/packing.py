@@ -19,6 +19,7 @@ from costline.llm.tokens import (
     cut_into_pieces,
     decodable_texts,
 )
+from costline.session import sending_small_batches
 from costline.workspace import spool
 
 
@@ -47,7 +48,8 @@ def pack_documents(
     Only the lengths go through the rounds of :func:`place_pieces`; the ids join them afterwards.
     """
     pieces = token_pieces(documents, vocabulary, rules.capacity)
-    pieces = spool(pieces.withColumn("key", F.monotonically_increasing_id()))
+    with sending_small_batches(documents.sparkSession):
+        pieces = spool(pieces.withColumn("key", F.monotonically_increasing_id()))
     places = place_pieces(pieces.select("key", "length"), rules).drop("length")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     sequences = pieces.join(places, "key").groupBy("sequence_id").agg(in_order.alias("pieces"))
@@ -96,11 +98,12 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
     a round that merges ``fan_in`` pools, and so on up to the root. Other columns travel along,
     so they should be narrow.
     """
-    pending = spool(
-        pieces.withColumns(
-            {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+    with sending_small_batches(pieces.sparkSession):
+        pending = spool(
+            pieces.withColumns(
+                {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+            )
         )
-    )
     pools = max(1, math.ceil(pending.count() / rules.pieces_per_pool))
     pending = pending.withColumns(
         {"_pool": F.pmod(F.xxhash64("sequence_id"), F.lit(pools)), "_open": F.lit(True)}

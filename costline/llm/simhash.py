@@ -23,6 +23,7 @@ from costline.llm.corpus import keep_rows, texts
 from costline.llm.hamming import spanning_links
 from costline.llm.joins import HotKeys
 from costline.llm.pigeonhole import plan_search
+from costline.session import sending_small_batches
 from costline.workspace import releasing_shuffles, spool
 
 _TEXT_BYTES_PER_BATCH = 2**19
@@ -71,7 +72,8 @@ def near_duplicates(documents: DataFrame, rules: SimHashRules = SimHashRules())
     fingerprinted = fingerprints(documents, rules)
     seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "row")
     with releasing_shuffles(documents.sparkSession):
-        members = spool(fingerprinted.withColumn("row", F.monotonically_increasing_id()))
+        with sending_small_batches(documents.sparkSession):
+            members = spool(fingerprinted.withColumn("row", F.monotonically_increasing_id()))
         classes = spool(members.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
         distinct = classes.select("fingerprint")
         plan = plan_search(distinct, rules.max_distance, rules.probe_cost)

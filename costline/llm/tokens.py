@@ -68,6 +68,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own word cache outlives it, so a reused worker would grow with every task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

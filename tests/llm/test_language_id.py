@@ -69,6 +69,13 @@ def test_unknown_scripts_and_letterless_texts_are_dropped(spark, filters):
     assert unordered(kept) == unordered([rows[0], rows[4]])
 
 
+def test_a_languages_own_score_decides_each_row_whatever_its_id(spark, filters):
+    english, german = prose(202, 40, "en"), prose(203, 40, "de")
+    rows = [(doc_id, text) for text in (english, german, None) for doc_id in (1, 1, None, None)]
+    kept = drop_unidentified(table(spark, rows), filters, min_score=0, by_language={"de": 1.1})
+    assert unordered(kept.select("doc_id", "text").collect()) == unordered(rows[:4])
+
+
 def test_held_out_documents_are_recognised(spark, data_dir):
     actual = dict(read_table(spark, data_dir, "documents").select("doc_id", "lang").collect())
     rows = queries.language_predictions(spark, data_dir).collect()
